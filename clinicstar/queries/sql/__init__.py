@@ -18,3 +18,9 @@ def statement(name: str, package: str = __name__) -> str:
     query = (files(package) / f"{name}.sql").read_text("utf-8")
     tables = shared_tables("declarations", "csv_lines", "cells", "star")
     return f"WITH {tables}\nSELECT * FROM (\n{query})"
+
+
+def statement_names() -> list[str]:
+    """The names of all queries that have a statement."""
+    names = (entry.name for entry in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

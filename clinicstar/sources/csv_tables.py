@@ -29,17 +29,21 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         for field in rows.schema
         if isinstance(field.dataType, DecimalType)
     }
-    writer = rows.withColumns(tidy_numbers).write.mode("overwrite")
+    text = rows.withColumns(tidy_numbers)
+    if len(text.columns) == 1:
+        # A lone empty field would be a blank line, which readers skip, so it is written as "".
+        text = text.select(text[0].cast("string")).fillna("")
+    writer = text.write.mode("overwrite")
     writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A damaged file or a foreign header fails the read."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     # Any null token but the empty string lets Spark tell an empty field from a quoted empty text.
-    return reader.csv(
-        folder, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid4().hex
-    )
+    null_token = uuid4().hex if len(fields) > 1 else ""
+    reader = spark.read.schema(fields).options(nullValue=null_token, **_DIALECT)
+    return reader.csv(folder, multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
 def write_report(rows: DataFrame, folder: str) -> DataFrame:
