@@ -25,7 +25,7 @@ class MonthlyAppointments:
     def store(self, feeds: CleanFeeds) -> None:
         """Replace all months."""
         visits = dim_appointment(feeds.visits, feeds.star_treatments)
-        replace_table(visits.hint("rebalance", _MONTH), self.folder, _MONTH)
+        replace_table(visits, self.folder, _MONTH)
 
     def restate(self, feeds: CleanFeeds, months: Collection[str]) -> None:
         """Rebuild the given ``YYYY-MM`` months, and touch no file of any other."""
@@ -33,7 +33,7 @@ class MonthlyAppointments:
         # An overlap flag may rest on a visit of any earlier month, but never on a later one.
         visits = feeds.visits.where(F.col(_MONTH) <= max(months, default=""))
         rebuilt = dim_appointment(visits, feeds.star_treatments.where(is_chosen)).where(is_chosen)
-        writer = rebuilt.hint("rebalance", _MONTH).write.partitionBy(_MONTH).mode("overwrite")
+        writer = rebuilt.write.partitionBy(_MONTH).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
         # That write only replaces months that still have rows.

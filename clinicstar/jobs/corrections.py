@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstar.jobs.deliveries import DeliveryCount
-from clinicstar.operators.dedup import keep_last
 from clinicstar.plans.cleaning import valid_rows
 from clinicstar.schema import TREATMENTS
 from clinicstar.sources.changelog import ChangeLog
@@ -29,10 +28,11 @@ class CorrectedTreatments:
             fresh = stage(arrived.join(known, "row_seq", "anti"))
             held = self._treatments.matching(fresh.select(TREATMENTS.key), before=version)
             versions = held.unionByName(fresh.withColumn("version_count", F.lit(1)))
-            latest = keep_last(
-                versions, [TREATMENTS.key], "row_seq", version_count=F.sum("version_count")
+            merged = versions.groupBy(TREATMENTS.key).agg(
+                F.max_by(F.struct(*fresh.columns), "row_seq").alias("latest"),
+                F.sum("version_count").alias("version_count"),
             )
-            self._treatments.overwrite_keys(version, latest)
+            self._treatments.overwrite_keys(version, merged.select("latest.*", "version_count"))
             self._counted.overwrite_keys(version, fresh)
 
     def read(self) -> DataFrame:

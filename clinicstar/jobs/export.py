@@ -54,5 +54,4 @@ def treatment_details(star: Star) -> DataFrame:
 
 def export_treatment_details(star: Star, folder: str) -> DataFrame:
     """Replace the export at ``folder``, with a subfolder per month, and return it as stored."""
-    by_month = treatment_details(star).hint("rebalance", "appointment_month")
-    return replace_table(by_month, folder, "appointment_month")
+    return replace_table(treatment_details(star), folder, "appointment_month")

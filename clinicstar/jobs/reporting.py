@@ -1,6 +1,6 @@
 """Run the standard reports and the post-load checks against a stored star."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clinicstar.concurrency import side_by_side
 from clinicstar.operators.frames import union_all
 from clinicstar.plans import analytics, checks
-from clinicstar.schema import DIM_APPOINTMENT, DIM_DOCTOR, DIM_PATIENT, FACT_TREATMENT, Table
+from clinicstar.plans.star import VISIT_THRESHOLD
+from clinicstar.schema import STAR_TABLES, Table
 from clinicstar.sources.csv_tables import write_report
 from clinicstar.sources.lake import Lake
 from clinicstar.sources.tables import Tables
@@ -21,45 +22,39 @@ class Report:
     """A plan and the star tables it takes. A check also says how to count its ``violations``."""
 
     plan: Callable[..., DataFrame]
-    inputs: tuple[Table, ...]
+    inputs: Sequence[Table]
     violations: str = "NULL"
 
     def over(self, star: Tables) -> DataFrame:
         return self.plan(*(star[table.name] for table in self.inputs))
 
 
-STANDARD_REPORTS = {
-    "most_common_treatments": Report(analytics.most_common_treatments, (FACT_TREATMENT,)),
-    "avg_visits_per_patient": Report(analytics.avg_visits_per_patient, (DIM_APPOINTMENT,)),
-    "monthly_appointments": Report(analytics.monthly_appointments, (DIM_APPOINTMENT,)),
-    "total_cost_per_patient": Report(
-        analytics.total_cost_per_patient, (DIM_PATIENT, DIM_APPOINTMENT)
-    ),
-    "avg_duration_by_type": Report(analytics.avg_duration_by_type, (FACT_TREATMENT,)),
-    "overlapping_appointments": Report(
-        analytics.overlapping_appointments, (DIM_PATIENT, DIM_APPOINTMENT)
-    ),
-    "frequent_visits": Report(analytics.frequent_visits, (DIM_APPOINTMENT,)),
-    "treatments_per_doctor": Report(
-        analytics.treatments_per_doctor, (DIM_DOCTOR, DIM_APPOINTMENT, FACT_TREATMENT)
-    ),
-    "cost_outliers": Report(analytics.cost_outliers, (FACT_TREATMENT,)),
-    "signup_cohorts": Report(
-        analytics.signup_cohorts, (DIM_PATIENT, DIM_APPOINTMENT, FACT_TREATMENT)
-    ),
-    "dq_orphan_treatments": Report(
-        checks.orphan_treatment_count, (FACT_TREATMENT, DIM_APPOINTMENT), "sum(orphan_treatments)"
-    ),
-    "dq_duplicate_appointments": Report(
-        checks.duplicate_appointments, (DIM_APPOINTMENT,), "count(*)"
-    ),
-    "dq_invalid_durations": Report(
-        checks.invalid_duration_count, (DIM_APPOINTMENT,), "sum(invalid_duration_count)"
-    ),
-}
+def standard_reports(visit_threshold: int = VISIT_THRESHOLD) -> dict[str, Report]:
+    """The ten reports and the three post-load checks, by name."""
+    patients, doctors, visits, facts = STAR_TABLES
+    frequent_visits = partial(analytics.frequent_visits, threshold=visit_threshold)
+    return {
+        "most_common_treatments": Report(analytics.most_common_treatments, [facts]),
+        "avg_visits_per_patient": Report(analytics.avg_visits_per_patient, [visits]),
+        "monthly_appointments": Report(analytics.monthly_appointments, [visits]),
+        "total_cost_per_patient": Report(analytics.total_cost_per_patient, [patients, visits]),
+        "avg_duration_by_type": Report(analytics.avg_duration_by_type, [facts]),
+        "overlapping_appointments": Report(analytics.overlapping_appointments, [patients, visits]),
+        "frequent_visits": Report(frequent_visits, [visits]),
+        "treatments_per_doctor": Report(analytics.treatments_per_doctor, [doctors, visits, facts]),
+        "cost_outliers": Report(analytics.cost_outliers, [facts]),
+        "signup_cohorts": Report(analytics.signup_cohorts, [patients, visits, facts]),
+        "dq_orphan_treatments": Report(
+            checks.orphan_treatment_count, [facts, visits], "sum(orphan_treatments)"
+        ),
+        "dq_duplicate_appointments": Report(checks.duplicate_appointments, [visits], "count(*)"),
+        "dq_invalid_durations": Report(
+            checks.invalid_duration_count, [visits], "sum(invalid_duration_count)"
+        ),
+    }
 
 
-def run_reports(star: Tables, lake: Lake) -> DataFrame:
+def run_reports(star: Tables, lake: Lake, visit_threshold: int = VISIT_THRESHOLD) -> DataFrame:
     """Write every standard report and check as CSV, and return a row on each as it was written.
 
     ``violations`` is null for a report. Violations do not fail the job.
@@ -73,5 +68,5 @@ def run_reports(star: Tables, lake: Lake) -> DataFrame:
         )
 
     spark = star[DIM_PATIENT.name].sparkSession
-    steps = [partial(run, name, report) for name, report in STANDARD_REPORTS.items()]
+    steps = [partial(run, *named) for named in standard_reports(visit_threshold).items()]
     return union_all(side_by_side(spark, steps))

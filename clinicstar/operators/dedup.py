@@ -4,41 +4,12 @@ Copies are thinned out before the shuffle, so a key that was sent a billion time
 reducer one row per map task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column
-) -> DataFrame:
-    """The row with the lowest ``order`` of each key, and any ``totals`` over all its rows."""
-    return _keep_one(rows, keys, F.min_by, order, totals)
-
-
-def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, **totals: Column
-) -> DataFrame:
-    """The row with the highest ``order`` of each key, and any ``totals`` over all its rows."""
-    return _keep_one(rows, keys, F.max_by, order, totals)
-
-
-def _keep_one(
-    rows: DataFrame,
-    keys: Sequence[str],
-    pick: Callable[[Column, Column | str], Column],
-    order: Column | str,
-    totals: dict[str, Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys and name not in totals]
-    grouped = rows.groupBy(*keys).agg(
-        pick(F.struct(*others), order).alias("_kept"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    return grouped.select(*keys, "_kept.*", *totals)
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
@@ -46,11 +17,24 @@ def top_per_group(
 
     def leading(candidates: DataFrame, *groups: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return candidates.withColumn(rank, place).where(F.col(rank) <= k)
+        return candidates.withColumn(rank, place).where(f"{rank} <= {k}")
 
     settings = rows.sparkSession.conf
     # Up to this threshold Spark itself keeps only k rows per group in each map task.
     if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         pieces = int(settings.get("spark.sql.shuffle.partitions"))
         rows = leading(rows, *keys, F.pmod(F.hash(*rows.columns), F.lit(pieces)))
-    return leading(rows, *keys).withColumn(rank, F.col(rank).cast("bigint"))
+    return leading(rows, *keys)
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The row with the lowest ``order`` of each key. On a stream, the lowest so far."""
+    if rows.isStreaming:
+        first = F.min_by(F.struct(*rows.columns), order)
+        return rows.groupBy(*keys).agg(first.alias("_kept")).select("_kept.*")
+    return top_per_group(rows, keys, [F.asc(order)], 1, "_place").drop("_place")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """The row with the highest ``order`` of each key."""
+    return top_per_group(rows, keys, [F.desc(order)], 1, "_place").drop("_place")

@@ -1,9 +1,12 @@
 """Find texts that are one edit apart without comparing all pairs.
 
 A pattern is a text with one wildcard, which stands for any single character or for none. Two
-different texts are one insertion, deletion or replacement apart exactly if they share a pattern.
-A text of n characters has 2n + 1 patterns, so the shuffle is linear in the input, and all texts
-that meet on a pattern really match, however many share their group.
+different texts are one insertion, deletion or replacement apart exactly if they share a pattern, so
+all texts that meet on a pattern really match, however many share their group.
+
+Patterns are found in two steps. A whole stretch of the text is blanked out first, and only if the
+rest also occurs in another text is the wildcard tried at each place in that stretch. Most texts so
+cost six shuffled rows, and none costs more than two for each of its characters.
 """
 
 from collections.abc import Sequence
@@ -11,33 +14,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Patterns are hashed a stretch at a time, so that a long text is not copied once per character.
-_STRETCH = 48
+from clinicstar.operators.skew import lookup
+from clinicstar.sources.scratch import stage
+
+_FEWEST_STRETCHES = 3
+_LONGEST_STRETCH = 256
+
 
+def _each_offset(stop: Column, step: Column | int = 1) -> Column:
+    return F.explode(F.sequence(F.lit(0), stop - 1, F.lit(step)))
 
-def _patterns(rows: DataFrame, row_id: str, text: str, within: Sequence[str]) -> DataFrame:
-    def each_offset(stop: Column, step: int = 1) -> Column:
-        return F.explode(F.sequence(F.lit(0), stop - 1, F.lit(step)))
 
+def _stretches(rows: DataFrame, row_id: str, text: str, within: Sequence[str]) -> DataFrame:
+    """Each ``stretch`` of each text, with a hash of all that lies outside it as ``context``."""
     # With a gap of 1 the wildcard stands between characters; with 0 it takes the place of one.
     gap, size, offset, width = F.col("_gap"), F.col("_size"), F.col("_offset"), F.col("_width")
-    stretches = (
+    step = F.least(F.ceil(size / _FEWEST_STRETCHES).cast("int"), F.lit(_LONGEST_STRETCH))
+    cut = (
         rows.withColumn("_gap", F.explode(F.lit([0, 1])))
         .withColumn("_size", F.length(text) + gap)
         .where(size > 0)
-        .withColumn("_offset", each_offset(size, _STRETCH))
-        .withColumn("_width", F.least(F.lit(_STRETCH), size - offset))
+        .withColumn("_offset", _each_offset(size, step))
+        .withColumn("_width", F.least(step, size - offset))
     )
     outside = [F.left(text, offset), F.right(text, size - offset - width)]
-    in_context = stretches.select(
-        row_id,
-        width,
-        F.xxhash64(*within, size, offset, *outside).alias("_context"),
-        F.substring(text, offset + 1, width - gap).alias("_stretch"),
+    return cut.select(
+        F.col(row_id).alias("id"),
+        F.xxhash64(*within, size, offset, *outside).alias("context"),
+        F.substring(text, offset + 1, width - gap).alias("stretch"),
+        width.alias("width"),
     )
-    at = F.col("_at")
-    pattern = F.xxhash64("_context", at, F.left("_stretch", at), F.right("_stretch", width - at - 1))
-    return in_context.withColumn("_at", each_offset(width)).select(row_id, pattern.alias("pattern"))
+
+
+def _patterns(stretches: DataFrame) -> DataFrame:
+    shared = stretches.groupBy("context").count().where("count > 1").drop("count")
+    promising = stage(lookup(stretches, shared, ["context"]))
+    at, width = F.col("at"), F.col("width")
+    pattern = F.xxhash64("context", at, F.left("stretch", at), F.right("stretch", width - at - 1))
+    return promising.withColumn("at", _each_offset(width)).select("id", pattern.alias("pattern"))
 
 
 def one_edit_pairs(
@@ -47,7 +61,8 @@ def one_edit_pairs(
 
     Rows must be distinct in ``within`` and ``text``: collapse equal ones first.
     """
-    patterns = _patterns(rows, row_id, text, within)
+    patterns = _patterns(_stretches(rows, row_id, text, within))
+    # The planner takes exploded rows for no bigger than their source and would broadcast them.
     candidates = (
         patterns.toDF("a", "pattern")
         .hint("merge")

@@ -72,12 +72,13 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     hot: HotGroups | None = None,
+    deal_by: str = "*",
 ) -> DataFrame:
     """Join many ``rows`` to the few rows that ``table`` has for each key.
 
-    Rows with a hot key are dealt over several tasks by a hash of their content, which a retried
-    task repeats, and only the table rows of those keys are copied. ``hot`` saves the scan of
-    ``rows`` when the hot keys are known from a cheaper source.
+    Rows with a hot key are dealt over several tasks by a hash of the column ``deal_by``, or of all
+    columns, which a retried task repeats. Only the table rows of those keys are copied. ``hot``
+    saves the scan of ``rows`` when the hot keys are known from a cheaper source.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup is inner, left, semi or anti, not {how!r}")
@@ -86,6 +87,6 @@ def lookup(
     if not hot:
         return rows.join(table, list(keys), how)
     pieces = F.when(hot.contains(keys), hot.pieces).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(deal_by), pieces))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ price lies at exactly three standard deviations and must stay.
 
 Only a group's extremes can be removed. Each pass therefore has Spark reduce a group to its exact
 moments and its most extreme distinct values, and then takes as many steps as those tails allow.
-Groups that run out of tail go through another pass.
+Groups that run out of tail go through another pass, with longer tails.
 """
 
 import math
@@ -30,6 +30,7 @@ from clinicstar.sources.scratch import stage
 # Ships the few functions below with the job, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LONGEST_TAIL = 64_000
 _BILLION = 10**9
 _LIMB_PAIRS = list(combinations_with_replacement(range(3), 2))
 
@@ -45,7 +46,7 @@ def trim_bounds(counts: DataFrame, sigmas: float = 3, tail_size: int = 1_000) ->
         raise ValueError("less than one standard deviation could remove a whole group")
     clip = partial(_clip_batches, sigmas=Fraction(str(sigmas)))
     schema = f"group string, low {AMOUNT}, high {AMOUNT}, steps bigint, settled boolean"
-    passes = []
+    counts, passes = _with_limbs(counts), []
     while True:
         bounds = stage(_summaries(counts, tail_size).mapInArrow(clip, schema))
         passes.append(bounds)
@@ -53,7 +54,8 @@ def trim_bounds(counts: DataFrame, sigmas: float = 3, tail_size: int = 1_000) ->
         if unsettled.isEmpty():
             break
         kept = lookup(counts, unsettled, ["group"]).where("value BETWEEN low AND high")
-        counts = stage(kept.select("group", "value", "count"))
+        counts = stage(kept.select(counts.columns))
+        tail_size = min(8 * tail_size, _LONGEST_TAIL)
     return (
         union_all(passes)
         .groupBy("group")
@@ -61,17 +63,24 @@ def trim_bounds(counts: DataFrame, sigmas: float = 3, tail_size: int = 1_000) ->
     )
 
 
+def _with_limbs(counts: DataFrame) -> DataFrame:
+    """Split each value into billionths, units and billions.
+
+    A squared value has up to 56 digits, too many for a decimal, but products of these limbs fit.
+    """
+    whole = F.floor("value")
+    billions = F.floor(whole * Decimal("1e-9"))
+    limbs = [(F.col("value") - whole) * _BILLION, whole - billions * _BILLION, billions]
+    return counts.withColumns({f"limb_{i}": limb.cast("bigint") for i, limb in enumerate(limbs)})
+
+
 def _summaries(counts: DataFrame, tail_size: int) -> DataFrame:
     def tail(order: Column, name: str) -> DataFrame:
         extremes = top_per_group(counts, ["group"], [order], tail_size, "place")
         outside_in = F.sort_array(F.collect_list(F.struct("place", "value", "count")))
         return extremes.groupBy("group").agg(outside_in.alias(name))
 
-    # A squared value has up to 56 digits, so squares are summed as products of three short limbs.
-    limbs = [
-        F.expr(limb).cast("decimal(11,0)")
-        for limb in (f"value % 1 * {_BILLION}", f"value % {_BILLION} DIV 1", f"value DIV {_BILLION}")
-    ]
+    limbs = [F.col(f"limb_{i}").cast("decimal(11,0)") for i in range(3)]
     weight = F.col("count").cast("decimal(14,0)")
     moments = counts.groupBy("group").agg(
         F.sum("count").alias("size"),
@@ -79,7 +88,7 @@ def _summaries(counts: DataFrame, tail_size: int) -> DataFrame:
         F.array([F.sum(limbs[i] * limbs[j] * weight) for i, j in _LIMB_PAIRS]).alias("products"),
     )
     lowest, highest = tail(F.asc("value"), "lowest"), tail(F.desc("value"), "highest")
-    return moments.join(lowest, "group").join(highest, "group")
+    return moments.hint("merge").join(lowest, "group").hint("merge").join(highest, "group")
 
 
 def _clip_batches(batches: Iterator[pa.RecordBatch], sigmas: Fraction) -> Iterator[pa.RecordBatch]:

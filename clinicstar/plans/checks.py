@@ -33,9 +33,17 @@ _FEED_OF_STAR_TABLE = {
 
 
 def _count_unmatched(children: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
-    """One row that counts the children whose key, null or not, is that of no parent."""
-    unmatched = children.groupBy(key).count().join(parents.select(key).distinct(), key, "anti")
-    return unmatched.agg(sum_or_zero("count").alias(name))
+    """One row that counts the children whose key, null or not, is that of no parent.
+
+    This is one aggregation over both tables. Spark would push an anti join below the count of the
+    children and so send all rows of a hot key to one task.
+    """
+    both = children.selectExpr(key, "true AS is_child").union(parents.selectExpr(key, "false"))
+    per_key = both.groupBy(key).agg(
+        F.count_if("is_child").alias("children"), F.every("is_child").alias("lacks_parent")
+    )
+    unmatched = per_key.where(f"lacks_parent OR {key} IS NULL")
+    return unmatched.agg(sum_or_zero("children").alias(name))
 
 
 def orphan_treatment_count(treatments: DataFrame, appointments: DataFrame) -> DataFrame:

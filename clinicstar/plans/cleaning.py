@@ -73,8 +73,8 @@ def valid_rows(raw: DataFrame, feed: Table) -> DataFrame:
 
 
 def first_valid_rows(raw: DataFrame, feed: Table) -> DataFrame:
-    """The first valid row of each id, with ``valid_copies`` counting all the id's valid rows."""
-    return keep_first(valid_rows(raw, feed), [feed.key], "row_seq", valid_copies=F.count("*"))
+    """The valid row with the lowest ``row_seq`` of each id."""
+    return keep_first(valid_rows(raw, feed), [feed.key], "row_seq")
 
 
 @cache

@@ -36,20 +36,20 @@ def repeated_ids(raw: Tables) -> DataFrame:
 
 
 def row_dispositions(feeds: CleanFeeds) -> DataFrame:
-    """One row per raw row with its ``fate``, the ``reason`` if it is invalid, and its raw fields.
+    """One row per raw row with its ``fate``.
 
-    A duplicate also gets ``kept_row_seq``, the row that displaced it.
+    An invalid row also gets the ``reason``, a duplicate the ``kept_row_seq`` of the row that
+    displaced it, and every row that is not loaded its ``raw_fields``.
     """
     cleaned = {
-        PATIENTS: feeds.patients.withColumn("fate", F.lit(Fate.LOADED.value)),
-        APPOINTMENTS: feeds.appointments,
         TREATMENTS: feeds.treatments,
+        APPOINTMENTS: feeds.appointments,
+        PATIENTS: feeds.patients,
     }
 
     def dispositions(rows: DataFrame, feed: Table) -> DataFrame:
-        raw_fields = F.map_from_arrays(F.lit(feed.columns), F.array(*feed.columns))
-        judged = parse(rows.withColumn("raw_fields", F.struct(*feed.columns)), feed).select(
-            "row_seq", feed.key, rejection_reason(feed).alias("reason"), "raw_fields"
+        judged = parse(rows.withColumn("texts", F.array(feed.columns)), feed).select(
+            "row_seq", feed.key, rejection_reason(feed).alias("reason"), "texts"
         )
         kept = cleaned[feed].select(feed.key, F.col("row_seq").alias("kept_row_seq"), "fate")
         hot = find_hot_groups(rows, [field_values(feed)[feed.key]])
@@ -59,15 +59,15 @@ def row_dispositions(feeds: CleanFeeds) -> DataFrame:
             .when(is_duplicate, Fate.DUPLICATE.value)
             .otherwise(F.col("fate"))
         )
-        traced = lookup(judged, kept, [feed.key], "left", hot).select(
+        raw_fields = F.map_from_arrays(F.lit(feed.columns), "texts")
+        return lookup(judged, kept, [feed.key], "left", hot, deal_by="row_seq").select(
             "row_seq",
             F.col(feed.key).alias("business_id"),
             fate.alias("fate"),
             F.when(is_duplicate, F.col("kept_row_seq")).alias("kept_row_seq"),
             "reason",
-            "raw_fields.*",
+            F.when(fate != Fate.LOADED.value, raw_fields).alias("raw_fields"),
         )
-        return traced.withColumn("raw_fields", raw_fields).drop(*feed.columns)
 
     return per_feed(feeds.raw, dispositions)
 
@@ -78,29 +78,30 @@ def cost_reconciliation(feeds: CleanFeeds) -> DataFrame:
     What duplicates billed is what valid rows billed less what cleaned rows did. The sums are exact,
     so that difference is too, and raw rows need no join.
     """
-    cost = F.col("cost")
     month = month_label(F.col("received_at")).alias("arrival_month")
-    is_valid = F.isnull(rejection_reason(TREATMENTS))
+    unless_kept = F.when(F.isnull(rejection_reason(TREATMENTS)), Fate.DUPLICATE.value)
     billed = (
         parse(feeds.raw[TREATMENTS.name], TREATMENTS)
-        .groupBy(month)
+        .groupBy(month, unless_kept.otherwise(Fate.INVALID.value).alias("fate"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(cost.isNull()).alias("unpriced_rows"),
-            F.sum(cost).alias("billed_cost"),
-            F.sum(F.when(~is_valid, cost)).alias("invalid_cost"),
-            F.sum(F.when(is_valid, cost)).alias("duplicate_cost"),
+            F.count_if(F.isnull("cost")).alias("unpriced_rows"),
+            F.sum("cost").alias("cost"),
         )
+        .withColumn("billed_cost", F.col("cost"))
     )
-    kept = feeds.treatments.groupBy(month).agg(
-        F.sum(-cost).alias("duplicate_cost"),
+    kept = feeds.treatments.groupBy(month, "fate").agg(F.sum("cost").alias("cost"))
+    # Booked like a transfer: to the fate of the cleaned rows, and away from the duplicates.
+    transfer = F.create_map("fate", "cost", F.lit(Fate.DUPLICATE.value), -F.col("cost"))
+    transfers = kept.select("arrival_month", F.explode(transfer).alias("fate", "cost"))
+    entries = union_all([billed, transfers])
+    return entries.groupBy("arrival_month").agg(
+        *(sum_or_zero(name).alias(name) for name in ("row_count", "unpriced_rows", "billed_cost")),
         *(
-            F.sum(F.when(F.col("fate") == fate.value, cost)).alias(f"{fate.value}_cost")
-            for fate in (Fate.ORPHAN, Fate.CASCADED, Fate.LOADED)
+            sum_or_zero(F.when(F.col("fate") == fate.value, F.col("cost"))).alias(f"{fate}_cost")
+            for fate in Fate
         ),
     )
-    both = union_all([billed, kept])
-    return both.groupBy("arrival_month").agg(*(sum_or_zero(c).alias(c) for c in both.columns[1:]))
 
 
 def waits_for_parents(feeds: CleanFeeds) -> DataFrame:

@@ -1,11 +1,13 @@
 """Clean the three feeds and tie each row to its parent."""
 
+from collections.abc import Callable
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.concurrency import shared_property
+from clinicstar.concurrency import shared_property, side_by_side
 from clinicstar.functions.clock import month_label
 from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.plans.cleaning import clean, field_values, first_valid_rows, standardise
@@ -45,27 +47,26 @@ class CleanFeeds:
 
     @shared_property
     def patients(self) -> DataFrame:
-        kept = first_valid_rows(self.raw[PATIENTS.name], PATIENTS)
-        return standardise(self._hold(kept), PATIENTS)
+        """Cleaned patients. They have no parent, so the ``fate`` of all is loaded."""
+        kept = self._hold(first_valid_rows(self.raw[PATIENTS.name], PATIENTS))
+        return standardise(kept, PATIENTS).withColumn("fate", F.lit(Fate.LOADED.value))
 
     @shared_property
     def appointments(self) -> DataFrame:
         """Cleaned appointments, with a ``fate`` of loaded or orphan."""
-        known = self.patients.select("patient_id", F.lit(Fate.LOADED.value).alias("fate"))
-        return standardise(self._link(APPOINTMENTS, known, "patient_id"), APPOINTMENTS)
+        linked = self._link(APPOINTMENTS, lambda: self.patients.select("patient_id", "fate"))
+        return standardise(linked, APPOINTMENTS)
 
     @shared_property
     def treatments(self) -> DataFrame:
         """Cleaned treatments, with their ``fate`` and their appointment's people and start."""
-        inherited = F.when(F.col("fate") == Fate.LOADED.value, Fate.LOADED.value)
-        known = self.appointments.select(
-            "appointment_id",
-            "patient_id",
-            "doctor_id",
-            "start_time",
-            inherited.otherwise(Fate.CASCADED.value).alias("fate"),
-        )
-        linked = self._link(TREATMENTS, known, "appointment_id")
+
+        def parents() -> DataFrame:
+            inherited = ["appointment_id", "patient_id", "doctor_id", "start_time", "fate"]
+            passed_on = self.appointments.select(inherited)
+            return passed_on.replace(Fate.ORPHAN.value, Fate.CASCADED.value, "fate")
+
+        linked = self._link(TREATMENTS, parents)
         return linked.withColumn("appointment_month", month_label(F.col("start_time")))
 
     @shared_property
@@ -82,12 +83,13 @@ class CleanFeeds:
         """A cleaned feed with its orphans still in, for a plan whose own join drops them."""
         return clean(self.raw[feed.name], feed)
 
-    def _link(self, feed: Table, parents: DataFrame, key: str) -> DataFrame:
+    def _link(self, feed: Table, parents: Callable[[], DataFrame]) -> DataFrame:
         raw = self.raw[feed.name]
-        kept = first_valid_rows(raw, feed)
+        (key,) = (field.name for field in feed.fields if field.parent)
         # No id has more cleaned rows than raw ones, and the raw column is far cheaper to scan.
-        hot = find_hot_groups(raw, [field_values(feed)[key]])
-        linked = lookup(kept, parents, [key], "left", hot)
+        find_hot_ids = partial(find_hot_groups, raw, [field_values(feed)[key]])
+        known, hot = side_by_side(raw.sparkSession, [parents, find_hot_ids])
+        linked = lookup(first_valid_rows(raw, feed), known, [key], "left", hot, deal_by=feed.key)
         return self._hold(linked.fillna({"fate": Fate.ORPHAN.value}))
 
     def _hold(self, rows: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.operators.frames import sum_or_zero, union_all
+from clinicstar.operators.frames import union_all
 from clinicstar.operators.percentiles import Percentile, exact_percentile
+from clinicstar.plans.cleaning import parse, rejection_reason
 from clinicstar.plans.linking import CleanFeeds, Fate
-from clinicstar.plans.star import Star
-from clinicstar.schema import FEEDS, RUN_COUNTERS
+from clinicstar.plans.star import Star, dim_doctor
+from clinicstar.schema import FEEDS, RUN_COUNTERS, Table
 
 BUSINESS_METRICS = (
     "average_treatment_cost",
@@ -35,33 +36,30 @@ def business_metrics(star: Star) -> DataFrame:
 def run_counters(feeds: CleanFeeds) -> DataFrame:
     """One row of counters that account for every raw row.
 
-    They are counted from the staged tables rather than with accumulators, which would count a row
-    again whenever a lost task is rerun.
+    They are counted from the tables rather than with accumulators, which would count a row again
+    whenever a lost task is rerun.
     """
 
-    def tally(cleaned: DataFrame, **counter_of_fate: Fate) -> DataFrame:
-        return cleaned.select(
-            F.lit(1).alias("rows_transformed"),
-            F.expr("valid_copies - 1 AS duplicates_removed"),
-            *(
-                (F.col("fate") == fate.value).cast("int").alias(counter)
-                for counter, fate in counter_of_fate.items()
-            ),
-        )
+    def extracted(feed: Table) -> DataFrame:
+        is_invalid = F.isnotnull(rejection_reason(feed)).alias("invalid_records")
+        parsed = parse(feeds.raw[feed.name], feed)
+        return parsed.select(F.lit(True).alias("rows_extracted"), is_invalid)
 
-    contributions = [
-        *(feeds.raw[feed.name].select(F.lit(1).alias("rows_extracted")) for feed in FEEDS),
-        tally(feeds.patients.withColumn("fate", F.lit(Fate.LOADED.value)), rows_loaded=Fate.LOADED),
-        tally(feeds.appointments, rows_loaded=Fate.LOADED, orphan_appointments=Fate.ORPHAN),
-        tally(
-            feeds.treatments,
-            rows_loaded=Fate.LOADED,
-            orphan_treatments=Fate.ORPHAN,
-            cascaded_treatments=Fate.CASCADED,
-        ),
-        feeds.visits.select("doctor_id").distinct().select(F.lit(1).alias("rows_loaded")),
-    ]
-    stacked = union_all(contributions)
-    totals = stacked.agg(*(sum_or_zero(name).alias(name) for name in stacked.columns))
-    invalid = F.expr("rows_extracted - rows_transformed - duplicates_removed")
-    return totals.withColumn("invalid_records", invalid).select(*RUN_COUNTERS)
+    def transformed(cleaned: DataFrame, **fate_of_counter: Fate) -> DataFrame:
+        counted = {"rows_loaded": Fate.LOADED, **fate_of_counter}
+        flags = [(F.col("fate") == fate.value).alias(name) for name, fate in counted.items()]
+        return cleaned.select(F.lit(True).alias("rows_transformed"), *flags)
+
+    lost = {"orphan_treatments": Fate.ORPHAN, "cascaded_treatments": Fate.CASCADED}
+    flags = union_all(
+        [
+            transformed(feeds.treatments, **lost),
+            transformed(feeds.appointments, orphan_appointments=Fate.ORPHAN),
+            transformed(feeds.patients),
+            dim_doctor(feeds.visits).select(F.lit(True).alias("rows_loaded")),
+            *map(extracted, FEEDS),
+        ]
+    )
+    totals = flags.agg(*(F.count_if(name).alias(name) for name in flags.columns))
+    displaced = F.expr("rows_extracted - invalid_records - rows_transformed")
+    return totals.withColumn("duplicates_removed", displaced).select(*RUN_COUNTERS)

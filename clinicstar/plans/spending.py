@@ -101,7 +101,11 @@ def top_cost_patients(treatments: DataFrame, k: int = 10) -> DataFrame:
     totals = spending.groupBy(month).agg(F.sum("total_cost").cast("double").alias("month_cost"))
     share = F.try_divide(F.col("total_cost").cast("double"), "month_cost")
     return leaders.join(totals, month).select(
-        month, "cost_rank", "patient_id", "total_cost", share.alias("month_share")
+        month,
+        F.col("cost_rank").cast("bigint"),
+        "patient_id",
+        "total_cost",
+        share.alias("month_share"),
     )
 
 

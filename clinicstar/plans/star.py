@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.concurrency import shared_property
+from clinicstar.functions.amounts import exact_mean
 from clinicstar.functions.clock import month_label, utc_now, wall_time
 from clinicstar.operators.frames import sum_or_zero
 from clinicstar.operators.percentiles import Percentile, exact_percentile
@@ -34,7 +35,7 @@ def treatment_totals(treatments: DataFrame) -> DataFrame:
         .groupBy("appointment_id")
         .agg(
             sum_or_zero("cost").alias("total_treatment_cost"),
-            F.avg("cost").alias("avg_treatment_cost"),
+            exact_mean(F.sum("cost"), F.count("cost")).alias("avg_treatment_cost"),
             F.count("treatment_id").alias("treatment_count"),
             sum_or_zero("duration_minutes").alias("total_treatment_duration"),
         )

@@ -7,8 +7,8 @@ with millions of treatments is never summed twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicstar.functions.amounts import exact_mean
 from clinicstar.operators.frames import sum_or_zero
-from clinicstar.schema import AMOUNT_MEAN
 
 ADDITIVE_TOTALS = ["total_treatment_cost", "treatment_count", "total_treatment_duration"]
 
@@ -28,8 +28,5 @@ def add_up(contributions: DataFrame, *others: Column) -> DataFrame:
     totals = contributions.groupBy("appointment_id").agg(
         *(sum_or_zero(name).alias(name) for name in ADDITIVE_TOTALS), *others
     )
-    cost, count = F.col("total_treatment_cost"), F.col("treatment_count").cast("decimal(14,0)")
-    # Dividing the full-width sum keeps only nine decimals, so that is left to vast totals.
-    quotients = [F.try_divide(total, count) for total in (cost.try_cast("decimal(24,9)"), cost)]
-    mean = F.coalesce(*(quotient.cast(AMOUNT_MEAN) for quotient in quotients), F.lit(0))
-    return totals.withColumn("avg_treatment_cost", mean)
+    mean = exact_mean(F.col("total_treatment_cost"), F.col("treatment_count"))
+    return totals.withColumn("avg_treatment_cost", F.zeroifnull(mean))

@@ -49,7 +49,7 @@ class CsvFiles:
             F.min(place_of_text).alias("header_line_no"),
             (F.max("line_no") - F.min("line_no") + 1).alias("line_span"),
         )
-        self.headers = stage(headers if only is None else headers.join(only, FILE, "semi"))
+        self.headers = stage(headers if only is None else headers.join(only.distinct(), FILE))
         self._huge_files = find_hot_groups(self._lines, FILE)
 
     def _declared(self) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from clinicstar.functions.amounts import without_trailing_zeros
+
 # Spark's defaults would trim values, escape quotes with a backslash and cut off microseconds.
 _DIALECT = {
     "header": True,
@@ -19,13 +21,11 @@ _DIALECT = {
 # Values may hold line breaks, so a reader cannot split a file. This keeps each one task-sized.
 _ROWS_PER_FILE = 2_000_000
 
-_TRAILING_ZEROS = r"\A(-?\d++(?:\.\d*[1-9])?)\.?0*\z"
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the table at ``folder``. Null is an empty field and inner quotes are doubled."""
     tidy_numbers = {
-        field.name: F.regexp_replace(F.col(field.name).cast("string"), _TRAILING_ZEROS, "$1")
+        field.name: without_trailing_zeros(F.col(field.name))
         for field in rows.schema
         if isinstance(field.dataType, DecimalType)
     }

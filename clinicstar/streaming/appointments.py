@@ -88,7 +88,7 @@ class _AlertJob(_AppointmentJob):
 
     def apply_changes(self, changes: DataFrame, version: int) -> None:
         groups = changes.select(self.scope).distinct()
-        touched = stage(groups.join(self._patients, "patient_id", "semi"))
+        touched = stage(groups.join(self._patients, "patient_id"))
         visits = stage(self._appointments.matching(touched, before=version + 1))
         standing = self._alerts.matching(touched, before=version)
         self._alerts.revise(version, standing, self.alerts_on(visits))
