@@ -18,6 +18,8 @@ from clinicstar.session import build_session
 from clinicstar.sources.gold import Warehouse
 from clinicstar.sources.lake import Lake
 
+_MULTILINE_HELP = "allow line breaks inside quoted fields"
+
 
 def _refresh(given: argparse.Namespace) -> None:
     spark, lake = build_session(), Lake(given.output)
@@ -28,6 +30,7 @@ def _refresh(given: argparse.Namespace) -> None:
         "silver_format": given.silver_format,
         "warehouse": warehouse,
         "run_id": given.run_id,
+        "multiline": given.multiline,
     }
     if given.command == "run":
         figures = run_batch(spark, given.patients, given.appointments, given.treatments, **options)
@@ -40,7 +43,7 @@ def _refresh(given: argparse.Namespace) -> None:
 
 def _load_staged(given: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), Lake(given.output), given.warehouse)
-    rejected = load_staged_files(given.stage_folder, warehouse)
+    rejected = load_staged_files(given.stage_folder, warehouse, multiline=given.multiline)
     rejected.groupBy("table_name", "rejection").count().show(100, truncate=False)
 
 
@@ -70,12 +73,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--silver-format", choices=["parquet", "csv"], default="parquet")
         command.add_argument("--warehouse", help="also load Gold under this name and report on it")
         command.add_argument("--run-id", help="give a retry the same id to skip finished tables")
+        command.add_argument("--multiline", action="store_true", help=_MULTILINE_HELP)
         command.set_defaults(action=_refresh)
 
     load = commands.add_parser("load-staged", help="load outside CSV files straight into Gold")
     load.add_argument("stage_folder", help="holds a folder of files for each star table")
     load.add_argument("--output", required=True, help="the root of the lake")
     load.add_argument("--warehouse", default="clinic")
+    load.add_argument("--multiline", action="store_true", help=_MULTILINE_HELP)
     load.set_defaults(action=_load_staged)
 
     query = commands.add_parser("query", help="run a ready-made query on raw Parquet feeds")

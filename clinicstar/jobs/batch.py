@@ -9,7 +9,7 @@ from clinicstar.jobs.refresh import PROFILE_REPORT, last_run_figures, refresh
 from clinicstar.plans.profiling import input_profile
 from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS
 from clinicstar.sources.bronze import land, list_files, read_bronze
-from clinicstar.sources.csv_files import CsvFiles
+from clinicstar.sources.csv_files import CsvFiles, join_quoted_lines
 from clinicstar.sources.csv_tables import write_summary
 from clinicstar.sources.lake import Lake
 from clinicstar.sources.scratch import scratch_scope, stage_all
@@ -29,7 +29,7 @@ def run_batch(
 
     Each feed is a CSV file or a folder of them. The run covers just those files, whatever else
     Bronze holds. If all files of a feed lack a required column, the input profile is still written
-    and ``MissingColumnsError`` then names the columns. ``options`` are those of ``refresh``.
+    and ``MissingColumnsError`` then names the columns. ``options`` are those of ``replay``.
     """
     lake = Lake(output_root)
     locations = {
@@ -44,12 +44,22 @@ def run_batch(
 
 
 def replay(
-    spark: SparkSession, output_root: str, files: DataFrame | None = None, **options: Any
+    spark: SparkSession,
+    output_root: str,
+    files: DataFrame | None = None,
+    *,
+    multiline: bool = False,
+    **options: Any,
 ) -> DataFrame:
-    """Refresh the star from Bronze: from all of it, or from the ``files`` listed."""
+    """Refresh the star from Bronze: from all of it, or from the ``files`` listed.
+
+    ``multiline`` allows line breaks inside quoted fields. ``options`` are those of ``refresh``.
+    """
     lake = Lake(output_root)
     with scratch_scope():
-        feeds = stage_all(CsvFiles(read_bronze(spark, lake.bronze), only=files).feeds())
+        lines = read_bronze(spark, lake.bronze)
+        delivered = CsvFiles(join_quoted_lines(lines) if multiline else lines, only=files)
+        feeds = stage_all(delivered.feeds())
         write_summary(input_profile(feeds), lake.report(PROFILE_REPORT))
         refresh(feeds, lake, **options)
     return last_run_figures(spark, lake)

@@ -67,6 +67,6 @@ def run_reports(star: Tables, lake: Lake, visit_threshold: int = VISIT_THRESHOLD
             F.expr(report.violations).cast("bigint").alias("violations"),
         )
 
-    spark = star[DIM_PATIENT.name].sparkSession
+    spark = star[STAR_TABLES[0].name].sparkSession
     steps = [partial(run, *named) for named in standard_reports(visit_threshold).items()]
     return union_all(side_by_side(spark, steps))

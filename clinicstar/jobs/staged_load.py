@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.functions.parsing import null_if_missing, read_as
-from clinicstar.operators.frames import union_all
+from clinicstar.operators.frames import stack
 from clinicstar.schema import STAR_TABLES, Table
-from clinicstar.sources.csv_files import CsvFiles
+from clinicstar.sources.csv_files import CsvFiles, join_quoted_lines
+from clinicstar.sources.folders import Location
 from clinicstar.sources.gold import Warehouse
 from clinicstar.sources.lines import read_lines
 from clinicstar.sources.scratch import scratch_scope, stage_all
-from clinicstar.sources.tables import replace_table
+from clinicstar.sources.tables import Tables, replace_table
 
 # The only texts that a staged file may use for null.
 STAGE_NULL_TOKENS = ("", "NULL", "None")
@@ -37,20 +38,39 @@ def convert(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*_ORIGIN, *values, F.coalesce(*faults).alias("rejection"))
 
 
-def load_staged_files(stage_folder: str, warehouse: Warehouse) -> DataFrame:
+def judge_lines(lines: DataFrame) -> dict[str, DataFrame]:
+    """The converted rows of each star table, from numbered lines whose ``feed`` names it."""
+    files = CsvFiles(lines, STAR_TABLES, ignore_case=True)
+    return stage_all({table.name: convert(files.rows(table), table) for table in STAR_TABLES})
+
+
+def accepted(judged: Tables) -> dict[str, DataFrame]:
+    """The rows that may load, by table."""
+    return {name: rows.where(F.isnull("rejection")) for name, rows in judged.items()}
+
+
+def rejected(judged: Tables) -> DataFrame:
+    """The lines that may not load, with their table, file and reason."""
+    lines = {name: rows.select(*_ORIGIN, "rejection") for name, rows in judged.items()}
+    return stack(lines).where(F.isnotnull("rejection"))
+
+
+def load_staged_files(
+    stage_folder: str, warehouse: Warehouse, *, multiline: bool = False
+) -> DataFrame:
     """Replace the Gold star with the files in ``<stage_folder>/<table name>``.
 
     Columns are matched by name in any case and order; surplus fields are dropped and absent ones
-    are null. Returns the rejected lines, which are also kept in the lake's quarantine.
+    are null. A table without files is left empty. Returns the rejected lines, which are also kept
+    in the lake's quarantine.
     """
-    locations = {table.name: f"{stage_folder}/{table.name}" for table in STAR_TABLES}
+    staged = Location(warehouse.spark, stage_folder).names()
+    locations = {t.name: f"{stage_folder}/{t.name}" for t in STAR_TABLES if t.name in staged}
+    if not locations:
+        raise FileNotFoundError(f"{stage_folder} has no folder named after a star table")
     with scratch_scope():
-        files = CsvFiles(read_lines(warehouse.spark, locations), STAR_TABLES, ignore_case=True)
-        judged = stage_all({table.name: convert(files.rows(table), table) for table in STAR_TABLES})
-        rejects = union_all(
-            rows.select(F.lit(name).alias("table_name"), *_ORIGIN, "rejection")
-            for name, rows in judged.items()
-        ).where(F.isnotnull("rejection"))
-        quarantined = replace_table(rejects, warehouse.lake.quarantine(REJECTS))
-        warehouse.load({name: rows.where(F.isnull("rejection")) for name, rows in judged.items()})
+        lines = read_lines(warehouse.spark, locations)
+        judged = judge_lines(join_quoted_lines(lines) if multiline else lines)
+        quarantined = replace_table(rejected(judged), warehouse.lake.quarantine(REJECTS))
+        warehouse.load(accepted(judged))
     return quarantined

@@ -2,7 +2,8 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,12 @@ def segment_patients(usage: DataFrame, segments: int = 5, seed: int = 0) -> Data
             break
     if cell_count < 2:
         return usage.withColumn("segment", F.lit(0).cast("bigint"))
-    distances = F.array(
-        [
-            sum((feature - float(mean)) ** 2 for feature, mean in zip(features, centre, strict=True))
-            for centre in sorted(map(tuple, _best_fit(cells, segments, seed).clusterCenters()))
-        ]
-    )
+    centres = sorted(centre.tolist() for centre in _best_centres(cells, cell_count, segments, seed))
+
+    def distance(centre: list[float]) -> Column:
+        return sum((feature - mean) ** 2 for feature, mean in zip(features, centre, strict=True))
+
+    distances = F.array([distance(centre) for centre in centres])
     return usage.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
 
 
@@ -69,11 +70,13 @@ def _standard_scores(rows: DataFrame, values: list[Column]) -> list[Column]:
     ]
 
 
-def _best_fit(cells: DataFrame, segments: int, seed: int) -> KMeansModel:
+def _best_centres(cells: DataFrame, cell_count: int, segments: int, seed: int) -> list[np.ndarray]:
     points = cells.withColumn("features", array_to_vector("centre"))
-    learners = [
-        KMeans(k=segments, weightCol="weight", seed=seed + attempt, maxIter=30, tol=0.01)
-        for attempt in range(_RESTARTS)
-    ]
-    fits = side_by_side(cells.sparkSession, [partial(each.fit, points) for each in learners])
-    return min(fits, key=lambda model: model.summary.trainingCost)
+    # Among few points the default seeding may find fewer than k centres, on which Spark fails.
+    seeding = "k-means||" if cell_count >= _CELLS_PER_SEGMENT * segments else "random"
+    learner = partial(
+        KMeans, k=min(segments, cell_count), weightCol="weight", initMode=seeding, initSteps=3
+    )
+    attempts = [learner(seed=seed + attempt, maxIter=30, tol=0.01) for attempt in range(_RESTARTS)]
+    fits = side_by_side(cells.sparkSession, [partial(each.fit, points) for each in attempts])
+    return min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()

@@ -10,6 +10,9 @@ from clinicstar.plans.cleaning import field_values, parse, rejection_reason, sta
 from clinicstar.plans.linking import CleanFeeds, Fate
 from clinicstar.plans.profiling import per_feed
 from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS, Table
+from clinicstar.sources.csv_files import CsvFiles
+from clinicstar.sources.lines import FILE
+from clinicstar.sources.scratch import stage_all
 from clinicstar.sources.tables import Tables
 
 
@@ -35,8 +38,8 @@ def repeated_ids(raw: Tables) -> DataFrame:
     return per_feed(raw, repeats)
 
 
-def row_dispositions(feeds: CleanFeeds) -> DataFrame:
-    """One row per raw row with its ``fate``.
+def row_dispositions(feeds: CleanFeeds, *origin: str) -> DataFrame:
+    """One row per raw row with its ``fate`` and any ``origin`` columns of the raw feeds.
 
     An invalid row also gets the ``reason``, a duplicate the ``kept_row_seq`` of the row that
     displaced it, and every row that is not loaded its ``raw_fields``.
@@ -49,7 +52,7 @@ def row_dispositions(feeds: CleanFeeds) -> DataFrame:
 
     def dispositions(rows: DataFrame, feed: Table) -> DataFrame:
         judged = parse(rows.withColumn("texts", F.array(feed.columns)), feed).select(
-            "row_seq", feed.key, rejection_reason(feed).alias("reason"), "texts"
+            "row_seq", feed.key, rejection_reason(feed).alias("reason"), "texts", *origin
         )
         kept = cleaned[feed].select(feed.key, F.col("row_seq").alias("kept_row_seq"), "fate")
         hot = find_hot_groups(rows, [field_values(feed)[feed.key]])
@@ -67,11 +70,27 @@ def row_dispositions(feeds: CleanFeeds) -> DataFrame:
             F.when(is_duplicate, F.col("kept_row_seq")).alias("kept_row_seq"),
             "reason",
             F.when(fate != Fate.LOADED.value, raw_fields).alias("raw_fields"),
+            *origin,
         )
 
     return per_feed(feeds.raw, dispositions)
 
 
+def file_scorecard(files: CsvFiles) -> DataFrame:
+    """For each delivered file, how many of its records met each fate, and the share that loaded."""
+    traced = row_dispositions(CleanFeeds(stage_all(files.feeds("file_name"))), "file_name")
+    fates = traced.selectExpr("table_name AS feed", "file_name", "fate")
+    counts = (
+        union_all([files.headers.select(FILE), fates])
+        .groupBy(FILE)
+        .agg(
+            F.count("fate").alias("record_count"),
+            *(F.count_if(F.col("fate") == fate.value).alias(f"{fate}_count") for fate in Fate),
+        )
+    )
+    return counts.withColumn("loaded_share", F.try_divide("loaded_count", "record_count"))
+
+
 def cost_reconciliation(feeds: CleanFeeds) -> DataFrame:
     """Split the cost billed in each month's deliveries by the fate of the rows that billed it.
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicstar.jobs import staged_load
 from clinicstar.jobs.refresh import PROFILE_REPORT
 from clinicstar.operators.frames import as_doubles
 from clinicstar.plans import checks, estimates, lineage, profiling
@@ -14,7 +15,7 @@ from clinicstar.schema import APPOINTMENTS, FEEDS, PATIENTS, TREATMENTS, Table
 from clinicstar.sources.csv_files import CsvFiles
 from clinicstar.sources.csv_tables import write_summary
 from clinicstar.sources.scratch import stage
-from clinicstar.sources.tables import read_feed, read_feeds, read_table, replace_table
+from clinicstar.sources.tables import Tables, read_feed, read_feeds, read_table, replace_table
 
 
 def _unfiltered(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
@@ -34,6 +35,26 @@ def bad_line_quarantine(
     return replace_table(bad, lake_at(spark, output_root).quarantine("bad_lines"))
 
 
+def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the records of each file in ``feed_lines``, to show senders their faults."""
+    return lineage.file_scorecard(CsvFiles(read_table(spark, data_dir, "feed_lines")))
+
+
+def _judged_stage_lines(spark: SparkSession, data_dir: str) -> Tables:
+    lines = read_table(spark, data_dir, "stage_lines")
+    return staged_load.judge_lines(lines.withColumnRenamed("gold_table", "feed"))
+
+
+def staged_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the Gold load: the lines of ``stage_lines`` that it would reject, and why."""
+    return staged_load.rejected(_judged_stage_lines(spark, data_dir))
+
+
+def staged_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys and orphans that loading ``stage_lines`` would let into Gold."""
+    return checks.constraint_violations(staged_load.accepted(_judged_stage_lines(spark, data_dir)))
+
+
 def extract_quality_report(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

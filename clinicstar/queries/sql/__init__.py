@@ -13,13 +13,17 @@ def shared_tables(*names: str) -> str:
     return ",\n".join((folder / f"{name}.sql").read_text("utf-8").strip() for name in names)
 
 
-def statement(name: str, package: str = __name__) -> str:
-    """The complete statement for the file ``<name>.sql`` of a package."""
-    query = (files(package) / f"{name}.sql").read_text("utf-8")
+def over_shared_tables(query: str) -> str:
+    """A complete statement for a query that reads the shared tables."""
     tables = shared_tables("declarations", "csv_lines", "cells", "star")
     return f"WITH {tables}\nSELECT * FROM (\n{query})"
 
 
+def statement(name: str, package: str = __name__) -> str:
+    """The complete statement for the file ``<name>.sql`` of a package."""
+    return over_shared_tables((files(package) / f"{name}.sql").read_text("utf-8"))
+
+
 def statement_names() -> list[str]:
     """The names of all queries that have a statement."""
     names = (entry.name for entry in files(__name__).iterdir())

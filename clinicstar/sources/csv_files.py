@@ -15,6 +15,29 @@ from clinicstar.schema import FEEDS, Table
 from clinicstar.sources.lines import FILE
 from clinicstar.sources.scratch import stage
 
+# A record of more lines than this can only come from a quote that is never closed.
+_MOST_LINES_IN_A_RECORD = 10_000
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of records whose quoted fields hold line breaks, as RFC 4180 allows.
+
+    A line starts a record if an even number of quotes precede it in its file. That costs a shuffle
+    and lets one stray quote spoil all later lines, so jobs do it only on request.
+    """
+    huge_files = find_hot_groups(lines, FILE)
+    quotes = {"quotes": Earlier.total(F.regexp_count("line_text", F.lit('"')))}
+    counted = running(lines, FILE, ["line_no"], quotes, hot=huge_files)
+    own_start = F.when(F.expr("quotes & 1 = 0"), F.col("line_no"))
+    starts = {"last_start": Earlier.highest(own_start)}
+    placed = running(counted, FILE, ["line_no"], starts, hot=huge_files)
+    start = F.coalesce(own_start, "last_start")
+    unclosed = F.raise_error(F.concat_ws(" ", F.lit("unclosed quote in"), *FILE, start))
+    record = F.when(F.col("line_no") - start < _MOST_LINES_IN_A_RECORD, start).otherwise(unclosed)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = placed.groupBy(*FILE, record).agg(F.array_join(in_order, "\n"))
+    return stage(records.toDF(*FILE, "line_no", "line_text"))
+
 
 def _all_columns(tables: Sequence[Table]) -> list[str]:
     return list(dict.fromkeys(name for table in tables for name in table.columns))
@@ -108,8 +131,8 @@ class CsvFiles:
         counted = running(kept, FILE, ["line_no"], {"seen": Earlier.count()}, hot=self._huge_files)
         return counted.select(*FILE, (F.col("seen") + 1).alias("record_no"), *columns)
 
-    def feeds(self) -> dict[str, DataFrame]:
-        """The tolerant read as one table per feed.
+    def feeds(self, *origin: str) -> dict[str, DataFrame]:
+        """The tolerant read as one table per feed, with any ``origin`` columns of the lines.
 
         ``row_seq`` rises with the file name and then with the place in the file. A column that no
         file of a feed has is left out, so that validation can name it.
@@ -123,7 +146,7 @@ class CsvFiles:
             present = delivered.get(table.name, table.columns)
             columns = [name for name in table.columns if name in present]
             rows = _tolerate(self._bind(headers, [table]), columns)
-            feeds[table.name] = rows.select(row_seq, *columns)
+            feeds[table.name] = rows.select(row_seq, *columns, *origin)
         return feeds
 
     def _delivered_columns(self) -> dict[str, list[str]]:

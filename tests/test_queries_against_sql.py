@@ -2,16 +2,12 @@
 
 import pytest
 
-from clinicstar.operators.skew import HOT_GROUP_SETTING
 from clinicstar.queries.catalog import QUERIES
 from clinicstar.queries.sql import statement_names
-from tests.support import assert_matches, settings, sql_result
+from tests.support import AS_IF_HUGE, assert_matches, settings, sql_result
 
 each_query = pytest.mark.parametrize("name", statement_names())
 
-# Makes tiny tables take the paths of huge ones: hot groups are split and nothing is broadcast.
-AS_IF_HUGE = {HOT_GROUP_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @each_query
 def test_on_typical_feeds(spark, small_dir, name):
