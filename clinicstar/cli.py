@@ -1,4 +1,4 @@
-"""The command line: run the batch job, replay Bronze, load staged files or run a query."""
+"""The command line: run the batch job, replay Bronze, load staged files, or query the results."""
 
 import argparse
 import inspect
@@ -7,6 +7,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from clinicstar.jobs.batch import replay, run_batch
 from clinicstar.jobs.reporting import run_reports
 from clinicstar.jobs.staged_load import load_staged_files
@@ -19,6 +21,7 @@ from clinicstar.sources.gold import Warehouse
 from clinicstar.sources.lake import Lake
 
 _MULTILINE_HELP = "allow line breaks inside quoted fields"
+_RESULT_HELP = "a new folder for the result; without it, print a preview"
 
 
 def _refresh(given: argparse.Namespace) -> None:
@@ -31,11 +34,12 @@ def _refresh(given: argparse.Namespace) -> None:
         "warehouse": warehouse,
         "run_id": given.run_id,
         "multiline": given.multiline,
+        "diagnostics": given.diagnostics,
     }
     if given.command == "run":
         figures = run_batch(spark, given.patients, given.appointments, given.treatments, **options)
     else:
-        figures = replay(spark, **options)
+        figures = replay(spark, landing_id=given.landing_id, **options)
     print(json.dumps(figures.first().asDict()))
     if warehouse:
         run_reports(warehouse.read_star(), lake, given.visit_threshold).show(truncate=False)
@@ -47,14 +51,23 @@ def _load_staged(given: argparse.Namespace) -> None:
     rejected.groupBy("table_name", "rejection").count().show(100, truncate=False)
 
 
-def _query(given: argparse.Namespace) -> None:
-    result = QUERIES[given.name](build_session(), given.data_dir)
-    if given.output:
-        result.write.parquet(given.output)
+def _hand_out(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
 
 
+def _query(given: argparse.Namespace) -> None:
+    _hand_out(QUERIES[given.name](build_session(), given.data_dir), given.output)
+
+
+def _sql(given: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), Lake(given.lake), given.warehouse)
+    warehouse.attach()
+    _hand_out(warehouse.sql(given.statement), given.output)
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -67,13 +80,16 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="turn delivered CSV files into the star")
     for feed in FEEDS:
         run.add_argument(f"--{feed.name}", required=True, help="a CSV file or a folder of them")
-    for command in (run, commands.add_parser("replay", help="rebuild the star from all of Bronze")):
+    rerun = commands.add_parser("replay", help="rebuild the star from Bronze")
+    rerun.add_argument("--landing-id", help="take only this landing, as logged by its run")
+    for command in (run, rerun):
         command.add_argument("--output", required=True, help="the root of the lake")
         command.add_argument("--visit-threshold", type=int, default=VISIT_THRESHOLD)
         command.add_argument("--silver-format", choices=["parquet", "csv"], default="parquet")
         command.add_argument("--warehouse", help="also load Gold under this name and report on it")
         command.add_argument("--run-id", help="give a retry the same id to skip finished tables")
         command.add_argument("--multiline", action="store_true", help=_MULTILINE_HELP)
+        command.add_argument("--diagnostics", action="store_true", help="list all that is left out")
         command.set_defaults(action=_refresh)
 
     load = commands.add_parser("load-staged", help="load outside CSV files straight into Gold")
@@ -86,9 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on raw Parquet feeds")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder for the result; without it, print a preview")
+    query.add_argument("--output", help=_RESULT_HELP)
     query.set_defaults(action=_query)
 
+    sql = commands.add_parser("sql", help="run your own SQL on the Gold tables")
+    sql.add_argument("lake", help="the root of the lake")
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", default="clinic")
+    sql.add_argument("--output", help=_RESULT_HELP)
+    sql.set_defaults(action=_sql)
+
     listing = commands.add_parser("queries", help="list the ready-made queries")
     listing.set_defaults(action=_list_queries)
     return parser
@@ -100,7 +123,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("clinicstar").setLevel(logging.INFO)
     try:
         given.action(given)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, FileNotFoundError) as error:
         print(f"clinicstar: {error}", file=sys.stderr)
         return 1
     return 0

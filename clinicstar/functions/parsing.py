@@ -6,6 +6,7 @@ Each reader checks the form of the text before it casts. Spark's casts alone acc
 
 import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Col
     return F.when(~text.isin(*tokens), text)
 
 
+@cache
+def present_text(column: str) -> Column:
+    """The text of a named column, or null if it is missing."""
+    return null_if_missing(F.col(column))
+
+
 def to_number(text: Column) -> Column:
     """An exact decimal below 10^19, to nine places. ``inf``, ``$5`` and ``5,00`` are null."""
     return F.coalesce(

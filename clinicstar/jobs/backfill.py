@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from clinicstar.plans.linking import CleanFeeds
 from clinicstar.plans.star import dim_appointment
-from clinicstar.schema import DIM_APPOINTMENT
+from clinicstar.schema import APPOINTMENTS, DIM_APPOINTMENT, TREATMENTS
 from clinicstar.sources.folders import Location
-from clinicstar.sources.tables import empty_table, replace_table
+from clinicstar.sources.scratch import scratch_scope
+from clinicstar.sources.tables import Tables, empty_table, replace_partitions, replace_table
 
 _MONTH = "appointment_month"
 
@@ -22,19 +23,22 @@ class MonthlyAppointments:
     spark: SparkSession
     folder: str
 
-    def store(self, feeds: CleanFeeds) -> None:
-        """Replace all months."""
-        visits = dim_appointment(feeds.visits, feeds.star_treatments)
+    @scratch_scope()
+    def store(self, raw: Tables) -> None:
+        """Replace all months with those built from the raw feeds."""
+        feeds = CleanFeeds(raw, staged=[APPOINTMENTS])
+        visits = dim_appointment(feeds.visits, feeds.unlinked(TREATMENTS))
         replace_table(visits, self.folder, _MONTH)
 
-    def restate(self, feeds: CleanFeeds, months: Collection[str]) -> None:
+    @scratch_scope()
+    def restate(self, raw: Tables, months: Collection[str]) -> None:
         """Rebuild the given ``YYYY-MM`` months, and touch no file of any other."""
+        feeds = CleanFeeds(raw, staged=[APPOINTMENTS])
         is_chosen = F.col(_MONTH).isin(list(months))
         # An overlap flag may rest on a visit of any earlier month, but never on a later one.
         visits = feeds.visits.where(F.col(_MONTH) <= max(months, default=""))
-        rebuilt = dim_appointment(visits, feeds.star_treatments.where(is_chosen)).where(is_chosen)
-        writer = rebuilt.write.partitionBy(_MONTH).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        rebuilt = dim_appointment(visits, feeds.unlinked(TREATMENTS)).where(is_chosen)
+        replace_partitions(rebuilt, self.folder, _MONTH)
 
         # That write only replaces months that still have rows.
         filled = {month for (month,) in visits.where(is_chosen).select(_MONTH).distinct().collect()}

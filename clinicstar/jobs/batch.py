@@ -5,12 +5,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicstar.jobs.refresh import PROFILE_REPORT, last_run_figures, refresh
-from clinicstar.plans.profiling import input_profile
+from clinicstar.jobs.diagnostics import ORIGIN, write_diagnostics, write_input_profile
+from clinicstar.jobs.refresh import last_run_figures, refresh
+from clinicstar.plans.cleaning import MissingColumnsError
 from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS
-from clinicstar.sources.bronze import land, list_files, read_bronze
+from clinicstar.sources.bronze import land, read_bronze
 from clinicstar.sources.csv_files import CsvFiles, join_quoted_lines
-from clinicstar.sources.csv_tables import write_summary
 from clinicstar.sources.lake import Lake
 from clinicstar.sources.scratch import scratch_scope, stage_all
 
@@ -37,29 +37,37 @@ def run_batch(
         APPOINTMENTS.name: appointments,
         TREATMENTS.name: treatments,
     }
-    delivered = list_files(spark, locations)
-    land(spark, locations, lake.bronze)
-    log.info("landed %s in %s", locations, lake.bronze)
-    return replay(spark, output_root, delivered, **options)
+    landing_id = land(spark, locations, lake.bronze)
+    log.info("landed %s in %s as %s", locations, lake.bronze, landing_id)
+    return replay(spark, output_root, landing_id, **options)
 
 
 def replay(
     spark: SparkSession,
     output_root: str,
-    files: DataFrame | None = None,
+    landing_id: str | None = None,
     *,
     multiline: bool = False,
+    diagnostics: bool = False,
     **options: Any,
 ) -> DataFrame:
-    """Refresh the star from Bronze: from all of it, or from the ``files`` listed.
+    """Refresh the star from Bronze: from the files of one landing, or from all of them.
 
-    ``multiline`` allows line breaks inside quoted fields. ``options`` are those of ``refresh``.
+    ``multiline`` allows line breaks inside quoted fields. ``diagnostics`` also lists every line and
+    row that was left out, with its file and the reason. ``options`` are those of ``refresh``.
     """
     lake = Lake(output_root)
     with scratch_scope():
-        lines = read_bronze(spark, lake.bronze)
-        delivered = CsvFiles(join_quoted_lines(lines) if multiline else lines, only=files)
-        feeds = stage_all(delivered.feeds())
-        write_summary(input_profile(feeds), lake.report(PROFILE_REPORT))
-        refresh(feeds, lake, **options)
+        lines = read_bronze(spark, lake.bronze, landing_id)
+        files = CsvFiles(join_quoted_lines(lines) if multiline else lines)
+        raw = stage_all(files.feeds(*ORIGIN) if diagnostics else files.feeds())
+        log.info("extracted the feeds")
+        reports = [lambda feeds: write_input_profile(feeds.raw, lake)]
+        if diagnostics:
+            reports.append(lambda feeds: write_diagnostics(files, feeds, lake))
+        try:
+            refresh(raw, lake, alongside=reports, **options)
+        except MissingColumnsError:
+            write_input_profile(raw, lake)
+            raise
     return last_run_figures(spark, lake)

@@ -41,13 +41,10 @@ def treatment_details(star: Star) -> DataFrame:
     The dimensions are joined to each other first, so the treatments are shuffled only once.
     """
     calendar = star.feeds.visits
-    visits = with_previous_visit(calendar)
-    visits = visits.select("appointment_id", "patient_id", "doctor_id", "has_overlap")
+    visits = with_previous_visit(calendar).drop("row_seq", "fate")
     for dimension, key in ((star.dim_doctor, "doctor_id"), (star.dim_patient, "patient_id")):
         visits = lookup(visits, dimension, [key], hot=find_hot_groups(calendar, [key]))
-    details = lookup(
-        star.feeds.star_treatments, visits.drop("patient_id", "doctor_id"), ["appointment_id"]
-    )
+    details = lookup(star.feeds.star_treatments, visits, ["appointment_id"])
     flagged = details.withColumn("is_high_cost_outlier", is_high_cost(star.cost_threshold))
     return flagged.select(DETAIL_COLUMNS)
 

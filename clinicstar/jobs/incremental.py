@@ -40,10 +40,14 @@ class IncrementalStar:
     def merge(self, delivery: Tables) -> None:
         """Merge raw rows of the three feeds. All four tables change together, or none does."""
         with self._deliveries.next_version() as version:
-            steps = [partial(feed.absorb, delivery[name], version) for name, feed in self.feeds.items()]
-            changes = dict(zip(self.feeds, side_by_side(self.spark, steps), strict=True))
+            changes = self._absorb(delivery, version)
             merge = _Merge(self, changes, version)
-            side_by_side(self.spark, [merge.revise_patients, merge.revise_visits, merge.revise_facts])
+            revisions = [merge.revise_patients, merge.revise_visits, merge.revise_facts]
+            side_by_side(self.spark, revisions)
+
+    def _absorb(self, delivery: Tables, version: int) -> dict[str, DataFrame]:
+        steps = [partial(feed.absorb, delivery[name], version) for name, feed in self.feeds.items()]
+        return dict(zip(self.feeds, side_by_side(self.spark, steps), strict=True))
 
     def read(self) -> dict[str, DataFrame]:
         """The four tables as of the last completed merge."""
@@ -91,7 +95,8 @@ class _Merge:
     def new_visits(self) -> DataFrame:
         """What takes the place of ``old_visits``, still without totals."""
         columns = [name for name in DIM_APPOINTMENT.columns if name not in star.TREATMENT_TOTALS]
-        only_billed = lookup(self.old_visits, self.touched_patients.distinct(), ["patient_id"], "anti")
+        rebuilt = self.touched_patients.distinct()
+        only_billed = lookup(self.old_visits, rebuilt, ["patient_id"], "anti")
         parts = [star.with_previous_visit(self.calendars), only_billed]
         return stage(union_all(visits.select(columns) for visits in parts))
 
@@ -118,8 +123,8 @@ class _Merge:
         visits, doctors = self.tables["dim_appointment"], self.tables["dim_doctor"]
         carried = self.old_visits.select("appointment_id", *ADDITIVE_TOTALS)
         totals = add_up(carried.unionByName(total_changes(self.fact_changes)))
-        new = self.new_visits.join(totals, "appointment_id", "left").fillna(0, star.TREATMENT_TOTALS)
-        visits.revise(self.version, self.old_visits, new)
+        new = self.new_visits.join(totals, "appointment_id", "left")
+        visits.revise(self.version, self.old_visits, new.fillna(0, star.TREATMENT_TOTALS))
         on_duty = star.dim_doctor(visits.tally("doctor_id", before=self.version + 1))
         doctors.revise(self.version, doctors.read(before=self.version), on_duty)
 

@@ -1,7 +1,7 @@
 """Rebuild the star from whole feeds, and leave reports and an audit record behind."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -23,7 +23,6 @@ from clinicstar.sources.scratch import scratch_scope
 from clinicstar.sources.silver import Silver, SilverFormat
 from clinicstar.sources.tables import Tables
 
-PROFILE_REPORT = "input_profile"
 COUNTERS_REPORT = "run_counters"
 BUSINESS_REPORT = "business_metrics"
 
@@ -53,12 +52,14 @@ def refresh(
     silver_format: SilverFormat = "parquet",
     warehouse: Warehouse | None = None,
     run_id: str | None = None,
+    alongside: Sequence[Callable[[CleanFeeds], object]] = (),
 ) -> None:
     """Replace Silver and the run's reports, load Gold if a warehouse is given, and audit the run.
 
     The audit record comes last, so only completed runs have one. A run that stopped can simply be
     started again. If it is given the same ``run_id``, which promises the same input, it also skips
-    the tables it had finished.
+    the tables it had finished. ``alongside`` are further steps of the run, which share its cleaned
+    feeds.
     """
     require_columns(feeds)
     spark = feeds[PATIENTS.name].sparkSession
@@ -72,6 +73,7 @@ def refresh(
                 lambda: write_summary(run_counters(star.feeds), lake.report(COUNTERS_REPORT)),
                 lambda: write_summary(business_metrics(star), lake.report(BUSINESS_REPORT)),
                 lambda: write_silver(star, silver, run_id),
+                *(partial(step, star.feeds) for step in alongside),
             ],
         )
     if warehouse:

@@ -51,7 +51,7 @@ class LinkageModel:
 
 
 def link_patients(patients: DataFrame, min_probability: float = 0.01) -> DataFrame:
-    """Pairs of cleaned patients with their grades and ``match_probability``, ranked for checking."""
+    """Pairs of cleaned patients with their grades and ``match_probability``, likeliest first."""
     letters = F.trim(F.regexp_replace(F.lower("patient_name"), r"[^\p{L}\p{M}\p{N}]+", " "))
     gender = F.when(F.col("gender").isin("M", "F"), F.col("gender"))
     people = stage(patients.select("patient_id", letters, "dob", gender).toDF("id", *_FIELDS))
@@ -104,7 +104,7 @@ def _neighbours(records: DataFrame, keys: Sequence[str], order: Column) -> DataF
 
 
 def _candidates(people: DataFrame, distinct: DataFrame, names: DataFrame) -> DataFrame:
-    copies = lookup(people.withColumnRenamed("id", "b"), distinct, _FIELDS).selectExpr("id AS a", "b")
+    copies = lookup(people.withColumnRenamed("id", "b"), distinct, _FIELDS)
     # Distinct records with one name and date key differ in one part of the date, so they are few.
     keyed = lookup(distinct, names, ["name"]).select(
         "name_id", F.explode(_date_keys(F.col("dob"))).alias("date_key"), "id"
@@ -114,7 +114,7 @@ def _candidates(people: DataFrame, distinct: DataFrame, names: DataFrame) -> Dat
     block = ["name_id", "date_key"]
     near = keyed.union(renamed).toDF(*block, "a").join(keyed.toDF(*block, "b"), block)
     found = [
-        copies,
+        copies.selectExpr("id AS a", "b"),
         near.select("a", "b"),
         _neighbours(distinct, ["dob"], F.col("name")),
         _neighbours(distinct, ["dob"], F.reverse("name")),

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.concurrency import side_by_side
-from clinicstar.operators.frames import sum_or_zero, union_all
 from clinicstar.plans.linking import CleanFeeds
+from clinicstar.plans.star import with_treatment_totals
+from clinicstar.schema import APPOINTMENTS, TREATMENTS
 from clinicstar.sources.scratch import stage
 
 # k-means runs on the weighted centres of grid cells, so its cost does not grow with the patients.
@@ -22,18 +23,13 @@ _RESTARTS = 4
 
 def patient_usage(feeds: CleanFeeds) -> DataFrame:
     """One row per cleaned patient with ``visit_count``, ``total_cost`` and ``birth_year``."""
-    facts = union_all(
-        [
-            feeds.patients.select("patient_id", "dob"),
-            feeds.visits.select("patient_id", "appointment_id"),
-            feeds.star_treatments.select("patient_id", "cost"),
-        ]
-    )
-    return facts.groupBy("patient_id").agg(
-        F.count("appointment_id").alias("visit_count"),
-        sum_or_zero("cost").alias("total_cost"),
-        F.year(F.max("dob")).cast("bigint").alias("birth_year"),
+    billed = with_treatment_totals(feeds.unlinked(APPOINTMENTS), feeds.unlinked(TREATMENTS))
+    used = billed.groupBy("patient_id").agg(
+        F.count("*").alias("visit_count"), F.sum("total_treatment_cost").alias("total_cost")
     )
+    birth_year = F.year("dob").cast("bigint").alias("birth_year")
+    everyone = feeds.patients.join(used, "patient_id", "left")
+    return everyone.select(*used.columns, birth_year).fillna(0)
 
 
 def segment_patients(usage: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

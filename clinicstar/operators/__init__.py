@@ -1,5 +1,6 @@
 """DataFrame operators that know nothing about clinics.
 
 They all assume that one key may hold a large share of the rows. Those that look for such keys
-read their input more than once, so give them a stored or staged table, or a projection of one.
+read a large input more than once, so give them a stored table, a projection of one, or the result
+of ``skew.stage_for_probing``.
 """

@@ -66,23 +66,25 @@ def frequent_visits(dim_appointment: DataFrame, threshold: int = VISIT_THRESHOLD
     return months.orderBy(F.desc("monthly_visits"), "patient_id", "appointment_month")
 
 
-def _treatments_per(owner: str, dim_appointment: DataFrame, fact_treatment: DataFrame) -> DataFrame:
+def treatments_per(owner: str, dim_appointment: DataFrame, fact_treatment: DataFrame) -> DataFrame:
     """The number of ``treatments`` of each patient or doctor that has any."""
     per_visit = fact_treatment.groupBy("appointment_id").agg(F.count("treatment_id").alias("given"))
     owned = dim_appointment.select("appointment_id", owner).join(per_visit, "appointment_id")
     return owned.groupBy(owner).agg(F.sum("given").alias("treatments"))
 
 
+def busiest_doctors_first(doctors: DataFrame) -> DataFrame:
+    """Named doctors in the order of their number of ``treatments``."""
+    report = doctors.selectExpr("doctor_id", "doctor_name", "treatments AS total_treatments")
+    return report.orderBy(F.desc("total_treatments"), "doctor_id")
+
+
 def treatments_per_doctor(
     dim_doctor: DataFrame, dim_appointment: DataFrame, fact_treatment: DataFrame
 ) -> DataFrame:
     """The number of treatments of every doctor who gave any, the busiest first."""
-    counts = _treatments_per("doctor_id", dim_appointment, fact_treatment)
-    return (
-        dim_doctor.join(counts, "doctor_id")
-        .select("doctor_id", "doctor_name", F.col("treatments").alias("total_treatments"))
-        .orderBy(F.desc("total_treatments"), "doctor_id")
-    )
+    counts = treatments_per("doctor_id", dim_appointment, fact_treatment)
+    return busiest_doctors_first(dim_doctor.join(counts, "doctor_id"))
 
 
 def cost_outliers(fact_treatment: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def signup_cohorts(
     dim_patient: DataFrame, dim_appointment: DataFrame, fact_treatment: DataFrame
 ) -> DataFrame:
     """Patients, treatments and treatments per patient for each cohort, oldest first."""
-    counts = _treatments_per("patient_id", dim_appointment, fact_treatment)
+    counts = treatments_per("patient_id", dim_appointment, fact_treatment)
     cohorts = (
         dim_patient.join(counts, "patient_id", "left")
         .groupBy("signup_month")

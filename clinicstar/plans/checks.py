@@ -94,7 +94,7 @@ def _violations(table: Table, tables: Tables) -> DataFrame:
 
 
 def feed_constraint_violations(parsed: Tables) -> DataFrame:
-    """The violations of the star's constraints that parsed feeds would cause if loaded uncleaned."""
+    """The violations of the star's constraints that loading parsed feeds uncleaned would cause."""
     as_star = {table: parsed[feed] for table, feed in _FEED_OF_STAR_TABLE.items()}
     return constraint_violations(as_star).replace(_FEED_OF_STAR_TABLE, subset="table_name")
 

@@ -12,7 +12,7 @@ from clinicstar.plans.profiling import per_feed
 from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS, Table
 from clinicstar.sources.csv_files import CsvFiles
 from clinicstar.sources.lines import FILE
-from clinicstar.sources.scratch import stage_all
+from clinicstar.sources.scratch import stage, stage_all
 from clinicstar.sources.tables import Tables
 
 
@@ -76,9 +76,15 @@ def row_dispositions(feeds: CleanFeeds, *origin: str) -> DataFrame:
     return per_feed(feeds.raw, dispositions)
 
 
+def left_out(dispositions: DataFrame) -> DataFrame:
+    """The traced rows that do not reach the star."""
+    return dispositions.where(F.col("fate") != Fate.LOADED.value)
+
+
 def file_scorecard(files: CsvFiles) -> DataFrame:
     """For each delivered file, how many of its records met each fate, and the share that loaded."""
-    traced = row_dispositions(CleanFeeds(stage_all(files.feeds("file_name"))), "file_name")
+    feeds = CleanFeeds(stage_all(files.feeds("file_name")), staged=[APPOINTMENTS])
+    traced = row_dispositions(feeds, "file_name")
     fates = traced.selectExpr("table_name AS feed", "file_name", "fate")
     counts = (
         union_all([files.headers.select(FILE), fates])
@@ -91,7 +97,7 @@ def file_scorecard(files: CsvFiles) -> DataFrame:
     return counts.withColumn("loaded_share", F.try_divide("loaded_count", "record_count"))
 
 
-def cost_reconciliation(feeds: CleanFeeds) -> DataFrame:
+def cost_reconciliation(raw: Tables) -> DataFrame:
     """Split the cost billed in each month's deliveries by the fate of the rows that billed it.
 
     What duplicates billed is what valid rows billed less what cleaned rows did. The sums are exact,
@@ -100,7 +106,7 @@ def cost_reconciliation(feeds: CleanFeeds) -> DataFrame:
     month = month_label(F.col("received_at")).alias("arrival_month")
     unless_kept = F.when(F.isnull(rejection_reason(TREATMENTS)), Fate.DUPLICATE.value)
     billed = (
-        parse(feeds.raw[TREATMENTS.name], TREATMENTS)
+        parse(raw[TREATMENTS.name], TREATMENTS)
         .groupBy(month, unless_kept.otherwise(Fate.INVALID.value).alias("fate"))
         .agg(
             F.count("*").alias("row_count"),
@@ -109,7 +115,8 @@ def cost_reconciliation(feeds: CleanFeeds) -> DataFrame:
         )
         .withColumn("billed_cost", F.col("cost"))
     )
-    kept = feeds.treatments.groupBy(month, "fate").agg(F.sum("cost").alias("cost"))
+    cleaned = CleanFeeds(raw, staged=(), extra=["received_at"]).treatments
+    kept = cleaned.groupBy(month, "fate").agg(F.sum("cost").alias("cost"))
     # Booked like a transfer: to the fate of the cleaned rows, and away from the duplicates.
     transfer = F.create_map("fate", "cost", F.lit(Fate.DUPLICATE.value), -F.col("cost"))
     transfers = kept.select("arrival_month", F.explode(transfer).alias("fate", "cost"))
@@ -123,19 +130,19 @@ def cost_reconciliation(feeds: CleanFeeds) -> DataFrame:
     )
 
 
-def waits_for_parents(feeds: CleanFeeds) -> DataFrame:
+def waits_for_parents(raw: Tables) -> DataFrame:
     """The cleaned rows that arrived before a row they need, and how long they waited for it.
 
     ``released_at`` is null for lasting orphans, whose parent never came.
     """
-    patients = feeds.patients.select("patient_id", F.col("received_at").alias("released_at"))
-    arrivals = feeds.appointments.select("appointment_id", "patient_id", "received_at")
-    appointments = lookup(arrivals, patients, ["patient_id"], "left")
+    feeds = CleanFeeds(raw, staged=(), extra=["received_at"])
+    patients = feeds.patients.selectExpr("patient_id", "received_at AS released_at")
+    linked = feeds.join_parents(APPOINTMENTS, patients, "left")
+    appointments = stage(linked.select("appointment_id", "received_at", "released_at"))
     visits = appointments.where(F.isnotnull("released_at")).select(
         "appointment_id", F.greatest("received_at", "released_at").alias("released_at")
     )
-    arrivals = feeds.treatments.select("treatment_id", "appointment_id", "received_at")
-    treatments = lookup(arrivals, visits, ["appointment_id"], "left")
+    treatments = feeds.join_parents(TREATMENTS, visits, "left")
 
     def waiting(rows: DataFrame, feed: Table) -> DataFrame:
         wait = micros_between(F.col("received_at"), F.col("released_at")) / MICROS_PER_HOUR

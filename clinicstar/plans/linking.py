@@ -1,17 +1,15 @@
 """Clean the three feeds and tie each row to its parent."""
 
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 from enum import StrEnum
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.concurrency import shared_property, side_by_side
-from clinicstar.functions.clock import month_label
+from clinicstar.concurrency import shared_property
 from clinicstar.operators.skew import find_hot_groups, lookup
-from clinicstar.plans.cleaning import clean, field_values, first_valid_rows, standardise
-from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS, Table
+from clinicstar.plans.cleaning import field_values, first_valid_rows, standardise
+from clinicstar.schema import APPOINTMENTS, FEEDS, PATIENTS, TREATMENTS, Table
 from clinicstar.sources.scratch import stage
 from clinicstar.sources.tables import Tables
 
@@ -37,37 +35,33 @@ class CleanFeeds:
     Copies are settled before parents are looked up, so an orphan first copy removes its id from
     the star even if a later copy names a known parent.
 
-    Each feed is staged once and then read as often as needed. ``single_pass`` leaves them lazy
-    instead, which saves the write for a query that reads each of them just once.
+    A feed in ``staged`` is computed once and can then be read as often as needed. The others stay
+    lazy, which saves the write for a plan that reads them just once. Cleaned rows keep their
+    declared fields, ``row_seq`` and any ``extra`` columns of the raw feeds.
     """
 
-    def __init__(self, raw: Tables, *, single_pass: bool = False):
+    def __init__(self, raw: Tables, staged: Collection[Table] = FEEDS, extra: Sequence[str] = ()):
         self.raw = raw
-        self._single_pass = single_pass
+        self._staged = staged
+        self._extra = extra
 
     @shared_property
     def patients(self) -> DataFrame:
         """Cleaned patients. They have no parent, so the ``fate`` of all is loaded."""
-        kept = self._hold(first_valid_rows(self.raw[PATIENTS.name], PATIENTS))
+        kept = self._hold(PATIENTS, self._kept(PATIENTS))
         return standardise(kept, PATIENTS).withColumn("fate", F.lit(Fate.LOADED.value))
 
     @shared_property
     def appointments(self) -> DataFrame:
         """Cleaned appointments, with a ``fate`` of loaded or orphan."""
-        linked = self._link(APPOINTMENTS, lambda: self.patients.select("patient_id", "fate"))
+        linked = self._link(APPOINTMENTS, self.patients.select("patient_id", "fate"))
         return standardise(linked, APPOINTMENTS)
 
     @shared_property
     def treatments(self) -> DataFrame:
-        """Cleaned treatments, with their ``fate`` and their appointment's people and start."""
-
-        def parents() -> DataFrame:
-            inherited = ["appointment_id", "patient_id", "doctor_id", "start_time", "fate"]
-            passed_on = self.appointments.select(inherited)
-            return passed_on.replace(Fate.ORPHAN.value, Fate.CASCADED.value, "fate")
-
-        linked = self._link(TREATMENTS, parents)
-        return linked.withColumn("appointment_month", month_label(F.col("start_time")))
+        """Cleaned treatments, with a ``fate`` of loaded, orphan or cascaded."""
+        fates = self.appointments.select("appointment_id", "fate")
+        return self._link(TREATMENTS, fates.replace(Fate.ORPHAN.value, Fate.CASCADED.value, "fate"))
 
     @shared_property
     def visits(self) -> DataFrame:
@@ -79,18 +73,31 @@ class CleanFeeds:
         """The cleaned treatments of visits."""
         return with_fate(self.treatments, Fate.LOADED)
 
+    @shared_property
+    def treatments_with_visit(self) -> DataFrame:
+        """The star treatments with their visit's patient, doctor, start and month; never staged."""
+        inherited = ["patient_id", "doctor_id", "start_time", "appointment_month"]
+        return self.join_parents(TREATMENTS, self.visits.select("appointment_id", *inherited))
+
     def unlinked(self, feed: Table) -> DataFrame:
         """A cleaned feed with its orphans still in, for a plan whose own join drops them."""
-        return clean(self.raw[feed.name], feed)
+        return standardise(self._kept(feed), feed)
 
-    def _link(self, feed: Table, parents: Callable[[], DataFrame]) -> DataFrame:
-        raw = self.raw[feed.name]
+    def join_parents(self, feed: Table, parents: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a cleaned feed to a table with one row per parent, spreading stand-in parents."""
+        kept = self._kept(feed)
         (key,) = (field.name for field in feed.fields if field.parent)
         # No id has more cleaned rows than raw ones, and the raw column is far cheaper to scan.
-        find_hot_ids = partial(find_hot_groups, raw, [field_values(feed)[key]])
-        known, hot = side_by_side(raw.sparkSession, [parents, find_hot_ids])
-        linked = lookup(first_valid_rows(raw, feed), known, [key], "left", hot, deal_by=feed.key)
-        return self._hold(linked.fillna({"fate": Fate.ORPHAN.value}))
+        hot = find_hot_groups(self.raw[feed.name], [field_values(feed)[key]])
+        return lookup(kept, parents, [key], how, hot, deal_by=feed.key)
+
+    def _kept(self, feed: Table) -> DataFrame:
+        kept = first_valid_rows(self.raw[feed.name], feed)
+        return kept.select("row_seq", *feed.columns, *self._extra)
+
+    def _link(self, feed: Table, fates: DataFrame) -> DataFrame:
+        linked = self.join_parents(feed, fates, "left")
+        return self._hold(feed, linked.fillna({"fate": Fate.ORPHAN.value}))
 
-    def _hold(self, rows: DataFrame) -> DataFrame:
-        return rows if self._single_pass else stage(rows)
+    def _hold(self, feed: Table, rows: DataFrame) -> DataFrame:
+        return stage(rows) if feed in self._staged else rows

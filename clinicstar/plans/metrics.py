@@ -1,14 +1,18 @@
 """The figures that describe a run: what happened to its rows, and what its star looks like."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicstar.concurrency import side_by_side
 from clinicstar.operators.frames import union_all
 from clinicstar.operators.percentiles import Percentile, exact_percentile
 from clinicstar.plans.cleaning import parse, rejection_reason
 from clinicstar.plans.linking import CleanFeeds, Fate
 from clinicstar.plans.star import Star, dim_doctor
-from clinicstar.schema import FEEDS, RUN_COUNTERS, Table
+from clinicstar.schema import FEEDS, RUN_COUNTERS
+from clinicstar.sources.tables import Tables
 
 BUSINESS_METRICS = (
     "average_treatment_cost",
@@ -24,31 +28,33 @@ def business_metrics(star: Star) -> DataFrame:
     def figure(percentile: Percentile | None) -> Column:
         return F.lit(0.0 if percentile is None else percentile.value)
 
-    median = exact_percentile(star.feeds.visits, "visit_duration_minutes", 50)
+    visits = star.feeds.visits
+    find_median = partial(exact_percentile, visits, "visit_duration_minutes", 50)
+    steps = [find_median, lambda: star.cost_threshold]
+    median, threshold = side_by_side(visits.sparkSession, steps)
     return star.feeds.star_treatments.agg(
         F.zeroifnull(F.avg("cost")).cast("double").alias("average_treatment_cost"),
         figure(median).alias("median_visit_duration"),
         F.zeroifnull(F.stddev_pop("duration_minutes")).alias("std_treatment_duration"),
-        figure(star.cost_threshold).alias("high_cost_threshold"),
+        figure(threshold).alias("high_cost_threshold"),
     )
 
 
-def run_counters(feeds: CleanFeeds) -> DataFrame:
-    """One row of counters that account for every raw row.
+def _raw_counts(raw: Tables) -> DataFrame:
+    """One row with the number of raw rows and the number of invalid ones among them."""
+    reasons = union_all(
+        parse(raw[feed.name], feed).select(rejection_reason(feed).alias("reason")) for feed in FEEDS
+    )
+    return reasons.agg(F.count("*"), F.count("reason"))
 
-    They are counted from the tables rather than with accumulators, which would count a row again
-    whenever a lost task is rerun.
-    """
 
-    def extracted(feed: Table) -> DataFrame:
-        is_invalid = F.isnotnull(rejection_reason(feed)).alias("invalid_records")
-        parsed = parse(feeds.raw[feed.name], feed)
-        return parsed.select(F.lit(True).alias("rows_extracted"), is_invalid)
+def _fate_counts(feeds: CleanFeeds) -> DataFrame:
+    """One row that counts the cleaned rows, the rows of the star and each kind of orphan."""
 
     def transformed(cleaned: DataFrame, **fate_of_counter: Fate) -> DataFrame:
         counted = {"rows_loaded": Fate.LOADED, **fate_of_counter}
-        flags = [(F.col("fate") == fate.value).alias(name) for name, fate in counted.items()]
-        return cleaned.select(F.lit(True).alias("rows_transformed"), *flags)
+        flags = [f"fate = '{fate}' AS {name}" for name, fate in counted.items()]
+        return cleaned.selectExpr("true AS rows_transformed", *flags)
 
     lost = {"orphan_treatments": Fate.ORPHAN, "cascaded_treatments": Fate.CASCADED}
     flags = union_all(
@@ -56,10 +62,24 @@ def run_counters(feeds: CleanFeeds) -> DataFrame:
             transformed(feeds.treatments, **lost),
             transformed(feeds.appointments, orphan_appointments=Fate.ORPHAN),
             transformed(feeds.patients),
-            dim_doctor(feeds.visits).select(F.lit(True).alias("rows_loaded")),
-            *map(extracted, FEEDS),
+            dim_doctor(feeds.visits).selectExpr("true AS rows_loaded"),
         ]
     )
-    totals = flags.agg(*(F.count_if(name).alias(name) for name in flags.columns))
-    displaced = F.expr("rows_extracted - invalid_records - rows_transformed")
-    return totals.withColumn("duplicates_removed", displaced).select(*RUN_COUNTERS)
+    return flags.agg(*(F.count_if(name).alias(name) for name in flags.columns))
+
+
+def run_counters(feeds: CleanFeeds) -> DataFrame:
+    """One row of counters that account for every raw row.
+
+    They are counted from the tables rather than with accumulators, which would count a row again
+    whenever a lost task is rerun.
+    """
+    raw = _raw_counts(feeds.raw)
+    steps = [raw.first, partial(_fate_counts, feeds)]
+    (extracted, invalid), fates = side_by_side(raw.sparkSession, steps)
+    before_cleaning = {
+        "rows_extracted": F.lit(extracted).cast("bigint"),
+        "invalid_records": F.lit(invalid).cast("bigint"),
+        "duplicates_removed": extracted - invalid - F.col("rows_transformed"),
+    }
+    return fates.withColumns(before_cleaning).select(*RUN_COUNTERS)

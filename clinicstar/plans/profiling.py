@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.functions.parsing import ISO_LAYOUT, is_text, null_if_missing, to_date
+from clinicstar.functions.parsing import ISO_LAYOUT, is_text, present_text, to_date
 from clinicstar.operators.frames import evaluate_once, null_cells, stack, sum_or_zero
 from clinicstar.plans.cleaning import field_values, missing_columns, parse, rejection_reason
 from clinicstar.schema import FEEDS, Form, Table
@@ -29,7 +29,7 @@ def input_profile(raw: Tables) -> DataFrame:
     def profile(rows: DataFrame, feed: Table) -> DataFrame:
         lacking = missing_columns(rows, feed)
         present = [name for name in feed.columns if name not in lacking]
-        cells = rows.withColumns({name: null_if_missing(F.col(name)) for name in present})
+        cells = rows.withColumns({name: present_text(name) for name in present})
         distinct = cells.groupBy(present).count().where("count > 0")
         copies = F.col("count")
         return distinct.agg(
@@ -51,7 +51,7 @@ def column_profile(raw: Tables) -> DataFrame:
     def profile(rows: DataFrame, feed: Table) -> DataFrame:
         cells, counts = [], []
         for field in feed.fields:
-            text = null_if_missing(F.col(field.name))
+            text = present_text(field.name)
             value = text if is_text(field.form) else field_values(feed)[field.name]
             cells += [value.alias(field.name), F.isnotnull(text).alias(f"has_{field.name}")]
             filled = F.count_if(f"has_{field.name}")
@@ -79,8 +79,11 @@ def invalid_records(raw: Tables) -> DataFrame:
     return per_feed(raw, reasons)
 
 
-def invalid_dates(raw: Tables) -> DataFrame:
-    """One row per date or time cell that reads as null, and whether it is missing or unreadable."""
+def invalid_dates(raw: Tables, *origin: str) -> DataFrame:
+    """One row per date or time cell that reads as null, and whether it is missing or unreadable.
+
+    A cell's row is given by its ``row_seq`` and any ``origin`` columns of the raw feeds.
+    """
 
     def dated_fields(feed: Table) -> list[str]:
         return [field.name for field in feed.fields if field.form in (Form.DATE, Form.TIME)]
@@ -91,10 +94,11 @@ def invalid_dates(raw: Tables) -> DataFrame:
 
     def bad_cells(rows: DataFrame, feed: Table) -> DataFrame:
         cells = [bad_cell(name, field_values(feed)[name]) for name in dated_fields(feed)]
-        return rows.select("row_seq", F.inline(F.array(cells))).dropna(subset="column_name")
+        listed = rows.select("row_seq", *origin, F.inline(F.array(cells)))
+        return listed.dropna(subset="column_name")
 
     dated = {feed.name: raw[feed.name] for feed in FEEDS if feed.name in raw and dated_fields(feed)}
-    is_missing = null_if_missing(F.col("raw_value")).isNull()
+    is_missing = present_text("raw_value").isNull()
     problem = F.when(is_missing, "missing").otherwise("unreadable")
     return per_feed(dated, bad_cells).withColumn("problem", problem)
 

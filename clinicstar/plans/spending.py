@@ -1,7 +1,7 @@
 """Who gets which treatments, and what they cost.
 
-``treatments`` are the star treatments with their visit's patient, doctor, start and month, as
-``CleanFeeds.star_treatments`` gives them.
+``treatments`` are the star treatments. Reports by month or patient need them with their visit, as
+``CleanFeeds.treatments_with_visit`` gives them.
 """
 
 from pyspark.sql import DataFrame
@@ -13,24 +13,27 @@ from clinicstar.operators.frames import sum_or_zero
 from clinicstar.operators.percentiles import exact_percentile_by
 from clinicstar.operators.skew import lookup
 from clinicstar.operators.trimming import trim_bounds
-from clinicstar.plans.star import HIGH_COST_PERCENTILE, Star, is_high_cost
+from clinicstar.plans.linking import CleanFeeds
+from clinicstar.plans.star import HIGH_COST_PERCENTILE, high_cost_threshold, is_high_cost
+from clinicstar.schema import APPOINTMENTS, TREATMENTS
 from clinicstar.sources.scratch import stage
 
 AGE_BAND_YEARS = 10
 
 
-def patient_summary(star: Star) -> DataFrame:
+def patient_summary(feeds: CleanFeeds) -> DataFrame:
     """One row per cleaned patient: visits, doctors, spending and the most usual treatment."""
-    visits = star.feeds.visits.groupBy("patient_id").agg(
+    visits = feeds.visits.groupBy("patient_id").agg(
         F.count("*").alias("visit_count"),
         F.count_distinct("doctor_id").alias("doctor_count"),
         F.min("start_time").alias("first_visit"),
         F.max("start_time").alias("last_visit"),
     )
-    by_type = star.feeds.star_treatments.groupBy("patient_id", "treatment_type").agg(
+    given = stage(feeds.treatments_with_visit.select("patient_id", "treatment_type", "cost"))
+    by_type = given.groupBy("patient_id", "treatment_type").agg(
         F.count("*").alias("given"),
         F.sum("cost").alias("billed"),
-        F.count_if(is_high_cost(star.cost_threshold)).alias("outliers"),
+        F.count_if(is_high_cost(high_cost_threshold(given))).alias("outliers"),
     )
     most_given = F.min(F.struct(-F.col("given"), "treatment_type"))["treatment_type"]
     treatments = by_type.groupBy("patient_id").agg(
@@ -40,7 +43,7 @@ def patient_summary(star: Star) -> DataFrame:
         most_given.alias("usual_treatment"),
     )
     return (
-        star.feeds.patients.select("patient_id")
+        feeds.patients.select("patient_id")
         .join(visits, "patient_id", "left")
         .join(treatments, "patient_id", "left")
         .fillna(0)
@@ -60,9 +63,11 @@ def cost_by_month_and_type(treatments: DataFrame) -> DataFrame:
     return cells.select("grain", *cells.drop("grain").columns, mean.alias("avg_cost"))
 
 
-def cost_outliers_by_type(treatments: DataFrame, percent: float = HIGH_COST_PERCENTILE) -> DataFrame:
+def cost_outliers_by_type(
+    treatments: DataFrame, percent: float = HIGH_COST_PERCENTILE
+) -> DataFrame:
     """The treatments that reach the high-cost percentile of their own type, ties included."""
-    priced = treatments.select("treatment_id", "treatment_type", "cost")
+    priced = stage(treatments.select("treatment_id", "treatment_type", "cost"))
     thresholds = stage(exact_percentile_by(priced, ["treatment_type"], "cost", percent))
     return (
         lookup(priced, thresholds, ["treatment_type"])
@@ -71,22 +76,22 @@ def cost_outliers_by_type(treatments: DataFrame, percent: float = HIGH_COST_PERC
     )
 
 
-def treatment_mix(treatments: DataFrame, patients: DataFrame) -> DataFrame:
+def treatment_mix(feeds: CleanFeeds) -> DataFrame:
     """Count, cost and share of each treatment type per age band and gender.
 
     The age is that on the day of the visit. Its band is null if the birth date is later.
     """
-    given = treatments.select("treatment_id", "patient_id", "start_time", "treatment_type", "cost")
-    people = lookup(given, patients.select("patient_id", "dob", "gender"), ["patient_id"])
+    visits = feeds.join_parents(APPOINTMENTS, feeds.patients.select("patient_id", "dob", "gender"))
     age = completed_years(F.col("dob"), F.col("start_time"))
     band = F.when(age >= 0, age - age % AGE_BAND_YEARS)
-    # Packed in a struct, a null band or gender joins like any other.
-    cohort = F.struct(band.alias("age_band"), "gender").alias("cohort")
-    mix = stage(
-        people.groupBy(cohort, "treatment_type").agg(
-            F.count("*").alias("treatment_count"), F.sum("cost").alias("total_cost")
-        )
+    cohorts = visits.select("appointment_id", band.alias("age_band"), "gender")
+    given = feeds.join_parents(TREATMENTS, cohorts)
+    counted = given.groupBy("age_band", "gender", "treatment_type").agg(
+        F.count("*").alias("treatment_count"), F.sum("cost").alias("total_cost")
     )
+    # Packed in a struct, a null band or gender joins like any other.
+    cohort = F.struct("age_band", "gender").alias("cohort")
+    mix = stage(counted.select(cohort, *counted.columns[2:]))
     totals = mix.groupBy("cohort").agg(F.sum("treatment_count").alias("in_cohort"))
     return lookup(mix, totals, ["cohort"]).selectExpr(
         "cohort.*", *mix.columns[1:], "treatment_count / in_cohort AS share"

@@ -102,10 +102,15 @@ def dim_patient(
     )
 
 
-def dim_doctor(visits: DataFrame) -> DataFrame:
-    """The doctors seen on visits. There is no doctor feed, so the name is made from the id."""
+def with_doctor_name(rows: DataFrame) -> DataFrame:
+    """Add ``doctor_name``. There is no doctor feed, so the name is made from the id."""
     name = F.concat_ws(" ", F.lit("Doctor"), F.col("doctor_id").cast("string"))
-    return visits.select("doctor_id").distinct().withColumn("doctor_name", name)
+    return rows.withColumn("doctor_name", name)
+
+
+def dim_doctor(visits: DataFrame) -> DataFrame:
+    """The doctors seen on visits."""
+    return with_doctor_name(visits.select("doctor_id").distinct())
 
 
 def dim_appointment(visits: DataFrame, treatments: DataFrame) -> DataFrame:

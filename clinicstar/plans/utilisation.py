@@ -17,6 +17,7 @@ from clinicstar.functions.clock import (
 from clinicstar.operators.episodes import number_episodes
 from clinicstar.operators.intervals import boundaries, count_open, newly_covered, next_start
 from clinicstar.operators.running import Earlier, running
+from clinicstar.operators.skew import stage_for_probing
 from clinicstar.plans.star import with_treatment_totals
 from clinicstar.sources.scratch import stage
 
@@ -32,7 +33,8 @@ def double_bookings(visits: DataFrame) -> DataFrame:
     Unlike ``has_overlap``, this sees a short visit inside a long one that began several visits ago.
     """
     roles = ("patient", "doctor")
-    calendars = visits.select(
+    booked = visits.select("appointment_id", "patient_id", "doctor_id", *_INTERVAL)
+    calendars = stage_for_probing(booked).select(
         "appointment_id",
         *_INTERVAL,
         F.posexplode(F.array([f"{role}_id" for role in roles])).alias("role", "id"),
@@ -47,24 +49,25 @@ def double_bookings(visits: DataFrame) -> DataFrame:
     )
 
 
-def doctor_monthly_workload(visits: DataFrame, star_treatments: DataFrame) -> DataFrame:
+def doctor_monthly_workload(visits: DataFrame, treatments: DataFrame) -> DataFrame:
     """Visits, patients, minutes and billing per doctor and month.
 
     ``booked_minutes`` adds up the visits; ``busy_minutes`` counts overlapping time once.
     """
     group = ["doctor_id", "appointment_month"]
-    calendar = newly_covered(visits.select(*group, "patient_id", *_INTERVAL), group, "row_seq", "new")
+    billed = with_treatment_totals(visits, treatments).select(
+        *group, "patient_id", *_INTERVAL, "treatment_count", "total_treatment_cost"
+    )
+    calendar = newly_covered(stage_for_probing(billed), group, "row_seq", "new")
     length = micros_between(F.col("start_time"), F.col("end_time"))
-    time = calendar.groupBy(group).agg(
+    return calendar.groupBy(group).agg(
         F.count("*").alias("visit_count"),
         F.count_distinct("patient_id").alias("patient_count"),
         (sum_micros(length).cast("double") / MICROS_PER_MINUTE).alias("booked_minutes"),
         (sum_micros(F.col("new")).cast("double") / MICROS_PER_MINUTE).alias("busy_minutes"),
+        F.sum("treatment_count").alias("treatment_count"),
+        F.sum("total_treatment_cost").alias("total_cost"),
     )
-    billing = star_treatments.groupBy(group).agg(
-        F.count("*").alias("treatment_count"), F.sum("cost").alias("total_cost")
-    )
-    return time.join(billing, group, "left").fillna(0, ["treatment_count", "total_cost"])
 
 
 def daily_peaks(visits: DataFrame) -> DataFrame:
@@ -116,7 +119,7 @@ def first_visit_retention(visits: DataFrame) -> DataFrame:
 
 def return_rates(visits: DataFrame, within: timedelta = RETURN_PERIOD) -> DataFrame:
     """Per doctor, the share of visits after which the patient is back, with any doctor, in time."""
-    calendar = visits.select("patient_id", "doctor_id", *_INTERVAL)
+    calendar = stage_for_probing(visits.select("patient_id", "doctor_id", *_INTERVAL))
     followed = next_start(calendar, ["patient_id"], "row_seq", "back_at")
     gap = micros_between(F.col("end_time"), F.col("back_at"))
     wait = F.when(gap <= in_micros(within), gap)
@@ -133,15 +136,12 @@ def care_episodes(
     visits: DataFrame, treatments: DataFrame, length: timedelta = EPISODE_LENGTH
 ) -> DataFrame:
     """Bundle each patient's visits into episodes that last ``length`` from their first visit."""
-    calendar = visits.select("appointment_id", "patient_id", *_INTERVAL)
+    billed = with_treatment_totals(visits, treatments)
+    calendar = stage(billed.select("patient_id", *_INTERVAL, "total_treatment_cost"))
     numbered = number_episodes(calendar, "patient_id", "row_seq", length)
-    return (
-        with_treatment_totals(numbered, treatments)
-        .groupBy("patient_id", "episode_no")
-        .agg(
-            F.min("start_time").alias("episode_start"),
-            F.max("end_time").alias("episode_end"),
-            F.count("*").alias("visit_count"),
-            F.sum("total_treatment_cost").alias("total_cost"),
-        )
+    return numbered.groupBy("patient_id", "episode_no").agg(
+        F.min("start_time").alias("episode_start"),
+        F.max("end_time").alias("episode_end"),
+        F.count("*").alias("visit_count"),
+        F.sum("total_treatment_cost").alias("total_cost"),
     )

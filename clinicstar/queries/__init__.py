@@ -1,15 +1,17 @@
 """Ready-made queries over a folder of raw feed tables.
 
 Each takes ``(spark, data_dir)``, where the folder holds ``patients.parquet``,
-``appointments.parquet`` and ``treatments.parquet``, and returns a DataFrame with amounts as doubles.
-Those that write take an ``output_root``; without one they write to the shared scratch folder.
+``appointments.parquet`` and ``treatments.parquet``, and returns a DataFrame with amounts as
+doubles. Those that write take an ``output_root``; without one they use the shared scratch folder.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from clinicstar.plans.linking import CleanFeeds
+from clinicstar.schema import Table
 from clinicstar.sources.lake import Lake
 from clinicstar.sources.scratch import scratch_folder
 from clinicstar.sources.tables import read_feeds
@@ -23,6 +25,6 @@ def lake_at(spark: SparkSession, output_root: str | None) -> Lake:
     return Lake(output_root or scratch_folder(spark))
 
 
-def clean_feeds(spark: SparkSession, data_dir: str, *, single_pass: bool = False) -> CleanFeeds:
-    """The cleaned feeds of the tables in ``data_dir``."""
-    return CleanFeeds(read_feeds(spark, data_dir), single_pass=single_pass)
+def clean_feeds(spark: SparkSession, data_dir: str, staged: Collection[Table] = ()) -> CleanFeeds:
+    """The cleaned feeds in ``data_dir``. Name as ``staged`` those that are read more than once."""
+    return CleanFeeds(read_feeds(spark, data_dir), staged)

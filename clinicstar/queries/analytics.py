@@ -7,32 +7,31 @@ several, refresh the warehouse once and use ``clinicstar.jobs.reporting``.
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicstar.operators.frames import as_doubles
+from clinicstar.operators.skew import stage_for_probing
 from clinicstar.plans import analytics, star
 from clinicstar.queries import clean_feeds
 from clinicstar.schema import APPOINTMENTS, DIM_APPOINTMENT, FACT_TREATMENT, TREATMENTS
 from clinicstar.sources.gold import as_declared
-from clinicstar.sources.scratch import stage
 
 
 def most_common_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment types by how often they are given."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
-    return analytics.most_common_treatments(feeds.star_treatments)
+    return analytics.most_common_treatments(clean_feeds(spark, data_dir).star_treatments)
 
 
 def avg_visits_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of visits of the patients who came at all."""
-    return analytics.avg_visits_per_patient(clean_feeds(spark, data_dir, single_pass=True).visits)
+    return analytics.avg_visits_per_patient(clean_feeds(spark, data_dir).visits)
 
 
 def monthly_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of visits in each month."""
-    return analytics.monthly_appointments(clean_feeds(spark, data_dir, single_pass=True).visits)
+    return analytics.monthly_appointments(clean_feeds(spark, data_dir).visits)
 
 
 def total_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's treatment cost, added up from visit totals in whole cents."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
+    feeds = clean_feeds(spark, data_dir)
     billed = star.with_treatment_totals(feeds.unlinked(APPOINTMENTS), feeds.unlinked(TREATMENTS))
     stored = as_declared(billed, DIM_APPOINTMENT)
     return as_doubles(analytics.total_cost_per_patient(feeds.patients, stored))
@@ -40,14 +39,16 @@ def total_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean duration of each treatment type."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
+    feeds = clean_feeds(spark, data_dir)
     return analytics.avg_duration_by_type(as_declared(feeds.star_treatments, FACT_TREATMENT))
 
 
 def overlapping_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that begin before the same patient's preceding visit has ended."""
     feeds = clean_feeds(spark, data_dir)
-    flagged = stage(star.with_previous_visit(feeds.visits).where("has_overlap"))
+    booked = feeds.unlinked(APPOINTMENTS).select("row_seq", *APPOINTMENTS.columns)
+    compared = star.with_previous_visit(stage_for_probing(booked))
+    flagged = stage_for_probing(compared.where("has_overlap"))
     return analytics.overlapping_appointments(feeds.patients, flagged)
 
 
@@ -55,27 +56,26 @@ def frequent_visits(
     spark: SparkSession, data_dir: str, threshold: int = star.VISIT_THRESHOLD
 ) -> DataFrame:
     """The patients and months with more than ``threshold`` visits."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
+    feeds = clean_feeds(spark, data_dir)
     return analytics.frequent_visits(feeds.visits, threshold)
 
 
 def treatments_per_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of treatments given in each doctor's visits."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
-    visits = stage(feeds.visits.select("appointment_id", "doctor_id"))
-    treatments = feeds.unlinked(TREATMENTS)
-    return analytics.treatments_per_doctor(star.dim_doctor(visits), visits, treatments)
+    feeds = clean_feeds(spark, data_dir)
+    counts = analytics.treatments_per("doctor_id", feeds.visits, feeds.unlinked(TREATMENTS))
+    return analytics.busiest_doctors_first(star.with_doctor_name(counts))
 
 
 def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatments in the top percent by cost."""
-    facts = star.Star(clean_feeds(spark, data_dir)).fact_treatment
+    facts = star.Star(clean_feeds(spark, data_dir, staged=[TREATMENTS])).fact_treatment
     return as_doubles(analytics.cost_outliers(as_declared(facts, FACT_TREATMENT)))
 
 
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatments per patient in each cohort."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
+    feeds = clean_feeds(spark, data_dir)
     return analytics.signup_cohorts(
         star.with_signup_month(feeds.patients),
         feeds.unlinked(APPOINTMENTS),

@@ -15,9 +15,8 @@ from clinicstar.operators.frames import as_doubles
 from clinicstar.plans import history, lineage
 from clinicstar.plans.linking import CleanFeeds
 from clinicstar.plans.star import Star
-from clinicstar.queries import MID_2025, clean_feeds, lake_at
+from clinicstar.queries import MID_2025, lake_at
 from clinicstar.schema import PATIENTS, TREATMENTS
-from clinicstar.sources.scratch import scratch_scope
 from clinicstar.sources.tables import Tables, read_feed, read_feeds, received, replace_table
 
 # The days on which one delivery ends and the next begins.
@@ -64,7 +63,7 @@ def patient_history(
 
 def late_parent_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that came before their parent, and how long they waited, if it came at all."""
-    return lineage.waits_for_parents(clean_feeds(spark, data_dir))
+    return lineage.waits_for_parents(read_feeds(spark, data_dir))
 
 
 def star_snapshot_diff(spark: SparkSession, data_dir: str, as_of: date = MID_2025) -> DataFrame:
@@ -81,10 +80,9 @@ def month_backfill(
     as_of: date = MID_2025,
     months: Sequence[str] = ("2025-05", "2025-06"),
 ) -> DataFrame:
-    """Store the visits known before ``as_of``, restate ``months`` from all rows; return the table."""
+    """Store the visits known before ``as_of``, then restate ``months`` from all rows."""
     feeds = read_feeds(spark, data_dir)
     stored = MonthlyAppointments(spark, lake_at(spark, output_root).silver("monthly_appointments"))
-    with scratch_scope():
-        stored.store(CleanFeeds(received(feeds, before=as_of)))
-        stored.restate(CleanFeeds(feeds), months)
+    stored.store(received(feeds, before=as_of))
+    stored.restate(feeds, months)
     return as_doubles(stored.read())

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicstar.operators.frames import as_doubles
 from clinicstar.plans import estimates, identity, spending, utilisation
-from clinicstar.plans.star import Star
 from clinicstar.queries import clean_feeds
-from clinicstar.schema import TREATMENTS
+from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS
 
 
 def overlap_any_earlier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,17 +18,17 @@ def overlap_any_earlier(spark: SparkSession, data_dir: str) -> DataFrame:
 def doctor_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each doctor's patients, time booked, time really occupied and cost billed per month."""
     feeds = clean_feeds(spark, data_dir)
-    return as_doubles(utilisation.doctor_monthly_workload(feeds.visits, feeds.star_treatments))
+    return as_doubles(utilisation.doctor_monthly_workload(feeds.visits, feeds.unlinked(TREATMENTS)))
 
 
 def daily_peak_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest number of visits under way at once on each day."""
-    return utilisation.daily_peaks(clean_feeds(spark, data_dir, single_pass=True).visits)
+    return utilisation.daily_peaks(clean_feeds(spark, data_dir).visits)
 
 
 def first_visit_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new patients come back in each later month."""
-    return utilisation.first_visit_retention(clean_feeds(spark, data_dir, single_pass=True).visits)
+    return utilisation.first_visit_retention(clean_feeds(spark, data_dir).visits)
 
 
 def return_visit_rate(
@@ -49,13 +48,13 @@ def care_episodes(
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per patient with their visits, doctors, spending and most usual treatment."""
-    return as_doubles(spending.patient_summary(Star(clean_feeds(spark, data_dir))))
+    return as_doubles(spending.patient_summary(clean_feeds(spark, data_dir, staged=[APPOINTMENTS])))
 
 
 def cost_by_month_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatments, patients and cost by month and type, with subtotals and a grand total."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
-    return as_doubles(spending.cost_by_month_and_type(feeds.star_treatments))
+    feeds = clean_feeds(spark, data_dir)
+    return as_doubles(spending.cost_by_month_and_type(feeds.treatments_with_visit))
 
 
 def cost_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,39 +64,37 @@ def cost_outliers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_mix_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which treatments each age band and gender receives, and at what cost."""
-    feeds = clean_feeds(spark, data_dir)
-    return as_doubles(spending.treatment_mix(feeds.star_treatments, feeds.patients))
+    return as_doubles(spending.treatment_mix(clean_feeds(spark, data_dir)))
 
 
 def top_cost_patients(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` costliest patients of each month and their share of its cost."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
-    return as_doubles(spending.top_cost_patients(feeds.star_treatments, k))
+    feeds = clean_feeds(spark, data_dir)
+    return as_doubles(spending.top_cost_patients(feeds.treatments_with_visit, k))
 
 
 def trimmed_cost_baseline(spark: SparkSession, data_dir: str, sigmas: float = 3) -> DataFrame:
     """The usual cost range of each type, once all outliers are removed."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
+    feeds = clean_feeds(spark, data_dir)
     return as_doubles(spending.trimmed_cost_baseline(feeds.star_treatments, sigmas))
 
 
 def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of cost and visit length, by month and overall."""
-    feeds = clean_feeds(spark, data_dir)
-    return estimates.monthly_percentiles(feeds.visits, feeds.star_treatments)
+    feeds = clean_feeds(spark, data_dir, staged=[APPOINTMENTS])
+    return estimates.monthly_percentiles(feeds.visits, feeds.treatments_with_visit)
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients of each treatment type per month, per year and overall."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
-    return estimates.distinct_patients(feeds.star_treatments)
+    return estimates.distinct_patients(clean_feeds(spark, data_dir).treatments_with_visit)
 
 
 def patient_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of patient ids with one birth date and names at most one edit apart."""
-    return identity.match_pairs(clean_feeds(spark, data_dir).patients)
+    return identity.match_pairs(clean_feeds(spark, data_dir, staged=[PATIENTS]).patients)
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A master id for each patient that joins all their registrations, also through chains."""
-    return identity.identity_clusters(clean_feeds(spark, data_dir).patients)
+    return identity.identity_clusters(clean_feeds(spark, data_dir, staged=[PATIENTS]).patients)

@@ -13,13 +13,16 @@ from clinicstar.models.linkage import link_patients
 from clinicstar.models.segments import patient_usage, segment_patients
 from clinicstar.operators.frames import as_doubles
 from clinicstar.queries import MID_2025, clean_feeds, lake_at
+from clinicstar.schema import TREATMENTS
+from clinicstar.sources.scratch import stage
 
 
 def treatment_cost_model(
     spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = MID_2025
 ) -> DataFrame:
     """Learn costs from visits before ``cutoff``, store the model and score later treatments."""
-    treatments = clean_feeds(spark, data_dir).star_treatments
+    given = clean_feeds(spark, data_dir).treatments_with_visit
+    treatments = stage(given.select(*TREATMENTS.columns, "start_time"))
     is_earlier = F.col("start_time") < wall_time(cutoff)
     folder = lake_at(spark, output_root).model("treatment_cost")
     CostModel.fit(treatments.where(is_earlier)).save(folder)
@@ -31,7 +34,7 @@ def frequent_visitor_model(
     spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = MID_2025
 ) -> DataFrame:
     """Score each patient's risk of frequent visits after ``cutoff``, beside what happened."""
-    visits = clean_feeds(spark, data_dir).visits
+    visits = stage(clean_feeds(spark, data_dir).visits.select("patient_id", "start_time"))
     model = FrequentVisitorModel.fit(visits, cutoff)
     model.save(lake_at(spark, output_root).model("frequent_visitors"))
     return model.score(visit_histories(visits, cutoff))
@@ -39,17 +42,18 @@ def frequent_visitor_model(
 
 def patient_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Group the patients into segments of similar use, spending and age."""
-    return as_doubles(segment_patients(patient_usage(clean_feeds(spark, data_dir)), segments))
+    usage = patient_usage(clean_feeds(spark, data_dir))
+    return as_doubles(segment_patients(usage, segments))
 
 
 def treatment_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 12, 1), days: int = 28
 ) -> DataFrame:
     """Forecast each type's daily demand from ``first_day`` on, beside the true counts."""
-    treatments = clean_feeds(spark, data_dir, single_pass=True).star_treatments
+    treatments = clean_feeds(spark, data_dir).treatments_with_visit
     return backtest(daily_demand(treatments), first_day, days)
 
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of patient records ranked by the learned chance that they are one person."""
-    return link_patients(clean_feeds(spark, data_dir, single_pass=True).patients)
+    return link_patients(clean_feeds(spark, data_dir).patients)

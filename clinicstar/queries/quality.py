@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicstar.jobs import staged_load
-from clinicstar.jobs.refresh import PROFILE_REPORT
+from clinicstar.jobs.diagnostics import (
+    BAD_LINES,
+    INVALID_DATES_REPORT,
+    LEFT_OUT_ROWS,
+    write_input_profile,
+)
 from clinicstar.operators.frames import as_doubles
 from clinicstar.plans import checks, estimates, lineage, profiling
 from clinicstar.plans.cleaning import parse, standardise
@@ -13,7 +18,6 @@ from clinicstar.plans.linking import Fate, with_fate
 from clinicstar.queries import clean_feeds, lake_at
 from clinicstar.schema import APPOINTMENTS, FEEDS, PATIENTS, TREATMENTS, Table
 from clinicstar.sources.csv_files import CsvFiles
-from clinicstar.sources.csv_tables import write_summary
 from clinicstar.sources.scratch import stage
 from clinicstar.sources.tables import Tables, read_feed, read_feeds, read_table, replace_table
 
@@ -32,7 +36,7 @@ def bad_line_quarantine(
 ) -> DataFrame:
     """Set aside the lines of ``feed_lines`` with too many or too few fields, for their sender."""
     bad = CsvFiles(read_table(spark, data_dir, "feed_lines")).bad_lines()
-    return replace_table(bad, lake_at(spark, output_root).quarantine("bad_lines"))
+    return replace_table(bad, lake_at(spark, output_root).quarantine(BAD_LINES))
 
 
 def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +63,7 @@ def extract_quality_report(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Write and return each feed's size, absent columns, missing cells and whole-row copies."""
-    profile = profiling.input_profile(read_feeds(spark, data_dir))
-    return write_summary(profile, lake_at(spark, output_root).report(PROFILE_REPORT))
+    return write_input_profile(read_feeds(spark, data_dir), lake_at(spark, output_root))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,7 @@ def invalid_date_report(
 ) -> DataFrame:
     """Write and return every birth date and appointment time that cannot be read."""
     cells = profiling.invalid_dates(read_feeds(spark, data_dir, PATIENTS, APPOINTMENTS))
-    return replace_table(cells, lake_at(spark, output_root).report("invalid_dates"))
+    return replace_table(cells, lake_at(spark, output_root).report(INVALID_DATES_REPORT))
 
 
 def dates_by_layout(
@@ -101,13 +104,13 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned appointments that have no cleaned patient."""
-    orphans = with_fate(clean_feeds(spark, data_dir, single_pass=True).appointments, Fate.ORPHAN)
+    orphans = with_fate(clean_feeds(spark, data_dir).appointments, Fate.ORPHAN)
     return orphans.select(*APPOINTMENTS.columns, "visit_duration_minutes")
 
 
 def orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned treatments whose appointment is unknown, or is itself an orphan."""
-    treatments = clean_feeds(spark, data_dir, single_pass=True).treatments
+    treatments = clean_feeds(spark, data_dir).treatments
     left_out = with_fate(treatments, Fate.ORPHAN, Fate.CASCADED)
     return as_doubles(left_out.selectExpr(*TREATMENTS.columns, "fate AS cause"))
 
@@ -116,15 +119,14 @@ def row_disposition(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """The fate of every raw row. Those not loaded are quarantined with their raw fields."""
-    traced = stage(lineage.row_dispositions(clean_feeds(spark, data_dir)))
-    left_out = with_fate(traced, *(fate for fate in Fate if fate is not Fate.LOADED))
-    replace_table(left_out, lake_at(spark, output_root).quarantine("feed_rows"))
+    traced = stage(lineage.row_dispositions(clean_feeds(spark, data_dir, staged=[APPOINTMENTS])))
+    replace_table(lineage.left_out(traced), lake_at(spark, output_root).quarantine(LEFT_OUT_ROWS))
     return traced.drop("reason", "raw_fields")
 
 
 def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost billed in each month's deliveries, split by where it went."""
-    return as_doubles(lineage.cost_reconciliation(clean_feeds(spark, data_dir, single_pass=True)))
+    return as_doubles(lineage.cost_reconciliation(read_feeds(spark, data_dir)))
 
 
 def dq_orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicstar.jobs.refresh import BUSINESS_REPORT, COUNTERS_REPORT
 from clinicstar.operators.frames import as_doubles
+from clinicstar.operators.skew import stage_for_probing
 from clinicstar.plans import metrics, star
 from clinicstar.plans.cleaning import clean, parse, standardise
 from clinicstar.plans.star import VISIT_THRESHOLD, Star
@@ -48,35 +49,37 @@ def dim_patient(
     spark: SparkSession, data_dir: str, visit_threshold: int = VISIT_THRESHOLD
 ) -> DataFrame:
     """The patients with their frequent-visitor flag and cohort month."""
-    feeds = clean_feeds(spark, data_dir, single_pass=True)
+    feeds = clean_feeds(spark, data_dir)
     return star.dim_patient(feeds.patients, feeds.unlinked(APPOINTMENTS), visit_threshold)
 
 
 def dim_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doctors of the appointments that reach the star."""
-    return star.dim_doctor(clean_feeds(spark, data_dir, single_pass=True).visits)
+    return star.dim_doctor(clean_feeds(spark, data_dir).visits)
 
 
 def dim_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits with their treatment totals, month and overlap flag."""
     feeds = clean_feeds(spark, data_dir)
-    return as_doubles(star.dim_appointment(feeds.visits, feeds.unlinked(TREATMENTS)))
+    visits = stage_for_probing(feeds.visits)
+    return as_doubles(star.dim_appointment(visits, feeds.unlinked(TREATMENTS)))
 
 
 def fact_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treatments of visits, with the high-cost flag and the load time."""
-    return as_doubles(Star(clean_feeds(spark, data_dir)).fact_treatment)
+    return as_doubles(Star(clean_feeds(spark, data_dir, staged=[TREATMENTS])).fact_treatment)
 
 
 def business_metrics(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Write and return mean cost, median visit length, spread of durations and cost threshold."""
-    figures = metrics.business_metrics(Star(clean_feeds(spark, data_dir)))
+    feeds = clean_feeds(spark, data_dir, staged=[APPOINTMENTS, TREATMENTS])
+    figures = metrics.business_metrics(Star(feeds))
     return write_summary(figures, lake_at(spark, output_root).report(BUSINESS_REPORT))
 
 
 def etl_metrics(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write and return the counters of rows read, dropped and loaded."""
-    counters = metrics.run_counters(clean_feeds(spark, data_dir))
+    counters = metrics.run_counters(clean_feeds(spark, data_dir, staged=[APPOINTMENTS]))
     return write_summary(counters, lake_at(spark, output_root).report(COUNTERS_REPORT))

@@ -12,7 +12,7 @@ from clinicstar.operators.frames import as_doubles
 from clinicstar.plans.checks import patient_control_totals, table_census
 from clinicstar.plans.star import Star
 from clinicstar.queries import MID_2025, clean_feeds, lake_at
-from clinicstar.schema import DIM_APPOINTMENT, STAR_TABLES
+from clinicstar.schema import DIM_APPOINTMENT, FEEDS, STAR_TABLES
 from clinicstar.sources.audit import AuditLog
 from clinicstar.sources.gold import AUDIT_TABLE, Warehouse
 from clinicstar.sources.scratch import scratch_scope
@@ -24,7 +24,7 @@ def silver_publish(spark: SparkSession, data_dir: str, output_root: str | None =
     """Publish the star as headed CSV, and return control totals per patient from the files."""
     silver = Silver(spark, lake_at(spark, output_root), "csv")
     with scratch_scope():
-        write_silver(Star(clean_feeds(spark, data_dir)), silver, run_id=uuid4().hex)
+        write_silver(Star(clean_feeds(spark, data_dir, staged=FEEDS)), silver, run_id=uuid4().hex)
     return as_doubles(patient_control_totals(silver.read_star()))
 
 
@@ -54,7 +54,8 @@ def treatment_detail_export(
     """Export the star as one wide table of treatments, stored by month."""
     folder = lake_at(spark, output_root).report("treatment_details")
     with scratch_scope():
-        return as_doubles(export_treatment_details(Star(clean_feeds(spark, data_dir)), folder))
+        star = Star(clean_feeds(spark, data_dir, staged=FEEDS))
+        return as_doubles(export_treatment_details(star, folder))
 
 
 def audit_log_append(
@@ -82,7 +83,7 @@ def etl_restart(
     silver = Silver(spark, lake)
     refresh(received(read_feeds(spark, data_dir), before=as_of), lake)
     with scratch_scope():
-        abandoned = Star(clean_feeds(spark, data_dir))
+        abandoned = Star(clean_feeds(spark, data_dir, staged=FEEDS))
         write_silver(abandoned, silver, run_id, STAR_TABLES[:tables_before_stop])
     refresh(read_feeds(spark, data_dir), lake, run_id=run_id)
     return table_census({**silver.read_star(), AUDIT_TABLE: AuditLog(spark, lake.audit_log).read()})

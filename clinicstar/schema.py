@@ -88,6 +88,10 @@ class Table:
     def exact_schema(self) -> str:
         return ", ".join(f"{field.name} {field.exact_type}" for field in self.fields)
 
+    @property
+    def declared_schema(self) -> str:
+        return ", ".join(f"{field.name} {field.declared_type}" for field in self.fields)
+
     @property
     def raw_schema(self) -> str:
         """The layout of a delivered feed: its place in the source order, text, arrival time."""

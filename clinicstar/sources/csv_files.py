@@ -1,12 +1,13 @@
 """Read numbered lines as CSV files that each have a header of their own."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.functions.csv import is_blank, split_fields, unquote
-from clinicstar.functions.parsing import null_if_missing
+from clinicstar.functions.parsing import present_text
 from clinicstar.functions.text import sorted_list
 from clinicstar.operators.frames import evaluate_once
 from clinicstar.operators.running import Earlier, running
@@ -47,22 +48,34 @@ def _of_tables(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return rows.where(F.col("feed").isin([table.name for table in tables]))
 
 
+@cache
+def _declared(tables: tuple[Table, ...]) -> Column:
+    """The columns of the row's feed, as an array."""
+    feed = F.col("feed")
+    return F.coalesce(*(F.when(feed == table.name, F.lit(table.columns)) for table in tables))
+
+
+def _place_in_header(name: str) -> str:
+    """SQL for the place of a column among a file's fields, negative if it is not to be read."""
+    return f"if(array_contains(_declared, '{name}'), int(array_position(names, '{name}')), 0) - 1"
+
+
+@cache
+def _cell(name: str) -> Column:
+    return unquote(F.get("_fields", f"_at_{name}")).alias(name)
+
+
 class CsvFiles:
     """Delivered CSV files, given as ``feed``, ``file_name``, ``line_no`` and ``line_text``.
 
     A file's header is its first line that is not blank. ``feed`` names one of ``tables``; other
-    files are ignored, and so are those absent from ``only``, if that list is given.
+    files are ignored.
     """
 
     def __init__(
-        self,
-        lines: DataFrame,
-        tables: Sequence[Table] = FEEDS,
-        *,
-        ignore_case: bool = False,
-        only: DataFrame | None = None,
+        self, lines: DataFrame, tables: Sequence[Table] = FEEDS, *, ignore_case: bool = False
     ):
-        self._tables = tables
+        self._tables = tuple(tables)
         self._lines = _of_tables(lines, tables)
         place_of_text = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
         header = F.min_by("line_text", place_of_text)
@@ -72,18 +85,14 @@ class CsvFiles:
             F.min(place_of_text).alias("header_line_no"),
             (F.max("line_no") - F.min("line_no") + 1).alias("line_span"),
         )
-        self.headers = stage(headers if only is None else headers.join(only.distinct(), FILE))
+        self.headers = stage(headers)
         self._huge_files = find_hot_groups(self._lines, FILE)
 
-    def _declared(self) -> Column:
-        """The columns of the row's feed, as an array."""
-        feed = F.col("feed")
-        return F.coalesce(*(F.when(feed == t.name, F.lit(t.columns)) for t in self._tables))
-
     def header_report(self) -> DataFrame:
         """One row per file with the required names that its header lacks, and its extra names."""
-        lacking = F.array_except(self._declared(), "names")
-        extra = F.array_remove(F.array_except("names", self._declared()), "")
+        declared = _declared(self._tables)
+        lacking = F.array_except(declared, "names")
+        extra = F.array_remove(F.array_except("names", declared), "")
         return self.headers.select(
             *FILE,
             sorted_list(lacking).alias("missing_columns"),
@@ -101,21 +110,17 @@ class CsvFiles:
 
     def _bind(self, headers: DataFrame, tables: Sequence[Table]) -> DataFrame:
         columns = _all_columns(tables)
-        declared = self._declared()
-        places = {
-            f"_at_{name}": F.when(
-                F.array_contains(declared, name), F.array_position("names", name).cast("int") - 1
-            )
-            for name in columns
-        }
-        layouts = headers.withColumns({**places, "expected_fields": F.size("names").cast("bigint")})
+        layouts = headers.withColumn("_declared", _declared(self._tables)).selectExpr(
+            *headers.drop("names").columns,
+            "bigint(size(names)) AS expected_fields",
+            *(f"{_place_in_header(name)} AS _at_{name}" for name in columns),
+        )
         lines = _of_tables(self._lines, tables).where(~is_blank(F.col("line_text")))
-        body = lookup(lines, layouts.drop("names"), FILE, hot=self._huge_files)
-        body = body.where("line_no > header_line_no")
+        body = lookup(lines, layouts, FILE, hot=self._huge_files).where("line_no > header_line_no")
         split = evaluate_once(body.withColumn("_fields", split_fields(F.col("line_text"))))
-        cells = {name: unquote(F.get("_fields", f"_at_{name}")) for name in columns}
-        found = F.size("_fields").cast("bigint")
-        return split.withColumns({**cells, "found_fields": found}).drop("_fields", *places)
+        kept = [name for name in body.columns if not name.startswith("_at_")]
+        found = F.expr("bigint(size(_fields)) AS found_fields")
+        return split.select(*kept, found, *map(_cell, columns))
 
     def bad_lines(self) -> DataFrame:
         """The lines that a tolerant read skips for having too many fields, or pads."""
@@ -151,7 +156,7 @@ class CsvFiles:
 
     def _delivered_columns(self) -> dict[str, list[str]]:
         """For each feed that has files, the declared columns that at least one of them has."""
-        known = F.explode_outer(F.array_intersect("names", self._declared())).alias("name")
+        known = F.explode_outer(F.array_intersect("names", _declared(self._tables))).alias("name")
         per_feed = self.headers.select("feed", known).groupBy("feed").agg(F.collect_set("name"))
         return dict(per_feed.collect())
 
@@ -159,4 +164,4 @@ class CsvFiles:
 def _tolerate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Skip lines with surplus fields and turn missing values into nulls."""
     fitting = rows.where("found_fields <= expected_fields")
-    return fitting.withColumns({name: null_if_missing(F.col(name)) for name in columns})
+    return fitting.withColumns({name: present_text(name) for name in columns})

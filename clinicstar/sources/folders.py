@@ -13,12 +13,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes, or ``None`` unless this is a single file."""
-        if not self._file_system.isFile(self._path):
-            return None
-        return self._file_system.getFileStatus(self._path).getLen()
-
     def encoded_path(self) -> str:
         """The absolute path as it stands in the URIs of the files below it."""
         return self._file_system.makeQualified(self._path).toUri().getRawPath()

@@ -2,12 +2,22 @@
 
 import re
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicstar.schema import STAR_TABLES, Field, Table
+from clinicstar.concurrency import side_by_side
+from clinicstar.schema import (
+    DIM_APPOINTMENT,
+    DIM_DOCTOR,
+    DIM_PATIENT,
+    FACT_TREATMENT,
+    STAR_TABLES,
+    Field,
+    Table,
+)
 from clinicstar.sources.audit import AUDIT_SCHEMA
 from clinicstar.sources.folders import Location
 from clinicstar.sources.lake import Lake
@@ -16,6 +26,8 @@ from clinicstar.sources.tables import Tables
 LAYERS = ("bronze", "silver", "gold")
 AUDIT_TABLE = "etl_audit_log"
 
+_LOAD_ORDER = ((DIM_PATIENT, DIM_DOCTOR), (DIM_APPOINTMENT,), (FACT_TREATMENT,))
+
 
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Typed rows as Gold stores them.
@@ -61,22 +73,48 @@ class Warehouse:
                 folder=self.lake.layer(layer),
             )
         Location(self.spark, self.lake.audit_log).make_folder()
+        self._register(AUDIT_TABLE, AUDIT_SCHEMA)
+
+    def attach(self) -> None:
+        """Make a loaded Gold layer known to a catalog that lacks it, as a new session's does."""
+        for table in STAR_TABLES:
+            if not Location(self.spark, self.lake.gold(table.name)).exists():
+                raise FileNotFoundError(f"{self.lake.root} has no Gold table {table.name}")
+        self.create()
+        for table in STAR_TABLES:
+            self._register(table.name, table.declared_schema)
+
+    def _register(self, table: str, schema: str) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(AUDIT_TABLE)} ({AUDIT_SCHEMA})"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema})"
             " USING parquet LOCATION {folder}",
-            folder=self.lake.audit_log,
+            folder=self.lake.gold(table),
         )
 
     def load(self, star: Tables) -> None:
         """Replace the four star tables, parents before children."""
-        self.create()
-        for table in STAR_TABLES:
+
+        def replace(table: Table) -> None:
             writer = as_declared(star[table.name], table).write.format("parquet").mode("overwrite")
             writer.saveAsTable(self.qualified(table.name), path=self.lake.gold(table.name))
 
+        self.create()
+        for generation in _LOAD_ORDER:
+            side_by_side(self.spark, [partial(replace, table) for table in generation])
+
     def refresh_audit_table(self) -> None:
         """Make SQL see the audit records that were appended since it last looked."""
         self.spark.catalog.refreshTable(self.qualified(AUDIT_TABLE))
 
     def read_star(self) -> dict[str, DataFrame]:
         return {table.name: self.spark.table(self.qualified(table.name)) for table in STAR_TABLES}
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement that names the Gold tables without their namespace."""
+        catalog = self.spark.catalog
+        earlier = catalog.currentDatabase()
+        catalog.setCurrentDatabase(f"{self.name}_gold")
+        try:
+            return self.spark.sql(statement)
+        finally:
+            catalog.setCurrentDatabase(earlier)

@@ -52,14 +52,14 @@ class Silver:
 
     def read_star(self) -> dict[str, DataFrame]:
         """All four tables, provided that one run wrote them all."""
-        stamps = {
-            table.name: tuple(Location(self.spark, self.lake.silver(table.name)).names(f"{_STAMP}*"))
-            for table in STAR_TABLES
-        }
+        stamps = {table.name: self._stamps_on(table) for table in STAR_TABLES}
         if len(set(stamps.values())) > 1 or not all(stamps.values()):
             raise TornStarError(f"the last refresh of {self.lake.root} did not finish: {stamps}")
         return {table.name: self.read(table) for table in STAR_TABLES}
 
+    def _stamps_on(self, table: Table) -> tuple[str, ...]:
+        return tuple(Location(self.spark, self.lake.silver(table.name)).names(f"{_STAMP}*"))
+
     def _stamp(self, table: Table, run_id: str) -> Location:
         name = _STAMP + quote(run_id, safe="")
         return Location(self.spark, f"{self.lake.silver(table.name)}/{name}")

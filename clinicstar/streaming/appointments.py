@@ -47,7 +47,9 @@ class DailyAppointments(_AppointmentJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = "visit_day date, total_appointments bigint, micros decimal(38,0), late_count bigint"
+        schema = (
+            "visit_day date, total_appointments bigint, micros decimal(38,0), late_count bigint"
+        )
         self._days = ChangeLog(spark, f"{root}/daily_totals", schema, ["visit_day"])
 
     def apply_changes(self, changes: DataFrame, version: int) -> None:
@@ -139,4 +141,5 @@ class OverlapAlerts(_AlertJob):
 
     def alerts_on(self, visits: DataFrame) -> DataFrame:
         shared = minutes_between(F.col("start_time"), F.least("end_time", "previous_end_time"))
-        return with_previous_visit(visits).where("has_overlap").withColumn("overlap_minutes", shared)
+        overlapping = with_previous_visit(visits).where("has_overlap")
+        return overlapping.withColumn("overlap_minutes", shared)

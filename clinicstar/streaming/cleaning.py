@@ -7,7 +7,7 @@ never reads the stored table. With many ids, use the RocksDB state store.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicstar.functions.parsing import null_if_missing
+from clinicstar.functions.parsing import present_text
 from clinicstar.operators.frames import null_cells
 from clinicstar.plans.cleaning import first_valid_rows, parse, rejection_reason
 from clinicstar.plans.profiling import per_feed
@@ -48,11 +48,12 @@ class QualityMonitor(StreamJob):
             "table_name string, arrival_day date,"
             " row_count bigint, missing_values bigint, invalid_records bigint"
         )
-        self._days = ChangeLog(spark, f"{root}/daily_quality", schema, ["table_name", "arrival_day"])
+        keys = ["table_name", "arrival_day"]
+        self._days = ChangeLog(spark, f"{root}/daily_quality", schema, keys)
 
     def prepare(self, streams: Tables) -> DataFrame:
         def judge(raw: DataFrame, feed: Table) -> DataFrame:
-            gaps = null_cells(null_if_missing(F.col(name)) for name in feed.columns)
+            gaps = null_cells(map(present_text, feed.columns))
             return parse(raw.withColumn("gaps", gaps), feed).select(
                 F.col("received_at").cast("date").alias("arrival_day"),
                 "gaps",

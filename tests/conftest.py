@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from clinicstar.operators.skew import HOT_GROUP_SETTING
+from clinicstar.operators.skew import HOT_GROUP_SETTING, SMALL_INPUT_SETTING
 from clinicstar.session import build_session
 from clinicstar.sources.scratch import scratch_scope
 from tests.samples import write_empty_feeds, write_odd_feeds
@@ -38,8 +38,8 @@ def tidy_scratch() -> Iterator[None]:
 @pytest.fixture(params=["whole groups", "split groups"])
 def either_layout(request, spark) -> Iterator[None]:
     """Run a test twice: as usual, and with every group of a few rows treated as hot."""
-    chosen = {HOT_GROUP_SETTING: "4"} if request.param == "split groups" else {}
-    with settings(spark, chosen):
+    splitting = {HOT_GROUP_SETTING: "4", SMALL_INPUT_SETTING: "0"}
+    with settings(spark, splitting if request.param == "split groups" else {}):
         yield
 
 

@@ -50,9 +50,10 @@ NAMES = [
     "note " * 40 + "b",
     "note " * 9 + "not " + "note " * 30 + "a",
 ]
+EXTREME_DAYS = ["0001-01-01", "9999-12-31"]
 BIRTHS = [
     *["1900-01-01"] * 8,
-    *["1984-02-29", "1984-02-29T23:30", " 1995-03-01 ", "2025-03-01", "0001-01-01", "9999-12-31"] * 2,
+    *["1984-02-29", "1984-02-29T23:30", " 1995-03-01 ", "2025-03-01", *EXTREME_DAYS] * 2,
     "1985-02-29",
     "0000-01-01",
     "1990",
@@ -132,7 +133,7 @@ class _Sampler(random.Random):
     def feed_rows(self, feed: str, count: int) -> list[tuple]:
         sent = [self.fields(feed) for _ in range(count)]
         sent += self.sample(sent, count // 20)
-        arrivals = [datetime.fromisoformat(day) + timedelta(hours=h) for day in DAYS for h in (0, 9)]
+        arrivals = [datetime.fromisoformat(day).replace(hour=h) for day in DAYS for h in (0, 9)]
         places = self.sample(range(-(10**15), 10**15), len(sent))
         return [(seq, *row, self.choice(arrivals)) for seq, row in zip(places, sent, strict=True)]
 

@@ -4,13 +4,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinicstar.jobs.backfill import MonthlyAppointments
 from clinicstar.jobs.corrections import CorrectedTreatments
 from clinicstar.jobs.incremental import IncrementalStar
 from clinicstar.operators.frames import as_doubles
-from clinicstar.plans.linking import CleanFeeds
 from clinicstar.queries.changes import month_backfill, star_snapshot_diff
 from clinicstar.schema import STAR_TABLES
 from clinicstar.sources.changelog import ChangeLog
@@ -23,7 +21,13 @@ CUT = date(2025, 7, 1)
 def test_a_change_log_follows_updates_and_deletions_across_bases(spark, tmp_path):
     schema = "id int, owner int"
     log = ChangeLog(spark, str(tmp_path), schema, ["id"], versions_per_base=2)
-    states = [[(1, 7), (2, 7)], [(1, 8), (2, 7)], [(1, 8), (3, None)], [(1, 7), (3, None)], [(2, 7)]]
+    states = [
+        [(1, 7), (2, 7)],
+        [(1, 8), (2, 7)],
+        [(1, 8), (3, None)],
+        [(1, 7), (3, None)],
+        [(2, 7)],
+    ]
     seven = table(spark, "owner int", [(7,)])
     for version, state in enumerate(states):
         log.revise(version, log.read(before=version), table(spark, schema, state))
@@ -105,10 +109,10 @@ def test_a_backfill_can_empty_a_month_and_leaves_other_files_alone(
     def months() -> set[str]:
         return {month for (month,) in rows_of(stored.read(), "appointment_month")}
 
-    stored, feeds = MonthlyAppointments(spark, str(tmp_path)), CleanFeeds(read_feeds(spark, odd_dir))
+    stored, feeds = MonthlyAppointments(spark, str(tmp_path)), read_feeds(spark, odd_dir)
     stored.store(feeds)
     files, all_months, size = other_files(), months(), stored.read().count()
     stored.restate(feeds, ["2025-03"])
     assert stored.read().count() == size
-    stored.restate(CleanFeeds(read_feeds(spark, empty_dir)), ["2025-03", "2030-01"])
+    stored.restate(read_feeds(spark, empty_dir), ["2025-03", "2030-01"])
     assert all_months - months() == {"2025-03"} and other_files() == files

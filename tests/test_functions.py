@@ -76,7 +76,8 @@ def test_times(check):
         "9999-12-31 23:59:59.999999": datetime.max,
     }
     unreadable = ["2025", "2025-1-1", "2025-02-30", "0000-01-01", "01/02/2025", "now", "epoch"]
-    unreadable += [f"2025-01-01 {t}" for t in ("10", "24:00", "10:00:60", "10:00Z", "1:00:00.1234567")]
+    bad_clocks = ["10", "24:00", "10:00:60", "10:00Z", "1:00:00.1234567"]
+    unreadable += [f"2025-01-01 {clock}" for clock in bad_clocks]
     check(to_time, readable | dict.fromkeys(unreadable))
 
 

@@ -50,7 +50,8 @@ def test_risk_scores_rank_future_frequent_visitors_first(spark, medium_dir, tmp_
     ahead = visits[~is_prior & (visits.start_time < "2026-01-01")]
     monthly = ahead.groupby(["patient_id", "appointment_month"]).size()
     frequent = {patient for patient, _ in monthly[monthly > 3].index}
-    expected = [(p, n, p in frequent) for p, n in visits[is_prior].patient_id.value_counts().items()]
+    prior = visits[is_prior].patient_id.value_counts()
+    expected = [(patient, count, patient in frequent) for patient, count in prior.items()]
     assert_same_rows(scored.iloc[:, :3].itertuples(index=False, name=None), expected)
 
     hits, misses = scored.became_frequent.sum(), (~scored.became_frequent).sum()
@@ -60,7 +61,8 @@ def test_risk_scores_rank_future_frequent_visitors_first(spark, medium_dir, tmp_
     past = clean_feeds(spark, medium_dir).visits.where("appointment_month < '2025-07'")
     stored = FrequentVisitorModel.load(f"{tmp_path}/models/frequent_visitors")
     for model in (stored, FrequentVisitorModel.fit(past, MID_2025)):
-        blind = dict(rows_of(model.score(visit_histories(past, MID_2025)), "patient_id", "risk_score"))
+        rescored = model.score(visit_histories(past, MID_2025))
+        blind = dict(rows_of(rescored, "patient_id", "risk_score"))
         assert np.allclose(scored.patient_id.map(blind), scored.risk_score)
 
 
@@ -93,13 +95,14 @@ def test_the_forecast_beats_the_recent_mean(spark, request, folder, bound):
     assert len(found) == 28 * given[day < 0].treatment_type.nunique()
     is_forecast = day.between(0, 27) & given.treatment_type.isin(found.treatment_type)
     assert found.actual_count.sum() == is_forecast.sum()
-    recent = found.treatment_type.map(given[day.between(-56, -1)].treatment_type.value_counts() / 56)
+    daily_means = given[day.between(-56, -1)].treatment_type.value_counts() / 56
+    recent = found.treatment_type.map(daily_means)
     plain_error = (found.actual_count - recent.fillna(0)).abs().sum()
     assert (found.actual_count - found.forecast_count).abs().sum() < bound * plain_error
 
 
 def test_the_forecast_does_not_see_the_days_it_predicts(spark, odd_dir):
-    demand = daily_demand(clean_feeds(spark, odd_dir).star_treatments)
+    demand = daily_demand(clean_feeds(spark, odd_dir).treatments_with_visit)
     first_day = date(2025, 12, 1)
     blind = rows_of(forecast_demand(demand.where(F.col("day") < first_day), first_day))
     assert_same_rows(rows_of(forecast_demand(demand, first_day)), blind)
@@ -131,7 +134,8 @@ def test_linkage_recovers_planted_registrations(spark):
         spelled = chance.choice([name, slip(name), slip(name), slip(slip(name))])
         born = dob.replace(day=dob.day % 28 + 1) if chance.random() < 0.2 else dob
         people.append((number + 5000, spelled, born, chance.choice([gender] * 6 + ["F", None])))
-    patients = table(spark, "patient_id bigint, patient_name string, dob date, gender string", people)
+    schema = "patient_id bigint, patient_name string, dob date, gender string"
+    patients = table(spark, schema, people)
     links = link_patients(patients).toPandas().sort_values("match_rank")
     assert list(links.match_rank) == list(range(1, len(links) + 1))
     assert links.match_probability.is_monotonic_decreasing

@@ -123,9 +123,9 @@ def test_exact_percentile_by_group(spark, either_layout, percent):
 
 
 def test_episodes(spark, either_layout, chance):
-    length = timedelta(days=3)
+    length, first_day = timedelta(days=3), datetime(2025, 3, 1)
     starts = [
-        (chance.choice([1, 1, 1, 2, tie]), datetime(2025, 3, 1) + timedelta(chance.randrange(60)), tie)
+        (chance.choice([1, 1, 1, 2, tie]), first_day + timedelta(chance.randrange(60)), tie)
         for tie in range(150)
     ]
     expected, openings = [], {}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.operators.running import Earlier, running
-from clinicstar.operators.skew import find_hot_groups, lookup
+from clinicstar.operators.skew import SMALL_INPUT_SETTING, find_hot_groups, is_small, lookup
 from clinicstar.queries.catalog import QUERIES
 from tests.support import settings
 
@@ -16,8 +16,9 @@ ROWS = 300_000
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows share one key. Nothing is broadcast and no partitions are merged."""
+    """A third of the rows share one key. Nothing counts as small enough to treat specially."""
     chosen = {
+        SMALL_INPUT_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "32",
@@ -45,6 +46,17 @@ def test_only_the_hot_key_is_found(skewed):
     assert not find_hot_groups(skewed, ["id"])
 
 
+def test_smallness_goes_by_the_whole_sources_and_not_by_what_is_taken_from_them(spark):
+    assert is_small(spark.range(1000).join(spark.range(1000), "id"))
+    assert not is_small(spark.range(10**7).where("id < 5").limit(1))
+    assert not is_small(spark.createDataFrame([], "id int"))
+
+
+def test_a_hot_key_in_a_large_input_is_found_with_the_default_settings(spark):
+    rows = spark.range(3 * 10**6).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    assert len(find_hot_groups(rows, ["key"]).hashes) == 1
+
+
 def test_a_lookup_spreads_a_hot_key(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_task_share(skewed.join(sizes, "key"), "count") > 1 / 3

@@ -69,7 +69,8 @@ def test_a_late_row_with_a_lower_place_replaces_the_stored_one(spark, root, send
     job = CleanTreatments(spark, root)
     send(job, 100, {TREATMENTS: [treatment(1, 1, "5"), treatment(2, 1, "6")]})
     send(job, 1, {TREATMENTS: [treatment(1, 1, "7"), treatment(2, 1, "-1")]}, crash_first=True)
-    assert sorted(rows_of(job.read(), "treatment_id", "cost", "row_seq")) == [(1, 7, 1), (2, 6, 101)]
+    stored = rows_of(job.read(), "treatment_id", "cost", "row_seq")
+    assert sorted(stored) == [(1, 7, 1), (2, 6, 101)]
 
 
 def test_quality_counts_add_up_over_batches(spark, root, send):
@@ -90,7 +91,8 @@ def test_a_displaced_appointment_leaves_its_day(spark, root, send):
 def test_a_frequent_visitor_alert_is_raised_and_withdrawn(spark, root, send, patients):
     job = FrequentVisitorAlerts(spark, root, patients, threshold=1)
     strangers = [visit(n, "09:00", "10:00", patient=9) for n in (8, 9)]
-    send(job, 100, {APPOINTMENTS: [visit(1, "11:00", "12:00"), visit(2, "09:00", "10:00"), *strangers]})
+    own = [visit(1, "11:00", "12:00"), visit(2, "09:00", "10:00")]
+    send(job, 100, {APPOINTMENTS: [*own, *strangers]})
     assert rows_of(job.read()) == [(1, "2024-12", 2, datetime(2024, 12, 30, 11))]
     send(job, 1, {APPOINTMENTS: [visit(2, "09:00", "10:00", patient=2)]}, crash_first=True)
     assert job.read().isEmpty()
@@ -101,7 +103,8 @@ def test_a_late_visit_between_two_others_takes_over_their_alert(spark, root, sen
     send(job, 1, {APPOINTMENTS: [visit(1, "09:00", "12:00"), visit(3, "11:00", "13:00")]})
     send(job, 9, {APPOINTMENTS: [visit(2, "10:00", "10:15")]}, crash_first=True)
     assert rows_of(job.read()) == [(2, 1, 1, 15.0)]
-    assert_same_rows(rows_of(job.raised_and_withdrawn(1)), [(2, 1, 1, 15.0, 1), (3, 1, 1, 60.0, -1)])
+    raised, withdrawn = (2, 1, 1, 15.0, 1), (3, 1, 1, 60.0, -1)
+    assert_same_rows(rows_of(job.raised_and_withdrawn(1)), [raised, withdrawn])
 
 
 def test_treatments_wait_for_their_appointment_and_can_move_to_another(spark, root, send):
