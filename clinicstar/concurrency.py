@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import cached_property
+from functools import cache, cached_property
 from threading import Lock
 from typing import TypeVar
 
@@ -27,6 +27,17 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     return [step.result() for step in started]
 
 
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """Make a step run only for its first caller; all others wait for that result."""
+    remembered, lock = cache(step), Lock()
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 class shared_property(cached_property):
     """A cached property that steps running side by side compute only once between them."""
 

@@ -53,8 +53,12 @@ class SettledFeed(ChangeLog):
         A row holds its id if no valid row with a lower ``row_seq`` has come, in whatever order they
         come. Rows that were seen before therefore change nothing.
         """
-        arrived = stage(clean(raw, self.feed).select(self.columns))
-        held = self.matching(arrived.select(self.feed.key), before=version)
-        differing = changed_rows(held, arrived, self.keys)
-        self.commit(version, differing.where("old IS NULL OR new.row_seq < old.row_seq"))
+        cleaned = clean(raw, self.feed).select(self.columns)
+        if version == 0:
+            self.overwrite_keys(version, cleaned)
+        else:
+            arrived = stage(cleaned)
+            held = self.matching(arrived.select(self.feed.key), before=version)
+            differing = changed_rows(held, arrived, self.keys)
+            self.commit(version, differing.where("old IS NULL OR new.row_seq < old.row_seq"))
         return self.changes(version)

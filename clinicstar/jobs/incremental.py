@@ -17,8 +17,9 @@ from clinicstar.operators.frames import union_all
 from clinicstar.operators.percentiles import exact_percentile
 from clinicstar.operators.skew import lookup
 from clinicstar.plans import star
+from clinicstar.plans.linking import CleanFeeds
 from clinicstar.plans.totals import ADDITIVE_TOTALS, add_up, total_changes
-from clinicstar.schema import DIM_APPOINTMENT, FEEDS, STAR_TABLES, TREATMENTS
+from clinicstar.schema import DIM_APPOINTMENT, FEEDS, STAR_TABLES, TREATMENTS, Table
 from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.scratch import stage
 from clinicstar.sources.tables import Tables
@@ -40,10 +41,18 @@ class IncrementalStar:
     def merge(self, delivery: Tables) -> None:
         """Merge raw rows of the three feeds. All four tables change together, or none does."""
         with self._deliveries.next_version() as version:
-            changes = self._absorb(delivery, version)
-            merge = _Merge(self, changes, version)
-            revisions = [merge.revise_patients, merge.revise_visits, merge.revise_facts]
-            side_by_side(self.spark, revisions)
+            absorb = partial(self._absorb, delivery, version)
+            if version == 0:
+                # The first delivery is usually the whole history, and there is nothing to revise.
+                built = star.Star(CleanFeeds(delivery), self.visit_threshold)
+                steps = [absorb, *(partial(self._fill, built, table) for table in STAR_TABLES)]
+            else:
+                merge = _Merge(self, absorb(), version)
+                steps = [merge.revise_patients, merge.revise_visits, merge.revise_facts]
+            side_by_side(self.spark, steps)
+
+    def _fill(self, built: star.Star, table: Table) -> None:
+        self.tables[table.name].overwrite_keys(0, built.table(table))
 
     def _absorb(self, delivery: Tables, version: int) -> dict[str, DataFrame]:
         steps = [partial(feed.absorb, delivery[name], version) for name, feed in self.feeds.items()]

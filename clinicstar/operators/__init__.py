@@ -2,5 +2,5 @@
 
 They all assume that one key may hold a large share of the rows. Those that look for such keys
 read a large input more than once, so give them a stored table, a projection of one, or the result
-of ``skew.stage_for_probing``.
+of ``sizing.stage_for_probing``.
 """

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from clinicstar.operators.frames import union_all
 from clinicstar.operators.intervals import next_start
 from clinicstar.operators.running import Earlier, running
-from clinicstar.operators.skew import find_hot_groups, hot_group_rows, lookup
+from clinicstar.operators.sizing import Limit
+from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.sources.scratch import stage
 
 
@@ -25,8 +26,8 @@ def number_episodes(rows: DataFrame, key: str, tie: str, length: timedelta) -> D
         raise ValueError("an episode must have a positive length")
     starts = rows.select(key, "start_time")
     hot = find_hot_groups(starts, [key])
-    sizes = starts.groupBy(key).count()
-    crowded = stage(sizes.where(F.col("count") > hot_group_rows(rows.sparkSession)).select(key))
+    is_crowded = F.col("count") > Limit.HOT_GROUP_ROWS.of(rows.sparkSession)
+    crowded = stage(starts.groupBy(key).count().where(is_crowded).select(key))
     if crowded.isEmpty():
         openings = _walk(starts, key, length)
     else:

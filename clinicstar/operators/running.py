@@ -96,17 +96,18 @@ def _run_in_chunks(
         place = F.when(F.isnotnull(earlier.value), F.struct(*order))
         return (F.min_by if descending else F.max_by)(earlier.value, place)
 
-    # Packed in a struct, null keys join like any others.
-    chunks = chunks.withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-    piece = ["_group", "_chunk"]
+    piece = ["_chunk", *keys]
     summaries = chunks.groupBy(piece).agg(*(summary(e).alias(name) for name, e in columns.items()))
-    earlier_chunks = _earlier_rows(["_group"], ["_chunk"], descending)
-    carried = [e.fold(name).over(earlier_chunks).alias(name) for name, e in columns.items()]
+    earlier_chunks = _earlier_rows(keys, ["_chunk"], descending)
+    carried = {f"_carried_{name}": e.fold(name).over(earlier_chunks) for name, e in columns.items()}
+    # Packed in a struct, null keys join like any others.
+    packed = F.struct(*piece).alias("_piece")
     # Each chunk boundary and each hot group adds one row, whatever the size of the data.
-    carries = F.broadcast(summaries.select(*piece, F.struct(*carried).alias("_carried")))
+    carries = F.broadcast(summaries.withColumns(carried).select(packed, *carried))
     window = _earlier_rows(piece, order, descending)
     results = {
-        name: earlier.combine(earlier.fold(earlier.value).over(window), F.col("_carried")[name])
+        name: earlier.combine(earlier.fold(earlier.value).over(window), F.col(f"_carried_{name}"))
         for name, earlier in columns.items()
     }
-    return chunks.join(carries, piece).withColumns(results).drop(*piece, "_carried")
+    joined = chunks.select("*", packed).join(carries, "_piece")
+    return joined.withColumns(results).drop("_chunk", "_piece", *carried)

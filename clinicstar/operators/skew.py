@@ -9,15 +9,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.sources.scratch import stage
-
-HOT_GROUP_SETTING = "spark.clinicstar.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
-SMALL_INPUT_SETTING = "spark.clinicstar.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 10 * 1024 * 1024
+from clinicstar.operators.sizing import Limit, is_small
 
 # Any group that is not among this many largest holds less than a thousandth of the rows.
 _LARGEST_GROUPS = 1_000
@@ -45,33 +40,12 @@ def _group_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is split over several tasks."""
-    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` are together less than one task's worth.
-
-    This takes no job. A source of unknown size counts as large.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
-    return sum(sizes) < limit
-
-
-def stage_for_probing(rows: DataFrame) -> DataFrame:
-    """Stage computed rows that will be searched for hot keys, unless they are too few for that."""
-    return rows if is_small(rows) else stage(rows)
-
-
 def find_hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> HotGroups:
     """Estimate group sizes in one scan of the key columns, shuffling only a sliver of them."""
     if is_small(rows):
         return HotGroups()
     spark = rows.sparkSession
-    limit = hot_group_rows(spark)
+    limit = Limit.HOT_GROUP_ROWS.of(spark)
     probes = min(limit, _PROBES_PER_HOT_GROUP)
     found = (
         rows.sample(probes / limit, seed=0)

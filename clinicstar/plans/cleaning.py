@@ -77,6 +77,15 @@ def first_valid_rows(raw: DataFrame, feed: Table) -> DataFrame:
     return keep_first(valid_rows(raw, feed), [feed.key], "row_seq")
 
 
+def rows_but_duplicates(raw: DataFrame, feed: Table) -> DataFrame:
+    """The first valid row of each id and all invalid rows, told apart by ``is_valid``."""
+    is_valid = F.isnull(rejection_reason(feed))
+    # Each invalid row forms a group of its own, so it neither displaces a row nor is displaced.
+    marks = {"is_valid": is_valid, "_alone": F.when(~is_valid, F.col("row_seq"))}
+    judged = parse(raw, feed).withColumns(marks)
+    return keep_first(judged, [feed.key, "_alone"], "row_seq").drop("_alone")
+
+
 @cache
 def _standard_values(feed: Table) -> dict[str, Column]:
     if feed == PATIENTS:

@@ -1,5 +1,7 @@
 """Trace raw rows, and the money they bill, to their fate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from clinicstar.sources.lines import FILE
 from clinicstar.sources.scratch import stage, stage_all
 from clinicstar.sources.tables import Tables
 
+# The days after the end of a month on which its completeness is measured.
+GRACE_DAYS = (0, 1, 7, 14, 30)
+
 
 def repeated_ids(raw: Tables) -> DataFrame:
     """For each id with several valid rows: the row kept, the rows removed and how many differed.
@@ -100,26 +105,25 @@ def file_scorecard(files: CsvFiles) -> DataFrame:
 def cost_reconciliation(raw: Tables) -> DataFrame:
     """Split the cost billed in each month's deliveries by the fate of the rows that billed it.
 
-    What duplicates billed is what valid rows billed less what cleaned rows did. The sums are exact,
-    so that difference is too, and raw rows need no join.
+    What duplicates billed is what all rows billed less what the others did. The sums are exact, so
+    that difference is too, and raw rows need no join.
     """
     month = month_label(F.col("received_at")).alias("arrival_month")
-    unless_kept = F.when(F.isnull(rejection_reason(TREATMENTS)), Fate.DUPLICATE.value)
     billed = (
         parse(raw[TREATMENTS.name], TREATMENTS)
-        .groupBy(month, unless_kept.otherwise(Fate.INVALID.value).alias("fate"))
+        .groupBy(month)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("cost")).alias("unpriced_rows"),
             F.sum("cost").alias("cost"),
         )
-        .withColumn("billed_cost", F.col("cost"))
+        .withColumns({"billed_cost": F.col("cost"), "fate": F.lit(Fate.DUPLICATE.value)})
     )
-    cleaned = CleanFeeds(raw, staged=(), extra=["received_at"]).treatments
-    kept = cleaned.groupBy(month, "fate").agg(F.sum("cost").alias("cost"))
-    # Booked like a transfer: to the fate of the cleaned rows, and away from the duplicates.
+    judged = CleanFeeds(raw, staged=(), extra=["received_at"]).judged(TREATMENTS)
+    others = judged.groupBy(month, "fate").agg(F.sum("cost").alias("cost"))
+    # Booked like a transfer: to the fate of the other rows, and away from the duplicates.
     transfer = F.create_map("fate", "cost", F.lit(Fate.DUPLICATE.value), -F.col("cost"))
-    transfers = kept.select("arrival_month", F.explode(transfer).alias("fate", "cost"))
+    transfers = others.select("arrival_month", F.explode(transfer).alias("fate", "cost"))
     entries = union_all([billed, transfers])
     return entries.groupBy("arrival_month").agg(
         *(sum_or_zero(name).alias(name) for name in ("row_count", "unpriced_rows", "billed_cost")),
@@ -154,3 +158,29 @@ def waits_for_parents(raw: Tables) -> DataFrame:
         )
 
     return per_feed({APPOINTMENTS.name: appointments, TREATMENTS.name: treatments}, waiting)
+
+
+def month_completeness(raw: Tables, grace_days: Sequence[int] = GRACE_DAYS) -> DataFrame:
+    """How many of each month's visits were known a given number of days after the month ended.
+
+    A visit is known once both its own row and its patient's have arrived. This shows how long to
+    wait before reporting on a month, and how far back a restatement has to reach.
+    """
+    feeds = CleanFeeds(raw, staged=(), extra=["received_at"])
+    patients = feeds.patients.selectExpr("patient_id", "received_at AS registered_at")
+    start, known_at = F.col("start_time"), F.greatest("received_at", "registered_at")
+    days_late = F.datediff(known_at.cast("date"), F.last_day(start.cast("date")))
+    tallies = [
+        F.struct(
+            F.lit(days).cast("bigint").alias("grace_days"),
+            F.count_if(days_late <= days).alias("known_visits"),
+        )
+        for days in grace_days
+    ]
+    months = (
+        feeds.join_parents(APPOINTMENTS, patients)
+        .groupBy(month_label(start).alias("appointment_month"))
+        .agg(F.array(tallies).alias("tallies"), F.count("*").alias("all_visits"))
+    )
+    listed = months.select("appointment_month", F.inline("tallies"), "all_visits")
+    return listed.withColumn("completeness", F.expr("known_visits / all_visits"))

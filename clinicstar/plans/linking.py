@@ -2,13 +2,19 @@
 
 from collections.abc import Collection, Sequence
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.concurrency import shared_property
+from clinicstar.concurrency import once, shared_property
 from clinicstar.operators.skew import find_hot_groups, lookup
-from clinicstar.plans.cleaning import field_values, first_valid_rows, standardise
+from clinicstar.plans.cleaning import (
+    field_values,
+    first_valid_rows,
+    rows_but_duplicates,
+    standardise,
+)
 from clinicstar.schema import APPOINTMENTS, FEEDS, PATIENTS, TREATMENTS, Table
 from clinicstar.sources.scratch import stage
 from clinicstar.sources.tables import Tables
@@ -44,24 +50,22 @@ class CleanFeeds:
         self.raw = raw
         self._staged = staged
         self._extra = extra
+        self._judged = {feed: once(partial(self._judge, feed)) for feed in FEEDS}
 
     @shared_property
     def patients(self) -> DataFrame:
         """Cleaned patients. They have no parent, so the ``fate`` of all is loaded."""
-        kept = self._hold(PATIENTS, self._kept(PATIENTS))
-        return standardise(kept, PATIENTS).withColumn("fate", F.lit(Fate.LOADED.value))
+        return self._cleaned(PATIENTS)
 
     @shared_property
     def appointments(self) -> DataFrame:
         """Cleaned appointments, with a ``fate`` of loaded or orphan."""
-        linked = self._link(APPOINTMENTS, self.patients.select("patient_id", "fate"))
-        return standardise(linked, APPOINTMENTS)
+        return self._cleaned(APPOINTMENTS)
 
     @shared_property
     def treatments(self) -> DataFrame:
         """Cleaned treatments, with a ``fate`` of loaded, orphan or cascaded."""
-        fates = self.appointments.select("appointment_id", "fate")
-        return self._link(TREATMENTS, fates.replace(Fate.ORPHAN.value, Fate.CASCADED.value, "fate"))
+        return self._cleaned(TREATMENTS)
 
     @shared_property
     def visits(self) -> DataFrame:
@@ -79,25 +83,46 @@ class CleanFeeds:
         inherited = ["patient_id", "doctor_id", "start_time", "appointment_month"]
         return self.join_parents(TREATMENTS, self.visits.select("appointment_id", *inherited))
 
+    def judged(self, feed: Table) -> DataFrame:
+        """A feed's cleaned and invalid rows with their ``fate``; only duplicates are gone.
+
+        This lets a run account for its rows without parsing them a second time.
+        """
+        return self._judged[feed]()
+
     def unlinked(self, feed: Table) -> DataFrame:
         """A cleaned feed with its orphans still in, for a plan whose own join drops them."""
         return standardise(self._kept(feed), feed)
 
     def join_parents(self, feed: Table, parents: DataFrame, how: str = "inner") -> DataFrame:
         """Join a cleaned feed to a table with one row per parent, spreading stand-in parents."""
-        kept = self._kept(feed)
-        (key,) = (field.name for field in feed.fields if field.parent)
-        # No id has more cleaned rows than raw ones, and the raw column is far cheaper to scan.
-        hot = find_hot_groups(self.raw[feed.name], [field_values(feed)[key]])
-        return lookup(kept, parents, [key], how, hot, deal_by=feed.key)
+        return self._join(feed, self._kept(feed), parents, how)
 
     def _kept(self, feed: Table) -> DataFrame:
         kept = first_valid_rows(self.raw[feed.name], feed)
         return kept.select("row_seq", *feed.columns, *self._extra)
 
-    def _link(self, feed: Table, fates: DataFrame) -> DataFrame:
-        linked = self.join_parents(feed, fates, "left")
-        return self._hold(feed, linked.fillna({"fate": Fate.ORPHAN.value}))
-
-    def _hold(self, feed: Table, rows: DataFrame) -> DataFrame:
-        return stage(rows) if feed in self._staged else rows
+    def _cleaned(self, feed: Table) -> DataFrame:
+        if feed in self._staged:
+            return standardise(self.judged(feed).where(F.col("fate") != Fate.INVALID.value), feed)
+        return standardise(self._link(feed, self._kept(feed)), feed)
+
+    def _judge(self, feed: Table) -> DataFrame:
+        linked = self._link(feed, rows_but_duplicates(self.raw[feed.name], feed))
+        fate = F.when(F.col("is_valid"), F.col("fate")).otherwise(Fate.INVALID.value)
+        judged = linked.select("row_seq", *feed.columns, *self._extra, fate.alias("fate"))
+        return stage(judged) if feed in self._staged else judged
+
+    def _link(self, feed: Table, rows: DataFrame) -> DataFrame:
+        """Add the ``fate`` that each row's parent gives it."""
+        if feed == PATIENTS:
+            return rows.withColumn("fate", F.lit(Fate.LOADED.value))
+        parents = self.patients if feed == APPOINTMENTS else self.appointments
+        fates = parents.select(feed.parent_key, "fate")
+        passed_on = fates.replace(Fate.ORPHAN.value, Fate.CASCADED.value, "fate")
+        return self._join(feed, rows, passed_on, "left").fillna({"fate": Fate.ORPHAN.value})
+
+    def _join(self, feed: Table, rows: DataFrame, parents: DataFrame, how: str) -> DataFrame:
+        # No id has more cleaned rows than raw ones, and the raw column is far cheaper to scan.
+        hot = find_hot_groups(self.raw[feed.name], [field_values(feed)[feed.parent_key]])
+        return lookup(rows, parents, [feed.parent_key], how, hot, deal_by="row_seq")

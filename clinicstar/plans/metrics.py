@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.concurrency import side_by_side
-from clinicstar.operators.frames import union_all
+from clinicstar.operators.frames import stack, union_all
 from clinicstar.operators.percentiles import Percentile, exact_percentile
-from clinicstar.plans.cleaning import parse, rejection_reason
 from clinicstar.plans.linking import CleanFeeds, Fate
 from clinicstar.plans.star import Star, dim_doctor
-from clinicstar.schema import FEEDS, RUN_COUNTERS
-from clinicstar.sources.tables import Tables
+from clinicstar.schema import APPOINTMENTS, FEEDS, RUN_COUNTERS, TREATMENTS, Table
 
 BUSINESS_METRICS = (
     "average_treatment_cost",
@@ -40,46 +38,32 @@ def business_metrics(star: Star) -> DataFrame:
     )
 
 
-def _raw_counts(raw: Tables) -> DataFrame:
-    """One row with the number of raw rows and the number of invalid ones among them."""
-    reasons = union_all(
-        parse(raw[feed.name], feed).select(rejection_reason(feed).alias("reason")) for feed in FEEDS
-    )
-    return reasons.agg(F.count("*"), F.count("reason"))
-
-
-def _fate_counts(feeds: CleanFeeds) -> DataFrame:
-    """One row that counts the cleaned rows, the rows of the star and each kind of orphan."""
-
-    def transformed(cleaned: DataFrame, **fate_of_counter: Fate) -> DataFrame:
-        counted = {"rows_loaded": Fate.LOADED, **fate_of_counter}
-        flags = [f"fate = '{fate}' AS {name}" for name, fate in counted.items()]
-        return cleaned.selectExpr("true AS rows_transformed", *flags)
-
-    lost = {"orphan_treatments": Fate.ORPHAN, "cascaded_treatments": Fate.CASCADED}
-    flags = union_all(
-        [
-            transformed(feeds.treatments, **lost),
-            transformed(feeds.appointments, orphan_appointments=Fate.ORPHAN),
-            transformed(feeds.patients),
-            dim_doctor(feeds.visits).selectExpr("true AS rows_loaded"),
-        ]
-    )
-    return flags.agg(*(F.count_if(name).alias(name) for name in flags.columns))
-
-
 def run_counters(feeds: CleanFeeds) -> DataFrame:
     """One row of counters that account for every raw row.
 
     They are counted from the tables rather than with accumulators, which would count a row again
-    whenever a lost task is rerun.
+    whenever a lost task is rerun. Of the raw feeds this needs only the number of rows.
     """
-    raw = _raw_counts(feeds.raw)
-    steps = [raw.first, partial(_fate_counts, feeds)]
-    (extracted, invalid), fates = side_by_side(raw.sparkSession, steps)
-    before_cleaning = {
-        "rows_extracted": F.lit(extracted).cast("bigint"),
-        "invalid_records": F.lit(invalid).cast("bigint"),
-        "duplicates_removed": extracted - invalid - F.col("rows_transformed"),
+    marks = union_all(
+        [
+            stack({feed.name: feeds.judged(feed).select("fate") for feed in FEEDS}),
+            dim_doctor(feeds.visits).selectExpr("true AS is_doctor"),
+            *(feeds.raw[feed.name].selectExpr("true AS is_raw") for feed in FEEDS),
+        ]
+    )
+
+    def rows(fate: Fate, *of_feeds: Table) -> Column:
+        in_feeds = F.col("table_name").isin([feed.name for feed in of_feeds or FEEDS])
+        return F.count_if((F.col("fate") == fate.value) & in_feeds)
+
+    counters = {
+        "rows_extracted": F.count("is_raw"),
+        "rows_transformed": F.count("fate") - rows(Fate.INVALID),
+        "rows_loaded": rows(Fate.LOADED) + F.count("is_doctor"),
+        "invalid_records": rows(Fate.INVALID),
+        "duplicates_removed": F.count("is_raw") - F.count("fate"),
+        "orphan_appointments": rows(Fate.ORPHAN, APPOINTMENTS),
+        "orphan_treatments": rows(Fate.ORPHAN, TREATMENTS),
+        "cascaded_treatments": rows(Fate.CASCADED),
     }
-    return fates.withColumns(before_cleaning).select(*RUN_COUNTERS)
+    return marks.agg(*(counters[name].alias(name) for name in RUN_COUNTERS))

@@ -17,7 +17,7 @@ from clinicstar.functions.clock import (
 from clinicstar.operators.episodes import number_episodes
 from clinicstar.operators.intervals import boundaries, count_open, newly_covered, next_start
 from clinicstar.operators.running import Earlier, running
-from clinicstar.operators.skew import stage_for_probing
+from clinicstar.operators.sizing import stage_for_probing
 from clinicstar.plans.star import with_treatment_totals
 from clinicstar.sources.scratch import stage
 

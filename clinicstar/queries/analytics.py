@@ -7,7 +7,7 @@ several, refresh the warehouse once and use ``clinicstar.jobs.reporting``.
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicstar.operators.frames import as_doubles
-from clinicstar.operators.skew import stage_for_probing
+from clinicstar.operators.sizing import stage_for_probing
 from clinicstar.plans import analytics, star
 from clinicstar.queries import clean_feeds
 from clinicstar.schema import APPOINTMENTS, DIM_APPOINTMENT, FACT_TREATMENT, TREATMENTS

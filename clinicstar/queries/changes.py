@@ -66,6 +66,13 @@ def late_parent_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.waits_for_parents(read_feeds(spark, data_dir))
 
 
+def month_completeness(
+    spark: SparkSession, data_dir: str, grace_days: Sequence[int] = lineage.GRACE_DAYS
+) -> DataFrame:
+    """The share of each month's visits that had arrived some days after the month ended."""
+    return lineage.month_completeness(read_feeds(spark, data_dir), grace_days)
+
+
 def star_snapshot_diff(spark: SparkSession, data_dir: str, as_of: date = MID_2025) -> DataFrame:
     """What changed in the star since a refresh from the rows that had arrived before ``as_of``."""
     feeds = read_feeds(spark, data_dir)

@@ -12,7 +12,7 @@ from clinicstar.jobs.diagnostics import (
     write_input_profile,
 )
 from clinicstar.operators.frames import as_doubles
-from clinicstar.plans import checks, estimates, lineage, profiling
+from clinicstar.plans import checks, estimates, lineage, plausibility, profiling
 from clinicstar.plans.cleaning import parse, standardise
 from clinicstar.plans.linking import Fate, with_fate
 from clinicstar.queries import clean_feeds, lake_at
@@ -129,6 +129,16 @@ def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(lineage.cost_reconciliation(read_feeds(spark, data_dir)))
 
 
+def implausible_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits before birth, at an impossible age, or shorter than one of their treatments."""
+    return plausibility.implausible_visits(clean_feeds(spark, data_dir))
+
+
+def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible double billing: equal charges on one visit under different treatment ids."""
+    return as_doubles(plausibility.repeated_charges(clean_feeds(spark, data_dir).star_treatments))
+
+
 def dq_orphan_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw treatment rows that point to no appointment."""
     return checks.orphan_treatment_count(

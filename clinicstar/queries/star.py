@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicstar.jobs.refresh import BUSINESS_REPORT, COUNTERS_REPORT
 from clinicstar.operators.frames import as_doubles
-from clinicstar.operators.skew import stage_for_probing
+from clinicstar.operators.sizing import stage_for_probing
 from clinicstar.plans import metrics, star
 from clinicstar.plans.cleaning import clean, parse, standardise
 from clinicstar.plans.star import VISIT_THRESHOLD, Star

@@ -80,6 +80,12 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def parent_key(self) -> str:
+        """The field by which a feed with one parent points to it."""
+        (name,) = (field.name for field in self.fields if field.parent)
+        return name
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

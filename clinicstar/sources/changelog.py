@@ -56,7 +56,8 @@ class ChangeLog:
     def overwrite_keys(self, version: int, rows: DataFrame) -> None:
         """Store rows without looking up those they replace.
 
-        Nothing is withdrawn, so such a table may only be read whole or by its keys.
+        Nothing is withdrawn, so a table in which this replaces rows may only be read whole or by
+        its keys.
         """
         self._append(version, rows.withColumn("sign", F.lit(1)))
 

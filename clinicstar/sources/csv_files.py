@@ -6,12 +6,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicstar.concurrency import shared_property
 from clinicstar.functions.csv import is_blank, split_fields, unquote
 from clinicstar.functions.parsing import present_text
 from clinicstar.functions.text import sorted_list
 from clinicstar.operators.frames import evaluate_once
 from clinicstar.operators.running import Earlier, running
-from clinicstar.operators.skew import find_hot_groups, lookup
+from clinicstar.operators.sizing import fits_broadcast
+from clinicstar.operators.skew import HotGroups, find_hot_groups, lookup
 from clinicstar.schema import FEEDS, Table
 from clinicstar.sources.lines import FILE
 from clinicstar.sources.scratch import stage
@@ -86,7 +88,19 @@ class CsvFiles:
             (F.max("line_no") - F.min("line_no") + 1).alias("line_span"),
         )
         self.headers = stage(headers)
-        self._huge_files = find_hot_groups(self._lines, FILE)
+
+    @shared_property
+    def _huge_files(self) -> HotGroups:
+        return find_hot_groups(self._lines, FILE)
+
+    @shared_property
+    def _has_few_files(self) -> bool:
+        return fits_broadcast(self.headers)
+
+    def _join_files(self, lines: DataFrame, per_file: DataFrame) -> DataFrame:
+        if self._has_few_files:
+            return lines.join(F.broadcast(per_file), FILE)
+        return lookup(lines, per_file, FILE, hot=self._huge_files, deal_by="line_no")
 
     def header_report(self) -> DataFrame:
         """One row per file with the required names that its header lacks, and its extra names."""
@@ -116,7 +130,7 @@ class CsvFiles:
             *(f"{_place_in_header(name)} AS _at_{name}" for name in columns),
         )
         lines = _of_tables(self._lines, tables).where(~is_blank(F.col("line_text")))
-        body = lookup(lines, layouts, FILE, hot=self._huge_files).where("line_no > header_line_no")
+        body = self._join_files(lines, layouts).where("line_no > header_line_no")
         split = evaluate_once(body.withColumn("_fields", split_fields(F.col("line_text"))))
         kept = [name for name in body.columns if not name.startswith("_at_")]
         found = F.expr("bigint(size(_fields)) AS found_fields")
@@ -143,7 +157,7 @@ class CsvFiles:
         file of a feed has is left out, so that validation can name it.
         """
         offsets = {"lines_before": Earlier.total("line_span")}
-        headers = stage(running(self.headers, ["feed"], ["file_name"], offsets))
+        headers = running(self.headers, ["feed"], ["file_name"], offsets)
         row_seq = F.expr("lines_before + (line_no - header_line_no) AS row_seq")
         delivered = self._delivered_columns()
         feeds = {}

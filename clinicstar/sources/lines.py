@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicstar.operators.frames import stack
+from clinicstar.operators.sizing import fits_broadcast
+from clinicstar.operators.skew import lookup
 from clinicstar.sources.folders import Location
 from clinicstar.sources.scratch import stage
 
@@ -78,9 +80,13 @@ def number_lines(stored_scan: DataFrame) -> DataFrame:
         F.min("scan_id").alias("first_id"), F.count("*").alias("lines")
     )
     shift = F.zeroifnull(F.sum("lines").over(earlier_splits)) + 1 - F.col("first_id")
-    shifts = stage(splits.select(*_SPLIT, shift.alias("shift")))
-    line_no = (F.col("scan_id") + F.col("shift")).alias("line_no")
-    return stored_scan.join(shifts, _SPLIT).select(*FILE, line_no, "line_text")
+    split = F.xxhash64(*_SPLIT).alias("split")
+    shifts = stage(splits.select(split, shift.alias("shift")))
+    numbered = [*FILE, "scan_id + shift AS line_no", "line_text"]
+    lines = stored_scan.select("*", split)
+    if fits_broadcast(shifts):
+        return lines.join(F.broadcast(shifts), "split").selectExpr(numbered)
+    return stage(lookup(lines, shifts, ["split"], deal_by="scan_id").selectExpr(numbered))
 
 
 def read_lines(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from clinicstar.operators.skew import HOT_GROUP_SETTING, SMALL_INPUT_SETTING
+from clinicstar.operators.sizing import Limit
 from clinicstar.session import build_session
 from clinicstar.sources.scratch import scratch_scope
 from tests.samples import write_empty_feeds, write_odd_feeds
@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -38,7 +38,7 @@ def tidy_scratch() -> Iterator[None]:
 @pytest.fixture(params=["whole groups", "split groups"])
 def either_layout(request, spark) -> Iterator[None]:
     """Run a test twice: as usual, and with every group of a few rows treated as hot."""
-    splitting = {HOT_GROUP_SETTING: "4", SMALL_INPUT_SETTING: "0"}
+    splitting = {Limit.HOT_GROUP_ROWS.setting: "4", Limit.SMALL_INPUT_BYTES.setting: "0"}
     with settings(spark, splitting if request.param == "split groups" else {}):
         yield
 

@@ -98,6 +98,17 @@ COSTS = [
 ]
 
 
+# Sent before all other rows, so that one stand-in appointment reaches the star and one does not.
+ANCHORS = {
+    PATIENTS.name: [("7", "walk in", "1900-01-01", None)],
+    APPOINTMENTS.name: [
+        ("7", "7", "7", "2025-01-30 01:30", "2025-01-30 02:00"),
+        ("1000", "1000", "7", "2025-01-30 01:30", "2025-01-30 02:00"),
+    ],
+    TREATMENTS.name: [(str(1000 + n), "1000", "Dose", "10", "62.50") for n in range(40)],
+}
+
+
 class _Sampler(random.Random):
     def dirty(self, text: str | None) -> str | None:
         return self.choice(JUNK) if self.random() < 0.03 else text
@@ -188,6 +199,9 @@ def write_odd_feeds(folder: Path, seed: int = 1) -> str:
     sampler = _Sampler(seed)
     sizes = {PATIENTS.name: 200, APPOINTMENTS.name: 700, TREATMENTS.name: 1000}
     rows = {feed: sampler.feed_rows(feed, size) for feed, size in sizes.items()}
+    for feed, anchors in ANCHORS.items():
+        first_places = enumerate(anchors, -2 * 10**15)
+        rows[feed] += [(seq, *row, datetime(2025, 2, 28)) for seq, row in first_places]
 
     def lines_of(owner: str, feed: str, columns: list[str]) -> list[tuple]:
         files = {name: sampler.csv_file(feed, columns, EXTRA_COLUMNS) for name in FILE_NAMES}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clinicstar.operators.skew import HOT_GROUP_SETTING, SMALL_INPUT_SETTING
+from clinicstar.operators.sizing import Limit
 from clinicstar.queries.sql import statement
 from clinicstar.schema import Table
 
@@ -20,8 +20,9 @@ ARRIVAL = datetime(2025, 1, 1)
 
 # Makes tiny tables take the paths of huge ones: hot groups are split and nothing is broadcast.
 AS_IF_HUGE = {
-    HOT_GROUP_SETTING: "12",
-    SMALL_INPUT_SETTING: "0",
+    Limit.HOT_GROUP_ROWS.setting: "12",
+    Limit.SMALL_INPUT_BYTES.setting: "0",
+    Limit.BROADCAST_ROWS.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -174,6 +174,32 @@ def test_a_column_that_all_files_lack_stops_the_run_after_the_profile(spark, tmp
     assert not (tmp_path / "lake/silver").exists()
 
 
+def test_diagnostics_trace_all_that_is_left_out_to_its_file_and_line(spark, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    locations = deliver(tmp_path, DELIVERY)
+    figures = run_batch(spark, **locations, output_root=lake.root, diagnostics=True)
+    assert rows_of(figures) == [FIGURES]
+
+    def stored(folder: str, *columns: str) -> list[tuple]:
+        return sorted(rows_of(spark.read.parquet(folder), *columns))
+
+    origin = ["table_name", "file_name", "line_no"]
+    assert stored(lake.quarantine("feed_rows"), *origin, "fate", "reason") == [
+        ("appointments", "a.csv", 3, "orphan", None),
+        ("patients", "b.csv", 2, "duplicate", None),
+        ("patients", "b.csv", 3, "invalid", "bad_dob"),
+        ("treatments", "a.csv", 4, "cascaded", None),
+        ("treatments", "a.csv", 5, "orphan", None),
+        ("treatments", "a.csv", 6, "invalid", "bad_treatment_type"),
+    ]
+    dates = stored(lake.report("invalid_dates"), *origin, "raw_value")
+    assert dates == [("patients", "b.csv", 3, "??")]
+    lines = stored(lake.quarantine("bad_lines"), "feed", "line_no", "outcome")
+    assert lines == [("patients", 4, "skipped"), ("treatments", 6, "padded")]
+    headers = stored(lake.report("file_headers"), "missing_columns", "feed", "file_name")
+    assert headers[-1] == ("gender", "patients", "a.csv")
+
+
 def test_staged_rows_load_by_name_or_are_kept_aside(spark, tmp_path):
     lines = [
         "COST,desk,Treatment_Id,appointment_id,treatment_type,IS_HIGH_COST_OUTLIER",
@@ -206,6 +232,13 @@ def test_the_command_line_runs_from_files_to_gold_reports(spark, tmp_path, capsy
     assert all(spark.catalog.databaseExists(f"from_cli_{layer}") for layer in ("bronze", "silver"))
     assert (tmp_path / "lake/reports/signup_cohorts").is_dir()
 
+    median = "SELECT percentile_cont(0.5) WITHIN GROUP (ORDER BY cost) AS m FROM fact_treatment"
+    options = ["--warehouse=attached_later", f"--output={tmp_path}/median"]
+    assert main(["sql", f"{tmp_path}/lake", median, *options]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/median")) == [(150.0,)]
+    assert spark.catalog.currentDatabase() == "default"
+    assert main(["sql", f"{tmp_path}/no_lake", median]) == 1
+
 
 def test_the_command_line_lists_and_runs_queries(spark, small_dir, capsys):
     assert main(["queries"]) == main(["query", "dim_doctor", small_dir]) == 0

@@ -1,27 +1,40 @@
 """Every query that SQL can state returns what that SQL does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from clinicstar.queries.catalog import QUERIES
 from clinicstar.queries.sql import statement_names
+from clinicstar.sources.scratch import scratch_scope
 from tests.support import AS_IF_HUGE, assert_matches, settings, sql_result
 
-each_query = pytest.mark.parametrize("name", statement_names())
+# The data folder and the settings of each case.
+CASES = {
+    "typical feeds": ("small_dir", {}),
+    "odd feeds with hot groups split": ("odd_dir", AS_IF_HUGE),
+    "empty feeds": ("empty_dir", {}),
+}
 
 
-@each_query
-def test_on_typical_feeds(spark, small_dir, name):
-    assert_matches(QUERIES[name](spark, small_dir), sql_result(name, small_dir))
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome for each selected query. One at a time, they would leave most cores idle."""
+    folder, chosen = CASES[request.param]
+    data_dir = request.getfixturevalue(folder)
 
+    @scratch_scope()
+    def compare(name: str) -> None:
+        expected = sql_result(name, data_dir)
+        assert expected or folder != "odd_dir", "the odd feeds must give every query work"
+        assert_matches(QUERIES[name](spark, data_dir), expected)
 
-@each_query
-def test_on_odd_feeds_with_hot_groups_split(spark, odd_dir, name):
-    expected = sql_result(name, odd_dir)
-    assert expected
-    with settings(spark, AS_IF_HUGE):
-        assert_matches(QUERIES[name](spark, odd_dir), expected)
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in selected})
+    with settings(spark, chosen), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@each_query
-def test_on_empty_feeds(spark, empty_dir, name):
-    assert_matches(QUERIES[name](spark, empty_dir), sql_result(name, empty_dir))
+@pytest.mark.parametrize("name", statement_names())
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

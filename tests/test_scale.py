@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.operators.running import Earlier, running
-from clinicstar.operators.skew import SMALL_INPUT_SETTING, find_hot_groups, is_small, lookup
+from clinicstar.operators.sizing import Limit, is_small
+from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.queries.catalog import QUERIES
-from tests.support import settings
+from clinicstar.sources.csv_files import CsvFiles
+from clinicstar.sources.lines import read_lines
+from tests.support import AS_IF_HUGE, rows_of, settings
 
 ROWS = 300_000
 
@@ -18,7 +21,7 @@ ROWS = 300_000
 def skewed(spark):
     """A third of the rows share one key. Nothing counts as small enough to treat specially."""
     chosen = {
-        SMALL_INPUT_SETTING: "0",
+        Limit.SMALL_INPUT_BYTES.setting: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "32",
@@ -82,6 +85,18 @@ def test_the_orphan_check_reads_one_column_and_needs_no_join(spark, small_dir, p
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(("most_rows", "is_shuffled"), [("1000", False), ("1", True)])
+def test_delivered_lines_are_shuffled_only_if_their_files_are_too_many_to_broadcast(
+    spark, tmp_path, plan_of, most_rows, is_shuffled
+):
+    (tmp_path / "a.csv").write_text("patient_id\n" + "7\n" * 100)
+    with settings(spark, AS_IF_HUGE | {Limit.BROADCAST_ROWS.setting: most_rows}):
+        patients = CsvFiles(read_lines(spark, {"patients": str(tmp_path)})).feeds()["patients"]
+        above_the_lines, _ = plan_of(patients).split("FileScan", 1)
+        assert ("Exchange" in above_the_lines) == is_shuffled
+        assert sorted(rows_of(patients)) == [(place, "7") for place in range(1, 101)]
+
+
 @pytest.mark.parametrize(
     "name", ["total_cost_per_patient", "overlap_any_earlier", "top_cost_patients", "care_episodes"]
 )
