@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clinicstar.concurrency import shared_property, side_by_side
 from clinicstar.functions.clock import utc_now
+from clinicstar.jobs.calendars import CalendarRevision
 from clinicstar.jobs.deliveries import DeliveryCount, SettledFeed
-from clinicstar.operators.diff import changed_rows
+from clinicstar.operators.dedup import keep_last
 from clinicstar.operators.frames import union_all
 from clinicstar.operators.percentiles import exact_percentile
 from clinicstar.operators.skew import lookup
@@ -79,53 +80,64 @@ class _Merge:
     def _stored(self, table: str, values: DataFrame) -> DataFrame:
         return self.tables[table].matching(values, before=self.version)
 
-    @shared_property
-    def touched_patients(self) -> DataFrame:
-        """The ids of patients who changed, or who gained or lost an appointment."""
-        return union_all(self.changes[f].select("patient_id") for f in ("patients", "appointments"))
-
     @shared_property
     def patients(self) -> DataFrame:
-        return stage(self._cleaned_now("patients", self.touched_patients))
+        """The known patients who changed, or who gained or lost an appointment."""
+        touched = (self.changes[feed].select("patient_id") for feed in ("patients", "appointments"))
+        return stage(self._cleaned_now("patients", union_all(touched)))
 
     @shared_property
-    def calendars(self) -> DataFrame:
-        """All visits of the touched patients, since any of their flags may change."""
-        return stage(self._cleaned_now("appointments", self.patients.select("patient_id")))
+    def calendars(self) -> CalendarRevision:
+        gains = self.changes["patients"].groupBy("patient_id").agg(F.sum("sign").alias("gain"))
+        concerned = self.patients.join(gains, "patient_id", "left")
+        marked = concerned.selectExpr("patient_id", "gain <=> 1 AS is_new")
+        return CalendarRevision(self.feeds["appointments"], marked, self.version)
 
     @shared_property
     def old_visits(self) -> DataFrame:
-        """The stored visits of touched patients, and the others whose treatments changed."""
+        """The stored visits of stale months, and the others whose treatments changed."""
         billed = self.changes["treatments"].select("appointment_id")
-        touched = [self._stored("dim_appointment", ids) for ids in (self.touched_patients, billed)]
-        return stage(union_all(touched).distinct())
+        found = {
+            True: self._stored("dim_appointment", self.calendars.stale_months()),
+            False: self._stored("dim_appointment", billed),
+        }
+        marked = (rows.withColumn("is_stale", F.lit(is_stale)) for is_stale, rows in found.items())
+        return stage(keep_last(union_all(marked), ["appointment_id"], "is_stale"))
 
     @shared_property
     def new_visits(self) -> DataFrame:
         """What takes the place of ``old_visits``, still without totals."""
         columns = [name for name in DIM_APPOINTMENT.columns if name not in star.TREATMENT_TOTALS]
-        rebuilt = self.touched_patients.distinct()
-        only_billed = lookup(self.old_visits, rebuilt, ["patient_id"], "anti")
-        parts = [star.with_previous_visit(self.calendars), only_billed]
-        return stage(union_all(visits.select(columns) for visits in parts))
+        rebuilt = stage(self.calendars.visits().select(columns))
+        return rebuilt.union(self.old_visits.where("NOT is_stale").select(columns))
+
+    def _visit_moves(self) -> DataFrame:
+        """Whether each of the visits came (``move`` 1), went (-1) or stayed (0)."""
+        before = self.old_visits.selectExpr("appointment_id", "-1 AS move")
+        both = before.union(self.new_visits.selectExpr("appointment_id", "1"))
+        return stage(both.groupBy("appointment_id").agg(F.sum("move").alias("move")))
 
     @shared_property
     def fact_changes(self) -> DataFrame:
-        """Signed star treatments: those that changed, and those whose visit came or went."""
-        old_ids, new_ids = (v.select("appointment_id") for v in (self.old_visits, self.new_visits))
-        seen = old_ids.union(new_ids).groupBy("appointment_id").count()
-        came_or_went = stage(seen.where("count = 1").drop("count"))
-        delivered = self.changes["treatments"].where("sign = 1")
-        affected = [delivered, self._cleaned_now("treatments", came_or_went)]
-        treatments = stage(union_all(t.select(TREATMENTS.columns) for t in affected).distinct())
-        withdrawn = self._stored("fact_treatment", treatments.select("treatment_id"))
-        added = lookup(treatments, new_ids, ["appointment_id"], "semi")
-        signed = [withdrawn.withColumn("sign", F.lit(-1)), added.withColumn("sign", F.lit(1))]
+        """Signed star treatments: those whose visit came or went, and others that changed."""
+        moves, billed = self._visit_moves(), self.changes["treatments"]
+        went, stayed, came = (moves.where(f"move = {move}").drop("move") for move in (-1, 0, 1))
+        added = [
+            self._cleaned_now("treatments", came),
+            lookup(billed.where("sign = 1"), stayed, ["appointment_id"]),
+        ]
+        displaced = billed.where("sign = -1").select("treatment_id")
+        withdrawn = union_all(self._stored("fact_treatment", ids) for ids in (went, displaced))
+        signed = [
+            withdrawn.distinct().withColumn("sign", F.lit(-1)),
+            *(rows.selectExpr(*TREATMENTS.columns, "1 AS sign") for rows in added),
+        ]
         return stage(union_all(signed))
 
     def revise_patients(self) -> None:
-        new = star.dim_patient(self.patients, self.calendars, self.visit_threshold)
-        old = self._stored("dim_patient", self.touched_patients)
+        frequent = self.calendars.monthly_visits().where(F.col("visits") > self.visit_threshold)
+        old = self._stored("dim_patient", self.patients.select("patient_id"))
+        new = star.dim_patient(self.patients, frequent)
         self.tables["dim_patient"].revise(self.version, old, new)
 
     def revise_visits(self) -> None:
@@ -143,10 +155,10 @@ class _Merge:
         costs = stage(tallies.groupBy("cost").agg(F.sum("count").alias("count")).where("count > 0"))
         threshold = exact_percentile(costs, "cost", star.HIGH_COST_PERCENTILE, weight="count")
         is_misflagged = F.col("is_high_cost_outlier") != star.is_high_cost(threshold)
-        reflagged = facts.read(self.version, is_misflagged).join(changes, "treatment_id", "anti")
+        misflagged = facts.read(self.version, is_misflagged)
+        reflagged = misflagged.join(changes.where("sign = -1"), "treatment_id", "anti")
         old, new = (
-            changes.where(F.col("sign") == sign).drop("sign").unionByName(reflagged)
-            for sign in (-1, 1)
+            union_all([changes.where(F.col("sign") == sign), reflagged]) for sign in (-1, 1)
         )
-        new = star.fact_treatment(new, threshold, utc_now())
-        facts.commit(self.version, changed_rows(old, new, facts.keys, ignore=["load_timestamp"]))
+        new = star.fact_treatment(new, threshold, utc_now()).withColumn("sign", F.lit(1))
+        facts.append(self.version, new.unionByName(old.withColumn("sign", F.lit(-1))))

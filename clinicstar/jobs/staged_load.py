@@ -38,20 +38,20 @@ def convert(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*_ORIGIN, *values, F.coalesce(*faults).alias("rejection"))
 
 
-def judge_lines(lines: DataFrame) -> dict[str, DataFrame]:
+def convert_lines(lines: DataFrame) -> dict[str, DataFrame]:
     """The converted rows of each star table, from numbered lines whose ``feed`` names it."""
     files = CsvFiles(lines, STAR_TABLES, ignore_case=True)
     return stage_all({table.name: convert(files.rows(table), table) for table in STAR_TABLES})
 
 
-def accepted(judged: Tables) -> dict[str, DataFrame]:
+def accepted(converted: Tables) -> dict[str, DataFrame]:
     """The rows that may load, by table."""
-    return {name: rows.where(F.isnull("rejection")) for name, rows in judged.items()}
+    return {name: rows.where(F.isnull("rejection")) for name, rows in converted.items()}
 
 
-def rejected(judged: Tables) -> DataFrame:
+def rejected(converted: Tables) -> DataFrame:
     """The lines that may not load, with their table, file and reason."""
-    lines = {name: rows.select(*_ORIGIN, "rejection") for name, rows in judged.items()}
+    lines = {name: rows.select(*_ORIGIN, "rejection") for name, rows in converted.items()}
     return stack(lines).where(F.isnotnull("rejection"))
 
 
@@ -70,7 +70,7 @@ def load_staged_files(
         raise FileNotFoundError(f"{stage_folder} has no folder named after a star table")
     with scratch_scope():
         lines = read_lines(warehouse.spark, locations)
-        judged = judge_lines(join_quoted_lines(lines) if multiline else lines)
-        quarantined = replace_table(rejected(judged), warehouse.lake.quarantine(REJECTS))
-        warehouse.load(accepted(judged))
+        converted = convert_lines(join_quoted_lines(lines) if multiline else lines)
+        quarantined = replace_table(rejected(converted), warehouse.lake.quarantine(REJECTS))
+        warehouse.load(accepted(converted))
     return quarantined

@@ -11,7 +11,7 @@ cost six shuffled rows, and none costs more than two for each of its characters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicstar.operators.skew import lookup
@@ -51,7 +51,24 @@ def _patterns(stretches: DataFrame) -> DataFrame:
     promising = stage(lookup(stretches, shared, ["context"]))
     at, width = F.col("at"), F.col("width")
     pattern = F.xxhash64("context", at, F.left("stretch", at), F.right("stretch", width - at - 1))
-    return promising.withColumn("at", _each_offset(width)).select("id", pattern.alias("pattern"))
+    placed = promising.withColumn("at", _each_offset(width))
+    return placed.select("id", "context", pattern.alias("pattern"))
+
+
+def _confirmed(
+    candidates: DataFrame, rows: DataFrame, row_id: str, text: str, within: Sequence[str]
+) -> DataFrame:
+    """Check candidates on their texts, because among billions of patterns some hashes collide."""
+    described = rows.select(row_id, text, F.struct(F.lit(0), *within))
+    return (
+        candidates.where("a < b")
+        .select("a", "b")
+        .distinct()
+        .join(described.toDF("a", "text_a", "group_a"), "a")
+        .join(described.toDF("b", "text_b", "group_b"), "b")
+        .where("group_a = group_b AND levenshtein(text_a, text_b, 1) = 1")
+        .select("a", "b")
+    )
 
 
 def one_edit_pairs(
@@ -61,21 +78,21 @@ def one_edit_pairs(
 
     Rows must be distinct in ``within`` and ``text``: collapse equal ones first.
     """
-    patterns = _patterns(_stretches(rows, row_id, text, within))
+    patterns = _patterns(_stretches(rows, row_id, text, within)).drop("context")
     # The planner takes exploded rows for no bigger than their source and would broadcast them.
-    candidates = (
-        patterns.toDF("a", "pattern")
-        .hint("merge")
-        .join(patterns.toDF("b", "pattern"), "pattern")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
-    )
-    # Among billions of patterns some hashes collide, so every candidate is checked on its text.
-    described = rows.select(row_id, text, F.struct(F.lit(0), *within))
-    return (
-        candidates.join(described.toDF("a", "text_a", "group_a"), "a")
-        .join(described.toDF("b", "text_b", "group_b"), "b")
-        .where("group_a = group_b AND levenshtein(text_a, text_b, 1) = 1")
-        .select("a", "b")
-    )
+    first, second = patterns.toDF("a", "pattern").hint("merge"), patterns.toDF("b", "pattern")
+    return _confirmed(first.join(second, "pattern"), rows, row_id, text, within)
+
+
+def one_edit_links(
+    rows: DataFrame, row_id: str, text: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Enough of the ``one_edit_pairs`` to connect the same rows.
+
+    Texts that share a pattern are each linked to the first of them rather than to one another.
+    """
+    patterns = _patterns(_stretches(rows, row_id, text, within))
+    # A pattern fits at most one text for each character there is, which bounds the window.
+    first = F.min("id").over(Window.partitionBy("pattern", "context"))
+    links = patterns.select(first.alias("a"), F.col("id").alias("b"))
+    return _confirmed(links, rows, row_id, text, within)

@@ -14,7 +14,7 @@ class Limit(Enum):
     HOT_GROUP_ROWS = "spark.clinicstar.hotGroupRows", 50_000
     # Input below this size is less than one task's worth, so it is not searched for hot keys.
     SMALL_INPUT_BYTES = "spark.clinicstar.smallInputBytes", 10 * 1024 * 1024
-    # Tables that describe files are broadcast up to this many rows. 100 TB are 800,000 splits.
+    # Lists of files or keys are broadcast up to this many rows. 100 TB are 800,000 file splits.
     BROADCAST_ROWS = "spark.clinicstar.broadcastRows", 2_000_000
 
     def __init__(self, setting: str, default: int):
@@ -25,14 +25,15 @@ class Limit(Enum):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together make a small input.
-
-    This takes no job. A source of unknown size counts as large.
-    """
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind ``rows``, without a job. An unknown size counts as vast."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
-    return sum(sizes) < Limit.SMALL_INPUT_BYTES.of(rows.sparkSession)
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from a small input."""
+    return source_bytes(rows) < Limit.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
 def stage_for_probing(rows: DataFrame) -> DataFrame:
@@ -43,6 +44,6 @@ def stage_for_probing(rows: DataFrame) -> DataFrame:
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of short rows is small enough to send to every executor.
 
-    Spark's own threshold is far too cautious where the other way is to shuffle all delivered text.
+    Spark's own threshold is far too cautious where the other way is to shuffle a whole history.
     """
     return is_small(stored) or stored.count() < Limit.BROADCAST_ROWS.of(stored.sparkSession)

@@ -1,8 +1,8 @@
 """Clean one feed: read its text, drop invalid rows, keep the first row of each id.
 
 A raw feed has its declared fields as text and ``row_seq``, which gives the source order. Any other
-columns pass through. Rows are judged before copies are settled, so an invalid row never displaces
-a valid one.
+columns pass through. Rows are validated before copies are settled, so an invalid row never
+displaces a valid one.
 """
 
 from functools import cache
@@ -82,8 +82,8 @@ def rows_but_duplicates(raw: DataFrame, feed: Table) -> DataFrame:
     is_valid = F.isnull(rejection_reason(feed))
     # Each invalid row forms a group of its own, so it neither displaces a row nor is displaced.
     marks = {"is_valid": is_valid, "_alone": F.when(~is_valid, F.col("row_seq"))}
-    judged = parse(raw, feed).withColumns(marks)
-    return keep_first(judged, [feed.key, "_alone"], "row_seq").drop("_alone")
+    marked = parse(raw, feed).withColumns(marks)
+    return keep_first(marked, [feed.key, "_alone"], "row_seq").drop("_alone")
 
 
 @cache

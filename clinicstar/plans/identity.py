@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.operators.components import connected_components
-from clinicstar.operators.similarity import one_edit_pairs
+from clinicstar.operators.similarity import one_edit_links, one_edit_pairs
 from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
@@ -24,20 +24,17 @@ def _spellings(registrations: DataFrame) -> DataFrame:
     return stage(grouped.agg(F.min("patient_id").alias("spelling"), F.count("*").alias("size")))
 
 
-def _close_spellings(spellings: DataFrame) -> DataFrame:
-    return one_edit_pairs(spellings, "spelling", "patient_name", within=["dob"])
-
-
 def match_pairs(patients: DataFrame, tile: int = _TILE) -> DataFrame:
     """Every pair of matching registrations, the lower id first, with the distance of the names.
 
     A spelling that many share gives a quadratic answer. No pair is left out; the tiles only
     spread the work of listing them.
     """
-    registrations = patients.select("patient_id", *_SPELLED)
+    registrations = stage(patients.select("patient_id", *_SPELLED))
     spellings = _spellings(registrations).withColumn("tiles", F.ceil(F.col("size") / tile))
     shared = spellings.where("size > 1").selectExpr("spelling AS a", "spelling AS b")
-    pairs = _close_spellings(spellings).unionByName(shared)
+    close = one_edit_pairs(spellings, "spelling", "patient_name", within=["dob"])
+    pairs = close.unionByName(shared)
     members = lookup(registrations, spellings, _SPELLED).select(
         "spelling", F.pmod(F.xxhash64("patient_id"), "tiles"), "patient_id"
     )
@@ -58,9 +55,10 @@ def match_pairs(patients: DataFrame, tile: int = _TILE) -> DataFrame:
 
 def identity_clusters(patients: DataFrame) -> DataFrame:
     """Give each patient the lowest id among all registrations linked to it, through any chain."""
-    registrations = patients.select("patient_id", *_SPELLED)
+    registrations = stage(patients.select("patient_id", *_SPELLED))
     spellings = _spellings(registrations)
-    linked = connected_components(_close_spellings(spellings)).toDF("spelling", "component")
+    close = one_edit_links(spellings, "spelling", "patient_name", within=["dob"])
+    linked = connected_components(close).toDF("spelling", "component")
     labelled = stage(
         spellings.join(linked, "spelling", "left").withColumn(
             "component", F.coalesce("component", "spelling")

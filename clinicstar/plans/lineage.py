@@ -56,7 +56,7 @@ def row_dispositions(feeds: CleanFeeds, *origin: str) -> DataFrame:
     }
 
     def dispositions(rows: DataFrame, feed: Table) -> DataFrame:
-        judged = parse(rows.withColumn("texts", F.array(feed.columns)), feed).select(
+        parsed = parse(rows.withColumn("texts", F.array(feed.columns)), feed).select(
             "row_seq", feed.key, rejection_reason(feed).alias("reason"), "texts", *origin
         )
         kept = cleaned[feed].select(feed.key, F.col("row_seq").alias("kept_row_seq"), "fate")
@@ -68,7 +68,7 @@ def row_dispositions(feeds: CleanFeeds, *origin: str) -> DataFrame:
             .otherwise(F.col("fate"))
         )
         raw_fields = F.map_from_arrays(F.lit(feed.columns), "texts")
-        return lookup(judged, kept, [feed.key], "left", hot, deal_by="row_seq").select(
+        return lookup(parsed, kept, [feed.key], "left", hot, deal_by="row_seq").select(
             "row_seq",
             F.col(feed.key).alias("business_id"),
             fate.alias("fate"),
@@ -119,8 +119,8 @@ def cost_reconciliation(raw: Tables) -> DataFrame:
         )
         .withColumns({"billed_cost": F.col("cost"), "fate": F.lit(Fate.DUPLICATE.value)})
     )
-    judged = CleanFeeds(raw, staged=(), extra=["received_at"]).judged(TREATMENTS)
-    others = judged.groupBy(month, "fate").agg(F.sum("cost").alias("cost"))
+    accounted = CleanFeeds(raw, staged=(), extra=["received_at"]).accounted(TREATMENTS)
+    others = accounted.groupBy(month, "fate").agg(F.sum("cost").alias("cost"))
     # Booked like a transfer: to the fate of the other rows, and away from the duplicates.
     transfer = F.create_map("fate", "cost", F.lit(Fate.DUPLICATE.value), -F.col("cost"))
     transfers = others.select("arrival_month", F.explode(transfer).alias("fate", "cost"))

@@ -50,7 +50,7 @@ class CleanFeeds:
         self.raw = raw
         self._staged = staged
         self._extra = extra
-        self._judged = {feed: once(partial(self._judge, feed)) for feed in FEEDS}
+        self._accounted = {feed: once(partial(self._account, feed)) for feed in FEEDS}
 
     @shared_property
     def patients(self) -> DataFrame:
@@ -83,12 +83,12 @@ class CleanFeeds:
         inherited = ["patient_id", "doctor_id", "start_time", "appointment_month"]
         return self.join_parents(TREATMENTS, self.visits.select("appointment_id", *inherited))
 
-    def judged(self, feed: Table) -> DataFrame:
+    def accounted(self, feed: Table) -> DataFrame:
         """A feed's cleaned and invalid rows with their ``fate``; only duplicates are gone.
 
         This lets a run account for its rows without parsing them a second time.
         """
-        return self._judged[feed]()
+        return self._accounted[feed]()
 
     def unlinked(self, feed: Table) -> DataFrame:
         """A cleaned feed with its orphans still in, for a plan whose own join drops them."""
@@ -104,14 +104,16 @@ class CleanFeeds:
 
     def _cleaned(self, feed: Table) -> DataFrame:
         if feed in self._staged:
-            return standardise(self.judged(feed).where(F.col("fate") != Fate.INVALID.value), feed)
-        return standardise(self._link(feed, self._kept(feed)), feed)
+            rows = self.accounted(feed).where(F.col("fate") != Fate.INVALID.value)
+        else:
+            rows = self._link(feed, self._kept(feed))
+        return standardise(rows, feed)
 
-    def _judge(self, feed: Table) -> DataFrame:
+    def _account(self, feed: Table) -> DataFrame:
         linked = self._link(feed, rows_but_duplicates(self.raw[feed.name], feed))
         fate = F.when(F.col("is_valid"), F.col("fate")).otherwise(Fate.INVALID.value)
-        judged = linked.select("row_seq", *feed.columns, *self._extra, fate.alias("fate"))
-        return stage(judged) if feed in self._staged else judged
+        accounted = linked.select("row_seq", *feed.columns, *self._extra, fate.alias("fate"))
+        return stage(accounted) if feed in self._staged else accounted
 
     def _link(self, feed: Table, rows: DataFrame) -> DataFrame:
         """Add the ``fate`` that each row's parent gives it."""

@@ -46,7 +46,7 @@ def run_counters(feeds: CleanFeeds) -> DataFrame:
     """
     marks = union_all(
         [
-            stack({feed.name: feeds.judged(feed).select("fate") for feed in FEEDS}),
+            stack({feed.name: feeds.accounted(feed).select("fate") for feed in FEEDS}),
             dim_doctor(feeds.visits).selectExpr("true AS is_doctor"),
             *(feeds.raw[feed.name].selectExpr("true AS is_raw") for feed in FEEDS),
         ]

@@ -73,8 +73,8 @@ def invalid_records(raw: Tables) -> DataFrame:
     """The number of rows that cleaning rejects, by feed and by the first rule they break."""
 
     def reasons(rows: DataFrame, feed: Table) -> DataFrame:
-        judged = evaluate_once(parse(rows, feed).select(rejection_reason(feed).alias("reason")))
-        return judged.dropna().groupBy("reason").agg(F.count("*").alias("row_count"))
+        checked = evaluate_once(parse(rows, feed).select(rejection_reason(feed).alias("reason")))
+        return checked.dropna().groupBy("reason").agg(F.count("*").alias("row_count"))
 
     return per_feed(raw, reasons)
 

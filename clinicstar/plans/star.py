@@ -88,12 +88,9 @@ def with_signup_month(patients: DataFrame, signup_date: str = "dob") -> DataFram
     return patients.withColumn("signup_month", month_label(F.col(signup_date)))
 
 
-def dim_patient(
-    patients: DataFrame, visits: DataFrame, visit_threshold: int = VISIT_THRESHOLD
-) -> DataFrame:
-    """All cleaned patients, with or without visits, with their flag and cohort month."""
-    frequent = frequent_months(visits, visit_threshold).select("patient_id").distinct()
-    flags = frequent.withColumn("is_frequent_visitor", F.lit(True))
+def dim_patient(patients: DataFrame, frequent: DataFrame) -> DataFrame:
+    """All cleaned patients with their cohort month, flagged if they have a ``frequent`` month."""
+    flags = frequent.select("patient_id").distinct().withColumn("is_frequent_visitor", F.lit(True))
     return (
         with_signup_month(patients)
         .join(flags, "patient_id", "left")
@@ -149,7 +146,8 @@ class Star:
 
     @shared_property
     def dim_patient(self) -> DataFrame:
-        return dim_patient(self.feeds.patients, self.feeds.visits, self.visit_threshold)
+        frequent = frequent_months(self.feeds.visits, self.visit_threshold)
+        return dim_patient(self.feeds.patients, frequent)
 
     @shared_property
     def dim_doctor(self) -> DataFrame:

@@ -44,19 +44,20 @@ def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.file_scorecard(CsvFiles(read_table(spark, data_dir, "feed_lines")))
 
 
-def _judged_stage_lines(spark: SparkSession, data_dir: str) -> Tables:
+def _converted_stage_lines(spark: SparkSession, data_dir: str) -> Tables:
     lines = read_table(spark, data_dir, "stage_lines")
-    return staged_load.judge_lines(lines.withColumnRenamed("gold_table", "feed"))
+    return staged_load.convert_lines(lines.withColumnRenamed("gold_table", "feed"))
 
 
 def staged_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the Gold load: the lines of ``stage_lines`` that it would reject, and why."""
-    return staged_load.rejected(_judged_stage_lines(spark, data_dir))
+    return staged_load.rejected(_converted_stage_lines(spark, data_dir))
 
 
 def staged_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys and orphans that loading ``stage_lines`` would let into Gold."""
-    return checks.constraint_violations(staged_load.accepted(_judged_stage_lines(spark, data_dir)))
+    accepted = staged_load.accepted(_converted_stage_lines(spark, data_dir))
+    return checks.constraint_violations(accepted)
 
 
 def extract_quality_report(

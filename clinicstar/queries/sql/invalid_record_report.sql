@@ -1,4 +1,4 @@
 SELECT table_name, reason, count(*) AS row_count
-FROM judged_rows
+FROM checked_rows
 WHERE reason IS NOT NULL
 GROUP BY ALL

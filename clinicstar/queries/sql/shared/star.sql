@@ -82,7 +82,7 @@ gold_treatment AS (
     FROM fact_treatment
 ),
 -- What becomes of each raw row.
-judged_rows AS (
+checked_rows AS (
     SELECT 'patients' AS table_name, row_seq, patient_id AS business_id, reason, 'loaded' AS if_kept
     FROM parsed_patients
     UNION ALL
@@ -114,7 +114,7 @@ row_fates AS (
             *,
             min(row_seq) FILTER (reason IS NULL) OVER (PARTITION BY table_name, business_id)
                 AS first_valid
-        FROM judged_rows
+        FROM checked_rows
     )
 ),
 run_counters AS (

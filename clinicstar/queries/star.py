@@ -50,7 +50,8 @@ def dim_patient(
 ) -> DataFrame:
     """The patients with their frequent-visitor flag and cohort month."""
     feeds = clean_feeds(spark, data_dir)
-    return star.dim_patient(feeds.patients, feeds.unlinked(APPOINTMENTS), visit_threshold)
+    frequent = star.frequent_months(feeds.unlinked(APPOINTMENTS), visit_threshold)
+    return star.dim_patient(feeds.patients, frequent)
 
 
 def dim_doctor(spark: SparkSession, data_dir: str) -> DataFrame:

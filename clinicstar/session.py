@@ -20,6 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise each streaming query gets a class loader of its own and compiles its stages anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streaming state has a row for every id ever seen, which the default store keeps on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -17,12 +17,19 @@ from pyspark.sql.types import StructType
 
 from clinicstar.operators.dedup import keep_last
 from clinicstar.operators.diff import changed_rows
+from clinicstar.operators.sizing import fits_broadcast, source_bytes
 from clinicstar.operators.skew import HotGroups, lookup
 from clinicstar.sources.folders import Location
 from clinicstar.sources.tables import empty_table
 
 _CHANGES, _BASE = "changes", "base"
 _COMMITTED = "_committed"
+# Broadcasting some keys beats a shuffle only if the table is at least this many times their size.
+_BROADCAST_GAIN = 10
+
+
+def _are_few(values: DataFrame, entries: DataFrame) -> bool:
+    return _BROADCAST_GAIN * source_bytes(values) < source_bytes(entries) and fits_broadcast(values)
 
 
 class ChangeLog:
@@ -43,6 +50,14 @@ class ChangeLog:
         self._entry_type = StructType.fromDDL(f"{schema}, sign int, version bigint")
         self.columns = self._entry_type.names[:-2]
 
+    def append(self, version: int, signed: DataFrame) -> None:
+        """Store the rows that a version adds (``sign`` 1) and those it withdraws (-1)."""
+        is_base_due = version > 0 and version % self.versions_per_base == 0
+        if is_base_due and not self._is_committed(self._path(version, _BASE)):
+            earlier = self.read(before=version).withColumn("sign", F.lit(1))
+            self._write(earlier, self._path(version, _BASE), version - 1)
+        self._write(signed, self._path(version, _CHANGES), version)
+
     def revise(self, version: int, old: DataFrame, new: DataFrame) -> None:
         """Replace the stored rows ``old`` with ``new``, writing only what differs."""
         row_type = self._entry_type[:-2]
@@ -51,7 +66,7 @@ class ChangeLog:
     def commit(self, version: int, changes: DataFrame) -> None:
         """Store changes given as the structs ``old`` and ``new``, either of which may be null."""
         sides = changes.selectExpr("explode(map(-1, old, 1, new)) AS (sign, row)")
-        self._append(version, sides.where(F.isnotnull("row")).select("row.*", "sign"))
+        self.append(version, sides.where(F.isnotnull("row")).select("row.*", "sign"))
 
     def overwrite_keys(self, version: int, rows: DataFrame) -> None:
         """Store rows without looking up those they replace.
@@ -59,7 +74,7 @@ class ChangeLog:
         Nothing is withdrawn, so a table in which this replaces rows may only be read whole or by
         its keys.
         """
-        self._append(version, rows.withColumn("sign", F.lit(1)))
+        self.append(version, rows.withColumn("sign", F.lit(1)))
 
     def changes(self, version: int) -> DataFrame:
         """The signed rows of one version."""
@@ -70,20 +85,34 @@ class ChangeLog:
         entries = self._entries(before)
         return self._resolve(entries if where is None else entries.where(where))
 
-    def matching(self, values: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of ``values`` in all its columns.
+    def matching(
+        self, values: DataFrame, before: int | None = None, carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows that agree with some row of ``values``, which adds its ``carry`` columns.
 
         A withdrawal repeats the values it withdraws, so entries can be narrowed down before they
         are resolved, and the rest of the table is never aggregated.
         """
-        hot = HotGroups() if set(self.keys) <= set(values.columns) else None
-        wanted = lookup(self._entries(before), values.distinct(), values.columns, "semi", hot)
-        return self._resolve(wanted)
-
-    def tally(self, column: str, before: int | None = None) -> DataFrame:
-        """The ``count`` of stored rows for each value of a column, without resolving any row."""
-        counts = self._entries(before).groupBy(column).agg(F.sum("sign").alias("count"))
-        return counts.where("count > 0")
+        compared = [name for name in values.columns if name not in carry]
+        entries = self._entries(before)
+        if _are_few(values, entries):
+            wanted = entries.join(F.broadcast(values.distinct()), compared)
+        else:
+            hot = HotGroups() if set(self.keys) <= set(compared) else None
+            wanted = lookup(entries, values.distinct(), compared, hot=hot)
+        return self._resolve(wanted, *carry)
+
+    def tally(
+        self, *columns: str, before: int | None = None, at_least_for: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``count`` of stored rows for each value of the columns, without resolving any row.
+
+        Rows that agree with no row of ``at_least_for`` are left out where that saves work.
+        """
+        entries = self._entries(before)
+        if at_least_for is not None and _are_few(at_least_for, entries):
+            entries = entries.join(F.broadcast(at_least_for), at_least_for.columns, "semi")
+        return entries.groupBy(*columns).agg(F.sum("sign").alias("count")).where("count > 0")
 
     def expired_folders(self) -> list[str]:
         """The folders that the latest base has made redundant, for a retention job to clear."""
@@ -91,13 +120,6 @@ class ChangeLog:
         folders = (f"{self.folder}/{name}" for name in Location(self.spark, self.folder).names())
         return [folder for folder in folders if folder < oldest_needed]
 
-    def _append(self, version: int, signed: DataFrame) -> None:
-        is_base_due = version > 0 and version % self.versions_per_base == 0
-        if is_base_due and not self._is_committed(self._path(version, _BASE)):
-            earlier = self.read(before=version).withColumn("sign", F.lit(1))
-            self._write(earlier, self._path(version, _BASE), version - 1)
-        self._write(signed, self._path(version, _CHANGES), version)
-
     def _write(self, signed: DataFrame, folder: str, version: int) -> None:
         entries = signed.withColumn("version", F.lit(version)).to(self._entry_type)
         entries.write.mode("overwrite").parquet(folder)
@@ -129,6 +151,6 @@ class ChangeLog:
     def _entries(self, before: int | None) -> DataFrame:
         return self._scan(self._live_folders(before))
 
-    def _resolve(self, entries: DataFrame) -> DataFrame:
+    def _resolve(self, entries: DataFrame, *carry: str) -> DataFrame:
         latest = keep_last(entries, self.keys, F.expr("version * 4 + sign"))
-        return latest.where("sign = 1").select(self.columns)
+        return latest.where("sign = 1").select(*self.columns, *carry)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstar.functions.clock import MICROS_PER_MINUTE, micros_between, minutes_between
+from clinicstar.jobs.calendars import PATIENT_MONTH, CalendarRevision
 from clinicstar.jobs.deliveries import SettledFeed
 from clinicstar.operators.dedup import top_per_group
 from clinicstar.plans.cleaning import valid_rows
-from clinicstar.plans.star import VISIT_THRESHOLD, frequent_months, with_previous_visit
+from clinicstar.plans.star import VISIT_THRESHOLD, frequent_months
 from clinicstar.schema import APPOINTMENTS, PATIENTS
 from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.scratch import stage
@@ -73,9 +74,8 @@ class DailyAppointments(_AppointmentJob):
 
 
 class _AlertJob(_AppointmentJob):
-    """Keeps alerts on visits current by judging anew each ``scope`` group that a batch touches."""
+    """Keeps a table of alerts on the visits of a fixed table of patients."""
 
-    scope: list[str]
     alert_schema: str
     alert_keys: list[str]
 
@@ -84,17 +84,6 @@ class _AlertJob(_AppointmentJob):
         self._patients = stage(valid_rows(raw_patients, PATIENTS).select("patient_id").distinct())
         self._alerts = ChangeLog(spark, f"{root}/alerts", self.alert_schema, self.alert_keys)
 
-    @abstractmethod
-    def alerts_on(self, visits: DataFrame) -> DataFrame:
-        """The alerts that are due for some complete groups of visits."""
-
-    def apply_changes(self, changes: DataFrame, version: int) -> None:
-        groups = changes.select(self.scope).distinct()
-        touched = stage(groups.join(self._patients, "patient_id"))
-        visits = stage(self._appointments.matching(touched, before=version + 1))
-        standing = self._alerts.matching(touched, before=version)
-        self._alerts.revise(version, standing, self.alerts_on(visits))
-
     def read(self) -> DataFrame:
         return self._alerts.read()
 
@@ -106,7 +95,7 @@ class _AlertJob(_AppointmentJob):
 class FrequentVisitorAlerts(_AlertJob):
     """The patients and months past the visit threshold, and the visit that took them there."""
 
-    scope = alert_keys = ["patient_id", "appointment_month"]
+    alert_keys = PATIENT_MONTH
     alert_schema = (
         "patient_id bigint, appointment_month string, monthly_visits bigint,"
         " reached_at timestamp_ntz"
@@ -122,24 +111,37 @@ class FrequentVisitorAlerts(_AlertJob):
         super().__init__(spark, root, raw_patients)
         self.threshold = threshold
 
-    def alerts_on(self, visits: DataFrame) -> DataFrame:
-        earliest = top_per_group(visits, self.scope, ["start_time"], self.threshold + 1, "place")
+    def apply_changes(self, changes: DataFrame, version: int) -> None:
+        touched = stage(changes.select(PATIENT_MONTH).distinct().join(self._patients, "patient_id"))
+        booked = self._appointments.matching(touched, before=version + 1)
+        visits = stage(booked.select(*PATIENT_MONTH, "start_time"))
+        earliest = top_per_group(visits, PATIENT_MONTH, ["start_time"], self.threshold + 1, "place")
         deciding = earliest.where(F.col("place") > self.threshold)
-        reached = deciding.select(*self.scope, F.col("start_time").alias("reached_at"))
-        return frequent_months(visits, self.threshold).join(reached, self.scope)
+        reached = deciding.selectExpr(*PATIENT_MONTH, "start_time AS reached_at")
+        due = frequent_months(visits, self.threshold).join(reached, PATIENT_MONTH)
+        self._alerts.revise(version, self._alerts.matching(touched, before=version), due)
 
 
 class OverlapAlerts(_AlertJob):
     """The visits that start before the patient's preceding visit has ended, and by how much."""
 
-    scope = ["patient_id"]
     alert_keys = ["appointment_id"]
     alert_schema = (
         "appointment_id bigint, patient_id bigint, previous_appointment_id bigint,"
-        " overlap_minutes double"
+        " overlap_minutes double, appointment_month string"
     )
 
-    def alerts_on(self, visits: DataFrame) -> DataFrame:
+    def apply_changes(self, changes: DataFrame, version: int) -> None:
+        concerned = changes.select("patient_id").distinct().join(self._patients, "patient_id")
+        long_known = stage(concerned).withColumn("is_new", F.lit(False))
+        calendars = CalendarRevision(self._appointments, long_known, version)
         shared = minutes_between(F.col("start_time"), F.least("end_time", "previous_end_time"))
-        overlapping = with_previous_visit(visits).where("has_overlap")
-        return overlapping.withColumn("overlap_minutes", shared)
+        due = calendars.visits().where("has_overlap").withColumn("overlap_minutes", shared)
+        standing = self._alerts.matching(calendars.stale_months(), before=version)
+        self._alerts.revise(version, standing, due)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("appointment_month")
+
+    def raised_and_withdrawn(self, batch_id: int) -> DataFrame:
+        return super().raised_and_withdrawn(batch_id).drop("appointment_month")

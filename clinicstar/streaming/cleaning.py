@@ -1,7 +1,7 @@
 """Clean treatments and watch feed quality as rows arrive.
 
 Both jobs aggregate in Spark's state store and store only the rows that a batch changed, so a batch
-never reads the stored table. With many ids, use the RocksDB state store.
+never reads the stored table. ``build_session`` keeps that state on disk, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ class QualityMonitor(StreamJob):
         self._days = ChangeLog(spark, f"{root}/daily_quality", schema, keys)
 
     def prepare(self, streams: Tables) -> DataFrame:
-        def judge(raw: DataFrame, feed: Table) -> DataFrame:
+        def faults(raw: DataFrame, feed: Table) -> DataFrame:
             gaps = null_cells(map(present_text, feed.columns))
             return parse(raw.withColumn("gaps", gaps), feed).select(
                 F.col("received_at").cast("date").alias("arrival_day"),
@@ -60,7 +60,7 @@ class QualityMonitor(StreamJob):
                 rejection_reason(feed).alias("reason"),
             )
 
-        days = per_feed(streams, judge).groupBy(self._days.keys)
+        days = per_feed(streams, faults).groupBy(self._days.keys)
         return days.agg(
             F.count("*").alias("row_count"),
             F.sum("gaps").alias("missing_values"),

@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 
 from clinicstar.jobs.backfill import MonthlyAppointments
+from clinicstar.jobs.calendars import CalendarRevision
 from clinicstar.jobs.corrections import CorrectedTreatments
+from clinicstar.jobs.deliveries import SettledFeed
 from clinicstar.jobs.incremental import IncrementalStar
 from clinicstar.operators.frames import as_doubles
 from clinicstar.queries.changes import month_backfill, star_snapshot_diff
-from clinicstar.schema import STAR_TABLES
+from clinicstar.schema import APPOINTMENTS, STAR_TABLES
 from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.tables import read_feeds, received
-from tests.support import assert_matches, assert_same_rows, rows_of, sql_result, table
+from tests.support import assert_matches, assert_same_rows, raw_feed, rows_of, sql_result, table
 
 CUT = date(2025, 7, 1)
 
@@ -66,6 +68,27 @@ def test_each_merge_equals_a_full_refresh_and_a_failed_or_repeated_one_changes_n
     assert all(log.changes(2).isEmpty() for log in stored().tables.values())
 
 
+def test_a_change_reaches_only_as_far_as_the_next_month_with_a_visit(spark, tmp_path):
+    def visit(month: int, until: str = "", patient: int = 1) -> tuple:
+        day = f"2025-{month:02d}-10"
+        return str(month), str(patient), "5", f"{day} 09:00", f"{until or day} 10:00"
+
+    appointments = SettledFeed(spark, str(tmp_path), APPOINTMENTS)
+
+    def flags_after(version: int, start: int, rows: list[tuple], is_new: bool = False) -> dict:
+        appointments.absorb(raw_feed(spark, APPOINTMENTS, rows, start), version)
+        patients = table(spark, "patient_id bigint, is_new boolean", [(1, is_new)])
+        visits = CalendarRevision(appointments, patients, version).visits()
+        return dict(rows_of(visits, "appointment_id", "has_overlap"))
+
+    history = [visit(1, until="2025-02-20"), visit(2, until="2025-07-01"), visit(6), visit(9)]
+    all_flags = {1: False, 2: True, 6: True, 9: False}
+    assert flags_after(0, 100, history) == all_flags
+    assert flags_after(1, 200, [visit(4)]) == {4: True, 6: False}
+    assert flags_after(2, 1, [visit(4, patient=2)]) == {6: True}
+    assert flags_after(3, 300, [], is_new=True) == all_flags
+
+
 def test_overlapping_deliveries_of_corrections_count_each_row_once(spark, odd_dir, tmp_path):
     feeds = read_feeds(spark, odd_dir)
     stored = CorrectedTreatments(spark, str(tmp_path))

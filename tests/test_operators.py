@@ -15,7 +15,7 @@ from clinicstar.operators.diff import change_list
 from clinicstar.operators.episodes import number_episodes
 from clinicstar.operators.percentiles import exact_percentile, exact_percentile_by
 from clinicstar.operators.running import Earlier, running
-from clinicstar.operators.similarity import one_edit_pairs
+from clinicstar.operators.similarity import one_edit_links, one_edit_pairs
 from clinicstar.operators.skew import lookup
 from clinicstar.operators.trimming import trim_bounds
 from clinicstar.schema import AMOUNT
@@ -152,6 +152,13 @@ def test_one_edit_pairs(spark, either_layout, chance):
     ]
     given = table(spark, "n bigint, text string, is_long boolean", rows)
     assert_same_rows(rows_of(one_edit_pairs(given, "n", "text", ["is_long"])), expected)
+    links = rows_of(one_edit_links(given, "n", "text", ["is_long"]))
+    assert brute_force.lowest_connected(links) == brute_force.lowest_connected(expected)
+
+
+def test_texts_that_all_match_each_other_take_one_link_each(spark):
+    texts = table(spark, "n bigint, text string", [(n, f"a{chr(0x4E00 + n)}") for n in range(500)])
+    assert sorted(rows_of(one_edit_links(texts, "n", "text"))) == [(0, n) for n in range(1, 500)]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, either_layout, chance):

@@ -1,7 +1,6 @@
 """Refreshes that are repeated, stopped and restarted, and the scratch space that they use."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -11,9 +10,7 @@ from clinicstar.queries.warehouse import audit_log_append
 from clinicstar.schema import RUN_COUNTERS
 from clinicstar.sources import audit
 from clinicstar.sources.audit import AuditLog
-from clinicstar.sources.folders import Location, OwnFolder
 from clinicstar.sources.lake import Lake
-from clinicstar.sources.scratch import scratch_folder, scratch_scope
 from clinicstar.sources.silver import Silver, TornStarError
 from clinicstar.sources.tables import read_feeds
 from tests.support import assert_matches, rows_of, sql_result
@@ -63,12 +60,3 @@ def test_a_failed_refresh_is_noticed_and_resumes_where_it_stopped(
     assert attempts[4:] == ["dim_appointment"] and log.read().count() == 2
     for name, rows in silver.read_star().items():
         assert_matches(as_doubles(rows), sql_result(name, odd_dir))
-
-
-def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark, tmp_path: Path):
-    outside = scratch_folder(spark)
-    with scratch_scope():
-        inside = scratch_folder(spark)
-    assert Location(spark, outside).exists() and not Location(spark, inside).exists()
-    with pytest.raises(FileExistsError):
-        OwnFolder(spark, str(tmp_path))

@@ -10,6 +10,7 @@ from clinicstar.operators.running import Earlier, running
 from clinicstar.operators.sizing import Limit, is_small
 from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.queries.catalog import QUERIES
+from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.csv_files import CsvFiles
 from clinicstar.sources.lines import read_lines
 from tests.support import AS_IF_HUGE, rows_of, settings
@@ -97,6 +98,19 @@ def test_delivered_lines_are_shuffled_only_if_their_files_are_too_many_to_broadc
         assert sorted(rows_of(patients)) == [(place, "7") for place in range(1, 101)]
 
 
+def test_a_small_delivery_finds_its_rows_without_shuffling_the_stored_table(
+    spark, skewed, tmp_path, plan_of
+):
+    log = ChangeLog(spark, str(tmp_path), "id bigint, key bigint", ["id"])
+    log.overwrite_keys(0, skewed)
+    keys = spark.range(2).toDF("key")
+    assert "SortMergeJoin" not in plan_of(log.matching(keys))
+    assert log.matching(keys).count() == ROWS / 3 + 1
+    assert sorted(rows_of(log.tally("key", at_least_for=keys))) == [(0, ROWS / 3), (1, 1)]
+    with settings(spark, {Limit.BROADCAST_ROWS.setting: "1"}):
+        assert "Broadcast" not in plan_of(log.matching(keys))
+
+
 @pytest.mark.parametrize(
     "name", ["total_cost_per_patient", "overlap_any_earlier", "top_cost_patients", "care_episodes"]
 )
