@@ -39,7 +39,7 @@ def _refresh(given: argparse.Namespace) -> None:
     if given.command == "run":
         figures = run_batch(spark, given.patients, given.appointments, given.treatments, **options)
     else:
-        figures = replay(spark, landing_id=given.landing_id, **options)
+        figures = replay(spark, **options)
     print(json.dumps(figures.first().asDict()))
     if warehouse:
         run_reports(warehouse.read_star(), lake, given.visit_threshold).show(truncate=False)
@@ -80,8 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="turn delivered CSV files into the star")
     for feed in FEEDS:
         run.add_argument(f"--{feed.name}", required=True, help="a CSV file or a folder of them")
-    rerun = commands.add_parser("replay", help="rebuild the star from Bronze")
-    rerun.add_argument("--landing-id", help="take only this landing, as logged by its run")
+    rerun = commands.add_parser("replay", help="rebuild the star from all of Bronze")
     for command in (run, rerun):
         command.add_argument("--output", required=True, help="the root of the lake")
         command.add_argument("--visit-threshold", type=int, default=VISIT_THRESHOLD)

@@ -29,7 +29,7 @@ def run_batch(
 
     Each feed is a CSV file or a folder of them. The run covers just those files, whatever else
     Bronze holds. If all files of a feed lack a required column, the input profile is still written
-    and ``MissingColumnsError`` then names the columns. ``options`` are those of ``replay``.
+    and ``MissingColumnsError`` then names the columns. For ``options`` see ``refresh_from_lines``.
     """
     lake = Lake(output_root)
     locations = {
@@ -38,36 +38,40 @@ def run_batch(
         TREATMENTS.name: treatments,
     }
     landing_id = land(spark, locations, lake.bronze)
-    log.info("landed %s in %s as %s", locations, lake.bronze, landing_id)
-    return replay(spark, output_root, landing_id, **options)
+    log.info("landed %s in %s", locations, lake.bronze)
+    with scratch_scope():
+        return refresh_from_lines(read_bronze(spark, lake.bronze, landing_id), lake, **options)
 
 
-def replay(
-    spark: SparkSession,
-    output_root: str,
-    landing_id: str | None = None,
+def replay(spark: SparkSession, output_root: str, **options: Any) -> DataFrame:
+    """Refresh the star from all files that Bronze holds, and return the run's figures."""
+    lake = Lake(output_root)
+    with scratch_scope():
+        return refresh_from_lines(read_bronze(spark, lake.bronze), lake, **options)
+
+
+def refresh_from_lines(
+    lines: DataFrame,
+    lake: Lake,
     *,
     multiline: bool = False,
     diagnostics: bool = False,
     **options: Any,
 ) -> DataFrame:
-    """Refresh the star from Bronze: from the files of one landing, or from all of them.
+    """Read numbered lines as CSV files, profile their feeds and refresh the star from them.
 
     ``multiline`` allows line breaks inside quoted fields. ``diagnostics`` also lists every line and
     row that was left out, with its file and the reason. ``options`` are those of ``refresh``.
     """
-    lake = Lake(output_root)
-    with scratch_scope():
-        lines = read_bronze(spark, lake.bronze, landing_id)
-        files = CsvFiles(join_quoted_lines(lines) if multiline else lines)
-        raw = stage_all(files.feeds(*ORIGIN) if diagnostics else files.feeds())
-        log.info("extracted the feeds")
-        reports = [lambda feeds: write_input_profile(feeds.raw, lake)]
-        if diagnostics:
-            reports.append(lambda feeds: write_diagnostics(files, feeds, lake))
-        try:
-            refresh(raw, lake, alongside=reports, **options)
-        except MissingColumnsError:
-            write_input_profile(raw, lake)
-            raise
-    return last_run_figures(spark, lake)
+    files = CsvFiles(join_quoted_lines(lines) if multiline else lines)
+    raw = stage_all(files.feeds(*ORIGIN) if diagnostics else files.feeds())
+    log.info("extracted the feeds")
+    reports = [lambda feeds: write_input_profile(feeds.raw, lake)]
+    if diagnostics:
+        reports.append(lambda feeds: write_diagnostics(files, feeds, lake))
+    try:
+        refresh(raw, lake, alongside=reports, **options)
+    except MissingColumnsError:
+        write_input_profile(raw, lake)
+        raise
+    return last_run_figures(lines.sparkSession, lake)

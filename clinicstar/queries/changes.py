@@ -1,8 +1,7 @@
 """Follow the feeds through time: deliveries, corrections, late rows and restatements."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +16,12 @@ from clinicstar.plans.linking import CleanFeeds
 from clinicstar.plans.star import Star
 from clinicstar.queries import MID_2025, lake_at
 from clinicstar.schema import PATIENTS, TREATMENTS
-from clinicstar.sources.tables import Tables, read_feed, read_feeds, received, replace_table
+from clinicstar.sources.tables import deliveries, read_feed, read_feeds, received, replace_table
 
 # The days on which one delivery ends and the next begins.
 DELIVERY_CUTS = (date(2025, 1, 1), MID_2025)
 
 
-def _deliveries(feeds: Tables, cuts: Sequence[date]) -> Iterator[Tables]:
-    return (received(feeds, since, before) for since, before in pairwise([None, *cuts, None]))
-
-
 def incremental_star_merge(
     spark: SparkSession,
     data_dir: str,
@@ -35,7 +30,7 @@ def incremental_star_merge(
 ) -> DataFrame:
     """Merge the feeds into a stored star delivery by delivery, and return its visits."""
     stored = IncrementalStar(spark, lake_at(spark, output_root).layer("incremental"))
-    for delivery in _deliveries(read_feeds(spark, data_dir), cuts):
+    for delivery in deliveries(read_feeds(spark, data_dir), cuts):
         stored.merge(delivery)
     return as_doubles(visit_details(stored.read()))
 
@@ -48,7 +43,7 @@ def treatment_upsert_latest(
 ) -> DataFrame:
     """Upsert treatments delivery by delivery, the latest valid row winning; return the table."""
     stored = CorrectedTreatments(spark, lake_at(spark, output_root).layer("corrections"))
-    for delivery in _deliveries(read_feeds(spark, data_dir, TREATMENTS), cuts):
+    for delivery in deliveries(read_feeds(spark, data_dir, TREATMENTS), cuts):
         stored.upsert(delivery[TREATMENTS.name])
     return as_doubles(stored.read())
 

@@ -19,6 +19,10 @@ class Location:
             return None
         return self._file_system.getFileStatus(self._path).getLen()
 
+    def absolute(self) -> str:
+        """The full URI, which means the same whatever it is later resolved against."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def encoded_path(self) -> str:
         """The absolute path as it stands in the URIs of the files below it."""
         return self._file_system.makeQualified(self._path).toUri().getRawPath()

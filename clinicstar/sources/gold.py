@@ -70,7 +70,7 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(
                 f"CREATE NAMESPACE IF NOT EXISTS {self.name}_{layer} LOCATION {{folder}}",
-                folder=self.lake.layer(layer),
+                folder=self._absolute(self.lake.layer(layer)),
             )
         Location(self.spark, self.lake.audit_log).make_folder()
         self._register(AUDIT_TABLE, AUDIT_SCHEMA)
@@ -84,19 +84,13 @@ class Warehouse:
         for table in STAR_TABLES:
             self._register(table.name, table.declared_schema)
 
-    def _register(self, table: str, schema: str) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema})"
-            " USING parquet LOCATION {folder}",
-            folder=self.lake.gold(table),
-        )
-
     def load(self, star: Tables) -> None:
         """Replace the four star tables, parents before children."""
 
         def replace(table: Table) -> None:
             writer = as_declared(star[table.name], table).write.format("parquet").mode("overwrite")
-            writer.saveAsTable(self.qualified(table.name), path=self.lake.gold(table.name))
+            folder = self._absolute(self.lake.gold(table.name))
+            writer.saveAsTable(self.qualified(table.name), path=folder)
 
         self.create()
         for generation in _LOAD_ORDER:
@@ -118,3 +112,18 @@ class Warehouse:
             return self.spark.sql(statement)
         finally:
             catalog.setCurrentDatabase(earlier)
+
+    def _register(self, table: str, schema: str) -> None:
+        name, folder = self.qualified(table), self._absolute(self.lake.gold(table))
+        if not self.spark.catalog.tableExists(name):
+            creation = f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {{folder}}"
+            self.spark.sql(creation, folder=folder)
+            return
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        known_folder = details.where("col_name = 'Location'").first().data_type
+        if self._absolute(known_folder) != folder:
+            raise ValueError(f"{name} belongs to another lake: it lies at {known_folder}")
+
+    def _absolute(self, folder: str) -> str:
+        # The catalog would take a relative folder to lie inside its own warehouse folder.
+        return Location(self.spark, folder).absolute()

@@ -4,6 +4,8 @@ Files stay splittable: a scan only notes which split a line came from and gives
 rises by one within the split. ``number_lines`` turns that into line numbers without a sort.
 """
 
+import posixpath
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,13 +34,19 @@ def _unescape(name: Column) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name)
 
 
+def _fixed_part(location: str) -> str:
+    """The location, or if it is a glob, the deepest folder above its first wildcard."""
+    literal, *wild = re.split(r"[*?\[{]", location, maxsplit=1)
+    return (posixpath.dirname(literal) or ".") if wild else location
+
+
 def with_origin(text: DataFrame, location: str) -> DataFrame:
     """Label the rows of a text scan of ``location``, batch or streaming, with their origin.
 
     A file is known by its path below ``location``. One that lies in a ``file_name=<name>`` folder,
     as partitioned writers leave it, is known by that name.
     """
-    folder = Location(text.sparkSession, location).encoded_path().rstrip("/") + "/"
+    folder = Location(text.sparkSession, _fixed_part(location)).encoded_path().rstrip("/") + "/"
     path, part = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder_at = F.instr(path, folder)
     below = F.when(folder_at > 0, F.substr(path, folder_at + len(folder))).otherwise(part)
@@ -61,7 +69,7 @@ def with_scan_ids(lines: DataFrame) -> DataFrame:
 
 
 def scan_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """Scan the file or folder that ``locations`` gives for each feed."""
+    """Scan the file, folder or glob that ``locations`` gives for each feed."""
     scans = {
         feed: with_origin(spark.read.text(location, recursiveFileLookup=True), location)
         for feed, location in locations.items()

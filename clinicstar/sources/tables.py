@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import cache, partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,11 @@ def received(feeds: Tables, since: date | None = None, before: date | None = Non
     return {name: rows.where(in_period) for name, rows in feeds.items()}
 
 
+def deliveries(feeds: Tables, cuts: Sequence[date]) -> list[Tables]:
+    """All feed rows in order of arrival, with a new delivery starting on each day of ``cuts``."""
+    return [received(feeds, since, before) for since, before in pairwise([None, *cuts, None])]
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -64,6 +65,13 @@ def test_a_feed_may_be_one_file_and_may_be_compressed(spark, tmp_path):
     assert_same_rows(rows_of(read_lines(spark, {"patients": str(path)})), expected)
 
 
+def test_a_glob_keeps_files_of_one_name_in_different_folders_apart(spark, tmp_path):
+    deliver(tmp_path, {"north/patients.csv": "a\n", "south/patients.csv": "b\n"})
+    lines = read_lines(spark, {"patients": f"{tmp_path}/*th/patients.csv"})
+    expected = [("north/patients.csv", 1, "a"), ("south/patients.csv", 1, "b")]
+    assert_same_rows(rows_of(lines.drop("feed")), expected)
+
+
 def test_a_file_landed_again_replaces_only_its_own_copy(spark, tmp_path):
     bronze, odd_name = str(tmp_path / "bronze"), "2025/é +%20=.csv"
     first = {"patients/007": "old\nlonger\n", f"patients/{odd_name}": ' "x\t\n\n'}
@@ -222,6 +230,21 @@ def test_staged_rows_load_by_name_or_are_kept_aside(spark, tmp_path):
         assert gold[declared.name].dtypes == [(f.name, f.declared_type) for f in declared.fields]
 
 
+def test_gold_lies_in_the_lake_even_if_its_path_is_relative(spark, tmp_path):
+    deliver(tmp_path / "stage", {"dim_doctor/a.csv": "doctor_id\n5\n"})
+    lake = Lake(os.path.relpath(tmp_path / "my lake"))
+    for name in ("first_catalog", "second_catalog"):
+        load_staged_files(os.path.relpath(tmp_path / "stage"), Warehouse(spark, lake, name))
+        assert rows_of(spark.read.parquet(f"{tmp_path}/my lake/gold/dim_doctor")) == [(5, None)]
+
+
+def test_a_warehouse_name_stays_with_its_lake(spark, tmp_path):
+    for _ in range(2):
+        Warehouse(spark, Lake(f"{tmp_path}/my lake"), "taken").create()
+    with pytest.raises(ValueError, match="another lake"):
+        Warehouse(spark, Lake(f"{tmp_path}/other"), "taken").create()
+
+
 def test_the_command_line_runs_from_files_to_gold_reports(spark, tmp_path, capsys):
     feeds = [f"--{feed}={folder}" for feed, folder in deliver(tmp_path, DELIVERY).items()]
     options = [f"--output={tmp_path}/lake", "--warehouse=from_cli", "--silver-format=csv"]

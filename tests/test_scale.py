@@ -10,6 +10,7 @@ from clinicstar.operators.running import Earlier, running
 from clinicstar.operators.sizing import Limit, is_small
 from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.queries.catalog import QUERIES
+from clinicstar.sources.bronze import land, read_bronze
 from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.csv_files import CsvFiles
 from clinicstar.sources.lines import read_lines
@@ -98,6 +99,13 @@ def test_delivered_lines_are_shuffled_only_if_their_files_are_too_many_to_broadc
         assert sorted(rows_of(patients)) == [(place, "7") for place in range(1, 101)]
 
 
+def test_a_run_skips_the_earlier_landings_in_the_scan(spark, tmp_path, plan_of):
+    (tmp_path / "a.csv").write_text("patient_id\n")
+    bronze = str(tmp_path / "bronze")
+    landing_id = land(spark, {"patients": str(tmp_path / "a.csv")}, bronze)
+    assert f"EqualTo(landing_id,{landing_id})" in plan_of(read_bronze(spark, bronze, landing_id))
+
+
 def test_a_small_delivery_finds_its_rows_without_shuffling_the_stored_table(
     spark, skewed, tmp_path, plan_of
 ):
