@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clinicstar.operators.skew import HotGroups, find_hot_groups
+from clinicstar.operators.skew import HotGroups, find_hot_groups, most_pieces
 from clinicstar.sources.scratch import stage
 
 
@@ -66,14 +66,15 @@ def running(
     }
     if not hot:
         return rows.withColumns(in_one_window)
-    is_hot = hot.contains(keys)
+    marked = hot.mark(rows, keys)
     # Range boundaries differ from one evaluation to the next, so the chunks are fixed on disk.
     chunks = stage(
-        rows.where(is_hot)
-        .repartitionByRange(hot.pieces, *keys, *order)
+        marked.where("_pieces > 1")
+        .drop("_pieces")
+        .repartitionByRange(min(sum(hot.pieces.values()), most_pieces(rows)), *keys, *order)
         .withColumn("_chunk", F.spark_partition_id())
     )
-    ordinary = rows.where(~is_hot).withColumns(in_one_window)
+    ordinary = marked.where("_pieces = 1").drop("_pieces").withColumns(in_one_window)
     return ordinary.unionByName(_run_in_chunks(chunks, keys, order, columns, descending))
 
 
@@ -102,12 +103,14 @@ def _run_in_chunks(
     carried = {f"_carried_{name}": e.fold(name).over(earlier_chunks) for name, e in columns.items()}
     # Packed in a struct, null keys join like any others.
     packed = F.struct(*piece).alias("_piece")
-    # Each chunk boundary and each hot group adds one row, whatever the size of the data.
-    carries = F.broadcast(summaries.withColumns(carried).select(packed, *carried))
+    # Only a group that goes on from the chunk before has anything to carry: one row per chunk.
+    goes_on = {"_goes_on": F.count("*").over(earlier_chunks) > 0}
+    continued = summaries.withColumns(carried | goes_on).where("_goes_on")
+    carries = F.broadcast(continued.select(packed, *carried))
     window = _earlier_rows(piece, order, descending)
     results = {
         name: earlier.combine(earlier.fold(earlier.value).over(window), F.col(f"_carried_{name}"))
         for name, earlier in columns.items()
     }
-    joined = chunks.select("*", packed).join(carries, "_piece")
+    joined = chunks.select("*", packed).join(carries, "_piece", "left")
     return joined.withColumns(results).drop("_chunk", "_piece", *carried)

@@ -36,6 +36,12 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) < Limit.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def spark_would_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate for ``table`` is within Spark's own broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def stage_for_probing(rows: DataFrame) -> DataFrame:
     """Stage computed rows that will be searched for hot keys, unless they are too few for that."""
     return rows if is_small(rows) else stage(rows)

@@ -6,60 +6,71 @@ the usual case here, so they are salted explicitly.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.operators.sizing import Limit, is_small
+from clinicstar.operators.sizing import Limit, is_small, spark_would_broadcast
 
-# Any group that is not among this many largest holds less than a thousandth of the rows.
-_LARGEST_GROUPS = 1_000
+# Hot keys are noted by one of this many hash slots. However many there are, none is left out and
+# the note stays below 10 MB.
+_SLOTS = 2**20
 _PROBES_PER_HOT_GROUP = 100
+_FEWEST_PIECES = 4
+_PIECES_PER_TASK = 4
+_PIECES_PER_HOT_GROUP = 16
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The hashes of the keys to split, and the number of pieces to split them into.
+    """The slots of the keys to split, each with the number of pieces that its own size calls for.
 
     This only decides where rows are processed. Results are the same for any set of keys.
     """
 
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
+    pieces: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
-    def contains(self, keys: Sequence[Column | str]) -> Column:
-        return _group_hash(keys).isin(*self.hashes)
+    def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``_pieces``, which is 1 for a key that is not hot."""
+        noted = pa.table({"_slot": list(self.pieces), "_pieces": list(self.pieces.values())})
+        slots = F.broadcast(rows.sparkSession.createDataFrame(noted))
+        marked = rows.join(slots, _slot(keys) == F.col("_slot"), "left")
+        return marked.drop("_slot").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
 
 
-def _group_hash(keys: Sequence[Column | str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def _slot(keys: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_SLOTS))
+
+
+def most_pieces(rows: DataFrame) -> int:
+    """Cutting rows any finer than this would not even out the tasks of a shuffle further."""
+    return _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[Column | str]) -> HotGroups:
     """Estimate group sizes in one scan of the key columns, shuffling only a sliver of them."""
     if is_small(rows):
         return HotGroups()
-    spark = rows.sparkSession
-    limit = Limit.HOT_GROUP_ROWS.of(spark)
+    limit = Limit.HOT_GROUP_ROWS.of(rows.sparkSession)
     probes = min(limit, _PROBES_PER_HOT_GROUP)
     found = (
         rows.sample(probes / limit, seed=0)
-        .groupBy(_group_hash(keys))
+        .groupBy(F.xxhash64(F.lit(0), *keys), _slot(keys).alias("slot"))
         .count()
         .where(f"count >= {probes}")
-        .orderBy(F.desc("count"))
-        .take(_LARGEST_GROUPS)
+        .groupBy("slot")
+        .agg(F.max("count"))
+        .toArrow()
     )
-    if not found:
-        return HotGroups()
-    hashes, counts = zip(*found, strict=True)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return HotGroups(hashes, min(4 * partitions, 16 * math.ceil(sum(counts) / probes)))
+    sizes = dict(zip(*found.to_pydict().values(), strict=True))
+    piece = max(probes / _PIECES_PER_HOT_GROUP, sum(sizes.values()) / most_pieces(rows))
+    return HotGroups({slot: max(math.ceil(n / piece), _FEWEST_PIECES) for slot, n in sizes.items()})
 
 
 def lookup(
@@ -72,17 +83,19 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to the few rows that ``table`` has for each key.
 
-    Rows with a hot key are dealt over several tasks by a hash of the column ``deal_by``, or of all
-    columns, which a retried task repeats. Only the table rows of those keys are copied. ``hot``
-    saves the scan of ``rows`` when the hot keys are known from a cheaper source.
+    A table that Spark would broadcast is joined as it is. Otherwise rows with a hot key are dealt
+    over several tasks by a hash of the column ``deal_by``, or of all columns, which a retried task
+    repeats. Only the table rows of those keys are copied, once for each of the key's pieces.
+    ``hot`` saves the scan of ``rows`` when the hot keys are known from a cheaper source.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup is inner, left, semi or anti, not {how!r}")
-    if hot is None:
+    if (is_small(rows) if hot is None else not hot) or spark_would_broadcast(table):
+        hot = HotGroups()
+    elif hot is None:
         hot = find_hot_groups(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    pieces = F.when(hot.contains(keys), hot.pieces).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(deal_by), pieces))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = hot.mark(rows, keys).withColumn("_salt", F.pmod(F.hash(deal_by), "_pieces"))
+    copied = hot.mark(table, keys).withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))"))
+    return dealt.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")

@@ -14,6 +14,7 @@ from clinicstar.sources.bronze import land, read_bronze
 from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.csv_files import CsvFiles
 from clinicstar.sources.lines import read_lines
+from clinicstar.sources.scratch import stage
 from tests.support import AS_IF_HUGE, rows_of, settings
 
 ROWS = 300_000
@@ -46,8 +47,13 @@ def largest_task_share(rows: DataFrame, computed: str) -> float:
     return max(size for _, size, _ in tasks.agg(F.count("*"), F.max(computed)).collect()) / ROWS
 
 
+def broadcasts_only_hot_keys(plan: str) -> bool:
+    sent = re.findall("BroadcastExchange.*\n(.*)", plan)
+    return "SortMergeJoin" in plan and all("LocalTableScan [_slot" in step for step in sent)
+
+
 def test_only_the_hot_key_is_found(skewed):
-    assert len(find_hot_groups(skewed, ["key"]).hashes) == 1
+    assert len(find_hot_groups(skewed, ["key"]).pieces) == 1
     assert not find_hot_groups(skewed, ["id"])
 
 
@@ -59,7 +65,7 @@ def test_smallness_goes_by_the_whole_sources_and_not_by_what_is_taken_from_them(
 
 def test_a_hot_key_in_a_large_input_is_found_with_the_default_settings(spark):
     rows = spark.range(3 * 10**6).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    assert len(find_hot_groups(rows, ["key"]).hashes) == 1
+    assert len(find_hot_groups(rows, ["key"]).pieces) == 1
 
 
 def test_a_lookup_spreads_a_hot_key(skewed):
@@ -68,6 +74,31 @@ def test_a_lookup_spreads_a_hot_key(skewed):
     assert largest_task_share(lookup(skewed, sizes, ["key"]), "count") < 0.1
 
 
+def test_pieces_follow_the_size_of_each_key(spark, skewed):
+    rows = skewed.withColumn("key", F.expr("CASE WHEN id < 2e5 THEN 0 WHEN id < 22e4 THEN 1 END"))
+    with settings(spark, {Limit.HOT_GROUP_ROWS.setting: "5000"}):
+        pieces = sorted(find_hot_groups(rows, ["key"]).pieces.values())
+    assert [count / pieces[-1] for count in pieces] == pytest.approx([0.1, 0.4, 1], rel=0.25)
+
+
+def test_none_of_very_many_hot_keys_is_left_in_one_task(spark, skewed):
+    rows = skewed.withColumn("key", F.expr("id % 1500"))
+    with settings(spark, {Limit.HOT_GROUP_ROWS.setting: "100"}):
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+        placed = stage(joined.withColumn("task", F.spark_partition_id()))
+    tasks = rows_of(placed.groupBy("key").agg(F.count_distinct("task"), F.count("*")))
+    assert len(tasks) == 1500 and all(spread > 1 and size == 200 for _, spread, size in tasks)
+
+
+def test_a_table_is_either_broadcast_or_copied_but_never_both(spark, skewed, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        small, large = (
+            plan_of(lookup(skewed, spark.range(size).toDF("key"), ["key"])) for size in (50, 500)
+        )
+    assert "BroadcastHashJoin" in small and "Generate" not in small
+    assert "Generate" in large and broadcasts_only_hot_keys(large)
+
+
 def test_a_running_total_spreads_a_hot_key(skewed):
     counted = running(skewed, ["key"], ["id"], {"earlier": Earlier.count()})
     assert largest_task_share(counted, "earlier") < 0.1
@@ -116,7 +147,7 @@ def test_a_small_delivery_finds_its_rows_without_shuffling_the_stored_table(
     assert log.matching(keys).count() == ROWS / 3 + 1
     assert sorted(rows_of(log.tally("key", at_least_for=keys))) == [(0, ROWS / 3), (1, 1)]
     with settings(spark, {Limit.BROADCAST_ROWS.setting: "1"}):
-        assert "Broadcast" not in plan_of(log.matching(keys))
+        assert broadcasts_only_hot_keys(plan_of(log.matching(keys)))
 
 
 @pytest.mark.parametrize(
