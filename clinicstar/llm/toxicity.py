@@ -4,7 +4,7 @@ Most of a toxic document is ordinary, so a dictionary trained on whole documents
 little. One zstandard dictionary is therefore trained on the wording that sets the toxic examples
 apart, and another on ordinary wording, above all the harmless words that resemble toxic ones.
 Every window of a text is compressed with the ordinary dictionary alone, and again with the toxic
-one laid before it. The bytes saved are compared with a ladder of thresholds, whose weights are
+one added to it. The bytes saved are compared with a ladder of thresholds, whose weights are
 calibrated on examples that the dictionaries have not seen.
 """
 
@@ -24,7 +24,8 @@ from clinicstar.llm.support.batches import Columns, map_pieces, with_text_column
 from clinicstar.llm.support.learning import balanced_sample, fit_logistic, sigmoid
 from clinicstar.llm.support.words import ALPHANUMERIC, utf8
 
-_WINDOW_WORDS = 16
+# Longer windows would be entropy-coded, whose rounding blurs a saving of a few bytes.
+_WINDOW_WORDS = 8
 # A window is counted once for each of these savings, in bytes, that it reaches.
 _THRESHOLDS = (1, 2, 3, 5)
 _FOLDS = 4
@@ -49,13 +50,15 @@ class Dictionaries:
             min_match=_SHORTEST_MATCH,
             window_log=20,
             hash_log=18,
-            chain_log=17,
+            chain_log=19,
             search_log=5,
         )
         compressors = []
-        # Blanks stand in for the toxic part, so that ordinary wording costs the same in both.
-        for front in (bytes(len(self.toxic)), self.toxic):
-            content = bytes(8) + front + self.ordinary
+        # Blanks stand in for the toxic part, so that ordinary wording costs the same in both. The
+        # later part is searched first, and the gap makes a match in either cost about as much.
+        gap = bytes(len(self.ordinary))
+        for toxic in (bytes(len(self.toxic)), self.toxic):
+            content = bytes(8) + self.ordinary + toxic + gap
             primer = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             primer.precompute_compress(compression_params=parameters)
             compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=parameters)
@@ -90,7 +93,7 @@ def train_toxicity_model(
     examples: DataFrame,
     sample_rows: int = 10_000,
     vocabulary_words: int = 300_000,
-    dictionary_bytes: int = 128 * 1024,
+    dictionary_bytes: int = 256 * 1024,
 ) -> ToxicityModel:
     """Learn from the ``text`` and 0/1 label ``toxic`` of at most ``sample_rows`` rows.
 
