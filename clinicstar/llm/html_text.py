@@ -69,6 +69,7 @@ class _Element:
     is_furniture: bool = False
     is_link: bool = False
     dense_chars: int = 0
+    dense_tags: frozenset[str] = frozenset()
 
 
 @dataclass
@@ -194,13 +195,15 @@ def in_upper_cluster(values: np.ndarray) -> np.ndarray:
 def _content_region(elements: list[_Element]) -> set[_Element]:
     """The elements inside the smallest container that holds the bulk of the dense text."""
     for element in reversed(elements[1:]):
-        element.parent.dense_chars += element.dense_chars
+        if element.dense_chars:
+            element.parent.dense_chars += element.dense_chars
+            element.parent.dense_tags |= element.dense_tags
     bulk = _BULK * elements[0].dense_chars
     containers = ("", "body", "main", "article", "section", "div", "td")
     top = next(e for e in reversed(elements) if e.dense_chars >= bulk and e.tag in containers)
     # One of several like parts, such as a long chapter, stands for the whole that they make up.
-    part = (top.parent, top.tag, top.names)
-    if any(e.dense_chars and e is not top and (e.parent, e.tag, e.names) == part for e in elements):
+    alike = (e for e in elements if (e.parent, e.tag, e.names) == (top.parent, top.tag, top.names))
+    if any(part is not top and part.dense_tags & top.dense_tags for part in alike):
         top = top.parent
     region = {top.article or top}
     for element in elements:
@@ -229,8 +232,10 @@ def main_text(html: str) -> str:
     # On a logarithmic scale one huge paragraph does not make all the others look sparse.
     ratios = np.log1p(chars / np.array([max(line.tags, 1) for line in lines]))
     is_dense = in_upper_cluster(smooth(ratios) * eligible)
-    for line, count in zip(lines, (chars * is_dense).tolist(), strict=True):
-        line.block.dense_chars += count
+    for place in np.flatnonzero(chars * is_dense).tolist():
+        block = lines[place].block
+        block.dense_chars += int(chars[place])
+        block.dense_tags = frozenset([block.tag])
     region = _content_region(reader.elements)
     # A lone link amid dense text is a sentence. Several in a row, or one on its own, are a menu.
     beside_link = np.convolve(is_link, [1, 0, 1])[1:-1] > 0
