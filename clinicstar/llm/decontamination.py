@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from clinicstar.llm.support.arrays import changes, nested, owners, ranges, scramble
 from clinicstar.llm.support.batches import Columns, map_pieces
-from clinicstar.llm.support.tables import DOC_KEY, attach, join_docs, keyed_texts, stored_result
+from clinicstar.llm.support.tables import DOC_KEY, join_docs, keyed_texts, stored_result
 from clinicstar.llm.support.words import ALPHANUMERIC, Words, gram_hashes, utf8
+from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
 _GRAM_WORDS = 6
@@ -39,7 +40,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     listed. No other column is read, so none can clash.
     """
     screened, hits = _screen_and_match(docs, benchmark, window_words)
-    return attach(screened.drop("suspects"), stage(hits), ["doc"], "left").select(
+    return lookup(screened.drop("suspects"), stage(hits), ["doc"], "left").select(
         F.col("doc.id").alias("doc_id"),
         "n_words",
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
@@ -71,7 +72,7 @@ def _screen_and_match(
     suspects = screened.select("doc", F.inline("suspects"))
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = (
-        attach(suspects, windows, ["fingerprint", "length", "phrase"])
+        lookup(suspects, windows, ["fingerprint", "length", "phrase"])
         .groupBy("doc")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words"),

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from clinicstar.llm.support.arrays import bounds_of, owners, ranges
 from clinicstar.llm.support.batches import Columns, map_pieces
 from clinicstar.llm.support.graph import components, smallest_reachable, with_least
-from clinicstar.llm.support.tables import attach, stored_result
+from clinicstar.llm.support.tables import stored_result
+from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
 _SCORES_AT_ONCE = 2**21
@@ -66,11 +67,11 @@ def find_embedding_duplicates(
     labels = components(stage(found.where("a != b").select("a", "b").distinct()))
     degrees = stage(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")))
     linked = stage(
-        attach(with_least(nodes, labels, "first_id"), degrees, ["node"], "left")
+        lookup(with_least(nodes, labels, "first_id"), degrees, ["node"], "left")
         .select("digest", "least", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
         .where("n_links > 0")
     )
-    return attach(rows.drop("embedding"), linked, ["digest"], "left").select(
+    return lookup(rows.drop("embedding"), linked, ["digest"], "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("least", "vec_id").alias("component_id"),
@@ -178,7 +179,7 @@ def _links_by_tile(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> Da
         return _link_tile(tile.combine_chunks().to_batches()[0], min_cosine, min_shared)
 
     return (
-        attach(entries, lists, ["width", "pivot"])
+        lookup(entries, lists, ["width", "pivot"])
         .withColumn("block", F.pmod(F.hash("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile", F.sort_array(F.array("block", "other")))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from clinicstar.llm.support.arrays import changes, distinct, owners, tagged, totals
 from clinicstar.llm.support.batches import Columns, with_text_columns
 from clinicstar.llm.support.learning import balanced_sample, fit_logistic
-from clinicstar.llm.support.tables import attach
 from clinicstar.llm.support.words import Words, joined, utf8
+from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "#$%&*+<=>@\\^_|~", "\n")
@@ -116,7 +116,7 @@ def score_quality(
     # Each path is compared with, and shrunk toward, what the rest of its host suggests.
     elsewhere = _shrunk(host_n - n, host_good - good, F.lit(corpus), host_strength)
     path_strength = _prior_strength(
-        attach(paths, hosts, ["host"]).where(host_n > n), n, good, elsewhere
+        lookup(paths, hosts, ["host"]).where(host_n > n), n, good, elsewhere
     )
 
     own = F.col("text_score")
@@ -126,7 +126,7 @@ def score_quality(
     pull = 1 / (1 / path_strength + 1 / (host_strength + host_n - n))
     path_prior = F.coalesce(_shrunk(n - 1, good - own, elsewhere, pull), host_prior)
     site_log_odds = F.log((path_prior + _SITE_DOUBT) / (1 - path_prior + _SITE_DOUBT))
-    return attach(attach(judged, hosts, ["host"], "left"), paths, ["host", "path"], "left").select(
+    return lookup(lookup(judged, hosts, ["host"], "left"), paths, ["host", "path"], "left").select(
         "doc_id",
         _sigmoid(F.col("evidence") + site_log_odds).alias("score"),
         "text_score",

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.llm.support.tables import attach
 from clinicstar.operators.components import connected_components
 from clinicstar.operators.sizing import is_small
+from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
 
@@ -45,13 +45,13 @@ def components(links: DataFrame) -> DataFrame:
 
 def with_component(nodes: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
     """Add the ``component`` of column ``node``. A node without links is its own."""
-    labelled = attach(nodes, labels.withColumnRenamed("node", node), [node], "left")
+    labelled = lookup(nodes, labels.withColumnRenamed("node", node), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def with_least(nodes: DataFrame, labels: DataFrame, value: str) -> DataFrame:
     """Add ``least``, the smallest ``value`` in the component of each node."""
-    linked = attach(nodes.select("node", value), labels, ["node"])
+    linked = lookup(nodes.select("node", value), labels, ["node"])
     least = stage(linked.groupBy("component").agg(F.min(value).alias("least")))
-    labelled = attach(with_component(nodes, labels), least, ["component"], "left")
+    labelled = lookup(with_component(nodes, labels), least, ["component"], "left")
     return labelled.withColumn("least", F.coalesce("least", value))

@@ -44,7 +44,7 @@ def spare_name(docs: DataFrame, name: str) -> str:
 def attach(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a stored table to ``rows``: broadcast if it is small, else with hot keys salted."""
+    """A ``lookup`` for rows that are too costly to shuffle for the sake of a small stored table."""
     if is_small(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return lookup(rows, stored, keys, how)
