@@ -32,7 +32,6 @@ from clinicstar.llm.support.arrays import (
 from clinicstar.llm.support.batches import Columns, map_pieces, per_text, valid_text
 from clinicstar.llm.support.tables import (
     DOC_KEY,
-    attach,
     join_docs,
     keyed_texts,
     spare_name,
@@ -169,9 +168,9 @@ def _shared_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     window = "struct<min_hash long, tree int, centre int, first int, last int>"
     build = partial(_compact_windows, rule=rule)
     stored = stage(map_pieces(keyed_texts(docs), build, f"doc {DOC_KEY}, windows array<{window}>"))
-    hashes = stored.select(F.explode("windows.min_hash").alias("min_hash"))
+    hashes = stored.select(F.explode(F.array_distinct("windows.min_hash")).alias("min_hash"))
     shared = stage(hashes.groupBy("min_hash").count().where("count > 1").select("min_hash"))
-    return attach(stored.select("doc", F.inline("windows")), shared, ["min_hash"], "semi")
+    return lookup(stored.select("doc", F.inline("windows")), shared, ["min_hash"], "semi")
 
 
 @stored_result
@@ -185,7 +184,7 @@ def _collisions(docs: DataFrame, rule: PassageRule) -> DataFrame:
         .where("origin.doc != latest")
         .drop("latest")
     )
-    return attach(windows, origins, ["min_hash"]).where(own != F.col("origin")).drop("min_hash")
+    return lookup(windows, origins, ["min_hash"]).where(own != F.col("origin")).drop("min_hash")
 
 
 def _candidates(collisions: DataFrame, rule: PassageRule) -> DataFrame:
@@ -345,7 +344,7 @@ def _unexplained_starts(collisions: DataFrame, verified: DataFrame, rule: Passag
         F.struct("origin.doc", F.sequence("origin.first", "origin.last").alias("starts")),
     )
     return (
-        attach(collisions.where("tree = 0"), stage(verified), ["doc"], "left")
+        lookup(collisions.where("tree = 0"), stage(verified), ["doc"], "left")
         .where(~is_cut(F.col("first"), F.col("last")))
         .select(F.inline(sides))
         .groupBy("doc")
@@ -363,7 +362,7 @@ def _exact_spans(docs: DataFrame, starts: DataFrame, rule: PassageRule) -> DataF
         .where("earliest != latest")
         .drop("latest")
     )
-    return attach(passages, holders, ["passage"]).select(
+    return lookup(passages, holders, ["passage"]).select(
         "doc",
         "start",
         (F.col("start") + rule.words).alias("end"),

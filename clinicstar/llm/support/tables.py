@@ -1,10 +1,11 @@
 """Identify documents, and join what was found about them back on without piling up hot keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstar.operators.sizing import is_small
@@ -15,6 +16,8 @@ Options = ParamSpec("Options")
 
 DOC_KEY = "struct<unnumbered: boolean, id: bigint, digest: bigint>"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def doc_key() -> Column:
     """Tells documents apart even if ids are null or repeated. Sorts by id, null last.
@@ -64,15 +67,26 @@ def texts_with(docs: DataFrame, stored: DataFrame) -> DataFrame:
     return join_docs(texts, stored).withColumn("doc", doc_key()).drop("doc_id")
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once it is stored, not at some later collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def stored_result(
     build: Callable[Concatenate[DataFrame, Options], DataFrame],
 ) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
-    """Make a function store its result and remove the tables that it staged on the way."""
+    """Make a function store its result, and free the disk space that it used on the way."""
 
     @wraps(build)
     def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
         folder = scratch_folder(rows.sparkSession)
-        with scratch_scope():
+        with scratch_scope(), _prompt_shuffle_cleanup(rows.sparkSession):
             result = build(rows, *args, **kwargs)
             result.write.mode("append").parquet(folder)
         return rows.sparkSession.read.schema(result.schema).parquet(folder)
