@@ -5,14 +5,14 @@ it is more common among true matches (*m*) than among strangers (*u*). *u* is me
 pairs and, for equal values, on how common the value is, so a stand-in birth date proves little. *m*
 and the number of matches are learned without labels by expectation maximisation.
 
-Candidates are all pairs with at most one slip in the name and one in the birth date, whatever the
-gender. To reach further than that rule, each record is also compared with its neighbours in three
-sort orders. Records that agree in all three fields are linked to the first of them, which stands
-for them in all other pairs.
+Every pair is scored whose names are two slips apart and whose birth dates are equal, or that has one
+slip in each, whatever the genders. A slip in a name adds, drops or replaces a letter. Swapped
+letters or words do not count, because names are blocked by their letters regardless of order.
+Records that agree in all three fields are paired with the first of them, which stands for them in
+all other pairs.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from clinicstar.operators.frames import union_all
 from clinicstar.operators.running import Earlier, running
-from clinicstar.operators.similarity import one_edit_pairs
 from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage, stage_all
 
@@ -35,6 +34,8 @@ GRADES = {
 _FIELDS = list(GRADES)
 _SIMILAR_EDITS = 3
 _EM_STEPS = 100
+# Folding all scripts into this many classes bounds the keys of a name, however long it is.
+_LETTER_CLASSES = 61
 
 
 @dataclass(frozen=True)
@@ -50,23 +51,27 @@ class LinkageModel:
         return self.prior + evidence - F.col("log_u")
 
 
-def link_patients(patients: DataFrame, min_probability: float = 0.01) -> DataFrame:
-    """Pairs of cleaned patients with their grades and ``match_probability``, likeliest first."""
+def link_patients(patients: DataFrame, min_probability: float = 0.0) -> DataFrame:
+    """Pairs of cleaned patients with their grades, ``match_probability`` and ``match_rank``.
+
+    All scored pairs are returned unless ``min_probability`` is raised. ``records_a`` and
+    ``records_b`` count the identical records that each side stands for.
+    """
     letters = F.trim(F.regexp_replace(F.lower("patient_name"), r"[^\p{L}\p{M}\p{N}]+", " "))
     gender = F.when(F.col("gender").isin("M", "F"), F.col("gender"))
     people = stage(patients.select("patient_id", letters, "dob", gender).toDF("id", *_FIELDS))
     tables = stage_all(
         {
-            "distinct": people.groupBy(_FIELDS).agg(F.min("id").alias("id")),
-            "name": people.groupBy("name").agg(F.min("id").alias("name_id"), _count("name")),
-            "dob": people.groupBy("dob").agg(_count("dob")),
+            "distinct": people.groupBy(_FIELDS).agg(F.min("id").alias("id"), _count("records")),
+            "name": people.groupBy("name").agg(_count("same_name")),
+            "dob": people.groupBy("dob").agg(_count("same_dob")),
         }
     )
     pairs = stage_all(
         {
             "records": lookup(lookup(people, tables["name"], ["name"]), tables["dob"], ["dob"]),
-            "candidates": _candidates(people, tables["distinct"], tables["name"]),
-            "strangers": _neighbours(people, [], F.xxhash64("id")),
+            "candidates": _candidates(people, tables["distinct"]),
+            "strangers": _strangers(people),
         }
     )
     size = people.count()
@@ -79,6 +84,8 @@ def link_patients(patients: DataFrame, min_probability: float = 0.01) -> DataFra
     return running(likely, [], order, {"better": Earlier.count()}, descending=True).select(
         F.col("a").alias("patient_id_a"),
         F.col("b").alias("patient_id_b"),
+        "records_a",
+        "records_b",
         *(F.get(F.lit(list(GRADES[f])), f).alias(f"{f}_agreement") for f in _FIELDS),
         "match_weight",
         "match_probability",
@@ -86,8 +93,8 @@ def link_patients(patients: DataFrame, min_probability: float = 0.01) -> DataFra
     )
 
 
-def _count(field: str) -> Column:
-    return F.count("*").alias(f"same_{field}")
+def _count(name: str) -> Column:
+    return F.count("*").alias(name)
 
 
 def _date_keys(dob: Column) -> Column:
@@ -97,31 +104,47 @@ def _date_keys(dob: Column) -> Column:
     return F.array([F.xxhash64(F.lit(kind), *kept) for kind, kept in enumerate(parts)])
 
 
-def _neighbours(records: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    sortable = records.select(*keys, order.alias("place"), F.col("id").alias("a"))
-    paired = running(sortable, keys, ["place", "a"], {"b": Earlier.nearest("a")})
-    return paired.select("a", "b").dropna()
+def _strangers(people: DataFrame) -> DataFrame:
+    """Pair each record with its neighbour in a random order."""
+    shuffled = people.select(F.xxhash64("id").alias("place"), F.col("id").alias("a"))
+    return running(shuffled, [], ["place", "a"], {"b": Earlier.nearest("a")})["a", "b"].dropna()
+
+
+def _blocks(distinct: DataFrame) -> DataFrame:
+    """The keys of each record, one of which it shares with every record that is close enough.
+
+    A name's key is the sum of the codes of its letters, less those of up to two of them.
+    """
 
+    def code(letter: Column) -> Column:
+        return F.shiftright(F.xxhash64(F.ascii(letter) % _LETTER_CLASSES), 24)
 
-def _candidates(people: DataFrame, distinct: DataFrame, names: DataFrame) -> DataFrame:
-    copies = lookup(people.withColumnRenamed("id", "b"), distinct, _FIELDS)
-    # Distinct records with one name and date key differ in one part of the date, so they are few.
-    keyed = lookup(distinct, names, ["name"]).select(
-        "name_id", F.explode(_date_keys(F.col("dob"))).alias("date_key"), "id"
+    codes, kinds, total = F.col("codes"), F.col("kinds"), F.col("total")
+    letters = F.regexp_extract_all("name", F.lit(r"\S"), 0)
+    summary = {
+        "total": F.aggregate(codes, F.lit(0).cast("bigint"), lambda so_far, each: so_far + each),
+        "kinds": F.array_append(F.array_distinct(codes), F.lit(0).cast("bigint")),
+    }
+    coded = distinct.withColumn("codes", F.transform(letters, code)).withColumns(summary)
+    names = stage(coded.select("id", "dob", total, kinds))
+    less_one = names.select("*", F.posexplode(kinds).alias("place", "first"))
+    near_date = less_one.withColumn("date_key", F.explode(_date_keys(F.col("dob"))))
+    less_two = less_one.withColumn("second", F.explode(F.slice(kinds, 1, F.col("place") + 1)))
+    return near_date.selectExpr("xxhash64(date_key, total - first) AS block", "id").union(
+        less_two.selectExpr("xxhash64(dob, total - first - second)", "id")
     )
-    close_names = stage(one_edit_pairs(names, "name_id", "name")).toDF("name_id", "close_id")
-    renamed = lookup(keyed, close_names, ["name_id"]).select("close_id", "date_key", "id")
-    block = ["name_id", "date_key"]
-    near = keyed.union(renamed).toDF(*block, "a").join(keyed.toDF(*block, "b"), block)
-    found = [
-        copies.selectExpr("id AS a", "b"),
-        near.select("a", "b"),
-        _neighbours(distinct, ["dob"], F.col("name")),
-        _neighbours(distinct, ["dob"], F.reverse("name")),
-        _neighbours(distinct, ["name"], F.col("dob")),
-    ]
-    ordered = union_all(found).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return ordered.where("a < b").distinct()
+
+
+def _candidates(people: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs ``a < b``, with the number of identical records that each side stands for."""
+    copies = lookup(people.withColumnRenamed("id", "b"), distinct, _FIELDS).where("id < b")
+    blocks = _blocks(distinct)
+    # The planner takes exploded rows for no bigger than their source and would broadcast them.
+    near = blocks.toDF("block", "a").hint("merge").join(blocks.toDF("block", "b"), "block")
+    pairs = near.where("a < b").select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(distinct.select("id", "records").toDF(side, f"records_{side}"), side)
+    return union_all([pairs, copies.selectExpr("id AS a", "b")]).fillna(1)
 
 
 def _grade(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -152,7 +175,7 @@ def _grade(pairs: DataFrame, records: DataFrame) -> DataFrame:
         (F.array_position(F.array(*passed, F.lit(True)), True) - 1).cast("int").alias(field)
         for field, passed in tests.items()
     ]
-    return both.select("a", "b", *grades, "x.same_name", "x.same_dob")
+    return both.select(*pairs.columns, *grades, "x.same_name", "x.same_dob")
 
 
 def _log_u(strangers: DataFrame, size: int) -> Column:

@@ -54,6 +54,11 @@ def treatment_demand_forecast(
     return backtest(daily_demand(treatments), first_day, days)
 
 
-def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of patient records ranked by the learned chance that they are one person."""
-    return link_patients(clean_feeds(spark, data_dir).patients)
+def probabilistic_patient_linkage(
+    spark: SparkSession, data_dir: str, min_probability: float = 0.0
+) -> DataFrame:
+    """Pairs of patient records ranked by the learned chance that they are one person.
+
+    Every scored pair is listed. Raise ``min_probability`` for a shorter list to review.
+    """
+    return link_patients(clean_feeds(spark, data_dir).patients, min_probability)
