@@ -2,7 +2,7 @@
 
 The model is one straight line per kind, fitted through the medians of the shortest, middle and
 longest third of its treatments (Tukey's resistant line). The odd charges that it is meant to expose
-therefore do not bend it, and a flat tariff comes out flat.
+therefore do not bend it. The fewer treatments a kind has, the more it follows the overall slope.
 """
 
 from dataclasses import dataclass
@@ -17,8 +17,8 @@ from clinicstar.sources.tables import replace_table
 
 # Kinds are stripped, so none can have this name. Its line covers all treatments.
 _ANY_KIND = " any "
-# With fewer treatments than this a slope would be mostly noise.
-_ROWS_FOR_A_SLOPE = 12
+# A kind's slope is drawn toward the overall one, which counts as this many of its treatments.
+_PRIOR_ROWS = 6
 
 
 def _kind() -> Column:
@@ -49,9 +49,15 @@ class CostModel:
             F.count("*").alias("size"),
         )
         rise = F.try_divide(F.max_by("y", "x") - F.min_by("y", "x"), F.max("x") - F.min("x"))
-        slope = F.greatest(F.when(F.sum("size") >= _ROWS_FOR_A_SLOPE, rise), F.lit(0.0))
-        intercept = F.avg("y") - slope * F.avg("x")
-        return cls(medians.groupBy("kind").agg(intercept.alias("intercept"), slope.alias("slope")))
+        kinds = stage(
+            medians.groupBy("kind")
+            .agg(F.greatest(rise, F.lit(0.0)), F.avg("x"), F.avg("y"), F.sum("size"))
+            .toDF("kind", "rise", "x", "y", "size")
+        )
+        overall = kinds.where(F.col("kind") == _ANY_KIND).select("rise").scalar()
+        slope = F.col("rise") + (overall - F.col("rise")) * _PRIOR_ROWS / (F.col("size") + _PRIOR_ROWS)
+        sloped = kinds.withColumn("slope", slope)
+        return cls(sloped.selectExpr("kind", "y - slope * x AS intercept", "slope"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CostModel":

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,10 +13,6 @@ from clinicstar.plans.star import with_treatment_totals
 from clinicstar.schema import APPOINTMENTS, TREATMENTS
 from clinicstar.sources.scratch import stage
 
-# k-means runs on the weighted centres of grid cells, so its cost does not grow with the patients.
-# The grid is refined only if it would leave too few cells to tell the segments apart.
-_CELLS_PER_DEVIATION = (8, 10**9)
-_CELLS_PER_SEGMENT = 20
 _RESTARTS = 4
 
 
@@ -38,17 +33,8 @@ def segment_patients(usage: DataFrame, segments: int = 5, seed: int = 0) -> Data
     features = _standard_scores(
         usage, [F.col("birth_year"), F.log1p("visit_count"), F.log1p("total_cost")]
     )
-    for resolution in _CELLS_PER_DEVIATION:
-        cells = usage.groupBy([F.floor(feature * resolution) for feature in features]).agg(
-            F.array([F.avg(feature) for feature in features]).alias("centre"),
-            F.count("*").alias("weight"),
-        )
-        cells = stage(cells.select("centre", "weight"))
-        if (cell_count := cells.count()) >= _CELLS_PER_SEGMENT * segments:
-            break
-    if cell_count < 2:
-        return usage.withColumn("segment", F.lit(0).cast("bigint"))
-    centres = sorted(centre.tolist() for centre in _best_centres(cells, cell_count, segments, seed))
+    distinct = usage.groupBy(F.array(features).alias("point")).agg(F.count("*").alias("weight"))
+    centres = _best_centres(stage(distinct), segments, seed)
 
     def distance(centre: list[float]) -> Column:
         return sum((feature - mean) ** 2 for feature, mean in zip(features, centre, strict=True))
@@ -66,13 +52,14 @@ def _standard_scores(rows: DataFrame, values: list[Column]) -> list[Column]:
     ]
 
 
-def _best_centres(cells: DataFrame, cell_count: int, segments: int, seed: int) -> list[np.ndarray]:
-    points = cells.withColumn("features", array_to_vector("centre"))
-    # Among few points the default seeding may find fewer than k centres, on which Spark fails.
-    seeding = "k-means||" if cell_count >= _CELLS_PER_SEGMENT * segments else "random"
-    learner = partial(
-        KMeans, k=min(segments, cell_count), weightCol="weight", initMode=seeding, initSteps=3
-    )
-    attempts = [learner(seed=seed + attempt, maxIter=30, tol=0.01) for attempt in range(_RESTARTS)]
-    fits = side_by_side(cells.sparkSession, [partial(each.fit, points) for each in attempts])
-    return min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+def _best_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """Weighted k-means on the distinct feature points, from several random starts."""
+    k = min(segments, points.count())
+    if k < 2:
+        return [[0.0, 0.0, 0.0]]
+    vectors = points.withColumn("features", array_to_vector("point"))
+    learner = partial(KMeans, k=k, weightCol="weight", initMode="random", maxIter=30, tol=0.01)
+    attempts = [learner(seed=seed + attempt) for attempt in range(_RESTARTS)]
+    fits = side_by_side(points.sparkSession, [partial(each.fit, vectors) for each in attempts])
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())

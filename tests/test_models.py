@@ -43,6 +43,14 @@ def test_an_absurd_charge_does_not_bend_the_cost_model(spark):
     assert rows_of(untrained.score(unseen), "predicted_cost") == [(0.0,), (0.0,)]
 
 
+def test_a_kind_follows_its_own_slope_the_more_treatments_it_has(spark):
+    schema = "treatment_id int, treatment_type string, duration_minutes double, cost double"
+    rows = [(0, "usual", float(n % 100), 2.0 * (n % 100)) for n in range(3000)]
+    rows += [(0, f"flat {size}", float(n), 50.0) for size in (11, 12, 13, 99) for n in range(size)]
+    slopes = dict(rows_of(CostModel.fit(table(spark, schema, rows)).lines, "kind", "slope"))
+    assert 1 > slopes["flat 11"] > slopes["flat 12"] > slopes["flat 13"] > 0.5 > slopes["flat 99"]
+
+
 def test_risk_scores_rank_future_frequent_visitors_first(spark, medium_dir, tmp_path):
     scored = predictions.frequent_visitor_model(spark, medium_dir, str(tmp_path)).toPandas()
     visits = shared("visits", medium_dir)
@@ -145,6 +153,30 @@ def test_linkage_recovers_planted_registrations(spark):
     assert (likely.name_agreement.ne("equal") & likely.dob_agreement.ne("equal")).any()
 
 
+@pytest.mark.parametrize("strangers_per_date", [1, 100])
+def test_linkage_finds_pairs_that_disagree_everywhere_among_any_strangers(spark, strangers_per_date):
+    """All people are made up."""
+    chance = random.Random(5)
+
+    def name() -> str:
+        return " ".join("".join(chance.sample(string.ascii_lowercase, 7)) for _ in range(2))
+
+    dates = [date(1950 + number, 3, 14) for number in range(20)]
+    people = [(number, name(), dob, "F") for number, dob in enumerate(dates)]
+    for number, spelled, dob, _ in people[:]:
+        swapped = spelled[1] + spelled[0] + spelled[2:]
+        people.append((100 + number, swapped, dob.replace(day=15), "M"))
+        people.append((200 + number, f"é{spelled[1:-1]}é", dob, None))
+    people += [(300, *people[0][1:]), (301, *people[0][1:])]
+    people += [(1000 + n, name(), dob, "M") for n, dob in enumerate(dates * strangers_per_date)]
+    patients = table(spark, "patient_id long, patient_name string, dob date, gender string", people)
+    found = rows_of(link_patients(patients), "patient_id_a", "patient_id_b", "records_a")
+    planted = [(n, n + copy, 1 if n else 3) for n in range(20) for copy in (100, 200)]
+    among_known = [pair for pair in found if pair[1] < 1000]
+    assert_same_rows(among_known, [*planted, (0, 300, 1), (0, 301, 1)])
+    assert len(found) - len(among_known) <= strangers_per_date / 10
+
+
 @pytest.mark.parametrize(
     ("query", "score"),
     [
