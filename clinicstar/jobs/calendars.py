@@ -5,18 +5,34 @@ further than the patient's next month with a visit, and revising it needs nothin
 previous such month. A stand-in patient is in every delivery, but their history is not sorted again.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicstar.jobs.deliveries import SettledFeed
 from clinicstar.operators.frames import sum_or_zero, union_all
 from clinicstar.operators.sizing import stage_for_probing
 from clinicstar.plans.star import with_previous_visit
+from clinicstar.schema import APPOINTMENTS
+from clinicstar.sources.changelog import Tally
 from clinicstar.sources.scratch import stage
 
 PATIENT_MONTH = ["patient_id", "appointment_month"]
 
 
+class SettledCalendars(SettledFeed):
+    """The cleaned appointments, with a tally of each patient's months."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, APPOINTMENTS)
+        schema = "patient_id bigint, appointment_month string"
+        self.by_month = Tally(spark, f"{root}/appointments_by_month", schema)
+
+    def absorb(self, raw: DataFrame, version: int) -> DataFrame:
+        changes = super().absorb(raw, version)
+        self.by_month.add(version, changes)
+        return changes
+
+
 class CalendarRevision:
     """The part of the calendars that one ``version`` of the cleaned appointments bears on.
 
@@ -24,12 +40,11 @@ class CalendarRevision:
     for those whose appointments have been orphans so far.
     """
 
-    def __init__(self, appointments: SettledFeed, patients: DataFrame, version: int):
+    def __init__(self, appointments: SettledCalendars, patients: DataFrame, version: int):
         self._appointments = appointments
         self._version = version
         changed = appointments.changes(version).selectExpr(*PATIENT_MONTH, "true AS has_change")
-        ids = patients.select("patient_id")
-        filled = appointments.tally(*PATIENT_MONTH, before=version + 1, at_least_for=ids)
+        filled = appointments.by_month.matching(patients.select("patient_id"), version + 1)
         months = (
             union_all([filled, changed])
             .groupBy(PATIENT_MONTH)

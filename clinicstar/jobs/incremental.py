@@ -1,7 +1,8 @@
 """Keep a stored star current by merging deliveries into it.
 
 After each merge the star equals a full refresh over all rows so far, load times aside. A merge
-scans the stored tables but aggregates and writes only what the delivery touches.
+reads the stored rows in the id ranges and months that the delivery touches, and writes only what
+changes. What depends on all rows, the doctors and the cost percentile, comes from stored tallies.
 """
 
 from functools import partial
@@ -11,49 +12,70 @@ from pyspark.sql import functions as F
 
 from clinicstar.concurrency import shared_property, side_by_side
 from clinicstar.functions.clock import utc_now
-from clinicstar.jobs.calendars import CalendarRevision
+from clinicstar.jobs.calendars import CalendarRevision, SettledCalendars
 from clinicstar.jobs.deliveries import DeliveryCount, SettledFeed
 from clinicstar.operators.dedup import keep_last
 from clinicstar.operators.frames import union_all
 from clinicstar.operators.percentiles import exact_percentile
 from clinicstar.operators.skew import lookup
 from clinicstar.plans import star
-from clinicstar.plans.linking import CleanFeeds
+from clinicstar.plans.linking import LinkedRows
 from clinicstar.plans.totals import ADDITIVE_TOTALS, add_up, total_changes
-from clinicstar.schema import DIM_APPOINTMENT, FEEDS, STAR_TABLES, TREATMENTS, Table
-from clinicstar.sources.changelog import ChangeLog
+from clinicstar.schema import (
+    AMOUNT,
+    APPOINTMENTS,
+    DIM_APPOINTMENT,
+    FACT_TREATMENT,
+    PATIENTS,
+    STAR_TABLES,
+    TREATMENTS,
+    Table,
+)
+from clinicstar.sources.changelog import ChangeLog, Tally
 from clinicstar.sources.scratch import stage
 from clinicstar.sources.tables import Tables
 
 
+def _stored_table(spark: SparkSession, root: str, table: Table) -> ChangeLog:
+    # With the outliers on pages of their own, statistics find the costs that a threshold passes.
+    order = ["is_high_cost_outlier", table.key] if table == FACT_TREATMENT else [table.key]
+    return ChangeLog(spark, f"{root}/{table.name}", table.exact_schema, [table.key], sort_by=order)
+
+
 class IncrementalStar:
     """A star under ``root``, beside the cleaned feeds in which orphans wait for their parents."""
 
     def __init__(self, spark: SparkSession, root: str, visit_threshold: int = star.VISIT_THRESHOLD):
         self.spark = spark
         self.visit_threshold = visit_threshold
-        self.feeds = {feed.name: SettledFeed(spark, root, feed) for feed in FEEDS}
-        self.tables = {
-            table.name: ChangeLog(spark, f"{root}/{table.name}", table.exact_schema, [table.key])
-            for table in STAR_TABLES
+        self.feeds = {
+            PATIENTS.name: SettledFeed(spark, root, PATIENTS),
+            APPOINTMENTS.name: SettledCalendars(spark, root),
+            TREATMENTS.name: SettledFeed(spark, root, TREATMENTS),
         }
+        self.tables = {table.name: _stored_table(spark, root, table) for table in STAR_TABLES}
+        self.by_doctor = Tally(spark, f"{root}/visits_by_doctor", "doctor_id bigint")
+        self.by_cost = Tally(spark, f"{root}/treatments_by_cost", f"cost {AMOUNT}")
         self._deliveries = DeliveryCount(spark, f"{root}/deliveries")
 
     def merge(self, delivery: Tables) -> None:
         """Merge raw rows of the three feeds. All four tables change together, or none does."""
         with self._deliveries.next_version() as version:
-            absorb = partial(self._absorb, delivery, version)
+            changes = self._absorb(delivery, version)
             if version == 0:
                 # The first delivery is usually the whole history, and there is nothing to revise.
-                built = star.Star(CleanFeeds(delivery), self.visit_threshold)
-                steps = [absorb, *(partial(self._fill, built, table) for table in STAR_TABLES)]
+                built = star.Star(LinkedRows.of(changes), self.visit_threshold)
+                steps = [partial(self._fill, built, table) for table in STAR_TABLES]
             else:
-                merge = _Merge(self, absorb(), version)
+                merge = _Merge(self, changes, version)
                 steps = [merge.revise_patients, merge.revise_visits, merge.revise_facts]
             side_by_side(self.spark, steps)
 
     def _fill(self, built: star.Star, table: Table) -> None:
-        self.tables[table.name].overwrite_keys(0, built.table(table))
+        stored = self.tables[table.name]
+        stored.overwrite_keys(0, built.table(table))
+        if tally := {DIM_APPOINTMENT: self.by_doctor, FACT_TREATMENT: self.by_cost}.get(table):
+            tally.add(0, stored.changes(0))
 
     def _absorb(self, delivery: Tables, version: int) -> dict[str, DataFrame]:
         steps = [partial(feed.absorb, delivery[name], version) for name, feed in self.feeds.items()]
@@ -70,6 +92,7 @@ class _Merge:
 
     def __init__(self, stored: IncrementalStar, changes: Tables, version: int):
         self.feeds, self.tables = stored.feeds, stored.tables
+        self.by_doctor, self.by_cost = stored.by_doctor, stored.by_cost
         self.visit_threshold = stored.visit_threshold
         self.changes = changes
         self.version = version
@@ -146,16 +169,18 @@ class _Merge:
         totals = add_up(carried.unionByName(total_changes(self.fact_changes)))
         new = self.new_visits.join(totals, "appointment_id", "left")
         visits.revise(self.version, self.old_visits, new.fillna(0, star.TREATMENT_TOTALS))
-        on_duty = star.dim_doctor(visits.tally("doctor_id", before=self.version + 1))
-        doctors.revise(self.version, doctors.read(before=self.version), on_duty)
+        self.by_doctor.add(self.version, visits.changes(self.version))
+        moved = self.by_doctor.changes(self.version).select("doctor_id")
+        on_duty = star.dim_doctor(self.by_doctor.matching(moved, before=self.version + 1))
+        doctors.revise(self.version, self._stored("dim_doctor", moved), on_duty)
 
     def revise_facts(self) -> None:
         facts, changes = self.tables["fact_treatment"], self.fact_changes
-        tallies = facts.tally("cost", before=self.version).union(changes.select("cost", "sign"))
-        costs = stage(tallies.groupBy("cost").agg(F.sum("count").alias("count")).where("count > 0"))
+        self.by_cost.add(self.version, changes)
+        costs = stage(self.by_cost.read(before=self.version + 1))
         threshold = exact_percentile(costs, "cost", star.HIGH_COST_PERCENTILE, weight="count")
-        is_misflagged = F.col("is_high_cost_outlier") != star.is_high_cost(threshold)
-        misflagged = facts.read(self.version, is_misflagged)
+        flag, is_high = F.col("is_high_cost_outlier"), star.is_high_cost(threshold)
+        misflagged = facts.read(self.version, (flag & ~is_high) | (~flag & is_high))
         reflagged = misflagged.join(changes.where("sign = -1"), "treatment_id", "anti")
         old, new = (
             union_all([changes.where(F.col("sign") == sign), reflagged]) for sign in (-1, 1)

@@ -1,6 +1,7 @@
 """Clean the three feeds and tie each row to its parent."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
@@ -35,6 +36,24 @@ def with_fate(rows: DataFrame, *fates: Fate) -> DataFrame:
     return rows.where(F.col("fate").isin([fate.value for fate in fates]))
 
 
+@dataclass(frozen=True)
+class LinkedRows:
+    """What a star is built from, for feeds that are stored already cleaned."""
+
+    patients: DataFrame
+    visits: DataFrame
+    star_treatments: DataFrame
+
+    @classmethod
+    def of(cls, cleaned: Tables) -> "LinkedRows":
+        def with_parent_in(parents: DataFrame, feed: Table) -> DataFrame:
+            key = [feed.parent_key]
+            return stage(lookup(cleaned[feed.name], parents.select(key), key, "semi"))
+
+        visits = with_parent_in(cleaned[PATIENTS.name], APPOINTMENTS)
+        return cls(cleaned[PATIENTS.name], visits, with_parent_in(visits, TREATMENTS))
+
+
 class CleanFeeds:
     """The cleaned feeds, each worked out when it is first asked for.
 

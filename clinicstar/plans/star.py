@@ -11,7 +11,7 @@ from clinicstar.functions.clock import month_label, utc_now, wall_time
 from clinicstar.operators.frames import sum_or_zero
 from clinicstar.operators.percentiles import Percentile, exact_percentile
 from clinicstar.operators.running import Earlier, running
-from clinicstar.plans.linking import CleanFeeds
+from clinicstar.plans.linking import CleanFeeds, LinkedRows
 from clinicstar.schema import DIM_APPOINTMENT, DIM_PATIENT, STAR_TABLES, TREATMENTS, Table
 
 # A patient with more visits than this in one calendar month is a frequent visitor.
@@ -132,7 +132,7 @@ class Star:
 
     def __init__(
         self,
-        feeds: CleanFeeds,
+        feeds: CleanFeeds | LinkedRows,
         visit_threshold: int = VISIT_THRESHOLD,
         load_time: datetime | None = None,
     ):

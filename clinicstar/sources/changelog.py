@@ -2,22 +2,27 @@
 
 Plain Parquet cannot update a row, and rewriting a large table for each delivery would cost far
 more than the delivery. Each version is therefore a folder of the rows it adds (``sign`` 1) and the
-rows it withdraws (``sign`` -1), and a read takes each key's last entry. Every so often the state is
-written out whole, so that reads stay short.
+rows it withdraws (``sign`` -1), and a read takes each key's last entry. Files are sorted, and
+look-ups hand the ranges of their keys to the scan, so Parquet's statistics skip most of a long
+history. Once the changes amount to a good part of the table, its state is written out whole.
 
 Writing a version again replaces it, and reads can leave out a version and all later ones. A step
 that was interrupted can so be repeated from the state it first saw.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinicstar.concurrency import side_by_side
 from clinicstar.operators.dedup import keep_last
 from clinicstar.operators.diff import changed_rows
-from clinicstar.operators.sizing import fits_broadcast, source_bytes
+from clinicstar.operators.ranges import within_ranges_of
+from clinicstar.operators.sizing import fits_broadcast, is_small, source_bytes
 from clinicstar.operators.skew import HotGroups, lookup
 from clinicstar.sources.folders import Location
 from clinicstar.sources.tables import empty_table
@@ -26,14 +31,30 @@ _CHANGES, _BASE = "changes", "base"
 _COMMITTED = "_committed"
 # Broadcasting some keys beats a shuffle only if the table is at least this many times their size.
 _BROADCAST_GAIN = 10
+# Compacting only after this much growth keeps its cost proportional to what was delivered.
+_GROWTH_PER_BASE = 0.25
+# The unit in which Parquet skips rows.
+_ROWS_PER_PAGE = 2_000
 
 
 def _are_few(values: DataFrame, entries: DataFrame) -> bool:
     return _BROADCAST_GAIN * source_bytes(values) < source_bytes(entries) and fits_broadcast(values)
 
 
+def expired_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of a table that its latest base has made redundant, for retention to clear."""
+    names = Location(spark, folder).names(f"*-{{{_BASE},{_CHANGES}}}")
+    bases = (name for name in names if name.endswith(_BASE))
+    whole = (name for name in bases if Location(spark, f"{folder}/{name}/{_COMMITTED}").exists())
+    latest = max(whole, default="")
+    return [f"{folder}/{name}" for name in names if name < latest]
+
+
 class ChangeLog:
-    """The table at ``folder``, whose rows have the given ``schema`` and unique ``keys``."""
+    """The table at ``folder``, whose rows have the given ``schema`` and unique ``keys``.
+
+    Its files are sorted by ``sort_by``, or else by the keys.
+    """
 
     def __init__(
         self,
@@ -42,18 +63,19 @@ class ChangeLog:
         schema: str,
         keys: Sequence[str],
         versions_per_base: int = 20,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.versions_per_base = versions_per_base
+        self._sort_by = list(sort_by or keys)
         self._entry_type = StructType.fromDDL(f"{schema}, sign int, version bigint")
         self.columns = self._entry_type.names[:-2]
 
     def append(self, version: int, signed: DataFrame) -> None:
         """Store the rows that a version adds (``sign`` 1) and those it withdraws (-1)."""
-        is_base_due = version > 0 and version % self.versions_per_base == 0
-        if is_base_due and not self._is_committed(self._path(version, _BASE)):
+        if self._is_base_due(version):
             earlier = self.read(before=version).withColumn("sign", F.lit(1))
             self._write(earlier, self._path(version, _BASE), version - 1)
         self._write(signed, self._path(version, _CHANGES), version)
@@ -95,6 +117,9 @@ class ChangeLog:
         """
         compared = [name for name in values.columns if name not in carry]
         entries = self._entries(before)
+        if not is_small(entries):
+            steps = [partial(within_ranges_of, values, name) for name in compared]
+            entries = entries.where(reduce(and_, side_by_side(self.spark, steps)))
         if _are_few(values, entries):
             wanted = entries.join(F.broadcast(values.distinct()), compared)
         else:
@@ -102,27 +127,16 @@ class ChangeLog:
             wanted = lookup(entries, values.distinct(), compared, hot=hot)
         return self._resolve(wanted, *carry)
 
-    def tally(
-        self, *columns: str, before: int | None = None, at_least_for: DataFrame | None = None
-    ) -> DataFrame:
-        """The ``count`` of stored rows for each value of the columns, without resolving any row.
-
-        Rows that agree with no row of ``at_least_for`` are left out where that saves work.
-        """
-        entries = self._entries(before)
-        if at_least_for is not None and _are_few(at_least_for, entries):
-            entries = entries.join(F.broadcast(at_least_for), at_least_for.columns, "semi")
-        return entries.groupBy(*columns).agg(F.sum("sign").alias("count")).where("count > 0")
-
-    def expired_folders(self) -> list[str]:
-        """The folders that the latest base has made redundant, for a retention job to clear."""
-        oldest_needed = min(self._live_folders(None), default="")
-        folders = (f"{self.folder}/{name}" for name in Location(self.spark, self.folder).names())
-        return [folder for folder in folders if folder < oldest_needed]
+    def _is_base_due(self, version: int) -> bool:
+        if version % self.versions_per_base or len(live := self._live_folders(version)) < 2:
+            return False
+        newer, oldest = (source_bytes(self._scan(part)) for part in (live[:-1], live[-1:]))
+        return newer >= _GROWTH_PER_BASE * oldest
 
     def _write(self, signed: DataFrame, folder: str, version: int) -> None:
         entries = signed.withColumn("version", F.lit(version)).to(self._entry_type)
-        entries.write.mode("overwrite").parquet(folder)
+        writer = entries.sortWithinPartitions(self._sort_by).write.mode("overwrite")
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         Location(self.spark, f"{folder}/{_COMMITTED}").touch()
 
     def _path(self, version: int, kind: str) -> str:
@@ -154,3 +168,22 @@ class ChangeLog:
     def _resolve(self, entries: DataFrame, *carry: str) -> DataFrame:
         latest = keep_last(entries, self.keys, F.expr("version * 4 + sign"))
         return latest.where("sign = 1").select(*self.columns, *carry)
+
+
+class Tally(ChangeLog):
+    """The ``count`` of another table's rows for each value of the columns in ``schema``.
+
+    Each version stores only by how much the counts moved, so the rows are never counted again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        super().__init__(spark, folder, f"{schema}, count bigint", StructType.fromDDL(schema).names)
+
+    def add(self, version: int, signed: DataFrame) -> None:
+        """Count the rows that a version of the other table added and withdrew."""
+        moves = signed.groupBy(self.keys).agg(F.sum("sign").alias("count"))
+        self.overwrite_keys(version, moves.where("count != 0"))
+
+    def _resolve(self, entries: DataFrame, *carry: str) -> DataFrame:
+        counts = entries.groupBy(*self.keys, *carry).agg(F.sum("count").alias("count"))
+        return counts.where("count > 0").select(*self.columns, *carry)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstar.functions.clock import MICROS_PER_MINUTE, micros_between, minutes_between
-from clinicstar.jobs.calendars import PATIENT_MONTH, CalendarRevision
+from clinicstar.jobs.calendars import PATIENT_MONTH, CalendarRevision, SettledCalendars
 from clinicstar.jobs.deliveries import SettledFeed
 from clinicstar.operators.dedup import top_per_group
 from clinicstar.plans.cleaning import valid_rows
@@ -131,6 +131,10 @@ class OverlapAlerts(_AlertJob):
         " overlap_minutes double, appointment_month string"
     )
 
+    def __init__(self, spark: SparkSession, root: str, raw_patients: DataFrame):
+        super().__init__(spark, root, raw_patients)
+        self._appointments = SettledCalendars(spark, root)
+
     def apply_changes(self, changes: DataFrame, version: int) -> None:
         concerned = changes.select("patient_id").distinct().join(self._patients, "patient_id")
         long_known = stage(concerned).withColumn("is_new", F.lit(False))

@@ -1,7 +1,7 @@
 """Clean treatments and watch feed quality as rows arrive.
 
-Both jobs aggregate in Spark's state store and store only the rows that a batch changed, so a batch
-never reads the stored table. ``build_session`` keeps that state on disk, in RocksDB.
+Both jobs aggregate in Spark's state store and store only the rows that a batch changed. The stored
+table is read only to compact it. ``build_session`` keeps the state on disk, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,19 +1,19 @@
 """Stored tables that follow the feeds through time."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from clinicstar.jobs.backfill import MonthlyAppointments
-from clinicstar.jobs.calendars import CalendarRevision
+from clinicstar.jobs.calendars import CalendarRevision, SettledCalendars
 from clinicstar.jobs.corrections import CorrectedTreatments
-from clinicstar.jobs.deliveries import SettledFeed
 from clinicstar.jobs.incremental import IncrementalStar
 from clinicstar.operators.frames import as_doubles
 from clinicstar.queries.changes import month_backfill, star_snapshot_diff
 from clinicstar.schema import APPOINTMENTS, STAR_TABLES
-from clinicstar.sources.changelog import ChangeLog
+from clinicstar.sources.changelog import ChangeLog, Tally, expired_folders
 from clinicstar.sources.tables import read_feeds, received
 from tests.support import assert_matches, assert_same_rows, raw_feed, rows_of, sql_result, table
 
@@ -22,7 +22,9 @@ CUT = date(2025, 7, 1)
 
 def test_a_change_log_follows_updates_and_deletions_across_bases(spark, tmp_path):
     schema = "id int, owner int"
-    log = ChangeLog(spark, str(tmp_path), schema, ["id"], versions_per_base=2)
+    log = ChangeLog(spark, f"{tmp_path}/rows", schema, ["id"], versions_per_base=2)
+    owners = Tally(spark, f"{tmp_path}/owners", "owner int")
+    owners.versions_per_base = 2
     states = [
         [(1, 7), (2, 7)],
         [(1, 8), (2, 7)],
@@ -33,12 +35,20 @@ def test_a_change_log_follows_updates_and_deletions_across_bases(spark, tmp_path
     seven = table(spark, "owner int", [(7,)])
     for version, state in enumerate(states):
         log.revise(version, log.read(before=version), table(spark, schema, state))
+        owners.add(version, log.changes(version))
         assert_same_rows(rows_of(log.read()), state)
+        assert dict(rows_of(owners.read())) == Counter(owner for _, owner in state)
         assert_same_rows(rows_of(log.matching(seven)), [row for row in state if row[1] == 7])
     assert_same_rows(rows_of(log.read(before=4)), states[3])
     assert_same_rows(rows_of(log.changes(1)), [(1, 7, -1), (1, 8, 1)])
-    assert rows_of(log.tally("owner")) == [(7, 1)]
-    assert {Path(folder).name[9] for folder in log.expired_folders()} == set("0123")
+    assert {Path(folder).name[9] for folder in expired_folders(spark, log.folder)} == set("0123")
+
+
+def test_small_changes_do_not_get_a_large_table_rewritten(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "id bigint", ["id"], versions_per_base=2)
+    for version, size in enumerate([100_000, 1, 1, 100_000, 1]):
+        log.overwrite_keys(version, spark.range(size))
+    assert [path.name for path in tmp_path.glob("*-base")] == ["0000000004-base"]
 
 
 def test_each_merge_equals_a_full_refresh_and_a_failed_or_repeated_one_changes_nothing(
@@ -59,7 +69,7 @@ def test_each_merge_equals_a_full_refresh_and_a_failed_or_repeated_one_changes_n
 
     stored().merge(earlier)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
-        patch.setattr(ChangeLog, "tally", unreachable)
+        patch.setattr(Tally, "read", unreachable)
         stored().merge(later)
     assert_star_as_of(str(CUT))
     stored().merge(later)
@@ -73,7 +83,7 @@ def test_a_change_reaches_only_as_far_as_the_next_month_with_a_visit(spark, tmp_
         day = f"2025-{month:02d}-10"
         return str(month), str(patient), "5", f"{day} 09:00", f"{until or day} 10:00"
 
-    appointments = SettledFeed(spark, str(tmp_path), APPOINTMENTS)
+    appointments = SettledCalendars(spark, str(tmp_path))
 
     def flags_after(version: int, start: int, rows: list[tuple], is_new: bool = False) -> dict:
         appointments.absorb(raw_feed(spark, APPOINTMENTS, rows, start), version)
