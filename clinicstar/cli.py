@@ -17,18 +17,23 @@ from clinicstar.plans.star import VISIT_THRESHOLD
 from clinicstar.queries.catalog import QUERIES
 from clinicstar.schema import FEEDS
 from clinicstar.session import build_session
+from clinicstar.sources.changelog import expired_folders
+from clinicstar.sources.folders import Location
 from clinicstar.sources.gold import Warehouse
 from clinicstar.sources.lake import Lake
+from clinicstar.sources.lines import HiddenFilesError
 
 _MULTILINE_HELP = "allow line breaks inside quoted fields"
 _RESULT_HELP = "a new folder for the result; without it, print a preview"
 
 
 def _refresh(given: argparse.Namespace) -> None:
-    spark, lake = build_session(), Lake(given.output)
+    spark, lake = build_session(), Lake(given.output, given.bronze_root, given.silver_root)
     warehouse = Warehouse(spark, lake, given.warehouse) if given.warehouse else None
     options = {
-        "output_root": given.output,
+        "output_root": lake.root,
+        "bronze_root": lake.bronze_root,
+        "silver_root": lake.silver_root,
         "visit_threshold": given.visit_threshold,
         "silver_format": given.silver_format,
         "warehouse": warehouse,
@@ -59,7 +64,18 @@ def _hand_out(result: DataFrame, folder: str | None) -> None:
 
 
 def _query(given: argparse.Namespace) -> None:
-    _hand_out(QUERIES[given.name](build_session(), given.data_dir), given.output)
+    query = QUERIES[given.name]
+    options = {"output_root": given.output_root} if given.output_root else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"clinicstar: {given.name} stores nothing, so it takes no --output-root")
+    _hand_out(query(build_session(), given.data_dir, **options), given.output)
+
+
+def _list_expired(given: argparse.Namespace) -> None:
+    spark = build_session()
+    for table in Location(spark, given.root).names():
+        for folder in expired_folders(spark, f"{given.root}/{table}"):
+            print(folder)
 
 
 def _sql(given: argparse.Namespace) -> None:
@@ -83,6 +99,8 @@ def _parser() -> argparse.ArgumentParser:
     rerun = commands.add_parser("replay", help="rebuild the star from all of Bronze")
     for command in (run, rerun):
         command.add_argument("--output", required=True, help="the root of the lake")
+        command.add_argument("--bronze-root", help="keep Bronze here instead of in the lake")
+        command.add_argument("--silver-root", help="publish Silver here instead of in the lake")
         command.add_argument("--visit-threshold", type=int, default=VISIT_THRESHOLD)
         command.add_argument("--silver-format", choices=["parquet", "csv"], default="parquet")
         command.add_argument("--warehouse", help="also load Gold under this name and report on it")
@@ -102,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help=_RESULT_HELP)
+    query.add_argument("--output-root", help="keep the tables, exports or models it stores here")
     query.set_defaults(action=_query)
 
     sql = commands.add_parser("sql", help="run your own SQL on the Gold tables")
@@ -111,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--output", help=_RESULT_HELP)
     sql.set_defaults(action=_sql)
 
+    expired = commands.add_parser("expired", help="list the folders that a job no longer needs")
+    expired.add_argument("root", help="the root of an incremental or streaming job")
+    expired.set_defaults(action=_list_expired)
+
     listing = commands.add_parser("queries", help="list the ready-made queries")
     listing.set_defaults(action=_list_queries)
     return parser
@@ -122,7 +145,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("clinicstar").setLevel(logging.INFO)
     try:
         given.action(given)
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, HiddenFilesError, FileNotFoundError) as error:
         print(f"clinicstar: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,7 +7,8 @@ no comma. Deliveries need both: a header per file and an exact count of fields p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_IN_QUOTES}"'
 
 
 def is_blank(line: Column) -> Column:
@@ -21,6 +22,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def ends_in_open_field(line: Column) -> Column:
+    """Whether the last field starts with a quote that the line does not close."""
+    return line.contains('"') & line.rlike(rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z')
+
+
+def can_continue_field(line: Column) -> Column:
+    """Whether the line is a well-formed next part of a quoted field, closing it or not."""
+    return ~line.contains('"') | line.rlike(rf'^{_IN_QUOTES}(?:",|"?\z)')
+
+
 def unquote(field: Column) -> Column:
     """The text of a field: no enclosing quotes, and one quote for each doubled one inside."""
     inside = F.substring(field, 2, F.length(field) - 2)

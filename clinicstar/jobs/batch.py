@@ -1,6 +1,5 @@
 """The main job: from delivered CSV files to the star, its reports and an audit record."""
 
-import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,8 @@ from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS
 from clinicstar.sources.bronze import land, read_bronze
 from clinicstar.sources.csv_files import CsvFiles, join_quoted_lines
 from clinicstar.sources.lake import Lake
-from clinicstar.sources.scratch import scratch_scope, stage_all
-
-log = logging.getLogger(__name__)
+from clinicstar.sources.run_log import RunLog
+from clinicstar.sources.scratch import scratch_scope
 
 
 def run_batch(
@@ -23,6 +21,8 @@ def run_batch(
     appointments: str,
     treatments: str,
     output_root: str,
+    bronze_root: str | None = None,
+    silver_root: str | None = None,
     **options: Any,
 ) -> DataFrame:
     """Land three feeds in Bronze, refresh the star from them and return the run's figures.
@@ -31,21 +31,27 @@ def run_batch(
     Bronze holds. If all files of a feed lack a required column, the input profile is still written
     and ``MissingColumnsError`` then names the columns. For ``options`` see ``refresh_from_lines``.
     """
-    lake = Lake(output_root)
+    lake, run_log = Lake(output_root, bronze_root, silver_root), RunLog()
     locations = {
         PATIENTS.name: patients,
         APPOINTMENTS.name: appointments,
         TREATMENTS.name: treatments,
     }
-    landing_id = land(spark, locations, lake.bronze)
-    log.info("landed %s in %s", locations, lake.bronze)
     with scratch_scope():
-        return refresh_from_lines(read_bronze(spark, lake.bronze, landing_id), lake, **options)
+        with run_log.stage("bronze"):
+            lines = read_bronze(spark, lake.bronze, land(spark, locations, lake.bronze))
+        return refresh_from_lines(lines, lake, run_log=run_log, **options)
 
 
-def replay(spark: SparkSession, output_root: str, **options: Any) -> DataFrame:
+def replay(
+    spark: SparkSession,
+    output_root: str,
+    bronze_root: str | None = None,
+    silver_root: str | None = None,
+    **options: Any,
+) -> DataFrame:
     """Refresh the star from all files that Bronze holds, and return the run's figures."""
-    lake = Lake(output_root)
+    lake = Lake(output_root, bronze_root, silver_root)
     with scratch_scope():
         return refresh_from_lines(read_bronze(spark, lake.bronze), lake, **options)
 
@@ -56,6 +62,7 @@ def refresh_from_lines(
     *,
     multiline: bool = False,
     diagnostics: bool = False,
+    run_log: RunLog | None = None,
     **options: Any,
 ) -> DataFrame:
     """Read numbered lines as CSV files, profile their feeds and refresh the star from them.
@@ -63,14 +70,17 @@ def refresh_from_lines(
     ``multiline`` allows line breaks inside quoted fields. ``diagnostics`` also lists every line and
     row that was left out, with its file and the reason. ``options`` are those of ``refresh``.
     """
-    files = CsvFiles(join_quoted_lines(lines) if multiline else lines)
-    raw = stage_all(files.feeds(*ORIGIN) if diagnostics else files.feeds())
-    log.info("extracted the feeds")
-    reports = [lambda feeds: write_input_profile(feeds.raw, lake)]
-    if diagnostics:
-        reports.append(lambda feeds: write_diagnostics(files, feeds, lake))
+    run_log = run_log or RunLog()
+    with run_log.stage("extract"):
+        files = CsvFiles(join_quoted_lines(lines) if multiline else lines)
+        raw = files.feeds(*ORIGIN) if diagnostics else files.feeds()
+
+    def profile() -> int:
+        return sum(feed.row_count for feed in write_input_profile(raw, lake).collect())
+
+    reports = [lambda feeds: write_diagnostics(files, feeds, lake)] if diagnostics else []
     try:
-        refresh(raw, lake, alongside=reports, **options)
+        refresh(raw, lake, alongside=reports, count_raw_rows=profile, run_log=run_log, **options)
     except MissingColumnsError:
         write_input_profile(raw, lake)
         raise

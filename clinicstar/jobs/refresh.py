@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clinicstar.concurrency import side_by_side
@@ -14,17 +14,27 @@ from clinicstar.plans.cleaning import require_columns
 from clinicstar.plans.linking import CleanFeeds
 from clinicstar.plans.metrics import BUSINESS_METRICS, business_metrics, run_counters
 from clinicstar.plans.star import VISIT_THRESHOLD, Star
-from clinicstar.schema import PATIENTS, RUN_COUNTERS, STAR_TABLES, Table
+from clinicstar.schema import PATIENTS, RUN_COUNTERS, STAR_TABLES, TREATMENTS, Table
 from clinicstar.sources.audit import AuditLog
-from clinicstar.sources.csv_tables import read_csv, write_summary
+from clinicstar.sources.csv_tables import read_csv, write_csv
 from clinicstar.sources.gold import Warehouse
 from clinicstar.sources.lake import Lake
+from clinicstar.sources.run_log import RunLog
 from clinicstar.sources.scratch import scratch_scope
 from clinicstar.sources.silver import Silver, SilverFormat
-from clinicstar.sources.tables import Tables
+from clinicstar.sources.tables import Tables, literal_rows
 
 COUNTERS_REPORT = "run_counters"
 BUSINESS_REPORT = "business_metrics"
+RUN_LOG = "run_log"
+
+# Tables are written as soon as their feeds are clean, so the Silver stage includes the cleaning.
+_ROWS_OF_STAGE = {
+    "extract": "rows_extracted",
+    "clean": "rows_transformed",
+    "silver": "rows_loaded",
+    "gold": "rows_loaded",
+}
 
 log = logging.getLogger(__name__)
 
@@ -53,35 +63,53 @@ def refresh(
     warehouse: Warehouse | None = None,
     run_id: str | None = None,
     alongside: Sequence[Callable[[CleanFeeds], object]] = (),
+    count_raw_rows: Callable[[], int | None] = lambda: None,
+    run_log: RunLog | None = None,
 ) -> None:
     """Replace Silver and the run's reports, load Gold if a warehouse is given, and audit the run.
 
-    The audit record comes last, so only completed runs have one. A run that stopped can simply be
-    started again. If it is given the same ``run_id``, which promises the same input, it also skips
-    the tables it had finished. ``alongside`` are further steps of the run, which share its cleaned
-    feeds.
+    The reports follow Silver and the audit record comes last, so a failed run publishes no figures.
+    It can simply be started again. If it is given the same ``run_id``, which promises the same
+    input, it also skips the tables it had finished. ``alongside`` are further steps of the run,
+    which share its cleaned feeds. ``count_raw_rows`` is one that saves the run from counting them.
     """
     require_columns(feeds)
     spark = feeds[PATIENTS.name].sparkSession
-    run_id = run_id or uuid4().hex
+    run_id, run_log = run_id or uuid4().hex, run_log or RunLog()
     silver = Silver(spark, lake, silver_format)
-    with scratch_scope():
-        star = Star(CleanFeeds(feeds), visit_threshold)
-        counters, *_ = side_by_side(
+    star = Star(CleanFeeds(feeds), visit_threshold)
+
+    def clean_and_measure() -> Row:
+        with run_log.stage("clean"):
+            star.feeds.accounted(TREATMENTS)
+        return business_metrics(star).first()
+
+    with scratch_scope(), run_log.stage("silver"):
+        counters, metrics, *_ = side_by_side(
             spark,
             [
-                lambda: write_summary(run_counters(star.feeds), lake.report(COUNTERS_REPORT)),
-                lambda: write_summary(business_metrics(star), lake.report(BUSINESS_REPORT)),
+                lambda: run_counters(star.feeds, count_raw_rows()).first(),
+                clean_and_measure,
                 lambda: write_silver(star, silver, run_id),
                 *(partial(step, star.feeds) for step in alongside),
             ],
         )
-    if warehouse:
-        warehouse.load(silver.read_star())
-    AuditLog(spark, lake.audit_log).append(counters, run_id)
+    counted, measured = (literal_rows(spark, [row.asDict()]) for row in (counters, metrics))
+
+    def load_and_log() -> None:
+        if warehouse:
+            with run_log.stage("gold"):
+                warehouse.load(silver.read_star())
+        rows = {stage: counters[counter] for stage, counter in _ROWS_OF_STAGE.items()}
+        run_log.append_to(spark, lake.report(RUN_LOG), run_id, rows)
+
+    reports = {COUNTERS_REPORT: counted, BUSINESS_REPORT: measured}
+    publish = [partial(write_csv, rows, lake.report(name)) for name, rows in reports.items()]
+    side_by_side(spark, [*publish, load_and_log])
+    AuditLog(spark, lake.audit_log).append(counted, run_id)
     if warehouse:
         warehouse.refresh_audit_table()
-    log.info("run %s is complete", run_id)
+    log.info("run %s is complete: %s", run_id, counters.asDict())
 
 
 def last_run_figures(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -93,4 +121,4 @@ def last_run_figures(spark: SparkSession, lake: Lake) -> DataFrame:
 
     counters = report(COUNTERS_REPORT, RUN_COUNTERS, "bigint")
     both = union_all([counters, report(BUSINESS_REPORT, BUSINESS_METRICS, "double")])
-    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+    return both.coalesce(1).agg(*(F.max(name).alias(name) for name in both.columns))

@@ -38,17 +38,19 @@ def business_metrics(star: Star) -> DataFrame:
     )
 
 
-def run_counters(feeds: CleanFeeds) -> DataFrame:
+def run_counters(feeds: CleanFeeds, raw_rows: int | None = None) -> DataFrame:
     """One row of counters that account for every raw row.
 
     They are counted from the tables rather than with accumulators, which would count a row again
-    whenever a lost task is rerun. Of the raw feeds this needs only the number of rows.
+    whenever a lost task is rerun. The raw feeds are counted unless ``raw_rows`` is known.
     """
+    uncounted = FEEDS if raw_rows is None else ()
+    extracted = F.count("is_raw") if uncounted else F.lit(raw_rows).cast("bigint")
     marks = union_all(
         [
             stack({feed.name: feeds.accounted(feed).select("fate") for feed in FEEDS}),
             dim_doctor(feeds.visits).selectExpr("true AS is_doctor"),
-            *(feeds.raw[feed.name].selectExpr("true AS is_raw") for feed in FEEDS),
+            *(feeds.raw[feed.name].selectExpr("true AS is_raw") for feed in uncounted),
         ]
     )
 
@@ -57,11 +59,11 @@ def run_counters(feeds: CleanFeeds) -> DataFrame:
         return F.count_if((F.col("fate") == fate.value) & in_feeds)
 
     counters = {
-        "rows_extracted": F.count("is_raw"),
+        "rows_extracted": extracted,
         "rows_transformed": F.count("fate") - rows(Fate.INVALID),
         "rows_loaded": rows(Fate.LOADED) + F.count("is_doctor"),
         "invalid_records": rows(Fate.INVALID),
-        "duplicates_removed": F.count("is_raw") - F.count("fate"),
+        "duplicates_removed": extracted - F.count("fate"),
         "orphan_appointments": rows(Fate.ORPHAN, APPOINTMENTS),
         "orphan_treatments": rows(Fate.ORPHAN, TREATMENTS),
         "cascaded_treatments": rows(Fate.CASCADED),

@@ -43,7 +43,7 @@ class AuditLog:
         now = utc_now()
         record = counters.select(
             F.lit((last_id or 0) + 1).cast("bigint").alias("audit_id"),
-            *RUN_COUNTERS,
+            *(F.col(counter).cast("bigint") for counter in RUN_COUNTERS),
             # Runs may start on machines whose clocks disagree.
             wall_time(max(now, last_time or now)).alias("created_at"),
             F.lit(run_id).alias("run_id"),

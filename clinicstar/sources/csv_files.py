@@ -1,13 +1,19 @@
 """Read numbered lines as CSV files that each have a header of their own."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.concurrency import shared_property
-from clinicstar.functions.csv import is_blank, split_fields, unquote
+from clinicstar.concurrency import shared_property, side_by_side
+from clinicstar.functions.csv import (
+    can_continue_field,
+    ends_in_open_field,
+    is_blank,
+    split_fields,
+    unquote,
+)
 from clinicstar.functions.parsing import present_text
 from clinicstar.functions.text import sorted_list
 from clinicstar.operators.frames import evaluate_once
@@ -15,33 +21,51 @@ from clinicstar.operators.running import Earlier, running
 from clinicstar.operators.sizing import fits_broadcast
 from clinicstar.operators.skew import HotGroups, find_hot_groups, lookup
 from clinicstar.schema import FEEDS, Table
-from clinicstar.sources.lines import FILE
+from clinicstar.sources.lines import FILE, number_rows, with_scan_ids
 from clinicstar.sources.scratch import stage
 
-# A record of more lines than this can only come from a quote that is never closed.
-_MOST_LINES_IN_A_RECORD = 10_000
-
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of records whose quoted fields hold line breaks, as RFC 4180 allows.
 
-    A line starts a record if an even number of quotes precede it in its file. That costs a shuffle
-    and lets one stray quote spoil all later lines, so jobs do it only on request.
+    A quote opens a field only at the start of one. Unless that field is properly closed later, its
+    lines stay apart, so a stray quote costs no other record. This takes a shuffle, so jobs do it
+    only on request.
     """
-    huge_files = find_hot_groups(lines, FILE)
-    quotes = {"quotes": Earlier.total(F.regexp_count("line_text", F.lit('"')))}
-    counted = running(lines, FILE, ["line_no"], quotes, hot=huge_files)
-    own_start = F.when(F.expr("quotes & 1 = 0"), F.col("line_no"))
-    starts = {"last_start": Earlier.highest(own_start)}
-    placed = running(counted, FILE, ["line_no"], starts, hot=huge_files)
-    start = F.coalesce(own_start, "last_start")
-    unclosed = F.raise_error(F.concat_ws(" ", F.lit("unclosed quote in"), *FILE, start))
-    record = F.when(F.col("line_no") - start < _MOST_LINES_IN_A_RECORD, start).otherwise(unclosed)
+    placed = stage(_with_record_start(lines))
+    record = [*FILE, "start"]
+    is_broken = F.bool_and("ends_open").alias("is_broken")
+    broken = stage(placed.groupBy(record).agg(is_broken).where("is_broken"))
+    marked = lookup(placed, broken, record, "left", deal_by="line_no")
+    start = F.when(F.col("is_broken"), F.col("line_no")).otherwise(F.col("start"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    records = placed.groupBy(*FILE, record).agg(F.array_join(in_order, "\n"))
+    records = marked.groupBy(*FILE, start).agg(F.array_join(in_order, "\n"))
     return stage(records.toDF(*FILE, "line_no", "line_text"))
 
 
+def _with_record_start(lines: DataFrame) -> DataFrame:
+    """Add the ``start`` of each line's record, and whether the line ``ends_open``.
+
+    A line keeps the state of being inside a field, flips it, or sets it whatever it was. So the
+    state before a line follows from the last line that set it and the number of flips since.
+    """
+    scan = partial(running, keys=FILE, order=["line_no"], hot=find_hot_groups(lines, FILE))
+    text, from_outside, from_inside = map(F.col, ("line_text", "from_outside", "from_inside"))
+    resumed = F.when(can_continue_field(text), F.concat(F.lit('"'), text)).otherwise(text)
+    ends = {"from_outside": ends_in_open_field(text), "from_inside": ends_in_open_field(resumed)}
+    flips = Earlier.total((from_outside & ~from_inside).cast("int"))
+    sets = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    counted = scan(lines.withColumns(ends), columns={"flips": flips})
+    anchored = scan(counted, columns={"last_set": Earlier.nearest(sets)})
+    goes_on = F.expr("(zeroifnull(last_set) + flips) % 2 = 1") & can_continue_field(text)
+    own_start = F.when(~goes_on, F.col("line_no"))
+    return scan(anchored, columns={"last_start": Earlier.highest(own_start)}).select(
+        *lines.columns,
+        F.coalesce(own_start, "last_start").alias("start"),
+        F.when(goes_on, from_inside).otherwise(from_outside).alias("ends_open"),
+    )
+
+
 def _all_columns(tables: Sequence[Table]) -> list[str]:
     return list(dict.fromkeys(name for table in tables for name in table.columns))
 
@@ -120,16 +144,16 @@ class CsvFiles:
         Adds ``expected_fields``, ``found_fields`` and the unquoted text of each declared column,
         which is null if the header lacks the column or the line ends before it.
         """
-        return self._bind(self.headers, tables or self._tables)
+        return self._bind(self._lines, self.headers, tables or self._tables)
 
-    def _bind(self, headers: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    def _bind(self, lines: DataFrame, headers: DataFrame, tables: Sequence[Table]) -> DataFrame:
         columns = _all_columns(tables)
         layouts = headers.withColumn("_declared", _declared(self._tables)).selectExpr(
             *headers.drop("names").columns,
             "bigint(size(names)) AS expected_fields",
             *(f"{_place_in_header(name)} AS _at_{name}" for name in columns),
         )
-        lines = _of_tables(self._lines, tables).where(~is_blank(F.col("line_text")))
+        lines = _of_tables(lines, tables).where(~is_blank(F.col("line_text")))
         body = self._join_files(lines, layouts).where("line_no > header_line_no")
         split = evaluate_once(body.withColumn("_fields", split_fields(F.col("line_text"))))
         kept = [name for name in body.columns if not name.startswith("_at_")]
@@ -145,10 +169,21 @@ class CsvFiles:
 
     def records(self, *tables: Table) -> DataFrame:
         """The tolerant read of the given tables or of all, with ``record_no`` from 1 per file."""
-        columns = _all_columns(tables or self._tables)
-        kept = _tolerate(self.rows(*tables), columns).select(*FILE, "line_no", *columns)
-        counted = running(kept, FILE, ["line_no"], {"seen": Earlier.count()}, hot=self._huge_files)
-        return counted.select(*FILE, (F.col("seen") + 1).alias("record_no"), *columns)
+        tables = tables or self._tables
+        columns = _all_columns(tables)
+        if not self._has_few_files:
+            # The lines are shuffled to meet their headers in any case.
+            kept = _tolerate(self.rows(*tables), columns).select(*FILE, "line_no", *columns)
+            seen = {"seen": Earlier.count()}
+            counted = running(kept, FILE, ["line_no"], seen, hot=self._huge_files)
+            return counted.select(*FILE, (F.col("seen") + 1).alias("record_no"), *columns)
+        # The consecutive lines that one task holds of a file form a run, usually a whole split.
+        in_order = _of_tables(self._lines, tables).sortWithinPartitions(*FILE, "line_no")
+        runs = in_order.withColumn("run", F.monotonically_increasing_id() - F.col("line_no"))
+        kept = _tolerate(self._bind(runs, self.headers, tables), columns)
+        stored = stage(with_scan_ids(kept.select(*FILE, "run", "line_no", *columns)))
+        numbered = number_rows(stored, ["run"], F.min("line_no"), "record_no")
+        return numbered.select(*FILE, "record_no", *columns)
 
     def feeds(self, *origin: str) -> dict[str, DataFrame]:
         """The tolerant read as one table per feed, with any ``origin`` columns of the lines.
@@ -157,14 +192,15 @@ class CsvFiles:
         file of a feed has is left out, so that validation can name it.
         """
         offsets = {"lines_before": Earlier.total("line_span")}
-        headers = running(self.headers, ["feed"], ["file_name"], offsets)
+        place_files = partial(stage, running(self.headers, ["feed"], ["file_name"], offsets))
+        steps = [place_files, self._delivered_columns]
+        headers, delivered = side_by_side(self.headers.sparkSession, steps)
         row_seq = F.expr("lines_before + (line_no - header_line_no) AS row_seq")
-        delivered = self._delivered_columns()
         feeds = {}
         for table in self._tables:
             present = delivered.get(table.name, table.columns)
             columns = [name for name in table.columns if name in present]
-            rows = _tolerate(self._bind(headers, [table]), columns)
+            rows = _tolerate(self._bind(self._lines, headers, [table]), columns)
             feeds[table.name] = rows.select(row_seq, *columns, *origin)
         return feeds
 

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop URI."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +15,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes, or ``None`` unless this is a single file."""
-        if not self._file_system.isFile(self._path):
-            return None
-        return self._file_system.getFileStatus(self._path).getLen()
-
     def absolute(self) -> str:
         """The full URI, which means the same whatever it is later resolved against."""
         return self._file_system.makeQualified(self._path).toString()
@@ -32,6 +28,15 @@ class Location:
         found = self._file_system.globStatus(self._path.suffix(f"/{pattern}")) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def filled_below(self, pattern: str) -> Iterator[str]:
+        """The files and folders, at any depth, whose names match a glob and that hold any bytes."""
+        level = self._path
+        while self._file_system.globStatus(level):
+            for status in self._file_system.globStatus(level.suffix(f"/{pattern}")) or []:
+                if self._file_system.getContentSummary(status.getPath()).getLength():
+                    yield status.getPath().toString()
+            level = level.suffix("/*")
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

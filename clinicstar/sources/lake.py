@@ -5,12 +5,18 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Lake:
-    """An output root on any file system that Hadoop can reach, object stores included."""
+    """An output root on any file system that Hadoop can reach, object stores included.
+
+    Bronze and Silver may each lie somewhere else, for example in cheaper or more open storage.
+    """
 
     root: str
+    bronze_root: str | None = None
+    silver_root: str | None = None
 
     def layer(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        elsewhere = {"bronze": self.bronze_root, "silver": self.silver_root}.get(name)
+        return elsewhere.rstrip("/") if elsewhere else f"{self.root.rstrip('/')}/{name}"
 
     @property
     def bronze(self) -> str:

@@ -6,11 +6,14 @@ rises by one within the split. ``number_lines`` turns that into line numbers wit
 
 import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicstar.concurrency import side_by_side
 from clinicstar.operators.frames import stack
 from clinicstar.operators.sizing import fits_broadcast
 from clinicstar.operators.skew import lookup
@@ -25,8 +28,17 @@ SCANNED_SCHEMA = (
     " scan_id bigint"
 )
 
-_SPLIT = [*FILE, "part", "split_start"]
+_SPLIT = ["part", "split_start"]
 _NAME_LABEL = "file_name="
+# Hidden names under which writers and desktops keep their own notes.
+_MARKER = re.compile(
+    r"/(_SUCCESS|_committed_\w+|_started_\w+|_(common_|spark_)?metadata|_temporary|\.DS_Store"
+    r"|\.[^/]+\.crc)(/|$)"
+)
+
+
+class HiddenFilesError(ValueError):
+    """A delivery holds data under names that start with ``_`` or ``.``, which Spark skips."""
 
 
 def _unescape(name: Column) -> Column:
@@ -40,27 +52,37 @@ def _fixed_part(location: str) -> str:
     return (posixpath.dirname(literal) or ".") if wild else location
 
 
-def with_origin(text: DataFrame, location: str) -> DataFrame:
-    """Label the rows of a text scan of ``location``, batch or streaming, with their origin.
+def hidden_files(spark: SparkSession, location: str) -> list[str]:
+    """What Spark would pass over at ``location`` because of its name, known markers aside."""
+    found = list(Location(spark, location).filled_below("[._]*"))
+    folder, last_part = posixpath.split(location)
+    if last_part.startswith("*"):
+        found += Location(spark, folder or ".").filled_below(f"[._]{last_part}")
+    return sorted({path for path in found if not _MARKER.search(path)})
 
-    A file is known by its path below ``location``. One that lies in a ``file_name=<name>`` folder,
-    as partitioned writers leave it, is known by that name.
+
+def _file_name(spark: SparkSession, path: Column, location: str) -> Column:
+    """A file is known by its path below ``location``.
+
+    One that lies in a ``file_name=<name>`` folder, as partitioned writers leave it, is known by
+    that name.
     """
-    folder = Location(text.sparkSession, _fixed_part(location)).encoded_path().rstrip("/") + "/"
-    path, part = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    folder = Location(spark, _fixed_part(location)).encoded_path().rstrip("/") + "/"
     folder_at = F.instr(path, folder)
-    below = F.when(folder_at > 0, F.substr(path, folder_at + len(folder))).otherwise(part)
-    located = text.select(
-        _unescape(below).alias("file_name"),
-        part.alias("part"),
+    below = F.when(folder_at > 0, F.substr(path, folder_at + len(folder)))
+    name = _unescape(below.otherwise(F.substring_index(path, "/", -1)))
+    label = F.substr(F.substring_index(name, "/", 1), F.lit(len(_NAME_LABEL) + 1))
+    return F.when(name.startswith(_NAME_LABEL), _unescape(label)).otherwise(name).alias("file_name")
+
+
+def with_origin(text: DataFrame, location: str) -> DataFrame:
+    """Label the rows of a text scan of ``location``, batch or streaming, with their origin."""
+    return text.select(
+        _file_name(text.sparkSession, F.col("_metadata.file_path"), location),
+        F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
-    name = F.col("file_name")
-    label = F.substr(F.substring_index(name, "/", 1), F.lit(len(_NAME_LABEL) + 1))
-    return located.withColumn(
-        "file_name", F.when(name.startswith(_NAME_LABEL), _unescape(label)).otherwise(name)
-    )
 
 
 def with_scan_ids(lines: DataFrame) -> DataFrame:
@@ -68,35 +90,60 @@ def with_scan_ids(lines: DataFrame) -> DataFrame:
     return lines.withColumn("scan_id", F.monotonically_increasing_id())
 
 
-def scan_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """Scan the file, folder or glob that ``locations`` gives for each feed."""
-    scans = {
-        feed: with_origin(spark.read.text(location, recursiveFileLookup=True), location)
-        for feed, location in locations.items()
-    }
-    return with_scan_ids(stack(scans, "feed"))
+class Delivery:
+    """The file, folder or glob that ``locations`` gives for each feed."""
 
+    def __init__(self, spark: SparkSession, locations: Mapping[str, str]):
+        def open_text(location: str) -> DataFrame:
+            if hidden := hidden_files(spark, location):
+                raise HiddenFilesError(f"rename or move these hidden files: {', '.join(hidden)}")
+            return spark.read.text(location, recursiveFileLookup=True)
 
-def number_lines(stored_scan: DataFrame) -> DataFrame:
-    """``feed``, ``file_name``, ``line_no`` (from 1, without gaps) and ``line_text``."""
-    earlier_splits = (
-        Window.partitionBy(FILE)
-        .orderBy("part", "split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    splits = stored_scan.groupBy(_SPLIT).agg(
-        F.min("scan_id").alias("first_id"), F.count("*").alias("lines")
+        self._spark, self._locations = spark, locations
+        opened = side_by_side(spark, [partial(open_text, each) for each in locations.values()])
+        self._texts = dict(zip(locations, opened, strict=True))
+
+    def scan(self) -> DataFrame:
+        """Every line with its origin, ready to be stored for ``number_lines``."""
+        scans = {feed: with_origin(self._texts[feed], at) for feed, at in self._locations.items()}
+        return with_scan_ids(stack(scans, "feed"))
+
+    def files(self) -> DataFrame:
+        """The ``feed`` and ``file_name`` of every file, even an empty one."""
+
+        def names(feed: str) -> DataFrame:
+            paths = pa.table({"path": pa.array(self._texts[feed].inputFiles(), pa.string())})
+            name = _file_name(self._spark, F.col("path"), self._locations[feed])
+            return self._spark.createDataFrame(paths).select(name)
+
+        return stack({feed: names(feed) for feed in self._locations}, "feed")
+
+
+def number_rows(stored: DataFrame, run: Sequence[str], order: Column, name: str) -> DataFrame:
+    """Add ``name``, each row's place in its file from 1, shuffling only a summary of each run.
+
+    Rows that agree in the ``run`` columns follow each other in the file and in ``scan_id``. The
+    aggregate ``order`` sorts the runs of a file.
+    """
+    key = F.xxhash64(*FILE, *run).alias("_run")
+    runs = stored.groupBy(*FILE, *run).agg(
+        F.min("scan_id").alias("first_id"), F.count("*").alias("rows"), order.alias("place")
     )
-    shift = F.zeroifnull(F.sum("lines").over(earlier_splits)) + 1 - F.col("first_id")
-    split = F.xxhash64(*_SPLIT).alias("split")
-    shifts = stage(splits.select(split, shift.alias("shift")))
-    numbered = [*FILE, "scan_id + shift AS line_no", "line_text"]
-    lines = stored_scan.select("*", split)
+    so_far = F.sum("rows").over(Window.partitionBy(FILE).orderBy("place"))
+    shifts = stage(runs.select(key, (so_far - F.expr("rows + first_id - 1")).alias("_shift")))
+    numbered = [*stored.drop("scan_id", *run).columns, F.expr(f"scan_id + _shift AS {name}")]
+    keyed = stored.select("*", key)
     if fits_broadcast(shifts):
-        return lines.join(F.broadcast(shifts), "split").selectExpr(numbered)
-    return stage(lookup(lines, shifts, ["split"], deal_by="scan_id").selectExpr(numbered))
+        return keyed.join(F.broadcast(shifts), "_run").select(numbered)
+    return stage(lookup(keyed, shifts, ["_run"], deal_by="scan_id").select(numbered))
+
+
+def number_lines(stored_scan: DataFrame) -> DataFrame:
+    """``feed``, ``file_name``, ``line_no`` (from 1, without gaps) and ``line_text``."""
+    numbered = number_rows(stored_scan, _SPLIT, F.struct(*_SPLIT), "line_no")
+    return numbered.select(*FILE, "line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
     """The numbered lines of the files at ``locations``."""
-    return number_lines(stage(scan_files(spark, locations)))
+    return number_lines(stage(Delivery(spark, locations).scan()))

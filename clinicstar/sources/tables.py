@@ -11,14 +11,10 @@ from pyspark.sql.types import StructType
 
 from clinicstar.functions.clock import wall_time
 from clinicstar.schema import FEEDS, Table
-from clinicstar.sources.folders import Location
 
 # DataFrames by table name: the feeds, or the tables of a star.
 Tables = Mapping[str, DataFrame]
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 400 * 1024
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
@@ -26,17 +22,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
-    """Read a raw feed with the columns it really has, so that validation can name absent ones.
-
-    A lone file that is too small for Spark to split would be parsed on one core, so its rows are
-    dealt out to the others. Anything larger is read as it lies, without a shuffle.
-    """
-    rows = read_table(spark, folder, feed.name)
-    size = Location(spark, f"{folder}/{feed.name}.parquet").file_size() or 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if tasks > 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
-        return rows.repartition(tasks, "row_seq")
-    return rows
+    """Read a raw feed with the columns it really has, so that validation can name absent ones."""
+    return read_table(spark, folder, feed.name)
 
 
 class _FeedFolder(Tables):
@@ -78,6 +65,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows of constants in one partition, which takes no shuffle or Python worker to write."""
+    structs = [F.struct(*(F.lit(v).alias(name) for name, v in each.items())) for each in records]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(structs)))
+
+
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], extent: str) -> None:
     if partition_by:
         # Otherwise each task leaves a small file in every partition. Large ones are still split.

@@ -1,15 +1,30 @@
 """What all streaming jobs share."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from clinicstar.schema import Table
+from clinicstar.sources.lines import hidden_files
 from clinicstar.sources.scratch import scratch_scope
 from clinicstar.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+
+def file_stream(spark: SparkSession, folder: str, **options: Any) -> DataStreamReader:
+    """A reader that takes every file below ``folder``, however old its modification time is.
+
+    By default Spark skips files a week older than the newest, and moving a file keeps its time.
+    Hidden files may be uploads in progress, so they are reported rather than refused.
+    """
+    if hidden := hidden_files(spark, folder):
+        log.warning("not taken in until renamed: %s", ", ".join(hidden))
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").options(**options)
+
 
 def watch_feeds(
     spark: SparkSession, landing: str, *feeds: Table, **options: Any
@@ -18,12 +33,11 @@ def watch_feeds(
 
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
     """
-    return {
-        feed.name: spark.readStream.schema(feed.raw_schema)
-        .options(recursiveFileLookup=True, **options)
-        .parquet(f"{landing}/{feed.name}")
-        for feed in feeds
-    }
+
+    def watch(folder: str, feed: Table) -> DataFrame:
+        return file_stream(spark, folder, **options).schema(feed.raw_schema).parquet(folder)
+
+    return {feed.name: watch(f"{landing}/{feed.name}", feed) for feed in feeds}
 
 
 class StreamJob(ABC):

@@ -14,7 +14,7 @@ from clinicstar.sources.folders import Location
 from clinicstar.sources.lines import FILE, number_lines, with_origin, with_scan_ids
 from clinicstar.sources.scratch import stage
 from clinicstar.sources.tables import Tables, replace_table
-from clinicstar.streaming.base import StreamJob
+from clinicstar.streaming.base import StreamJob, file_stream
 
 _FILE_LOG = "files"
 _FILE_COUNTS = ["record_count", "skipped_lines", "missing_values"]
@@ -24,8 +24,7 @@ def watch_csv_files(spark: SparkSession, landing: str, **options: Any) -> dict[s
     """Stream the lines of the files that appear, whole, below ``<landing>/<feed name>``."""
 
     def watch(folder: str) -> DataFrame:
-        reader = spark.readStream.options(recursiveFileLookup=True, **options)
-        return with_origin(reader.text(folder), folder)
+        return with_origin(file_stream(spark, folder, **options).text(folder), folder)
 
     return {feed.name: watch(f"{landing}/{feed.name}") for feed in FEEDS}
 

@@ -1,8 +1,12 @@
 """Delivered files, Bronze, CSV tables and the jobs that start from files. All rows are made up."""
 
+import csv
 import gzip
 import json
 import os
+import random
+import subprocess
+import sys
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -21,7 +25,7 @@ from clinicstar.sources.csv_files import CsvFiles, join_quoted_lines
 from clinicstar.sources.csv_tables import write_report, write_summary
 from clinicstar.sources.gold import Warehouse
 from clinicstar.sources.lake import Lake
-from clinicstar.sources.lines import read_lines
+from clinicstar.sources.lines import HiddenFilesError, read_lines
 from clinicstar.sources.silver import Silver
 from tests.support import assert_same_rows, rows_of, settings, table
 
@@ -82,6 +86,34 @@ def test_a_file_landed_again_replaces_only_its_own_copy(spark, tmp_path):
     assert_same_rows(rows_of(read_bronze(spark, bronze).drop("feed")), expected)
 
 
+def test_a_file_landed_again_empty_leaves_no_lines(spark, either_layout, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    land(spark, deliver(tmp_path / "first", {"patients/é a": "old", "patients/b": "kept"}), bronze)
+    land(spark, deliver(tmp_path / "second", {"patients/é a": ""}), bronze)
+    assert rows_of(read_bronze(spark, bronze)) == [("patients", "b", 1, "kept")]
+
+
+def test_a_run_opens_no_file_of_an_earlier_landing(spark, tmp_path):
+    bronze = tmp_path / "bronze"
+    land(spark, deliver(tmp_path / "first", {"patients/a": "old"}), str(bronze))
+    for path in bronze.rglob("*.parquet"):
+        path.write_text("corrupted for the test, so that opening it fails")
+    landing = land(spark, deliver(tmp_path / "second", {"patients/b": "new"}), str(bronze))
+    assert rows_of(read_bronze(spark, str(bronze), landing)) == [("patients", "b", 1, "new")]
+
+
+@pytest.mark.parametrize(
+    ("name", "location"), [("_b.csv", ""), ("2025/.b.csv", ""), ("_old/b", ""), ("_b.csv", "/*.csv")]
+)
+def test_a_hidden_file_is_refused_rather_than_skipped(spark, tmp_path, name, location):
+    harmless = {"patients/a.csv": "a", "patients/_SUCCESS": "{}", "patients/.keep": ""}
+    locations = {"patients": deliver(tmp_path, harmless)["patients"] + location}
+    assert read_lines(spark, locations).count() == 1
+    deliver(tmp_path, {f"patients/{name}": "b"})
+    with pytest.raises(HiddenFilesError, match=name.removesuffix("/b")):
+        land(spark, locations, str(tmp_path / "bronze"))
+
+
 def test_long_lines_are_skipped_and_short_ones_padded(spark, either_layout, tmp_path):
     lines = ["gender,patient_id,gender", "f,1,m", " ", "NA", "f,3,m,", '"a ""b"", c","",x', "\\,5,"]
     files = CsvFiles(read_lines(spark, deliver(tmp_path, {"patients/a": "\n".join(lines)})))
@@ -98,10 +130,28 @@ def test_quoted_line_breaks_are_joined_on_request(spark, either_layout, tmp_path
     assert records == [("1", 'a\n\n"b", c\nd'), ("2", "e"), ("3\n", "\nf")]
 
 
-def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path):
-    lines = read_lines(spark, deliver(tmp_path, {"patients/a": 'id\n"' + "1\n" * 20_000}))
-    with pytest.raises(Exception, match="unclosed quote in patients a 2"):
-        join_quoted_lines(lines)
+@pytest.mark.parametrize("stray", ['o"neil', '"unclosed'])
+def test_a_stray_quote_costs_no_other_record(spark, tmp_path, stray):
+    def names(count: int) -> list[str]:
+        return [stray, *(f"name {n}" for n in range(count))]
+
+    texts = {"short": names(3), "long": names(20_000), "quoted later": [*names(3), '"a\nb"', "c"]}
+    files = {f"patients/{name}": "\n".join(["patient_name", *rows]) for name, rows in texts.items()}
+    lines = join_quoted_lines(read_lines(spark, deliver(tmp_path, files)))
+    records = rows_of(CsvFiles(lines).records(), "file_name", "record_no", "patient_name")
+    texts["quoted later"][-2] = "a\nb"
+    assert_same_rows(records, [(f, *row) for f, rows in texts.items() for row in enumerate(rows, 1)])
+
+
+def test_quoted_line_breaks_are_read_as_the_standard_library_writes_them(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [["x" + "".join(chance.choices('",\na', k=6)) for _ in range(2)] for _ in range(300)]
+    rows += [['\n"', ",\n"], ["\n,", "\n"]]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([["patient_name", "gender"], *rows])
+    lines = join_quoted_lines(read_lines(spark, {"patients": str(tmp_path)}))
+    records = CsvFiles(lines).records().orderBy("record_no")
+    assert rows_of(records, "patient_name", "gender") == list(map(tuple, rows))
 
 
 def test_the_scorecard_books_each_record_to_its_file(spark, tmp_path):
@@ -248,7 +298,12 @@ def test_a_warehouse_name_stays_with_its_lake(spark, tmp_path):
 def test_the_command_line_runs_from_files_to_gold_reports(spark, tmp_path, capsys):
     feeds = [f"--{feed}={folder}" for feed, folder in deliver(tmp_path, DELIVERY).items()]
     options = [f"--output={tmp_path}/lake", "--warehouse=from_cli", "--silver-format=csv"]
-    assert main(["run", *feeds, *options]) == 0
+    roots = [f"--bronze-root={tmp_path}/cold", f"--silver-root={tmp_path}/shared"]
+    assert main(["run", *feeds, *options, *roots]) == 0
+    assert (tmp_path / "cold/feed_lines").is_dir() and (tmp_path / "shared/dim_doctor").is_dir()
+    stages = spark.read.parquet(f"{tmp_path}/lake/reports/run_log").where("seconds > 0")
+    expected = {"bronze": None, "extract": 10, "clean": 7, "silver": 5, "gold": 5}
+    assert dict(rows_of(stages, "stage", "rows")) == expected
     assert tuple(json.loads(capsys.readouterr().out.splitlines()[0]).values()) == FIGURES
     assert spark.sql("SELECT sum(cost) FROM from_cli_gold.fact_treatment").first()[0] == 300
     assert spark.table("from_cli_gold.etl_audit_log").count() == 1
@@ -267,3 +322,11 @@ def test_the_command_line_lists_and_runs_queries(spark, small_dir, capsys):
     assert main(["queries"]) == main(["query", "dim_doctor", small_dir]) == 0
     printed = capsys.readouterr().out
     assert "care_episodes: " in printed and "Doctor 900" in printed
+
+
+def test_an_export_outlasts_the_command_that_made_it(small_dir, tmp_path):
+    query = ["query", "treatment_detail_export", small_dir, f"--output-root={tmp_path}"]
+    subprocess.run([sys.executable, "-m", "clinicstar", *query], cwd=Path(__file__).parents[1], check=True)
+    assert list(tmp_path.glob("reports/treatment_details/*/*.parquet"))
+    with pytest.raises(SystemExit, match="stores nothing"):
+        main(["query", "dim_doctor", *query[2:]])

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from clinicstar.jobs.refresh import refresh
+from clinicstar.jobs.refresh import last_run_figures, refresh
 from clinicstar.operators.frames import as_doubles
 from clinicstar.queries.warehouse import audit_log_append
 from clinicstar.schema import RUN_COUNTERS
@@ -41,7 +41,7 @@ def test_a_failed_refresh_is_noticed_and_resumes_where_it_stopped(
     lake = Lake(str(tmp_path))
     silver, log = Silver(spark, lake), AuditLog(spark, lake.audit_log)
     refresh(read_feeds(spark, small_dir), lake)
-    write, attempts = Silver.write, []
+    write, attempts, figures = Silver.write, [], rows_of(last_run_figures(spark, lake))
 
     def fail_once_on_visits(self, table, rows, run_id):
         attempts.append(table.name)
@@ -52,7 +52,7 @@ def test_a_failed_refresh_is_noticed_and_resumes_where_it_stopped(
     monkeypatch.setattr(Silver, "write", fail_once_on_visits)
     with pytest.raises(OSError, match="unreachable"):
         refresh(read_feeds(spark, odd_dir), lake, run_id="2025-07-01T00:00")
-    assert log.read().count() == 1
+    assert log.read().count() == 1 and rows_of(last_run_figures(spark, lake)) == figures
     with pytest.raises(TornStarError):
         silver.read_star()
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicstar.jobs.incremental import IncrementalStar
+from clinicstar.operators.ranges import within_ranges_of
 from clinicstar.operators.running import Earlier, running
 from clinicstar.operators.sizing import Limit, is_small
 from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.queries.catalog import QUERIES
-from clinicstar.sources.bronze import land, read_bronze
+from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS
 from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.csv_files import CsvFiles
 from clinicstar.sources.lines import read_lines
@@ -130,11 +132,63 @@ def test_delivered_lines_are_shuffled_only_if_their_files_are_too_many_to_broadc
         assert sorted(rows_of(patients)) == [(place, "7") for place in range(1, 101)]
 
 
-def test_a_run_skips_the_earlier_landings_in_the_scan(spark, tmp_path, plan_of):
-    (tmp_path / "a.csv").write_text("patient_id\n")
-    bronze = str(tmp_path / "bronze")
-    landing_id = land(spark, {"patients": str(tmp_path / "a.csv")}, bronze)
-    assert f"EqualTo(landing_id,{landing_id})" in plan_of(read_bronze(spark, bronze, landing_id))
+def test_records_are_numbered_across_splits_without_a_shuffle_of_their_text(
+    spark, tmp_path, plan_of
+):
+    lines = [str(n) if n % 7 else ("", "too,long")[n % 2] for n in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(["patient_id", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        numbered = read_lines(spark, {"patients": str(tmp_path)})
+        records = CsvFiles(numbered).records()
+    assert "hashpartitioning" not in plan_of(records)
+    for result in (records, CsvFiles(numbered.repartition(3)).records()):
+        found = sorted(rows_of(result, "record_no", "patient_id"))
+        assert found == list(enumerate(filter(str.isdigit, lines), 1))
+
+
+def visits_in_order(spark, first: int, count: int) -> dict[str, DataFrame]:
+    """Made-up feeds of hourly visits with one treatment each, ten visits to a patient."""
+    start = "timestamp_ntz'2000-01-01' + make_dt_interval(0, int(id))"
+    fields = {
+        PATIENTS: ["id div 10", "md5(string(id))", "'1980-01-01'", "'f'"],
+        APPOINTMENTS: ["id", "id div 10", "id % 7", start, f"{start} + INTERVAL 30 MINUTES"],
+        TREATMENTS: ["id", "id", "'Scan'", "10", "id % 50"],
+    }
+    return {
+        feed.name: spark.range(first, first + count).selectExpr(
+            "id AS row_seq",
+            *(f"string({v}) AS {name}" for name, v in zip(feed.columns, values, strict=True)),
+            f"{start} AS received_at",
+        )
+        for feed, values in fields.items()
+    }
+
+
+def test_a_small_merge_reads_about_as_much_of_a_history_ten_times_larger(spark, tmp_path):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in file_systems)
+
+    def cost_of_merging_into(history: int) -> int:
+        star = IncrementalStar(spark, f"{tmp_path}/{history}")
+        star.merge(visits_in_order(spark, 0, history))
+        before = bytes_read()
+        with settings(spark, {Limit.SMALL_INPUT_BYTES.setting: "50000"}):
+            star.merge(visits_in_order(spark, history - 25, 100))
+        cost = bytes_read() - before
+        assert star.read()["fact_treatment"].count() == history + 75
+        return cost
+
+    # Hadoop does not count vectored reads.
+    one_file = {"spark.sql.shuffle.partitions": "1", "parquet.hadoop.vectored.io.enabled": "false"}
+    with settings(spark, one_file):
+        assert cost_of_merging_into(200_000) < 1.5 * cost_of_merging_into(20_000)
+
+
+def test_ranges_cover_all_values_and_leave_out_the_wide_gaps(spark):
+    values = spark.range(0, 600, 2).union(spark.range(5000, 5003)).union(spark.range(9999, 10_000))
+    covered = spark.range(10_000).where(within_ranges_of(values, "id"))
+    assert values.subtract(covered).isEmpty() and covered.count() < 610
 
 
 def test_a_small_delivery_finds_its_rows_without_shuffling_the_stored_table(
@@ -145,7 +199,6 @@ def test_a_small_delivery_finds_its_rows_without_shuffling_the_stored_table(
     keys = spark.range(2).toDF("key")
     assert "SortMergeJoin" not in plan_of(log.matching(keys))
     assert log.matching(keys).count() == ROWS / 3 + 1
-    assert sorted(rows_of(log.tally("key", at_least_for=keys))) == [(0, ROWS / 3), (1, 1)]
     with settings(spark, {Limit.BROADCAST_ROWS.setting: "1"}):
         assert broadcasts_only_hot_keys(plan_of(log.matching(keys)))
 

@@ -1,5 +1,7 @@
 """Streaming jobs, fed out of order and made to replay a batch whose writes had already happened."""
 
+import os
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -134,3 +136,32 @@ def test_each_landed_file_is_taken_in_once(spark, root, tmp_path):
     ]
     records = rows_of(job.records(PATIENTS), "file_name", "record_no", "patient_id")
     assert sorted(records) == [("a.csv", 1, "1"), ("a.csv", 2, "3"), ("b.csv", 1, "4")]
+
+
+def test_a_file_dated_a_year_back_still_counts_once(spark, tmp_path):
+    def age(folder: Path) -> None:
+        for path in folder.iterdir():
+            os.utime(path, (time.time() - 365 * 86_400,) * 2)
+
+    cleaning, ingest = CleanTreatments(spark, f"{tmp_path}/a"), FileIngest(spark, f"{tmp_path}/b")
+    for number in (1, 2):
+        tables = tmp_path / f"tables/treatments/{number}"
+        raw_feed(spark, TREATMENTS, [treatment(number, 1, "5")], number).write.parquet(str(tables))
+        for feed in (PATIENTS, APPOINTMENTS, TREATMENTS):
+            (tmp_path / f"files/{feed.name}/{number}").mkdir(parents=True)
+        (tmp_path / f"files/patients/{number}/a.csv").write_text(f"patient_id\n{number}\n")
+        if number == 2:
+            age(tables)
+            age(tmp_path / "files/patients/2")
+        for _ in range(number):
+            catch_up(cleaning, watch_feeds(spark, f"{tmp_path}/tables", TREATMENTS))
+            catch_up(ingest, watch_csv_files(spark, f"{tmp_path}/files"))
+    assert sorted(rows_of(cleaning.read(), "treatment_id")) == [(1,), (2,)]
+    assert sorted(rows_of(ingest.records(PATIENTS), "patient_id")) == [("1",), ("2",)]
+
+
+def test_a_stream_reports_files_that_it_cannot_see(spark, tmp_path, caplog):
+    (tmp_path / "treatments").mkdir()
+    (tmp_path / "treatments/_b.parquet").write_text("data")
+    watch_feeds(spark, str(tmp_path), TREATMENTS)
+    assert "_b.parquet" in caplog.text
