@@ -6,16 +6,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicstar.operators.dedup import keep_last
 from clinicstar.plans.linking import CleanFeeds
-from clinicstar.plans.star import dim_appointment
+from clinicstar.plans.star import VISIT_ORDER, dim_appointment
 from clinicstar.schema import APPOINTMENTS, DIM_APPOINTMENT, TREATMENTS
 from clinicstar.sources.folders import Location
-from clinicstar.sources.scratch import scratch_scope
+from clinicstar.sources.scratch import scratch_scope, stage
 from clinicstar.sources.tables import Tables, empty_table, replace_partitions, replace_table
 
 _MONTH = "appointment_month"
 
 
+def visits_needed_for(visits: DataFrame, months: Collection[str]) -> DataFrame:
+    """The visits of the months, and their patients' last other visit before each of them.
+
+    An overlap flag rests on the previous visit alone, in whichever month that lies.
+    """
+    month = F.col(_MONTH)
+    chosen = visits.where(month.isin(list(months)))
+    next_chosen = F.coalesce(*(F.when(month < each, each) for each in sorted(months)), F.lit(None))
+    others = visits.where(~month.isin(list(months)) & (month < max(months, default="")))
+    gap = ["patient_id", "_next_chosen"]
+    last = keep_last(others.withColumn("_next_chosen", next_chosen), gap, F.struct(*VISIT_ORDER))
+    concerned = last.join(chosen.select("patient_id").distinct(), "patient_id", "semi")
+    return chosen.unionByName(concerned.drop("_next_chosen"))
+
+
 @dataclass(frozen=True)
 class MonthlyAppointments:
     """The appointment dimension at ``folder``, with a subfolder per month."""
@@ -35,9 +51,10 @@ class MonthlyAppointments:
         """Rebuild the given ``YYYY-MM`` months, and touch no file of any other."""
         feeds = CleanFeeds(raw, staged=[APPOINTMENTS])
         is_chosen = F.col(_MONTH).isin(list(months))
-        # An overlap flag may rest on a visit of any earlier month, but never on a later one.
-        visits = feeds.visits.where(F.col(_MONTH) <= max(months, default=""))
-        rebuilt = dim_appointment(visits, feeds.unlinked(TREATMENTS)).where(is_chosen)
+        visits = stage(visits_needed_for(feeds.visits, months))
+        chosen_ids = visits.where(is_chosen).select("appointment_id")
+        treatments = feeds.join_parents(TREATMENTS, chosen_ids, "semi")
+        rebuilt = dim_appointment(visits, treatments).where(is_chosen)
         replace_partitions(rebuilt, self.folder, _MONTH)
 
         # That write only replaces months that still have rows.

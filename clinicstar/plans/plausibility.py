@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.functions.clock import completed_years, minutes_between
+from clinicstar.operators.percentiles import exact_percentile
+from clinicstar.operators.skew import lookup
 from clinicstar.plans.linking import CleanFeeds
 from clinicstar.schema import APPOINTMENTS, TREATMENTS
+from clinicstar.sources.scratch import stage
 
 OLDEST_PLAUSIBLE_AGE = 120
+STAND_IN_FACTOR = 20
 
 
 def implausible_visits(feeds: CleanFeeds, oldest_age: int = OLDEST_PLAUSIBLE_AGE) -> DataFrame:
@@ -36,16 +40,25 @@ def implausible_visits(feeds: CleanFeeds, oldest_age: int = OLDEST_PLAUSIBLE_AGE
     )
 
 
-def repeated_charges(treatments: DataFrame) -> DataFrame:
+def repeated_charges(treatments: DataFrame, stand_in_factor: int = STAND_IN_FACTOR) -> DataFrame:
     """Charges that one visit bears more than once under different treatment ids.
 
     Removing repeated ids cannot catch these. ``repeat_count`` and ``repeated_cost`` leave out the
-    charge that was sent first, which is taken to be the real one.
+    charge that was sent first, which is taken to be the real one. A visit ``is_stand_in`` if its
+    ``visit_treatment_count`` is over ``stand_in_factor`` times that of the median billed visit. It
+    then collects many people's charges, like a counter's standing appointment, and equal ones are
+    to be expected.
     """
     charge = ["appointment_id", "treatment_type", "duration_minutes", "cost"]
-    charges = treatments.groupBy(charge).agg(
-        F.min_by("treatment_id", "row_seq").alias("first_treatment_id"),
-        (F.count("*") - 1).alias("repeat_count"),
+    charges = stage(
+        treatments.groupBy(charge).agg(
+            F.min_by("treatment_id", "row_seq").alias("first_treatment_id"),
+            (F.count("*") - 1).alias("repeat_count"),
+        )
     )
-    repeated_cost = F.col("cost").cast("double") * F.col("repeat_count")
-    return charges.where("repeat_count > 0").withColumn("repeated_cost", repeated_cost)
+    repeats, billed = F.col("repeat_count"), "visit_treatment_count"
+    visits = stage(charges.groupBy("appointment_id").agg(F.sum(repeats + 1).alias(billed)))
+    median = exact_percentile(visits, billed, 50)
+    repeated = charges.where(repeats > 0).withColumn("repeated_cost", F.expr("double(cost)") * repeats)
+    is_stand_in = F.col(billed) > stand_in_factor * (median.value if median else 0)
+    return lookup(repeated, visits, ["appointment_id"]).withColumn("is_stand_in", is_stand_in)

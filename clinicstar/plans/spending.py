@@ -53,9 +53,13 @@ def patient_summary(feeds: CleanFeeds) -> DataFrame:
 def cost_by_month_and_type(treatments: DataFrame) -> DataFrame:
     """Treatments, patients and cost by month and type, with subtotals both ways and a total."""
     grains = F.lit(["month_type", "month", "type", "total"])
-    cells = treatments.cube("appointment_month", "treatment_type").agg(
+    # The cube repeats each of its input rows four times, so they are summed up first.
+    by_patient = treatments.groupBy("appointment_month", "treatment_type", "patient_id").agg(
+        F.count("*").alias("given"), F.sum("cost").alias("cost")
+    )
+    cells = by_patient.cube("appointment_month", "treatment_type").agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        F.count("*").alias("treatment_count"),
+        F.sum("given").alias("treatment_count"),
         F.count_distinct("patient_id").alias("patient_count"),
         F.sum("cost").alias("total_cost"),
     )

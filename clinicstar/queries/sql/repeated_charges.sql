@@ -3,7 +3,15 @@ SELECT
     cost::DOUBLE AS cost,
     first(treatment_id ORDER BY row_seq) AS first_treatment_id,
     count(*) - 1 AS repeat_count,
-    (sum(t.cost) - t.cost)::DOUBLE AS repeated_cost
+    (sum(t.cost) - t.cost)::DOUBLE AS repeated_cost,
+    visit_treatment_count, is_stand_in
 FROM star_treatments t
-GROUP BY appointment_id, treatment_type, t.duration_minutes, t.cost
+JOIN (
+    SELECT
+        appointment_id, count(*) AS visit_treatment_count,
+        count(*) > 20 * median(count(*)) OVER () AS is_stand_in
+    FROM star_treatments GROUP BY appointment_id
+) USING (appointment_id)
+GROUP BY
+    appointment_id, treatment_type, t.duration_minutes, t.cost, visit_treatment_count, is_stand_in
 HAVING count(*) > 1
