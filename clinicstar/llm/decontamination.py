@@ -94,7 +94,8 @@ def _window_minima(word_hashes: np.ndarray, length: int) -> np.ndarray:
 def _item_windows(items: pa.RecordBatch, window_words: int) -> Columns:
     words = Words(utf8(items["text"]), ALPHANUMERIC)
     hashes = words.hashes()
-    starts = ranges(words.bounds[:-1], np.maximum(words.counts - window_words + 1, words.counts > 0))
+    windows = np.maximum(words.counts - window_words + 1, words.counts > 0)
+    starts = ranges(words.bounds[:-1], windows)
     item = owners(words.bounds)[starts]
     lengths = np.minimum(words.counts[item], window_words)
     minima = np.zeros(len(starts), np.uint64)
@@ -128,7 +129,8 @@ def _suspect_windows(docs: pa.RecordBatch, lengths: list[int], known: np.ndarray
         starts = ranges(selected[is_hit], np.diff(selected, append=len(minima))[is_hit])
         text_ends = words.bounds[np.searchsorted(words.bounds, starts, "right")]
         starts = starts[starts + length <= text_ends]
-        found.append([starts, scramble(minima[starts]).view(np.int64), np.full_like(starts, length)])
+        fingerprints = scramble(minima[starts]).view(np.int64)
+        found.append([starts, fingerprints, np.full_like(starts, length)])
 
     suspects = np.concatenate(found, axis=1)
     starts, fingerprints, sizes = suspects[:, np.argsort(suspects[0])]

@@ -81,7 +81,7 @@ def find_embedding_duplicates(
 def link_recall(
     embeddings: DataFrame, found: DataFrame, min_cosine: float = 0.95, query_every: int = 50
 ) -> float:
-    """The share of true links in ``found``, by brute force for the ids divisible by ``query_every``.
+    """The share of true links in ``found``, by brute force for ids divisible by ``query_every``.
 
     Use it to tune the index for a new kind of embedding. It is 1 if those rows have no links.
     """
@@ -103,7 +103,8 @@ def link_recall(
 
     tiles = dealt(True).union(dealt(False)).groupBy("tile").applyInArrow(count_close, "close long")
     true_links = (tiles.agg(F.sum("close")).first()[0] or 0) - sides[True].count()
-    return found.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+    found_links = found.where(is_query).agg(F.sum("n_links")).first()[0]
+    return found_links / true_links if true_links else 1.0
 
 
 def _with_digest(embeddings: DataFrame) -> DataFrame:

@@ -181,11 +181,15 @@ def _calibrate(
     # A little doubt about every label keeps an error-free sample from giving endless confidence.
     doubt, classes = 1 / (len(labels) + 2), len(model.languages)
     truth = np.eye(classes)[labels] * (1 - doubt) + doubt / classes
+
+    def log_likelihood(candidate: LanguageModel) -> float:
+        return (truth * np.log(candidate.chances(logits, subwords) + 1e-12)).sum()
+
     candidates = (
         replace(model, sharpness=sharpness, half_trust_subwords=half)
         for sharpness, half in product(np.geomspace(0.25, 8, 11), (0, 10, 30, 100, 300))
     )
-    model = max(candidates, key=lambda c: (truth * np.log(c.chances(logits, subwords) + 1e-12)).sum())
+    model = max(candidates, key=log_likelihood)
 
     chances = model.chances(logits, subwords)
     surest_first = np.argsort(-chances.max(axis=1), kind="stable")

@@ -43,10 +43,10 @@ _DECOYS = {
 # Sentences from the body or the standard notice of a licence.
 _TEXTS = {
     "mit": [
-        r"permission is HEREBY granted free of charge to any person obtaining a copy of this software",
+        r"permission is HEREBY granted free of charge to any person obtaining a copy of this",
         r"shall be included in all copies or substantial PORTIONS of the software",
     ],
-    "isc": [r"and or distribute this software for any purpose with or without FEE is hereby granted"],
+    "isc": [r"distribute this software for any purpose with or without FEE is hereby granted"],
     "apache-2": [
         r"www APACHE org licenses license 2 0",
         r"APACHE license version 2 0 january 2004",
@@ -57,15 +57,21 @@ _TEXTS = {
         r"REDISTRIBUTIONS of source code must retain the above copyright notice",
         r"REDISTRIBUTIONS in binary form must reproduce the above copyright notice",
     ],
-    "bsd-3-clause": [r"NEITHER the names? of ([^ ]+ ){1,12}nor the names of (its|their) contributors"],
+    "bsd-3-clause": [r"NEITHER the names? of ([^ ]+ ){1,12}nor the names of its contributors"],
     "bsd-4-clause": [r"all ADVERTISING materials mentioning features or use of this software"],
-    "gpl-2": [rf"GNU general public license {_BY_FSF} 2", r"GNU org licenses (old licenses )?gpl 2"],
+    "gpl-2": [
+        rf"GNU general public license {_BY_FSF} 2",
+        r"GNU org licenses (old licenses )?gpl 2",
+    ],
     "gpl-3": [rf"GNU general public license {_BY_FSF} 3", r"GNU org licenses gpl 3"],
     "lgpl-2": [rf"GNU library general public license {_BY_FSF} 2"],
     "lgpl-2.1": [rf"GNU lesser general public license {_BY_FSF} 2 1"],
     "lgpl-3": [rf"GNU lesser general public license {_BY_FSF} 3", r"GNU org licenses lgpl 3"],
     "agpl-3": [rf"GNU affero general public license {_BY_FSF} 3", r"GNU org licenses agpl"],
-    "gfdl": [r"with no INVARIANT sections no front cover texts", r"GNU org (licenses|copyleft) fdl"],
+    "gfdl": [
+        r"with no INVARIANT sections no front cover texts",
+        r"GNU org (licenses|copyleft) fdl",
+    ],
     "mpl-2": [r"a copy of the MPL was not distributed with this file", r"mozilla org MPL 2 0"],
     "epl-1": [r"eclipse org legal EPL v10"],
     "epl-2": [r"eclipse org legal EPL (2 0|v20)"],
@@ -224,7 +230,10 @@ _FAMILIES = {
     "free-art": [r"free ART license", r"license art LIBRE"],
     "opl": [r"open PUBLICATION license"],
     "gutenberg": [r"project GUTENBERG (tm )?license"],
-    "creative-commons": [r"creative COMMONS (license|lizenz)", r"licen(se|cia|za) creative COMMONS"],
+    "creative-commons": [
+        r"creative COMMONS (license|lizenz)",
+        r"(license|licencia|licenza) creative COMMONS",
+    ],
 }
 
 # Statements of rights that name no licence.

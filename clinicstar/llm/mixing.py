@@ -106,13 +106,11 @@ def _rank(own: Column, quota: Column) -> Column:
 
 @stored_result
 def _quotas(rows: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """For each ``origin`` a struct with its target, its certain copies and where its sample ends."""
+    """For each ``origin`` a struct with its target, certain copies and the end of its sample."""
     rows = stage(rows)
-    sizes = rows.groupBy("origin").agg(
-        F.sum("own.size").alias("source_size"),
-        # A decimal sum does not depend on the order of the rows.
-        F.sum(F.expr("CAST(own.size * own.priority AS DECIMAL(28,9))")).cast("double").alias("mass"),
-    )
+    # A decimal sum does not depend on the order of the rows.
+    mass = F.sum(F.expr("own.size * own.priority").cast("decimal(28,9)")).cast("double")
+    sizes = rows.groupBy("origin").agg(F.sum("own.size").alias("source_size"), mass.alias("mass"))
     given = weights.groupBy(_origin().alias("origin")).agg(F.max("weight").alias("weight"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sources = stage(sizes.join(given, "origin", "left").withColumn("weight", weight))
@@ -130,7 +128,8 @@ def _quotas(rows: DataFrame, weights: DataFrame, budget: float, max_copies: int)
     )
     quotas = sources.select("origin", quota.alias("quota"))
     with_cut = quotas.join(_cuts(attach(rows, quotas, ["origin"])), "origin", "left")
-    return with_cut.select("origin", F.col("quota").withField("cut", F.zeroifnull("cut")).alias("q"))
+    complete = F.col("quota").withField("cut", F.zeroifnull("cut"))
+    return with_cut.select("origin", complete.alias("quota"))
 
 
 def _capped_share(sources: DataFrame, budget: float, cap: Column) -> Column:

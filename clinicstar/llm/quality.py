@@ -23,7 +23,8 @@ from clinicstar.llm.support.words import Words, joined, utf8
 from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
-_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "#$%&*+<=>@\\^_|~", "\n")
+_SYMBOLS = "#$%&*+<=>@\\^_|~"
+_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", _SYMBOLS, "\n")
 _FEATURES = len(_CHARACTER_KINDS) + 5
 # The response to each feature may bend at these quantiles.
 _KNOT_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -149,7 +150,7 @@ def _shrunk(n: Column, good: Column, prior: Column, strength: Column | float) ->
 
 
 def _prior_strength(groups: DataFrame, n: Column, good: Column, prior: Column) -> float:
-    """Fit a Beta-binomial by moments: the more groups spread beyond chance, the weaker the prior."""
+    """Fit a Beta-binomial by moments: the more groups differ beyond chance, the weaker it is."""
     variance = prior * (1 - prior)
     beyond_chance = F.sum((good - n * prior) ** 2 / n - variance)
     if_unrelated = F.sum((n - 1) * variance)

@@ -90,7 +90,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share 85% of their three-word shingles; the first of each is kept."""
+    """Groups of documents with 85% of their three-word shingles in common; the first is kept."""
     docs = read_table(spark, data_dir, "documents")
     groups = find_near_duplicates(docs, shingle_words=3, similarity=0.85)
     return groups.withColumn("kept", F.equal_null("doc_id", "component_id"))

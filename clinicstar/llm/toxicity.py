@@ -134,7 +134,7 @@ def _split(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def _evidence(saved: np.ndarray) -> list[float]:
-    """The share of windows at each threshold, on a scale where its noise is even, and their count."""
+    """The share of windows at each threshold, rooted to even out its noise, and their count."""
     shares = (np.count_nonzero(saved >= least) / (len(saved) + 4) for least in _THRESHOLDS)
     return [*(4 * math.sqrt(share) for share in shares), math.log1p(len(saved)) / 4]
 
@@ -191,7 +191,8 @@ class _Vocabulary:
         in_ordinary, in_toxic = self.counts[:, folds].sum(axis=1).T
         is_toxic = np.zeros(len(self.words), bool)
         for stem in self.stems:
-            is_toxic |= _sets_apart(np.bincount(stem, in_toxic), np.bincount(stem, in_ordinary))[stem]
+            pooled = np.bincount(stem, in_toxic), np.bincount(stem, in_ordinary)
+            is_toxic |= _sets_apart(*pooled)[stem]
         is_toxic &= in_toxic > in_ordinary
         toxic = self.words[is_toxic].tolist()
         ordinary = self.words[~is_toxic & (in_ordinary > 0)].tolist()

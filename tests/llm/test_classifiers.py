@@ -29,8 +29,8 @@ def remark(seed: int, words: int, insults: int = 0) -> str:
 
 
 def held_out_outcomes(spark, folder: str, query, label: str) -> Counter:
-    scored = query(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    return Counter(rows_of(scored, label, "predicted"))
+    scored = query(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    return Counter(rows_of(scored.where("held_out"), label, "predicted"))
 
 
 def test_held_out_languages_are_named_with_honest_confidence(spark, large_dir):
@@ -68,11 +68,13 @@ def test_held_out_toxic_documents_are_caught(spark, large_dir):
 
 
 def test_toxicity_of_odd_rows(spark):
-    examples = [(remark(i, 20 + 7 * i % 300, 4 * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    labels = [1, 0, 0, 0] * 100
+    examples = [(remark(i, 20 + 7 * i % 300, 4 * toxic), toxic) for i, toxic in enumerate(labels)]
     examples += [(None, 1), ("", 0), (remark(0, 9, 9), None), examples[0]]
     model = train_toxicity_model(table(spark, "text string, toxic int", examples))
-    rude, rude_ending = "SNARKFACE, you Dunderpate!", f"{remark(1, 90_000)} {remark(2, 9_000, 3_000)}"
-    rows = [(1, None), (2, ""), (3, remark(1, 90_000)), (None, rude), (None, rude), (4, rude_ending)]
+    rude, polite = "SNARKFACE, you Dunderpate!", remark(1, 90_000)
+    rude_ending = f"{polite} {remark(2, 9_000, 3_000)}"
+    rows = [(1, None), (2, ""), (3, polite), (None, rude), (None, rude), (4, rude_ending)]
     scored = score_toxicity(with_clashes(documents(spark, rows), "score"), model)
     results = rows_of(scored.select("doc_id", F.col("score") > 0.5, F.isnotnull("worst_window")))
     assert_same_rows(results, [(i, i in (None, 4), i in (None, 4)) for i, _ in rows])
@@ -86,7 +88,8 @@ def test_held_out_junk_is_told_from_good_documents(spark, large_dir):
 
 def quality_model(spark):
     """Plain text is good, shouted text is bad, and text with digits is either."""
-    examples = [(prose(i, 40), 1) for i in range(60)] + [(prose(i, 40).upper(), 0) for i in range(60)]
+    examples = [(prose(i, 40), 1) for i in range(60)]
+    examples += [(prose(i, 40).upper(), 0) for i in range(60)]
     examples += [(prose(i, 40, "abc123"), label) for i in range(60) for label in (0, 1)]
     return train_quality_model(table(spark, "text string, quality int", examples + [(None, None)]))
 
@@ -104,24 +107,27 @@ def test_sites_sway_doubtful_documents_in_proportion_to_their_record(spark, eith
     rows = [(None, text, *site) for site, texts in records.items() for text in texts]
     sites = [*records, (None, "a"), ("spam", None)]
     rows += [(i, doubtful, *site) for i, site in enumerate(sites)]
-    docs = with_clashes(table(spark, "doc_id long, text string, site string, dir string", rows), "host")
+    docs = table(spark, "doc_id long, text string, site string, dir string", rows)
+    docs = with_clashes(docs, "host", "path", "evidence")
     scored = score_quality(docs, quality_model(spark), "site", "dir").collect()
     assert len(scored) == len(rows)
     *ranked, no_host, no_path = sorted(row for row in scored if row.doc_id is not None)
     assert np.all(np.diff([row.score for row in ranked]) < 0)
     assert ranked[0].score > 0.9 and ranked[-1].score < 0.1
-    assert ranked[3].score == pytest.approx(no_host.score) == pytest.approx(no_host.text_score, abs=0.02)
+    assert ranked[3].score == pytest.approx(no_host.score)
+    assert no_host.score == pytest.approx(no_host.text_score, abs=0.02)
     assert no_path.path_prior == no_path.host_prior < 0.1
 
 
 def test_sites_that_differ_only_by_chance_sway_nothing(spark):
     draw, texts = random.Random(0), [prose(1, 40), prose(2, 40).upper()]
-    rows = [(i, draw.choice(texts), f"https://www.Site{i % 200}.example/d/{i}") for i in range(1_000)]
+    rows = [(i, draw.choice(texts), f"https://www.Site{i % 200}.example/d/") for i in range(1_000)]
     rows += [(None, None, None), (1, "", "no url"), (2, prose(4, 100_000), "http://m.long.example")]
     docs = table(spark, "doc_id long, text string, url string", rows)
-    sites = set(rows_of(docs.select(url_host("url"), url_section("url"))))
+    site = url_host("url"), url_section("url")
+    sites = set(rows_of(docs.select(*site)))
     assert {("site7.example", "d"), ("long.example", ""), (None, ""), (None, None)} <= sites
-    scored = score_quality(docs, quality_model(spark), url_host("url"), url_section("url")).collect()
+    scored = score_quality(docs, quality_model(spark), *site).collect()
     assert len(scored) == len(rows)
     assert all(0.35 < row.path_prior < 0.65 and 0 <= row.score <= 1 for row in scored)
 

@@ -84,7 +84,7 @@ def test_a_benchmark_that_fills_the_filter_gives_the_same_hits(spark, monkeypatc
 def test_only_contaminated_rows_are_dropped(spark):
     docs = with_clashes(documents(spark, DOCS))
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
-    clean = [row for row, hits in zip(DOCS, by_brute_force(DOCS, ITEMS), strict=True) if not hits[2]]
+    clean = [row for row in DOCS if not by_brute_force([row], ITEMS)[0][2]]
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept, "doc_id", "text"), clean)
 

@@ -50,7 +50,7 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, cosine_to_t
     rows = table(spark, SCHEMA, enumerate(np.vstack([base, above, below]).tolist()))
     found = find_embedding_duplicates(rows)
     linked = rows_of(found.where("n_links > 0"))
-    assert all((links, group) == (1, vec_id % 2_000) and group < 1_000 for vec_id, links, group in linked)
+    assert set(linked) <= {(i + copy, 1, i) for i in range(1_000) for copy in (0, 2_000)}
     assert len(linked) >= 0.95 * 2_000
     assert link_recall(rows, found, query_every=1) == len(linked) / 2_000
 

@@ -41,7 +41,8 @@ def by_trying_every_rule(text: str) -> list[Detection]:
     for rule in RULES:
         for match in re.finditer(f" (?=({rule.pattern}) )", sentence):
             start = sentence.count(" ", 0, match.start())
-            found.append(Detection(rule.label, start, start + len(match[1].split()), rule.confidence))
+            end = start + len(match[1].split())
+            found.append(Detection(rule.label, start, end, rule.confidence))
     return resolve_overlaps(found)
 
 

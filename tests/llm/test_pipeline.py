@@ -1,5 +1,6 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,7 +51,7 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     mixed = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path))
     taken = dict(rows_of(mixed.groupBy("source").agg(F.sum("size"))))
     sixth = sum(len(text.split()) for text in texts.values()) / 6
-    assert all(abs(taken[s] - weight * sixth) <= 80 for s, weight in [("a", 1), ("b", 2), (None, 3)])
+    assert taken == pytest.approx({"a": sixth, "b": 2 * sixth, None: 3 * sixth}, abs=80)
 
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
