@@ -66,6 +66,7 @@ class _Element:
     block: "_Element | None" = None
     article: "_Element | None" = None
     is_unseen: bool = False
+    declares_furniture: bool = False
     is_furniture: bool = False
     is_link: bool = False
     dense_chars: int = 0
@@ -167,7 +168,8 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         is_furniture |= "header" in names and not parent.article
         child.is_unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
         child.is_unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    child.is_furniture = (parent.is_furniture or is_furniture) and not is_main
+    child.declares_furniture = is_furniture and not is_main
+    child.is_furniture = parent.is_furniture or child.declares_furniture
     if tag in _BLOCKS:
         child.block = child
     if is_main or tag == "article":
@@ -175,6 +177,28 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     return child
 
 
+def _acquit_wrappers(elements: list[_Element], lines: list[_Line]) -> None:
+    """A box around a headline and most of the text is no furniture, whatever it is called.
+
+    Some sites put the whole page in a form, or name a layout after its sidebar.
+    """
+    anchors = [e for e in elements if e.tag in ("h1", "main") and e.is_furniture]
+    if not anchors:
+        return
+    chars, has_anchor = Counter(), set(anchors)
+    for line in lines:
+        chars[line.block] += len(line.text) - line.link_chars
+    for element in reversed(elements[1:]):
+        chars[element.parent] += chars[element]
+        if element in has_anchor:
+            has_anchor.add(element.parent)
+    for element in elements[1:]:
+        is_box = element in has_anchor and element.tag in ("form", "div", "section", "article")
+        is_wrapper = is_box and chars[element] > chars[elements[0]] / 2
+        is_furniture = element.declares_furniture and not is_wrapper
+        element.is_furniture = element.parent.is_furniture or is_furniture
+
+
 def smooth(ratios: np.ndarray) -> np.ndarray:
     """The Gaussian-weighted mean of each line's ratio and its neighbours'."""
     middle = slice(len(_KERNEL) // 2, len(_KERNEL) // 2 + len(ratios))
@@ -219,6 +243,7 @@ def main_text(html: str) -> str:
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()
     lines = reader.lines
+    _acquit_wrappers(reader.elements, lines)
     eligible = np.array([not line.block.is_furniture for line in lines], bool)
     in_article = eligible & np.array([line.block.article is not None for line in lines], bool)
     is_link = np.array([line.is_link for line in lines], bool)

@@ -29,6 +29,8 @@ LAYOUTS = {
     "unnamed": f"""<div class="a">{ASIDE}</div><div class="b">{LINKS}</div><div class="c">{ASIDE}
         </div><div class="d">{ARTICLE}</div><div class="e">{TEASERS}</div><div>{ASIDE}</div>""",
     "bare": f"<div>{LINKS}</div><div>{ASIDE}</div><div>{ARTICLE}</div><div>{ASIDE}</div>",
+    "wrapped": f"""<form><header><h1>Site</h1></header><div id="content-sidebar-wrap">
+        <div>{ARTICLE}</div><div class="sidebar">{LONG_ASIDE}</div></div></form>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{TEASERS}<tr><td>{ASIDE}</table>",
     "divs as paragraphs": f"{LINKS}<div>{''.join(f'<div>{b}</div>' for b in BLOCKS)}</div>{LINKS}",
     "hidden parts": f"""<title>{ASIDE}</title><script>x = "</p><p>{ASIDE}"</script><article>
