@@ -69,7 +69,7 @@ def plan_mix(
     rows = docs.select("*", _origin().alias(origin), F.explode(once).alias(own))
     quotas = _quotas(rows.select(origin, own).toDF("origin", "own"), weights, budget, max_copies)
 
-    planned = attach(rows, quotas.toDF(origin, quota), [origin])
+    planned = attach(rows, quotas.toDF(origin, quota), [origin], deal_by=own)
     mine, ours = F.col(own), F.col(quota)
     copies = ours["certain"] + (_rank(mine, ours) < ours["cut"]).cast("int")
     added = {

@@ -45,12 +45,12 @@ def spare_name(docs: DataFrame, name: str) -> str:
 
 
 def attach(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], deal_by: str = "*"
 ) -> DataFrame:
     """A ``lookup`` for rows that are too costly to shuffle for the sake of a small stored table."""
     if is_small(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return lookup(rows, stored, keys, how)
+        return rows.join(F.broadcast(stored), list(keys))
+    return lookup(rows, stored, keys, deal_by=deal_by)
 
 
 def join_docs(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
