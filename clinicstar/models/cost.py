@@ -55,8 +55,8 @@ class CostModel:
             .toDF("kind", "rise", "x", "y", "size")
         )
         overall = kinds.where(F.col("kind") == _ANY_KIND).select("rise").scalar()
-        slope = F.col("rise") + (overall - F.col("rise")) * _PRIOR_ROWS / (F.col("size") + _PRIOR_ROWS)
-        sloped = kinds.withColumn("slope", slope)
+        pull = _PRIOR_ROWS / (F.col("size") + _PRIOR_ROWS)
+        sloped = kinds.withColumn("slope", F.col("rise") + pull * (overall - F.col("rise")))
         return cls(sloped.selectExpr("kind", "y - slope * x AS intercept", "slope"))
 
     @classmethod

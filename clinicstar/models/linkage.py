@@ -5,9 +5,9 @@ it is more common among true matches (*m*) than among strangers (*u*). *u* is me
 pairs and, for equal values, on how common the value is, so a stand-in birth date proves little. *m*
 and the number of matches are learned without labels by expectation maximisation.
 
-Every pair is scored whose names are two slips apart and whose birth dates are equal, or that has one
-slip in each, whatever the genders. A slip in a name adds, drops or replaces a letter. Swapped
-letters or words do not count, because names are blocked by their letters regardless of order.
+Every pair is scored that has up to two slips in the name and equal birth dates, or one slip in
+each, whatever the genders. A slip in a name adds, drops or replaces a letter. Swapped letters or
+words do not count, because names are blocked by their letters regardless of order.
 Records that agree in all three fields are paired with the first of them, which stands for them in
 all other pairs.
 """

@@ -59,6 +59,7 @@ def repeated_charges(treatments: DataFrame, stand_in_factor: int = STAND_IN_FACT
     repeats, billed = F.col("repeat_count"), "visit_treatment_count"
     visits = stage(charges.groupBy("appointment_id").agg(F.sum(repeats + 1).alias(billed)))
     median = exact_percentile(visits, billed, 50)
-    repeated = charges.where(repeats > 0).withColumn("repeated_cost", F.expr("double(cost)") * repeats)
+    repeated_cost = F.col("cost").cast("double") * repeats
+    repeated = charges.where(repeats > 0).withColumn("repeated_cost", repeated_cost)
     is_stand_in = F.col(billed) > stand_in_factor * (median.value if median else 0)
     return lookup(repeated, visits, ["appointment_id"]).withColumn("is_stand_in", is_stand_in)

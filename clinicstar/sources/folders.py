@@ -29,11 +29,11 @@ class Location:
         return sorted(status.getPath().getName() for status in found)
 
     def filled_below(self, pattern: str) -> Iterator[str]:
-        """The files and folders, at any depth, whose names match a glob and that hold any bytes."""
+        """The folders and non-empty files, at any depth, whose names match a glob."""
         level = self._path
         while self._file_system.globStatus(level):
             for status in self._file_system.globStatus(level.suffix(f"/{pattern}")) or []:
-                if self._file_system.getContentSummary(status.getPath()).getLength():
+                if status.isDirectory() or status.getLen():
                     yield status.getPath().toString()
             level = level.suffix("/*")
 

@@ -66,7 +66,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, object]]) -> DataFrame:
-    """A few rows of constants in one partition, which takes no shuffle or Python worker to write."""
+    """A few rows of constants in one partition, written without a shuffle or a Python worker."""
     structs = [F.struct(*(F.lit(v).alias(name) for name, v in each.items())) for each in records]
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(structs)))
 

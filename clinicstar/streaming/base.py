@@ -23,7 +23,8 @@ def file_stream(spark: SparkSession, folder: str, **options: Any) -> DataStreamR
     """
     if hidden := hidden_files(spark, folder):
         log.warning("not taken in until renamed: %s", ", ".join(hidden))
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").options(**options)
+    defaults = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return spark.readStream.options(**(defaults | options))
 
 
 def watch_feeds(

@@ -103,7 +103,8 @@ def test_a_run_opens_no_file_of_an_earlier_landing(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "location"), [("_b.csv", ""), ("2025/.b.csv", ""), ("_old/b", ""), ("_b.csv", "/*.csv")]
+    ("name", "location"),
+    [("_b.csv", ""), ("2025/.b.csv", ""), ("_old/b", ""), ("_b.csv", "/*.csv")],
 )
 def test_a_hidden_file_is_refused_rather_than_skipped(spark, tmp_path, name, location):
     harmless = {"patients/a.csv": "a", "patients/_SUCCESS": "{}", "patients/.keep": ""}
@@ -140,7 +141,8 @@ def test_a_stray_quote_costs_no_other_record(spark, tmp_path, stray):
     lines = join_quoted_lines(read_lines(spark, deliver(tmp_path, files)))
     records = rows_of(CsvFiles(lines).records(), "file_name", "record_no", "patient_name")
     texts["quoted later"][-2] = "a\nb"
-    assert_same_rows(records, [(f, *row) for f, rows in texts.items() for row in enumerate(rows, 1)])
+    expected = [(name, *row) for name, rows in texts.items() for row in enumerate(rows, 1)]
+    assert_same_rows(records, expected)
 
 
 def test_quoted_line_breaks_are_read_as_the_standard_library_writes_them(spark, tmp_path):
@@ -326,7 +328,8 @@ def test_the_command_line_lists_and_runs_queries(spark, small_dir, capsys):
 
 def test_an_export_outlasts_the_command_that_made_it(small_dir, tmp_path):
     query = ["query", "treatment_detail_export", small_dir, f"--output-root={tmp_path}"]
-    subprocess.run([sys.executable, "-m", "clinicstar", *query], cwd=Path(__file__).parents[1], check=True)
+    repository = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-m", "clinicstar", *query], cwd=repository, check=True)
     assert list(tmp_path.glob("reports/treatment_details/*/*.parquet"))
     with pytest.raises(SystemExit, match="stores nothing"):
         main(["query", "dim_doctor", *query[2:]])

@@ -154,7 +154,7 @@ def test_linkage_recovers_planted_registrations(spark):
 
 
 @pytest.mark.parametrize("strangers_per_date", [1, 100])
-def test_linkage_finds_pairs_that_disagree_everywhere_among_any_strangers(spark, strangers_per_date):
+def test_pairs_that_disagree_everywhere_are_found_among_any_strangers(spark, strangers_per_date):
     """All people are made up."""
     chance = random.Random(5)
 
