@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten words in a row, or all of a shorter item, of ``benchmark``."""
+    """Drop documents with ten words in a row of a ``benchmark`` item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
