@@ -32,6 +32,7 @@ from clinicstar.llm.support.arrays import (
 from clinicstar.llm.support.batches import Columns, map_pieces, per_text, valid_text
 from clinicstar.llm.support.tables import (
     DOC_KEY,
+    attach,
     join_docs,
     keyed_texts,
     spare_name,
@@ -327,7 +328,7 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _unexplained_starts(collisions: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """By ``doc``, the passages that collided but are not cut, and those they collided with.
+    """By ``doc``, ranges of passages that collided but are not cut, and those they collided with.
 
     Equal passages collide in every tree, so one tree is enough.
     """
@@ -338,17 +339,16 @@ def _unexplained_starts(collisions: DataFrame, verified: DataFrame, rule: Passag
 
         return F.exists("spans", covers).eqNullSafe(True)
 
-    own = F.filter(F.sequence("first", "last"), lambda start: ~is_cut(start, start))
-    sides = F.array(
-        F.struct("doc", own.alias("starts")),
-        F.struct("origin.doc", F.sequence("origin.first", "origin.last").alias("starts")),
-    )
+    uncut = F.filter(F.sequence("first", "last"), lambda start: ~is_cut(start, start))
+    own = F.struct("doc", F.array_min("uncut").alias("first"), F.array_max("uncut").alias("last"))
     return (
         lookup(collisions.where("tree = 0"), stage(verified), ["doc"], "left")
         .where(~is_cut(F.col("first"), F.col("last")))
-        .select(F.inline(sides))
+        .withColumn("uncut", uncut)
+        .select(F.inline(F.array(own, F.struct("origin.doc", "origin.first", "origin.last"))))
+        .dropna(subset="first")
         .groupBy("doc")
-        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("starts"))
     )
 
 
@@ -362,7 +362,7 @@ def _exact_spans(docs: DataFrame, starts: DataFrame, rule: PassageRule) -> DataF
         .where("earliest != latest")
         .drop("latest")
     )
-    return lookup(passages, holders, ["passage"]).select(
+    return attach(passages, holders, ["passage"]).select(
         "doc",
         "start",
         (F.col("start") + rule.words).alias("end"),
@@ -372,10 +372,15 @@ def _exact_spans(docs: DataFrame, starts: DataFrame, rule: PassageRule) -> DataF
 
 def _passage_hashes(docs: pa.RecordBatch, passage_words: int) -> Columns:
     words = Words(utf8(docs["text"]))
-    doc = docs["starts"].value_parent_indices().to_numpy()
-    starts = docs["starts"].flatten().to_numpy()
-    hashes = gram_hashes(words.hashes(), passage_words)[words.bounds[doc] + starts]
-    return {"doc": docs["doc"].take(doc), "start": starts, "passage": hashes}
+    first, last = (field.to_numpy() for field in docs["starts"].flatten().flatten())
+    offsets = words.bounds[docs["starts"].value_parent_indices().to_numpy()]
+    places = np.unique(ranges(offsets + first, last - first + 1))
+    doc = np.searchsorted(words.bounds, places, "right") - 1
+    return {
+        "doc": docs["doc"].take(doc),
+        "start": places - words.bounds[doc],
+        "passage": gram_hashes(words.hashes(), passage_words)[places],
+    }
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
