@@ -93,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Like ``remove_repeated_passages``, but add no column and drop the rows cut down to nothing."""
+    """Like ``remove_repeated_passages``, but add no column and drop rows that are cut to nothing."""
     rows, cut = _with_cut(docs, rule)
     shortened = F.col(f"{cut}.text")
     remaining = rows.where(shortened.isNull() | (shortened != ""))
@@ -176,7 +176,7 @@ def _shared_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
 @stored_result
 def _collisions(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows that occur in several documents, each beside the first of them, its ``origin``."""
+    """The windows that several documents have, each beside the first of them, its ``origin``."""
     windows = _shared_windows(docs, rule)
     own = F.struct("doc", "centre", "first", "last")
     origins = stage(
@@ -408,8 +408,9 @@ def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
     """The shortened texts, null where nothing is cut, and the figures about them."""
     found = [own or [] for own in spans.to_pylist()]
     cuts = [_merged([span for span in own if span["is_later"]]) for own in found]
+    to_cut = zip(utf8(texts), cuts, strict=True)
     return {
-        "text": [_without(t, cut) if cut else None for t, cut in zip(utf8(texts), cuts, strict=True)],
+        "text": [_without(text, cut) if cut else None for text, cut in to_cut],
         "removed_spans": cuts,
         "removed_words": [sum(end - start for start, end in cut) for cut in cuts],
         "repeated_words": [sum(end - start for start, end in _merged(own)) for own in found],
