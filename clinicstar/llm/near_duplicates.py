@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from clinicstar.llm.support.arrays import distinct, scramble
 from clinicstar.llm.support.batches import Columns, map_pieces
-from clinicstar.llm.support.graph import components, with_component, with_least
+from clinicstar.llm.support.graph import components, with_least
 from clinicstar.llm.support.tables import (
     DOC_KEY,
-    attach,
     doc_key,
     join_docs,
     keyed_texts,
@@ -36,6 +35,7 @@ from clinicstar.llm.support.tables import (
     texts_with,
 )
 from clinicstar.llm.support.words import Words, utf8
+from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
 _FEWEST_TREES = 32
@@ -106,14 +106,14 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: Fraction) -> DataFr
     )
     members = _members_of_shared_regions(nodes, trees)
     often_shared = stage(members.groupBy("node").count().where(f"count >= {meetings}"))
-    wanted = stage(attach(nodes, often_shared, ["node"], "semi").select("doc", "node"))
+    wanted = stage(lookup(nodes, often_shared, ["node"], "semi").select("doc", "node"))
     shingle = partial(_shingle_sets, shingle_words=shingle_words)
     sets = map_pieces(texts_with(docs, wanted), shingle, "node long, shingles array<long>")
     labels = _link(members, stage(sets.dropDuplicates(["node"])), similarity, meetings)
 
     grouped = with_least(nodes, labels, "doc").where("copies > 1 OR least != doc")
     keepers = stage(grouped.select("digest", "least"))
-    return attach(sketches, keepers, ["digest"], "left").select(
+    return lookup(sketches, keepers, ["digest"], "left").select(
         "doc", "n_shingles", F.coalesce("least", "doc").alias("keeper")
     )
 
@@ -173,7 +173,29 @@ def _members_of_shared_regions(nodes: DataFrame, trees: int) -> DataFrame:
         )
     )
     shared = stage(entries.groupBy("region").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    return stage(attach(entries, shared, ["region"]))
+    return stage(lookup(entries, shared, ["region"]))
+
+
+class _Links:
+    """The links confirmed so far, and the ``labels`` of the groups that they form."""
+
+    def __init__(self, sets: DataFrame, similarity: Fraction, pairs: DataFrame):
+        self._confirm = partial(_confirmed, sets=sets, similarity=similarity)
+        self._links = stage(self._confirm(pairs))
+        self.labels = components(self._links)
+
+    def try_also(self, pairs: DataFrame) -> None:
+        found = stage(self._confirm(pairs.distinct()))
+        if not found.isEmpty():
+            self._links = self._links.union(found)
+            self.labels = components(self._links)
+
+    def labelled(self, rows: DataFrame, **nodes: str) -> DataFrame:
+        """Put the present group of each column in ``nodes`` under the name of its keyword."""
+        for name, node in nodes.items():
+            rows = lookup(rows, self.labels.toDF(node, "label"), [node], "left")
+            rows = rows.withColumn(name, F.coalesce("label", node)).drop("label")
+        return rows
 
 
 def _link(members: DataFrame, sets: DataFrame, similarity: Fraction, meetings: int) -> DataFrame:
@@ -182,18 +204,18 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Fraction, meetings: i
     # The likeliest partner and two arbitrary ones are enough to connect almost every group.
     partners = F.array_distinct(F.array(F.max_by("a", "evidence"), F.min("a"), F.max("a")))
     first_tries = candidates.groupBy("b").agg(partners.alias("a")).withColumn("a", F.explode("a"))
-    links = stage(_confirmed(first_tries, sets, similarity))
-    labels = components(links)
+    links = _Links(sets, similarity, first_tries)
 
-    still_apart = with_component(
-        with_component(candidates, labels, "a").withColumnRenamed("component", "own"), labels, "b"
-    ).where("own != component")
-    pairs = still_apart.select("a", "b")
-    unsettled = _unsettled_in_crowds(with_component(members, labels), meetings)
-    if not unsettled.isEmpty():
-        pairs = pairs.union(prefix_candidates(attach(sets, unsettled, ["node"]), similarity))
-    more_links = stage(_confirmed(pairs.distinct(), sets, similarity))
-    return labels if more_links.isEmpty() else components(links.union(more_links))
+    still_apart = links.labelled(candidates, of_a="a", of_b="b").where("of_a != of_b")["a", "b"]
+    unsettled = _unsettled_in_crowds(links.labelled(members, component="node"), meetings)
+    if unsettled.isEmpty():
+        links.try_also(still_apart)
+        return links.labels
+    prefixes = rare_prefixes(lookup(sets, unsettled, ["node"]), similarity)
+    links.try_also(still_apart.union(_with_central_holders(prefixes, similarity)))
+    regrouped = links.labelled(prefixes, component="node", main_component="main_component")
+    links.try_also(prefix_candidates(stage(regrouped), similarity))
+    return links.labels
 
 
 def _common_depth(path: Column, other: Column) -> Column:
@@ -223,8 +245,7 @@ def _forest_candidates(members: DataFrame, meetings: int) -> DataFrame:
         .withColumn("far_path", F.lead("path", _LEAF_NODES).over(order))
         .withColumns({"crowded_depth": crowded_depth, "following": following})
         .select("node", "path", F.explode(neighbours).alias("other"))
-        .select(F.least("node", "other.node"), F.greatest("node", "other.node"), depth)
-        .toDF("a", "b", "depth")
+        .select(*_in_order("node", "other.node"), depth.alias("depth"))
         .groupBy("a", "b")
         .agg(
             F.sum(F.col("depth") + _REGION_DEPTH).alias("evidence"),
@@ -236,7 +257,7 @@ def _forest_candidates(members: DataFrame, meetings: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     for end in ("a", "b"):
-        pairs = attach(pairs, sets.toDF(end, f"set_{end}"), [end])
+        pairs = lookup(pairs, sets.toDF(end, f"set_{end}"), [end])
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.where(_suffices(shared, F.size("set_a"), F.size("set_b"), similarity))["a", "b"]
 
@@ -252,38 +273,57 @@ def _unsettled_in_crowds(members: DataFrame, meetings: int) -> DataFrame:
     mixed = members.groupBy("region").agg((F.min("component") < F.max("component")).alias("mixed"))
     is_unsettled = (F.count("*") >= meetings) & (F.max("crowd") > _LEAF_NODES)
     return stage(
-        attach(members, stage(mixed.where("mixed")), ["region"], "semi")
+        lookup(members, stage(mixed.where("mixed")), ["region"], "semi")
         .groupBy("node", "component")
         .agg(is_unsettled.alias("is_unsettled"))
         .where("is_unsettled")
     )
 
 
-def prefix_candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """All pairs of ``node`` from different ``component`` whose ``shingles`` may be similar enough.
+def rare_prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """For each ``node``, the ``shingles`` that could be its first in common with another group.
 
-    With shingles ordered from rare to common, two linked sets must both have enough of them left
-    at the first one that they share. Boilerplate comes last and so proposes nothing.
+    With shingles ordered from rare to common, two linked sets must both have enough of them
+    ``left`` at the first one that they share. Boilerplate comes last and so proposes nothing.
     """
-    held = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    held = sets.selectExpr(
+        "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     bridges = stage(
         held.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("shingle")
-        .agg(F.sum("count"), F.max_by("component", "count"), F.count("*"))
-        .toDF("shingle", "holders", "main_component", "components")
+        .agg(F.sum("count"), F.max_by("component", "count"), F.min("size"), F.count("*"))
+        .toDF("shingle", "holders", "main_component", "smallest", "components")
         .where("components > 1")
     )
     left, size = F.col("left"), F.col("size")
     common_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    as_larger = stage(
-        attach(held, bridges, ["shingle"])
+    return stage(
+        lookup(held, bridges, ["shingle"])
         .withColumn("left", F.row_number().over(common_first))
-        .where(_suffices(left, size, left, similarity))
+        .where(_suffices(left, size, F.greatest(left, "smallest"), similarity))
+        .select("shingle", "node", "size", "left", "component", "main_component")
     )
-    as_smaller = as_larger.where(_suffices(left, size, size, similarity))
+
+
+def _with_central_holders(prefixes: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pair each holder of a shingle with the one that has most to spare, typically the original.
+
+    That links the fringe of a crowd at one try each, which leaves little for the full filter.
+    """
+    spare = F.col("left") - float(similarity / (1 + similarity)) * F.col("size")
+    central = F.max_by(F.struct("node", "component"), spare).alias("central")
+    return (
+        lookup(prefixes, stage(prefixes.groupBy("shingle").agg(central)), ["shingle"])
+        .where("component != central.component")
+        .select(_in_order("node", "central.node"))
+    )
+
+
+def prefix_candidates(prefixes: DataFrame, similarity: Fraction) -> DataFrame:
+    """All pairs of nodes from different groups that their ``rare_prefixes`` do not rule out."""
+    as_smaller = prefixes.where(_suffices(F.col("left"), F.col("size"), F.col("size"), similarity))
 
     def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
         at_most = F.least("x.left", "y.left")
@@ -292,11 +332,15 @@ def prefix_candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
             .join(larger.alias("y"), "shingle")
             .where("x.component != y.component AND x.size <= y.size")
             .where(_suffices(at_most, F.col("x.size"), F.col("y.size"), similarity))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .select(_in_order("x.node", "y.node"))
         )
 
     # Two joins, so that the group that holds a shingle most often never meets itself.
     in_main = F.col("component") == F.col("main_component")
-    return meet(as_smaller.where(~in_main), as_larger).union(
-        meet(as_smaller.where(in_main), as_larger.where(~in_main))
+    return meet(as_smaller.where(~in_main), prefixes).union(
+        meet(as_smaller.where(in_main), prefixes.where(~in_main))
     )
+
+
+def _in_order(node: str, other: str) -> list[Column]:
+    return [F.least(node, other).alias("a"), F.greatest(node, other).alias("b")]

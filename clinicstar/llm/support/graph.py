@@ -43,15 +43,9 @@ def components(links: DataFrame) -> DataFrame:
     return stage(connected_components(edges))
 
 
-def with_component(nodes: DataFrame, labels: DataFrame, node: str = "node") -> DataFrame:
-    """Add the ``component`` of column ``node``. A node without links is its own."""
-    labelled = lookup(nodes, labels.withColumnRenamed("node", node), [node], "left")
-    return labelled.withColumn("component", F.coalesce("component", node))
-
-
 def with_least(nodes: DataFrame, labels: DataFrame, value: str) -> DataFrame:
-    """Add ``least``, the smallest ``value`` in the component of each node."""
-    linked = lookup(nodes.select("node", value), labels, ["node"])
+    """Add ``least``, the smallest ``value`` in each node's component, or its own if it has none."""
+    linked = nodes.select("node", value).join(labels, "node")
     least = stage(linked.groupBy("component").agg(F.min(value).alias("least")))
-    labelled = lookup(with_component(nodes, labels), least, ["component"], "left")
+    labelled = nodes.join(lookup(labels, least, ["component"]), "node", "left")
     return labelled.withColumn("least", F.coalesce("least", value))

@@ -12,6 +12,7 @@ from clinicstar.llm.near_duplicates import (
     find_near_duplicates,
     forest_size,
     prefix_candidates,
+    rare_prefixes,
 )
 from clinicstar.llm.queries import near_duplicate_groups
 from tests.llm.corpus import (
@@ -73,8 +74,9 @@ def test_the_prefix_filter_proposes_nothing_within_a_group_or_for_boilerplate(sp
     copies = [(i, 0, [*range(100), 1_000 + i]) for i in range(30)]
     sharers = [(i, i, [*range(70), *range(100 * i, 100 * i + 30)]) for i in range(30, 60)]
     outsider = (60, 60, list(range(95)))
-    sets = table(spark, "node long, component long, shingles array<long>", [*copies, *sharers, outsider])
-    assert set(rows_of(prefix_candidates(sets, Fraction(4, 5)))) == {(i, 60) for i in range(30)}
+    schema, similarity = "node long, component long, shingles array<long>", Fraction(4, 5)
+    prefixes = rare_prefixes(table(spark, schema, [*copies, *sharers, outsider]), similarity)
+    assert set(rows_of(prefix_candidates(prefixes, similarity))) == {(i, 60) for i in range(30)}
 
 
 def test_null_and_repeated_ids(spark):
