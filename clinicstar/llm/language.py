@@ -1,7 +1,7 @@
 """Language identification with averaged hashed subword embeddings (Joulin et al., EACL 2017).
 
 A text is the mean of the embeddings of its byte n-grams, and a linear softmax names its language.
-Both are trained by stochastic gradient descent. Held-back examples then calibrate the confidence,
+Both are trained by stochastic gradient descent. Held-back texts then calibrate the confidence,
 which grows with the length of a text, and the two limits below which a text is rejected: too
 unsure between the known languages, or too unlike all of them.
 """
@@ -12,17 +12,20 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicstar.llm.support.arrays import totals
 from clinicstar.llm.support.batches import Columns, per_text, valid_text, with_text_columns
 from clinicstar.llm.support.learning import balanced_sample
 from clinicstar.llm.support.words import LETTERS, SPACE, chunks_at, joined, utf8
+from clinicstar.sources.scratch import stage
 
 UNDETERMINED = "und"
 
 _SCHEMA = "lang_pred string, score double, rejected boolean"
+_EVIDENCE = "logits array<double>, subwords long, familiarity double"
+_LETTER = r"\p{L}"
 _BUCKET_BITS = 18
 _WIDTH = 16
 _LEARNING_RATE = 0.5
@@ -56,6 +59,10 @@ class LanguageModel:
         familiarity = (totals(self.seen[buckets[-1]], bounds) + 1) / (counts[-1] + 1)
         return hidden @ self.weights, sum(counts), familiarity
 
+    def measure(self, texts: pa.Array) -> Columns:
+        logits, subwords, familiarity = self.evidence(texts)
+        return {"logits": logits.tolist(), "subwords": subwords, "familiarity": familiarity}
+
     def chances(self, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         trust = subwords / np.maximum(subwords + self.half_trust_subwords, 1)
         return _softmax(self.sharpness * trust[:, None] * logits)
@@ -63,7 +70,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> Columns:
         logits, subwords, familiarity = self.evidence(texts)
         chances = self.chances(logits, subwords)
-        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
         best = np.where(has_letter, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
         score = np.where(best == UNDETERMINED, 0.0, chances.max(axis=1))
         rejected = (score < self.min_score) | (familiarity < self.min_familiarity)
@@ -71,27 +78,29 @@ class LanguageModel:
 
 
 def train_language_model(
-    examples: DataFrame, sample_rows: int = 5_000, epochs: int = 2, precision: float = 0.99
+    examples: DataFrame, sample_rows: int = 5_000, epochs: int = 2, error_cost: float = 1.0
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_rows`` rows, as many per language.
 
-    A fifth of them is held back to calibrate rejection, so that at least ``precision`` of the
-    accepted ones are right. Rows in which either column is null are ignored and repeated ones
-    count once. Without any example the model calls every text ``und`` and rejects it.
+    A fifth of them is held back, whole, to calibrate rejection. Accepting a text under a wrong
+    language is taken to be ``error_cost`` times as bad as rejecting one that was named rightly.
+    Rows in which either column is null are ignored and repeated ones count once. Without any
+    example the model calls every text ``und`` and rejects it.
     """
-    excerpts = _excerpts(balanced_sample(examples, "lang", sample_rows))
+    labelled = examples.select("text", F.col("lang").cast("string"))
+    sample = balanced_sample(labelled, "lang", sample_rows).where(F.col("text").rlike(_LETTER))
+    # Counting from 1 leaves a language with very few examples all of them to learn from.
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    held_back = stage(sample.withColumn("place", place).where("place % 5 = 0")["label", "draw"])
+    excerpts = _excerpts(sample.join(held_back, held_back.columns, "anti"))
     if not excerpts.num_rows:
         blank = np.zeros((1, 1 << _BUCKET_BITS), np.float32)
         return LanguageModel((UNDETERMINED,), blank, np.zeros((1, 1)), blank[0] > 0)
-    texts = excerpts["text"].combine_chunks()
     languages, labels = np.unique(excerpts["label"].to_pylist(), return_inverse=True)
-    held_back = excerpts["draw"].to_numpy() % 5 == 0
-    # A language whose few examples would all be held back is learned from them instead.
-    held_back &= np.isin(labels, labels[~held_back])
-    model = _descend(texts.filter(~held_back), labels[~held_back], languages.tolist(), epochs)
-    if not held_back.any():
-        return model
-    return _calibrate(model, texts.filter(held_back), labels[held_back], precision)
+    model = _descend(excerpts["text"].combine_chunks(), labels, languages.tolist(), epochs)
+    unseen = sample.join(held_back, held_back.columns).where(F.col("label").isin(*model.languages))
+    measured = with_text_columns(unseen, model.measure, _EVIDENCE).drop("text").toArrow()
+    return _calibrate(model, measured.sort_by("draw"), error_cost) if measured.num_rows else model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -140,7 +149,7 @@ def _excerpts(sample: DataFrame) -> pa.Table:
         F.col("text").substr(start, F.col("chars")).alias("text"),
         F.col("label").cast("string"),
         "draw",
-    ).where(F.col("text").rlike(r"\p{L}"))
+    ).where(F.col("text").rlike(_LETTER))
     return excerpts.toArrow().sort_by([(name, "ascending") for name in excerpts.columns])
 
 
@@ -174,10 +183,10 @@ def _descend(
     return LanguageModel(tuple(languages), basis.T @ embeddings.T, weights, seen)
 
 
-def _calibrate(
-    model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float
-) -> LanguageModel:
-    logits, subwords, familiarity = model.evidence(texts)
+def _calibrate(model: LanguageModel, measured: pa.Table, error_cost: float) -> LanguageModel:
+    names = ("label", "logits", "subwords", "familiarity")
+    labels, logits, subwords, familiarity = (np.array(measured[n].to_pylist()) for n in names)
+    labels = np.searchsorted(model.languages, labels)
     # A little doubt about every label keeps an error-free sample from giving endless confidence.
     doubt, classes = 1 / (len(labels) + 2), len(model.languages)
     truth = np.eye(classes)[labels] * (1 - doubt) + doubt / classes
@@ -192,13 +201,13 @@ def _calibrate(
     model = max(candidates, key=log_likelihood)
 
     chances = model.chances(logits, subwords)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    is_right = (chances.argmax(axis=1) == labels)[surest_first]
-    good_enough = np.cumsum(is_right) >= precision * np.arange(1, len(labels) + 1)
-    accepted = np.flatnonzero(good_enough).max(initial=-1) + 1
-    surest_refused = chances[surest_first[accepted:]].max(initial=model.min_score)
+    least_sure_first = np.argsort(chances.max(axis=1), kind="stable")
+    is_right = (chances.argmax(axis=1) == labels)[least_sure_first]
+    # Unlike a target precision, this cut does not chase wrong labels through all the good texts.
+    gain_of_rejecting = np.append(0, np.cumsum(np.where(is_right, -1, error_cost)))
+    rejected = least_sure_first[: gain_of_rejecting.argmax()]
     return replace(
         model,
-        min_score=float(surest_refused),
+        min_score=float(chances[rejected].max(initial=error_cost / (1 + error_cost))),
         min_familiarity=float(np.quantile(familiarity, 0.01)) / 2,
     )

@@ -61,6 +61,13 @@ def test_language_of_odd_rows(spark, capsys):
     assert_same_rows(kept, [(None, "mine"), (None, "mine"), (4, "mine")])
 
 
+def test_wrong_language_labels_do_not_get_good_texts_rejected(spark):
+    langs = ["no", "so"] * 9 + ["so", "no"]
+    rows = [(prose(i, 40, (NORTH, SOUTH)[i % 2]), langs[i % 20]) for i in range(1_000)]
+    docs = table(spark, "text string, lang string", rows)
+    assert drop_unidentified(docs, train_language_model(docs)).count() >= 990
+
+
 def test_held_out_toxic_documents_are_caught(spark, large_dir):
     outcomes = held_out_outcomes(spark, large_dir, queries.toxicity_scores, "toxic")
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0])
