@@ -9,7 +9,7 @@ calibrated on examples that the dictionaries have not seen.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from clinicstar.llm.support.batches import Columns, map_pieces, with_text_columns
 from clinicstar.llm.support.learning import balanced_sample, fit_logistic, sigmoid
-from clinicstar.llm.support.words import ALPHANUMERIC, utf8
+from clinicstar.llm.support.words import ALPHANUMERIC, Words, utf8
+from clinicstar.operators.dedup import keep_first
 
 # Longer windows would be entropy-coded, whose rounding blurs a saving of a few bytes.
 _WINDOW_WORDS = 8
@@ -34,6 +35,8 @@ _LONGEST_STEM = 10
 _LONGEST_WORD = 64
 # How much likelier wording must be in toxic than in ordinary text to count as toxic.
 _TOXIC_LIFT = 20
+# Of the ordinary words that resemble toxic ones in the same way, the commonest few are enough.
+_LOOK_ALIKES = 8
 # Zstandard stores a block that barely shrinks as it is, which would hide small savings.
 _COMPRESSIBLE_TAIL = b" " + b"\1" * 24
 
@@ -104,7 +107,9 @@ def train_toxicity_model(
     labelled = examples.select("text", (F.col("toxic").cast("int") > 0).alias("toxic"))
     sample = balanced_sample(labelled, "toxic", sample_rows)
     sample = sample.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
-    vocabulary = _Vocabulary(sample, vocabulary_words)
+    # Otherwise every rare word of a much-copied toxic text would pass for toxic.
+    families = with_text_columns(sample, _min_hashes, "min_hash long")
+    vocabulary = _Vocabulary(keep_first(families, ["label", "min_hash"], "draw"), vocabulary_words)
     unseen_by_fold = [
         vocabulary.dictionaries(np.arange(_FOLDS) != fold, dictionary_bytes)
         for fold in range(_FOLDS)
@@ -148,6 +153,13 @@ def _measure(sample: pa.RecordBatch, by_fold: list[Dictionaries]) -> Columns:
     return {name: sample[name] for name in ("draw", "label", "weight")} | {"evidence": evidence}
 
 
+def _min_hashes(texts: pa.Array) -> Columns:
+    """A number that near copies most likely share."""
+    shingles, bounds = Words(utf8(texts)).shingles(3)
+    least = [own.min(initial=np.iinfo(np.uint64).max) for own in np.split(shingles, bounds[1:-1])]
+    return {"min_hash": np.array(least)}
+
+
 def _count_words(sample: pa.RecordBatch) -> Columns:
     cells = 2 * np.asarray(sample["fold"]) + np.asarray(sample["label"])
     counts = Counter(
@@ -196,10 +208,12 @@ class _Vocabulary:
         is_toxic &= in_toxic > in_ordinary
         toxic = self.words[is_toxic].tolist()
         ordinary = self.words[~is_toxic & (in_ordinary > 0)].tolist()
-        toxic_parts = {part for word in toxic for part in _matchable_parts(word)}
-        look_alikes = [w for w in ordinary if not toxic_parts.isdisjoint(_matchable_parts(w))]
-        commonest = ordinary[: len(toxic)]
-        return Dictionaries(_train(toxic, max_bytes), _train(look_alikes + commonest, max_bytes))
+        toxic_parts = frozenset(part for word in toxic for part in _matchable_parts(word))
+        by_likeness = defaultdict(list)
+        for word in ordinary:
+            by_likeness[toxic_parts.intersection(_matchable_parts(word))].append(word)
+        look_alikes = [word for alike in by_likeness.values() for word in alike[:_LOOK_ALIKES]]
+        return Dictionaries(_train(toxic, max_bytes), _train(look_alikes, max_bytes))
 
 
 def _matchable_parts(word: bytes) -> Iterator[bytes]:
