@@ -93,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Like ``remove_repeated_passages``, but add no column and drop rows that are cut to nothing."""
+    """Like ``remove_repeated_passages``, but add no column, and drop rows cut to nothing."""
     rows, cut = _with_cut(docs, rule)
     shortened = F.col(f"{cut}.text")
     remaining = rows.where(shortened.isNull() | (shortened != ""))
