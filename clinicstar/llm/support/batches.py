@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,13 @@ Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 _PIECE_BYTES = 512 * 1024
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, spare executors the copies of 64 MB batches of text."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _PIECE_BYTES)
 
 
 def _pieces(values: pa.Array) -> Iterator[slice]:
@@ -49,6 +56,7 @@ def map_pieces(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, bulk: str = "text"
 ) -> DataFrame:
     """Turn each piece of ``rows`` into any number of rows. Column ``bulk`` sizes the pieces."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,6 +71,7 @@ def map_pieces(
 
 def per_text(step: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function that gives a struct for each text. Further arguments are passed on."""
+    _prefer_small_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
