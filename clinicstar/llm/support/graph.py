@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.operators.components import connected_components
-from clinicstar.operators.sizing import is_small
 from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
@@ -25,22 +24,30 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     return parent
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if edges := [np.column_stack([batch["a"], batch["b"]]) for batch in batches]:
-        nodes, ends = np.unique(np.concatenate(edges).ravel(), return_inverse=True)
-        leaders = smallest_reachable(ends[::2], ends[1::2], len(nodes))
-        yield pa.record_batch({"node": nodes, "component": nodes[leaders]})
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a batch of links with its ``hub``, the smallest node that it reaches there."""
+    for batch in batches:
+        ends = np.column_stack([batch["a"], batch["b"]]).ravel()
+        nodes, places = np.unique(ends, return_inverse=True)
+        hubs = smallest_reachable(places[::2], places[1::2], len(nodes))
+        yield pa.record_batch({"node": nodes, "hub": nodes[hubs]})
 
 
 def components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the stored links ``(a, b)`` with ``component``, one of its members.
 
-    The graph is contracted across the cluster unless it is less than one task's worth of data.
+    Every batch of links is first reduced to stars where it lies, so a task never holds more than
+    one batch. Only hubs that have a node in common are left to contract across the cluster.
     """
-    edges = links.select("a", "b")
-    if is_small(links):
-        return stage(edges.coalesce(1).mapInArrow(_label_in_memory, "node long, component long"))
-    return stage(connected_components(edges))
+    stars = stage(links.select("a", "b").mapInArrow(_stars, "node long, hub long"))
+    homes = stage(stars.groupBy("node").agg(F.min("hub").alias("home")))
+    elsewhere = lookup(stars, homes, ["node"]).where("hub != home")
+    bridges = stage(elsewhere.selectExpr("hub AS a", "home AS b").distinct())
+    if bridges.isEmpty():
+        return homes.toDF("node", "component")
+    joined = stage(connected_components(bridges).toDF("home", "component"))
+    labelled = lookup(homes, joined, ["home"], "left")
+    return stage(labelled.select("node", F.coalesce("component", "home").alias("component")))
 
 
 def with_least(nodes: DataFrame, labels: DataFrame, value: str) -> DataFrame:

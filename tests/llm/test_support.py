@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clinicstar.llm.support.arrays import distinct
-from clinicstar.llm.support.graph import smallest_reachable
+from clinicstar.llm.support.graph import components, smallest_reachable
 from clinicstar.llm.support.learning import balanced_sample, fit_logistic, sigmoid
 from clinicstar.llm.support.words import ALPHANUMERIC, NON_SPACE, Words, utf8
+from clinicstar.sources.scratch import stage
 from tests.llm.corpus import ALPHANUMERIC_WORD, SPACED_WORD, groups_of, runs, words_of
-from tests.support import rows_of
+from tests.support import rows_of, table
 
 examples = settings(deadline=None, database=None, derandomize=True)
 FRAGMENTS = ["a", "A", "É", "é", "7", "longerthan8", " ", " ", "\n", "\x0b", "\xa0", "-", "\0", "語"]
@@ -45,6 +46,16 @@ def test_nodes_are_labelled_with_the_smallest_they_reach(links):
     assert smallest_reachable(a, b, 30).tolist() == groups_of(30, links)
 
 
+def test_groups_are_whole_when_their_links_lie_in_many_tasks(spark, either_size):
+    chain = [(node, node + 1) for node in range(39)]
+    star = [(node, 99) for node in range(40, 99)]
+    links = [*chain, *star, (100, 101), (101, 100)]
+    labels = dict(rows_of(components(stage(table(spark, "a long, b long", links).repartition(6)))))
+    first_with = {labels[node]: node for node in sorted(labels, reverse=True)}
+    assert [first_with[labels[node]] for node in range(102)] == groups_of(102, links)
+    assert all(labels[label] == label for label in first_with)
+
+
 def test_a_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
     rows = spark.range(5_000).select(F.col("id").cast("string").alias("text"), F.expr("id < 200 y"))
     sample = sorted(rows_of(balanced_sample(rows, "y", 100)))
