@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicstar.operators.components import connected_components
+from clinicstar.llm.support.arrays import scramble, tagged
 from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
@@ -24,28 +24,34 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     return parent
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of a batch of links with its ``hub``, the smallest node that it reaches there."""
-    for batch in batches:
-        ends = np.column_stack([batch["a"], batch["b"]]).ravel()
-        nodes, places = np.unique(ends, return_inverse=True)
-        hubs = smallest_reachable(places[::2], places[1::2], len(nodes))
-        yield pa.record_batch({"node": nodes, "hub": nodes[hubs]})
+def _stars(links: pa.RecordBatch, seed: int) -> pa.RecordBatch:
+    """Each node with its ``hub``: of all that these links lead to, the one of least ``rank``."""
+    ends = np.column_stack([links["a"], links["b"]]).ravel()
+    drawn = scramble(tagged(ends.view(np.uint64), np.full(len(ends), seed))).view(np.int64)
+    ranks, first, places = np.unique(drawn, return_index=True, return_inverse=True)
+    nodes, hubs = ends[first], smallest_reachable(places[::2], places[1::2], len(ranks))
+    return pa.record_batch({"node": nodes, "hub": nodes[hubs], "rank": ranks[hubs]})
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, seed: int = 0) -> DataFrame:
     """Label each ``node`` of the stored links ``(a, b)`` with ``component``, one of its members.
 
-    Every batch of links is first reduced to stars where it lies, so a task never holds more than
-    one batch. Only hubs that have a node in common are left to contract across the cluster.
+    Every batch of links is reduced to stars where it lies, so a task never holds more than one
+    batch. Hubs that have a node in common form a smaller graph, which is labelled in the same way.
+    Each pass ranks the nodes anew at random, so that even a long chain shrinks by a fixed share.
     """
-    stars = stage(links.select("a", "b").mapInArrow(_stars, "node long, hub long"))
-    homes = stage(stars.groupBy("node").agg(F.min("hub").alias("home")))
-    elsewhere = lookup(stars, homes, ["node"]).where("hub != home")
-    bridges = stage(elsewhere.selectExpr("hub AS a", "home AS b").distinct())
-    if bridges.isEmpty():
-        return homes.toDF("node", "component")
-    joined = stage(connected_components(bridges).toDF("home", "component"))
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_stars(batch, seed) for batch in batches)
+
+    stars = stage(links.select("a", "b").mapInArrow(to_stars, "node long, hub long, rank long"))
+    home, is_shared = F.min_by("hub", "rank"), F.min("hub") < F.max("hub")
+    homes = stage(stars.groupBy("node").agg(home.alias("home"), is_shared.alias("is_shared")))
+    shared = homes.where("is_shared")
+    if shared.isEmpty():
+        return homes.select("node", F.col("home").alias("component"))
+    bridges = lookup(stars, shared, ["node"]).selectExpr("hub AS a", "home AS b").where("a != b")
+    joined = components(stage(bridges.distinct()), seed + 1).toDF("home", "component")
     labelled = lookup(homes, joined, ["home"], "left")
     return stage(labelled.select("node", F.coalesce("component", "home").alias("component")))
 

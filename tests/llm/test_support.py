@@ -16,6 +16,7 @@ from clinicstar.llm.support.words import ALPHANUMERIC, NON_SPACE, Words, utf8
 from clinicstar.sources.scratch import stage
 from tests.llm.corpus import ALPHANUMERIC_WORD, SPACED_WORD, groups_of, runs, words_of
 from tests.support import rows_of, table
+from tests.support import settings as session_settings
 
 examples = settings(deadline=None, database=None, derandomize=True)
 FRAGMENTS = ["a", "A", "É", "é", "7", "longerthan8", " ", " ", "\n", "\x0b", "\xa0", "-", "\0", "語"]
@@ -46,11 +47,13 @@ def test_nodes_are_labelled_with_the_smallest_they_reach(links):
     assert smallest_reachable(a, b, 30).tolist() == groups_of(30, links)
 
 
-def test_groups_are_whole_when_their_links_lie_in_many_tasks(spark, either_size):
+def test_groups_are_whole_when_their_links_lie_in_many_batches(spark, either_size):
     chain = [(node, node + 1) for node in range(39)]
     star = [(node, 99) for node in range(40, 99)]
     links = [*chain, *star, (100, 101), (101, 100)]
-    labels = dict(rows_of(components(stage(table(spark, "a long, b long", links).repartition(6)))))
+    scattered = stage(table(spark, "a long, b long", links).repartition(6))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        labels = dict(rows_of(components(scattered)))
     first_with = {labels[node]: node for node in sorted(labels, reverse=True)}
     assert [first_with[labels[node]] for node in range(102)] == groups_of(102, links)
     assert all(labels[label] == label for label in first_with)
