@@ -4,15 +4,18 @@ A document's tokens are its five-word shingles. In the Cartesian tree over their
 is the min-hash of all the subsequences that contain it and lie within its subtree. So one *compact
 window* stands for dozens of passages, and subtrees shorter than a passage need not be built.
 
-A window is paired only with the first one in the corpus that has its min-hash, however many share
-it. Where the intervals of such pairs overlap for enough hash functions, the two stretches of text
-are fetched and their passages compared exactly. A window whose first holder proves to be a chance
-match could hide a repeat between later documents, so its passages are also grouped by their full
-hashes. No word-for-word passage survives in two documents.
+A window is first paired with the earliest one in the corpus that has its min-hash, which settles
+copies in linear work. Where the intervals of such pairs overlap for enough hash functions, the two
+stretches of text are fetched and their passages compared exactly. That earliest holder may be a
+fragment or a looser variant, so each passage that is still uncut is then sought among all earlier
+holders of any of its min-hashes, with an exact prefix filter. No word-for-word passage survives in
+two documents. Passages of similarity s share no min-hash with a chance of (1 - s) ** trees.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,6 @@ from clinicstar.llm.support.arrays import (
 from clinicstar.llm.support.batches import Columns, map_pieces, per_text, valid_text
 from clinicstar.llm.support.tables import (
     DOC_KEY,
-    attach,
     join_docs,
     keyed_texts,
     spare_name,
@@ -40,6 +42,7 @@ from clinicstar.llm.support.tables import (
     texts_with,
 )
 from clinicstar.llm.support.words import Words, gram_hashes, utf8
+from clinicstar.operators.sizing import Limit
 from clinicstar.operators.skew import lookup
 from clinicstar.sources.scratch import stage
 
@@ -48,6 +51,7 @@ _WORD_CODE = np.dtype("<u4")
 # A token's sort key is its hash, then bits that part equal tokens evenly, then its place.
 _PLACE_BITS, _TIE_BITS = 28, 8
 _PASSAGES_AT_ONCE = 20_000
+_HOLDERS_AT_ONCE = 64
 _CUT = (
     "text string, removed_spans array<struct<start int, end int>>, removed_words long, "
     "repeated_words long"
@@ -58,7 +62,8 @@ _CUT = (
 class PassageRule:
     """Passages of ``words`` words repeat if their shingle sets are this similar (Jaccard).
 
-    They are compared if they collide for ``votes`` out of ``trees`` hash functions.
+    They are compared if they collide for one of ``trees`` hash functions. Those that collide with
+    a first holder for ``votes`` of them are compared ahead of the rest.
     """
 
     words: int = 50
@@ -112,8 +117,8 @@ def _repeated_spans(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """For each ``doc`` that has any, its repeated ``spans`` and whether each ``is_later``."""
     collisions = _collisions(docs, rule)
     verified = _verified_spans(docs, _candidates(collisions, rule), rule)
-    exact = _exact_spans(docs, _unexplained_starts(collisions, _by_doc(verified), rule), rule)
-    return _by_doc(verified.unionByName(exact))
+    matches = _matches(docs, _unsettled_windows(collisions, _by_doc(verified), rule), rule)
+    return _by_doc(verified.unionByName(_matched_spans(docs, matches, rule)))
 
 
 def _by_doc(spans: DataFrame) -> DataFrame:
@@ -185,7 +190,7 @@ def _collisions(docs: DataFrame, rule: PassageRule) -> DataFrame:
         .where("origin.doc != latest")
         .drop("latest")
     )
-    return lookup(windows, origins, ["min_hash"]).where(own != F.col("origin")).drop("min_hash")
+    return lookup(windows, origins, ["min_hash"])
 
 
 def _candidates(collisions: DataFrame, rule: PassageRule) -> DataFrame:
@@ -202,21 +207,25 @@ def _candidates(collisions: DataFrame, rule: PassageRule) -> DataFrame:
     reaches = (F.max(F.when(F.col("tree") == t, last)).over(so_far) for t in range(rule.trees))
     votes = sum(F.when(reach >= first, 1).otherwise(0) for reach in reaches)
     is_new = first > F.max(last).over(before) + 2 * rule.words
-    # A margin of one passage lets verification find the true ends of a repeat.
-    start = F.greatest(F.min(first) - rule.words, -F.col("shift"), F.lit(0))
     return (
         collisions.where("doc != origin.doc")
         .withColumns({"source": F.col("origin.doc"), "shift": F.expr("origin.centre - centre")})
         .withColumns({"votes": votes, "is_new": is_new})
         .withColumn("stretch", F.count_if("is_new").over(so_far))
         .groupBy(*pair, "stretch")
-        .agg(start, F.max(last) + 2 * rule.words - start, F.max("votes"))
+        .agg(*_with_margin(F.min(first), F.max(last), rule), F.max("votes"))
         .toDF(*pair, "stretch", "start", "length", "votes")
         .where(F.col("votes") >= rule.votes)
         .drop("stretch", "votes")
     )
 
 
+def _with_margin(first: Column, last: Column, rule: PassageRule) -> tuple[Column, Column]:
+    """A margin of one passage lets verification find the true ends of a repeat."""
+    start = F.greatest(first - rule.words, -F.col("shift"), F.lit(0))
+    return start.alias("start"), (last + 2 * rule.words - start).alias("length")
+
+
 @stored_result
 def _verified_spans(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
     """Bring the two sides of each candidate together, and only them, and compare their passages."""
@@ -247,17 +256,16 @@ def _verified_spans(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -
 
 
 def _stretches(docs: pa.RecordBatch) -> Columns:
-    """The stretches asked of each text, as a short code for each word."""
+    """The requests made of each text, each with its stretch as a short code for each word."""
     words = Words(utf8(docs["text"]))
     codes = words.hashes().astype(_WORD_CODE)
     doc = docs["asked"].value_parent_indices().to_numpy()
-    starts, lengths = (field.to_numpy() for field in docs["asked"].flatten().flatten())
-    begins = words.bounds[doc] + starts
-    ends = np.minimum(begins + lengths, words.bounds[doc + 1])
+    asked = pa.RecordBatch.from_struct_array(docs["asked"].flatten())
+    begins = words.bounds[doc] + asked["start"].to_numpy()
+    ends = np.minimum(begins + asked["length"].to_numpy(), words.bounds[doc + 1])
     return {
         "doc": docs["doc"].take(doc),
-        "start": starts,
-        "length": lengths,
+        **{name: asked[name] for name in asked.column_names},
         "codes": [codes[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)],
     }
 
@@ -327,10 +335,11 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(opened - closed) > 0
 
 
-def _unexplained_starts(collisions: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """By ``doc``, ranges of passages that collided but are not cut, and those they collided with.
+def _unsettled_windows(collisions: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows with passages still ``sought``, and all earlier holders of their min-hashes.
 
-    Equal passages collide in every tree, so one tree is enough.
+    Both kinds are dealt into parts of bounded size, and each two parts meet in one of the
+    ``tiles``, so that no task has to hold all the windows of a very common min-hash.
     """
 
     def is_cut(first: Column, last: Column) -> Column:
@@ -339,48 +348,237 @@ def _unexplained_starts(collisions: DataFrame, verified: DataFrame, rule: Passag
 
         return F.exists("spans", covers).eqNullSafe(True)
 
+    is_settled = F.expr("doc = origin.doc") | is_cut(F.col("first"), F.col("last"))
     uncut = F.filter(F.sequence("first", "last"), lambda start: ~is_cut(start, start))
-    own = F.struct("doc", F.array_min("uncut").alias("first"), F.array_max("uncut").alias("last"))
+    uncut = F.when(F.isnull("spans"), F.array("first", "last")).otherwise(uncut)
+    sought = F.struct(F.array_min("uncut").alias("first"), F.array_max("uncut").alias("last"))
+    windows = stage(
+        lookup(collisions, stage(verified), ["doc"], "left")
+        .withColumn("uncut", F.when(~is_settled, uncut))
+        .select("min_hash", "doc", "first", "last", sought.alias("sought"))
+    )
+    seeks = F.isnotnull("sought.first")
+    part_rows = max(Limit.HOT_GROUP_ROWS.of(collisions.sparkSession) // 4, 1)
+    groups = stage(
+        windows.groupBy("min_hash")
+        .agg(
+            F.max(F.when(seeks, F.col("doc"))).alias("latest"),
+            F.ceil(F.count("*") / part_rows).alias("holder_parts"),
+            F.ceil(F.count_if(seeks) / part_rows).alias("seeker_parts"),
+        )
+        .where("seeker_parts > 0")
+    )
+
+    def tiles(own: str, other: str) -> Column:
+        def tile(part: Column) -> Column:
+            parts = {own: F.pmod(F.xxhash64("doc", "first"), own), other: part}
+            return F.xxhash64("min_hash", parts["holder_parts"], parts["seeker_parts"])
+
+        return F.transform(F.sequence(F.lit(0), F.col(other) - 1), tile)
+
+    as_holder = tiles("holder_parts", "seeker_parts")
+    as_seeker = tiles("seeker_parts", "holder_parts")
     return (
-        lookup(collisions.where("tree = 0"), stage(verified), ["doc"], "left")
-        .where(~is_cut(F.col("first"), F.col("last")))
-        .withColumn("uncut", uncut)
-        .select(F.inline(F.array(own, F.struct("origin.doc", "origin.first", "origin.last"))))
-        .dropna(subset="first")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("first", "last")).alias("starts"))
+        lookup(windows, groups, ["min_hash"])
+        .where(seeks | F.expr("doc < latest"))
+        .select(
+            "doc",
+            F.col("first").alias("start"),
+            (F.expr("last - first") + rule.words).alias("length"),
+            F.zeroifnull(F.expr("sought.first - first")).alias("skipped"),
+            F.zeroifnull(F.expr("sought.last - sought.first + 1")).alias("sought"),
+            F.when(seeks, F.array_union(as_holder, as_seeker)).otherwise(as_holder).alias("tiles"),
+        )
     )
 
 
-def _exact_spans(docs: DataFrame, starts: DataFrame, rule: PassageRule) -> DataFrame:
-    hash_passages = partial(_passage_hashes, passage_words=rule.words)
-    schema = f"doc {DOC_KEY}, start int, passage long"
-    passages = stage(map_pieces(texts_with(docs, stage(starts)), hash_passages, schema))
-    holders = stage(
-        passages.groupBy("passage")
-        .agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
-        .where("earliest != latest")
-        .drop("latest")
+@stored_result
+def _matches(docs: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Overlapping passages of ``doc``, ``first`` to ``last``, and the earliest that they repeat."""
+    request = F.struct(*windows.drop("doc").columns)
+    asked = windows.groupBy("doc").agg(F.collect_list(request).alias("asked"))
+    schema = f"doc {DOC_KEY}, start int, skipped int, sought int, codes binary, tiles array<long>"
+    window = F.struct("doc", "start", "skipped", "sought", "codes")
+    tiles = (
+        map_pieces(texts_with(docs, stage(asked)), _stretches, schema)
+        .select(F.explode("tiles").alias("tile"), window.alias("window"))
+        .repartition("tile")
+        .groupBy("tile")
+        .agg(F.sort_array(F.collect_set("window")).alias("windows"))
     )
-    return attach(passages, holders, ["passage"]).select(
-        "doc",
-        "start",
-        (F.col("start") + rule.words).alias("end"),
-        (F.col("doc") != F.col("earliest")).alias("is_later"),
+    schema = f"doc {DOC_KEY}, start int, source {DOC_KEY}, shift int"
+    return (
+        map_pieces(tiles, partial(_search, rule=rule), schema, bulk="windows")
+        .groupBy("doc", "start")
+        .agg(F.min(F.struct("source", "shift")).alias("match"))
+        .select("doc", "start", "match.*", F.floor(F.col("start") / rule.words).alias("run"))
+        .groupBy("doc", "source", "shift", "run")
+        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+        .drop("run")
     )
 
 
-def _passage_hashes(docs: pa.RecordBatch, passage_words: int) -> Columns:
-    words = Words(utf8(docs["text"]))
-    first, last = (field.to_numpy() for field in docs["starts"].flatten().flatten())
-    offsets = words.bounds[docs["starts"].value_parent_indices().to_numpy()]
-    places = np.unique(ranges(offsets + first, last - first + 1))
-    doc = np.searchsorted(words.bounds, places, "right") - 1
-    return {
-        "doc": docs["doc"].take(doc),
-        "start": places - words.bounds[doc],
-        "passage": gram_hashes(words.hashes(), passage_words)[places],
-    }
+def _matched_spans(docs: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Both sides of each match, and the whole repeats that they are part of."""
+    first, last = F.col("first"), F.col("last")
+
+    def side(doc: str, shift: Column, is_later: bool) -> DataFrame:
+        spans = matches.select(doc, first + shift, last + shift + rule.words, F.lit(is_later))
+        return spans.toDF("doc", "start", "end", "is_later")
+
+    candidates = matches.select("doc", "source", "shift", *_with_margin(first, last, rule))
+    matched = side("doc", F.lit(0), True).unionByName(side("source", F.col("shift"), False))
+    return matched.unionByName(_verified_spans(docs, candidates, rule))
+
+
+def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Columns:
+    windows = tiles["windows"].flatten()
+    index = _PassageIndex(windows, tiles["windows"].value_parent_indices().to_numpy(), rule)
+    skipped, sought, starts = (windows.field(n).to_numpy() for n in ("skipped", "sought", "start"))
+    places = index.matches(ranges(index.bounds[:-1] + skipped, sought))
+    window = index.window[places]
+    own, other = places - index.bounds[window] + starts[window]
+    doc, source = (windows.field("doc").take(side) for side in window)
+    return {"doc": doc, "start": own, "source": source, "shift": other - own}
+
+
+class _PassageIndex:
+    """The tokens of windows sorted by tile and document. A passage is its first token's place.
+
+    A match must hold the first and the last token of a passage. Otherwise what they have in
+    common is shorter than a passage, and it would end the search without anything being cut.
+    """
+
+    def __init__(self, windows: pa.StructArray, tile: np.ndarray, rule: PassageRule):
+        self.rule = rule
+        stretches = windows.field("codes").to_pylist()
+        by_word = bounds_of(list(map(len, stretches))) // _WORD_CODE.itemsize
+        codes = tagged(np.frombuffer(b"".join(stretches), _WORD_CODE), tile[owners(by_word)])
+        self.lengths = np.diff(by_word) - _SHINGLE_WORDS + 1
+        tokens = gram_hashes(scramble(codes), _SHINGLE_WORDS)[ranges(by_word[:-1], self.lengths)]
+        self.bounds = bounds_of(self.lengths)
+        self.window = owners(self.bounds)
+
+        keys = (key.cast("int64").fill_null(0).to_numpy() for key in windows.field("doc").flatten())
+        opens_doc = np.any([changes(key) for key in (tile, *keys)], axis=0)
+        self.doc_begins = np.flatnonzero(opens_doc)[np.cumsum(opens_doc) - 1]
+
+        # How far back each token last stood; a new one counts as a whole passage back.
+        order = np.argsort(tokens, kind="stable")
+        is_new = changes(tokens[order])
+        self.gaps = np.empty(len(tokens), np.int64)
+        self.gaps[order] = np.where(is_new, rule.tokens, np.diff(order, prepend=0))
+        self.sizes = self._over_set(np.ones(len(tokens), np.int32))
+        self.sets = self._over_set(tokens)
+
+        # Only the first passage with a set can be an earliest match. Those are the ``sources``.
+        passages = ranges(self.bounds[:-1], self.lengths - rule.tokens + 1)
+        self.sources = np.sort(passages[np.unique(self.sets[passages], return_index=True)[1]])
+        self.source_bounds = np.searchsorted(self.sources, self.bounds)
+        self.source_counts = np.diff(self.source_bounds)
+        self.smallest = np.full(len(stretches), rule.tokens)
+        np.minimum.at(self.smallest, self.window[passages], self.sizes[passages])
+        in_tile = np.minimum.reduceat(self.smallest, np.flatnonzero(changes(tile)))
+        self.needed = self._least_overlap(self.sizes, in_tile[tile[self.window]])
+
+        # The windows that hold token number i are ``holders[listed[i]:]``, earliest first.
+        holders = self.window[order]
+        is_listed = (is_new | changes(holders)) & (self.source_counts[holders] > 0)
+        entry = np.cumsum(is_listed)
+        self.holders, self.listed = holders[is_listed], entry[is_new] - 1
+        self.tokens, self.held_so_far = np.empty((2, len(tokens)), np.int32)
+        self.tokens[order] = np.cumsum(is_new) - 1
+        self.held_so_far[order] = entry - self.listed[self.tokens[order]]
+        self.rows = sliding_window_view(self.tokens, rule.tokens)
+        self._column = np.zeros(len(self.listed), np.int64)
+
+    def matches(self, passages: np.ndarray) -> np.ndarray:
+        """The passages that match one of an earlier document, each above the first such one."""
+        passages = self._promising(passages)[::-1]
+        # Passages with the same set and ends have the same matches, so only the latest is sought.
+        kinds = self.sets[passages]
+        for end in (0, -1):
+            kinds = scramble(tagged(kinds, self.rows[passages, end]))
+        _, latest, kind = np.unique(kinds, return_index=True, return_inverse=True)
+        sought, earliest = np.sort(passages[latest]), np.arange(len(self.tokens))
+        for begin, end in pairwise([*np.flatnonzero(changes(self.window[sought])), len(sought)]):
+            for own, other in self._earliest_matches(sought[begin:end]):
+                earliest[own] = other
+        found = np.stack([passages, earliest[passages[latest[kind]]]])
+        return found[:, self.window[found[1]] < self.doc_begins[self.window[passages]]]
+
+    def _promising(self, passages: np.ndarray) -> np.ndarray:
+        """Those of which earlier documents, taken together, hold both ends and enough tokens."""
+        is_held = self.holders[self.listed[self.tokens]] < self.doc_begins[self.window]
+        has_enough = self._over_set(is_held.astype(np.int32))[passages] >= self.needed[passages]
+        return passages[has_enough & is_held[passages] & is_held[passages + self.rule.tokens - 1]]
+
+    def _earliest_matches(self, passages: np.ndarray) -> Iterator[np.ndarray]:
+        """Passages of one window, each above the first one of an earlier document that matches."""
+        holders, at_once = self._prefix_holders(passages), _HOLDERS_AT_ONCE
+        while len(passages) and len(holders):
+            own, holder = self._overlapping(passages, holders[:at_once])
+            is_open, turn = np.ones(len(passages), bool), ranges(0, np.bincount(own))
+            while len(own):
+                now = turn <= min(4 * turn[0], turn[0] + _HOLDERS_AT_ONCE)
+                matches = self._compare(passages[own[now]], holder[now])
+                yield matches
+                is_open[np.searchsorted(passages, matches[0])] = False
+                own, holder, turn = (values[~now & is_open[own]] for values in (own, holder, turn))
+            passages, holders, at_once = passages[is_open], holders[at_once:], 8 * at_once
+
+    def _over_set(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of the different tokens in the passage from each place on."""
+        opens = np.arange(len(values)) - np.minimum(self.gaps, self.rule.tokens) + 1
+        steps = np.zeros_like(values)
+        np.add.at(steps, np.maximum(opens, 0), values)
+        steps[1:] -= values[:-1]
+        return np.cumsum(steps, dtype=values.dtype)
+
+    def _least_overlap(self, sizes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+        """What sets of these sizes must share with a set of at least ``smallest`` to be similar."""
+        union = np.maximum(sizes, (sizes + smallest) / (1 + self.rule.similarity))
+        return np.ceil(self.rule.similarity * union - 1e-9)
+
+    def _prefix_holders(self, passages: np.ndarray) -> np.ndarray:
+        """A match that may lack n tokens of a passage holds one of its n + 1 rarest."""
+        steps = np.arange(self.rule.tokens)
+        places = passages[:, None] + steps
+        counts = np.where(self.gaps[places] > steps, self.held_so_far[places], len(self.tokens))
+        spare = self.sizes[passages] - self.needed[passages]
+        prefix = np.unique((passages[:, None] + np.argsort(counts))[steps <= spare[:, None]])
+        holders = self.holders[ranges(self.listed[self.tokens[prefix]], self.held_so_far[prefix])]
+        is_holder = np.zeros(len(self.lengths), bool)
+        is_holder[holders] = True
+        return np.flatnonzero(is_holder[: self.doc_begins[self.window[passages[0]]]])
+
+    def _overlapping(self, passages: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which of ``passages``, by position, have both ends and enough tokens in which holder."""
+        tokens = self.tokens[passages[0] : passages[-1] + self.rule.tokens]
+        self._column[tokens] = np.arange(1, len(tokens) + 1)
+        columns, lengths = self._column[self.rows[passages]], self.lengths[holders]
+        held = self._column[self.tokens[ranges(self.bounds[holders], lengths)]]
+        self._column[tokens] = 0
+        has = np.zeros((len(tokens) + 1, len(holders)), np.float32)
+        has[held, np.repeat(np.arange(len(holders)), lengths)] = 1
+        wants = np.zeros((len(passages), len(has)), np.float32)
+        wants[np.arange(len(passages))[:, None], columns] = 1
+        overlaps = wants @ has * has[columns[:, 0]] * has[columns[:, -1]]
+        needed = self._least_overlap(self.sizes[passages, None], self.smallest[holders])
+        own, holder = np.nonzero(overlaps >= np.maximum(needed, 1))
+        return own, holders[holder]
+
+    def _compare(self, passages: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """Compare each passage with all those of the holder beside it, and keep first matches."""
+        counts = self.source_counts[holders]
+        others = self.sources[ranges(self.source_bounds[holders], counts)]
+        pairs = np.stack([np.repeat(passages, counts), others])
+        sizes = self.sizes[pairs]
+        pairs = pairs[:, sizes.min(axis=0) / sizes.max(axis=0) >= self.rule.similarity]
+        for end in (0, -1):
+            pairs = pairs[:, (self.rows[pairs[0], end, None] == self.rows[pairs[1]]).any(axis=1)]
+        pairs = pairs[:, _jaccard(*self.rows[pairs]) >= self.rule.similarity]
+        return pairs[:, changes(pairs[0])]
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:

@@ -1,6 +1,7 @@
 """Substring deduplication against hand-made repeats and a count of all passages."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -71,6 +72,59 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark):
     assert cuts_in(spark, texts) == [[]] * 10 + [[(30, 90)], [], [(30, 2_030)]]
 
 
+def test_earlier_fragments_do_not_hide_a_near_repeat(spark, either_size):
+    passage = prose(1, 60)
+    words = passage.split()
+    fragments = [words[start : start + 12] for start in range(0, 54, 6)] + [words[:49], words[11:]]
+    passages = [*map(" ".join, fragments), passage, edited(passage, [30])]
+    texts = [framed(seed, passage) for seed, passage in enumerate(passages)]
+    assert cuts_in(spark, texts) == [[]] * 12 + [[(30, 90)]]
+
+
+def near_repeats(texts: list[str]) -> tuple[set, set]:
+    """The words of passages like an earlier document's: with both ends in it, and with any ends."""
+    holders, whole, similar = defaultdict(list), set(), set()
+    for doc, text in enumerate(texts):
+        tokens = runs(words_of(text), 5)
+        passages = [frozenset(tokens[start : start + 46]) for start in range(len(tokens) - 45)]
+        for start, own in enumerate(passages):
+            for other, common in Counter(p for token in own for p in holders[token]).items():
+                if common / (len(own) + len(other) - common) >= 0.8:
+                    words = [(doc, place) for place in range(start, start + 50)]
+                    similar.update(words)
+                    if {tokens[start], tokens[start + 45]} <= other:
+                        whole.update(words)
+        for own in set(passages):
+            if own not in holders[next(iter(own))]:
+                for token in own:
+                    holders[token].append(own)
+    return whole, similar
+
+
+def test_near_repeats_after_fragments_and_looser_variants_match_brute_force(spark):
+    draw, passages = random.Random(0), []
+    for seed in range(40):
+        size = draw.randint(55, 140)
+        passage = prose(seed, size)
+        words = passage.split()
+        if seed % 2:
+            passages += [" ".join(words[start : start + 20]) for start in range(0, size, 14)]
+        passages += [edited(passage, range(first, size, 18), "loose") for first in (2, 11)]
+        for version in range(3):
+            passage = edited(passage, [draw.randrange(size)], version)
+            passages.append(passage)
+        shorter = passage.split()
+        del shorter[draw.randrange(size)]
+        passages.append(" ".join(shorter))
+    texts = [framed(seed, passage) for seed, passage in enumerate(passages)]
+    cuts = enumerate(cuts_in(spark, texts))
+    removed = {(doc, place) for doc, spans in cuts for span in spans for place in range(*span)}
+    whole, similar = near_repeats(texts)
+    print(f"{len(removed & whole)} of {len(whole)} repeated words are cut")
+    assert len(removed & whole) >= 0.99 * len(whole) > 0
+    assert removed <= similar
+
+
 def test_odd_rows(spark):
     passage = prose(1, 70)
     first, unnumbered = framed(1, passage), framed(2, passage)
