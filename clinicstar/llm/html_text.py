@@ -5,6 +5,8 @@ matter where the source has its line breaks. A line's ratio is its text over the
 Link text earns nothing, nor does text that the markup itself declares to be page furniture. The
 ratios are smoothed with a Gaussian and split into a dense and a sparse cluster. The content region
 is the smallest element around the bulk of the dense text, which keeps its short paragraphs too.
+Text in an ``article`` or ``main`` counts double there, and a region inside one grows to all of it.
+Headings and dense paragraphs that adjoin the region are kept with it.
 """
 
 import re
@@ -56,6 +58,7 @@ _FEED_CHARS = 64 * 1024
 _KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 # The content region holds at least this share of the dense text.
 _BULK = 0.75
+_ARTICLE_WEIGHT = 2
 
 
 @dataclass(eq=False)
@@ -236,6 +239,26 @@ def _content_region(elements: list[_Element]) -> set[_Element]:
     return region
 
 
+def _with_adjoining(
+    lines: list[_Line], region: set[_Element], is_text: np.ndarray, is_dense: np.ndarray
+) -> np.ndarray:
+    """Flag the lines of the region, and the headings and dense prose that run on from its ends."""
+    kept = np.array([line.block in region for line in lines], bool)
+    inside = np.flatnonzero(kept)
+    if not len(inside):
+        return kept
+    for edge, step in ((inside[0], -1), (inside[-1], 1)):
+        for place in range(edge + step, len(lines) if step > 0 else -1, step):
+            block = lines[place].block
+            if not is_text[place] or block.article is not lines[edge].block.article:
+                break
+            is_headline = step < 0 and block.tag in _HEADINGS
+            kept[place] = is_headline or (is_dense[place] and block.tag in _PROSE)
+            if not (is_headline or is_dense[place]):
+                break
+    return kept
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article, in page order and joined by empty lines."""
     reader = _LineReader()
@@ -245,10 +268,7 @@ def main_text(html: str) -> str:
     lines = reader.lines
     _acquit_wrappers(reader.elements, lines)
     eligible = np.array([not line.block.is_furniture for line in lines], bool)
-    in_article = eligible & np.array([line.block.article is not None for line in lines], bool)
     is_link = np.array([line.is_link for line in lines], bool)
-    if (in_article & ~is_link).any():
-        eligible = in_article
     chars = np.array([max(len(line.text) - line.link_chars, 1) for line in lines])
     chars = chars * (eligible & ~is_link)
     if not chars.any():
@@ -259,15 +279,15 @@ def main_text(html: str) -> str:
     is_dense = in_upper_cluster(smooth(ratios) * eligible)
     for place in np.flatnonzero(chars * is_dense).tolist():
         block = lines[place].block
-        block.dense_chars += int(chars[place])
+        block.dense_chars += int(chars[place]) * (_ARTICLE_WEIGHT if block.article else 1)
         block.dense_tags = frozenset([block.tag])
     region = _content_region(reader.elements)
+    # Smoothing thins out the lines beside a menu, so a line's own ratio counts here as well.
+    in_content = _with_adjoining(lines, region, chars > 0, is_dense | in_upper_cluster(ratios))
     # A lone link amid dense text is a sentence. Several in a row, or one on its own, are a menu.
     beside_link = np.convolve(is_link, [1, 0, 1])[1:-1] > 0
-    wanted = eligible & ~(is_link & (beside_link | ~is_dense))
-    return "\n\n".join(
-        line.text for line, keep in zip(lines, wanted, strict=True) if keep and line.block in region
-    )
+    wanted = in_content & eligible & ~(is_link & (beside_link | ~is_dense))
+    return "\n\n".join(line.text for line, keep in zip(lines, wanted, strict=True) if keep)
 
 
 def _main_texts(pages: pa.Array) -> Columns:

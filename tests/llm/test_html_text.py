@@ -33,6 +33,7 @@ LAYOUTS = {
         <div>{ARTICLE}</div><div class="sidebar">{LONG_ASIDE}</div></div></form>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{TEASERS}<tr><td>{ASIDE}</table>",
     "divs as paragraphs": f"{LINKS}<div>{''.join(f'<div>{b}</div>' for b in BLOCKS)}</div>{LINKS}",
+    "beside a teaser card": f"<div>{ARTICLE}</div><article><h2>Next</h2><p>{ASIDE}</p></article>",
     "hidden parts": f"""<title>{ASIDE}</title><script>x = "</p><p>{ASIDE}"</script><article>
         <!-- {ASIDE} -->{ARTICLE}<p hidden>{ASIDE}<p style="display: none">{ASIDE}</p>
         <button>Share</button><noscript><p>{ASIDE}</p></noscript></article>""",
@@ -58,6 +59,12 @@ def test_a_long_chapter_does_not_displace_a_short_one():
     assert main_text(LINKS + page).split("\n\n") == chapters
 
 
+def test_a_headline_lead_and_ending_outside_the_body_are_kept():
+    blocks = ["A headline", prose(1, 30), prose(2, 200), prose(3, 200), prose(4, 30)]
+    page = "<h1>{}</h1><p>{}</p><div><p>{}<p>{}</div><p>{}</p>".format(*blocks)
+    assert main_text(LINKS + page + LINKS).split("\n\n") == blocks
+
+
 def test_smoothing_carries_short_lines_amid_and_beside_long_ones():
     ratios = np.array([0, 0, 1, 0, 0, 0, 6, 6, 1, 6, 6, 0, 0, 0])
     assert np.flatnonzero(in_upper_cluster(smooth(ratios))).tolist() == list(range(5, 12))
