@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicstar.llm.support.arrays import totals
-from clinicstar.llm.support.batches import Columns, per_text, valid_text, with_text_columns
+from clinicstar.llm.support.batches import (
+    Columns,
+    map_pieces,
+    per_text,
+    valid_text,
+    with_text_columns,
+)
 from clinicstar.llm.support.learning import balanced_sample
 from clinicstar.llm.support.words import LETTERS, SPACE, chunks_at, joined, utf8
 from clinicstar.sources.scratch import stage
@@ -78,11 +84,18 @@ class LanguageModel:
 
 
 def train_language_model(
-    examples: DataFrame, sample_rows: int = 5_000, epochs: int = 2, error_cost: float = 1.0
+    examples: DataFrame,
+    sample_rows: int = 5_000,
+    epochs: int = 2,
+    error_cost: float = 1.0,
+    excerpt_chars: tuple[int, ...] = _EXCERPT_CHARS,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_rows`` rows, as many per language.
 
-    A fifth of them is held back, whole, to calibrate rejection. Accepting a text under a wrong
+    The embeddings learn from one excerpt of each text for each length in ``excerpt_chars``. Which
+    subwords are familiar is learned from the whole texts.
+
+    A fifth of the rows is held back, whole, to calibrate rejection. Accepting a text under a wrong
     language is taken to be ``error_cost`` times as bad as rejecting one that was named rightly.
     Rows in which either column is null are ignored and repeated ones count once. Without any
     example the model calls every text ``und`` and rejects it.
@@ -92,12 +105,14 @@ def train_language_model(
     # Counting from 1 leaves a language with very few examples all of them to learn from.
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     held_back = stage(sample.withColumn("place", place).where("place % 5 = 0")["label", "draw"])
-    excerpts = _excerpts(sample.join(held_back, held_back.columns, "anti"))
+    training = sample.join(held_back, held_back.columns, "anti")
+    excerpts = _excerpts(training, excerpt_chars)
     if not excerpts.num_rows:
         blank = np.zeros((1, 1 << _BUCKET_BITS), np.float32)
         return LanguageModel((UNDETERMINED,), blank, np.zeros((1, 1)), blank[0] > 0)
     languages, labels = np.unique(excerpts["label"].to_pylist(), return_inverse=True)
-    model = _descend(excerpts["text"].combine_chunks(), labels, languages.tolist(), epochs)
+    seen = _seen_subwords(training)
+    model = _descend(excerpts["text"].combine_chunks(), labels, languages.tolist(), epochs, seen)
     unseen = sample.join(held_back, held_back.columns).where(F.col("label").isin(*model.languages))
     measured = with_text_columns(unseen, model.measure, _EVIDENCE).drop("text").toArrow()
     return _calibrate(model, measured.sort_by("draw"), error_cost) if measured.num_rows else model
@@ -141,8 +156,21 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _excerpts(sample: DataFrame) -> pa.Table:
-    sized = sample.withColumn("chars", F.explode(F.lit(list(_EXCERPT_CHARS))))
+def _longest_subwords(sample: pa.RecordBatch) -> Columns:
+    buckets, _ = _subwords(sample["text"])
+    return {"bucket": np.flatnonzero(np.bincount(buckets[-1]))}
+
+
+def _seen_subwords(sample: DataFrame) -> np.ndarray:
+    """Flag the buckets of the longest subwords that occur anywhere in the texts."""
+    found = map_pieces(sample.select("text"), _longest_subwords, "bucket int").where("bucket > 0")
+    seen = np.zeros(1 << _BUCKET_BITS, bool)
+    seen[found.distinct().toArrow()["bucket"].to_numpy()] = True
+    return seen
+
+
+def _excerpts(sample: DataFrame, lengths: tuple[int, ...]) -> pa.Table:
+    sized = sample.withColumn("chars", F.explode(F.lit(list(lengths))))
     room = F.greatest(F.length("text") - F.col("chars") + 1, F.lit(1))
     start = F.pmod(F.hash("draw", "chars"), room) + 1
     excerpts = sized.select(
@@ -154,7 +182,7 @@ def _excerpts(sample: DataFrame) -> pa.Table:
 
 
 def _descend(
-    texts: pa.Array, labels: np.ndarray, languages: list[str], epochs: int
+    texts: pa.Array, labels: np.ndarray, languages: list[str], epochs: int, seen: np.ndarray
 ) -> LanguageModel:
     buckets, bounds = _subwords(texts)
     bags = []
@@ -176,8 +204,6 @@ def _descend(
         embeddings[subwords] -= shares[:, None] * (weights @ error)
         weights -= hidden[:, None] * error
 
-    seen = np.bincount(buckets[-1], minlength=len(embeddings)) > 0
-    seen[0] = False
     # With fewer languages than hidden units, this change of basis drops units without any loss.
     basis, weights = np.linalg.qr(weights)
     return LanguageModel(tuple(languages), basis.T @ embeddings.T, weights, seen)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,18 @@ def test_wrong_language_labels_do_not_get_good_texts_rejected(spark):
     assert drop_unidentified(docs, train_language_model(docs)).count() >= 990
 
 
+def test_wording_at_the_very_end_of_long_examples_is_familiar(spark):
+    endings = {"no": "wxyz zyxw", "so": "cfhj jhfc"}
+    examples = [
+        (f"{prose(i, 3_000, letters)} {endings[lang]}", lang)
+        for lang, letters in (("no", NORTH), ("so", SOUTH))
+        for i in range(10)
+    ]
+    model = train_language_model(table(spark, "text string, lang string", examples))
+    *_, familiarity = model.evidence(pa.array(endings.values()))
+    assert familiarity.tolist() == [1, 1]
+
+
 def test_held_out_toxic_documents_are_caught(spark, large_dir):
     outcomes = held_out_outcomes(spark, large_dir, queries.toxicity_scores, "toxic")
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0])
