@@ -31,6 +31,7 @@ from clinicstar.llm.support.arrays import (
     ranges,
     scramble,
     tagged,
+    totals,
 )
 from clinicstar.llm.support.batches import Columns, map_pieces, per_text, valid_text
 from clinicstar.llm.support.tables import (
@@ -38,12 +39,12 @@ from clinicstar.llm.support.tables import (
     join_docs,
     keyed_texts,
     spare_name,
+    stored_by_doc,
     stored_result,
-    texts_with,
 )
 from clinicstar.llm.support.words import Words, gram_hashes, utf8
 from clinicstar.operators.sizing import Limit
-from clinicstar.operators.skew import lookup
+from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.sources.scratch import stage
 
 _SHINGLE_WORDS = 5
@@ -116,9 +117,27 @@ def _with_cut(docs: DataFrame, rule: PassageRule) -> tuple[DataFrame, str]:
 def _repeated_spans(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """For each ``doc`` that has any, its repeated ``spans`` and whether each ``is_later``."""
     collisions = _collisions(docs, rule)
-    verified = _verified_spans(docs, _candidates(collisions, rule), rule)
-    matches = _matches(docs, _unsettled_windows(collisions, _by_doc(verified), rule), rule)
-    return _by_doc(verified.unionByName(_matched_spans(docs, matches, rule)))
+    coded = map_pieces(keyed_texts(docs), _word_codes, f"doc {DOC_KEY}, codes binary")
+    with stored_by_doc(coded) as codes:
+        verified = _verified_spans(codes, _candidates(collisions, rule), rule)
+        matches = _matches(codes, _unsettled_windows(collisions, verified, rule), rule)
+        return _by_doc(verified.unionByName(_matched_spans(codes, matches, rule)))
+
+
+def _word_codes(docs: pa.RecordBatch) -> Columns:
+    """Each text as a short code for each word."""
+    words = Words(utf8(docs["text"]))
+    codes = words.hashes().astype(_WORD_CODE)
+    texts = [codes[begin:end].tobytes() for begin, end in pairwise(words.bounds)]
+    return {"doc": docs["doc"], "codes": texts}
+
+
+def _stretches(codes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add to each request the ``codes`` of ``length`` words of its ``doc`` from ``start`` on."""
+    size = _WORD_CODE.itemsize
+    stretch = F.substring("codes", size * F.col("start") + 1, size * F.col("length"))
+    # A merge join reads a text once, however many requests there are for it.
+    return codes.hint("merge").join(requests, "doc").withColumn("codes", stretch)
 
 
 def _by_doc(spans: DataFrame) -> DataFrame:
@@ -170,27 +189,28 @@ def _compact_windows(docs: pa.RecordBatch, rule: PassageRule) -> Columns:
 
 
 @stored_result
-def _shared_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+def _collisions(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows that share their min-hash, each beside the first of them, its ``origin``."""
     window = "struct<min_hash long, tree int, centre int, first int, last int>"
     build = partial(_compact_windows, rule=rule)
     stored = stage(map_pieces(keyed_texts(docs), build, f"doc {DOC_KEY}, windows array<{window}>"))
-    hashes = stored.select(F.explode(F.array_distinct("windows.min_hash")).alias("min_hash"))
-    shared = stage(hashes.groupBy("min_hash").count().where("count > 1").select("min_hash"))
-    return lookup(stored.select("doc", F.inline("windows")), shared, ["min_hash"], "semi")
+    hot = find_hot_groups(stored.select(F.explode("windows.min_hash").alias("key")), ["key"])
+    windows, place = stored.select("doc", F.inline("windows")), ["doc", "centre"]
 
+    def in_one_pass(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("min_hash").orderBy(*place)
+        holders = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        origin = F.struct(*(F.first(name).over(holders).alias(name) for name in place))
+        found = {"origin": origin, "holders": F.count("*").over(holders)}
+        return rows.withColumns(found).where("holders > 1").drop("holders")
 
-@stored_result
-def _collisions(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows that several documents have, each beside the first of them, its ``origin``."""
-    windows = _shared_windows(docs, rule)
-    own = F.struct("doc", "centre", "first", "last")
-    origins = stage(
-        windows.groupBy("min_hash")
-        .agg(F.min(own).alias("origin"), F.max("doc").alias("latest"))
-        .where("origin.doc != latest")
-        .drop("latest")
-    )
-    return lookup(windows, origins, ["min_hash"])
+    if not hot:
+        return in_one_pass(windows)
+    marked = hot.mark(windows, ["min_hash"])
+    common = stage(marked.where("_pieces > 1").drop("_pieces"))
+    origins = stage(common.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("origin")))
+    ordinary = in_one_pass(marked.where("_pieces = 1").drop("_pieces"))
+    return ordinary.unionByName(lookup(common, origins, ["min_hash"], hot=hot))
 
 
 def _candidates(collisions: DataFrame, rule: PassageRule) -> DataFrame:
@@ -227,49 +247,18 @@ def _with_margin(first: Column, last: Column, rule: PassageRule) -> tuple[Column
 
 
 @stored_result
-def _verified_spans(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+def _verified_spans(codes: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
     """Bring the two sides of each candidate together, and only them, and compare their passages."""
-    sides = F.array(
-        F.struct("doc", "start", F.lit(True).alias("is_later")),
-        F.struct(
-            F.col("source").alias("doc"),
-            F.expr("start + shift").alias("start"),
-            F.lit(False).alias("is_later"),
-        ),
-    )
-    requests = stage(candidates).select(F.struct("*").alias("candidate"), "length", F.inline(sides))
-    asked = requests.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("asked"))
-    schema = f"doc {DOC_KEY}, start int, length int, codes binary"
-    stretches = map_pieces(texts_with(docs, stage(asked)), _stretches, schema)
-    place = ["doc", "start", "length"]
-    paired = (
-        lookup(requests, stretches.dropDuplicates(place), place)
-        .groupBy("candidate")
-        .agg(
-            F.max(F.when(F.col("is_later"), F.col("codes"))).alias("later"),
-            F.max(F.when(~F.col("is_later"), F.col("codes"))).alias("earlier"),
-        )
-        .select("candidate.*", "later", "earlier")
-    )
+    place = ["source", "source_start", "length"]
+    requests = stage(candidates).withColumn("source_start", F.expr("start + shift"))
+    later = _stretches(codes, requests).withColumnRenamed("codes", "later")
+    asked = requests.select(place).distinct().toDF("doc", "start", "length")
+    earlier = _stretches(codes, asked).select(*asked.columns, "codes").toDF(*place, "earlier")
+    paired = lookup(later, earlier, place, hot=find_hot_groups(requests, place), deal_by="doc")
     spans = f"doc {DOC_KEY}, start int, end int, is_later boolean"
     return map_pieces(paired, partial(_verify, rule=rule), spans, bulk="later")
 
 
-def _stretches(docs: pa.RecordBatch) -> Columns:
-    """The requests made of each text, each with its stretch as a short code for each word."""
-    words = Words(utf8(docs["text"]))
-    codes = words.hashes().astype(_WORD_CODE)
-    doc = docs["asked"].value_parent_indices().to_numpy()
-    asked = pa.RecordBatch.from_struct_array(docs["asked"].flatten())
-    begins = words.bounds[doc] + asked["start"].to_numpy()
-    ends = np.minimum(begins + asked["length"].to_numpy(), words.bounds[doc + 1])
-    return {
-        "doc": docs["doc"].take(doc),
-        **{name: asked[name] for name in asked.column_names},
-        "codes": [codes[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)],
-    }
-
-
 def _verify(pairs: pa.RecordBatch, rule: PassageRule) -> Columns:
     sides = pairs["later"].to_pylist(), pairs["earlier"].to_pylist()
     sizes = [min(len(later), len(earlier)) for later, earlier in zip(*sides, strict=True)]
@@ -335,28 +324,41 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(opened - closed) > 0
 
 
+def _with_sought(collisions: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows, each with the ``first`` and ``last`` of its uncut passages as ``sought``."""
+    passages = F.struct(F.col("start").alias("first"), (F.col("end") - rule.words).alias("last"))
+    mirrored = F.struct((-passages.last).alias("first"), (-passages.first).alias("last"))
+    cuts = stage(
+        verified.where("is_later")
+        .groupBy("doc")
+        .agg(*(F.sort_array(F.collect_set(each)) for each in (passages, mirrored)))
+        .toDF("doc", "cuts", "mirrored_cuts")
+    )
+
+    def past(start: Column, cut: Column) -> Column:
+        return F.when(start.between(cut.first, cut.last), cut.last + 1).otherwise(start)
+
+    uncut = F.struct(
+        F.coalesce(F.aggregate("cuts", F.col("first"), past), "first").alias("first"),
+        F.coalesce(-F.aggregate("mirrored_cuts", -F.col("last"), past), "last").alias("last"),
+    )
+    kept = ["min_hash", "doc", "first", "last"]
+    windows = collisions.selectExpr(*kept, "doc != origin.doc AS is_later")
+    return (
+        lookup(windows, cuts, ["doc"], "left")
+        .withColumn("uncut", uncut)
+        .selectExpr(*kept, "if(is_later AND uncut.first <= last, uncut, NULL) AS sought")
+    )
+
+
+@stored_result
 def _unsettled_windows(collisions: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows with passages still ``sought``, and all earlier holders of their min-hashes.
 
     Both kinds are dealt into parts of bounded size, and each two parts meet in one of the
     ``tiles``, so that no task has to hold all the windows of a very common min-hash.
     """
-
-    def is_cut(first: Column, last: Column) -> Column:
-        def covers(span: Column) -> Column:
-            return span.is_later & (span.start <= first) & (last + rule.words <= span.end)
-
-        return F.exists("spans", covers).eqNullSafe(True)
-
-    is_settled = F.expr("doc = origin.doc") | is_cut(F.col("first"), F.col("last"))
-    uncut = F.filter(F.sequence("first", "last"), lambda start: ~is_cut(start, start))
-    uncut = F.when(F.isnull("spans"), F.array("first", "last")).otherwise(uncut)
-    sought = F.struct(F.array_min("uncut").alias("first"), F.array_max("uncut").alias("last"))
-    windows = stage(
-        lookup(collisions, stage(verified), ["doc"], "left")
-        .withColumn("uncut", F.when(~is_settled, uncut))
-        .select("min_hash", "doc", "first", "last", sought.alias("sought"))
-    )
+    windows = stage(_with_sought(collisions, verified, rule))
     seeks = F.isnotnull("sought.first")
     part_rows = max(Limit.HOT_GROUP_ROWS.of(collisions.sparkSession) // 4, 1)
     groups = stage(
@@ -378,6 +380,8 @@ def _unsettled_windows(collisions: DataFrame, verified: DataFrame, rule: Passage
 
     as_holder = tiles("holder_parts", "seeker_parts")
     as_seeker = tiles("seeker_parts", "holder_parts")
+    in_parts = F.when(seeks, F.array_union(as_holder, as_seeker)).otherwise(as_holder)
+    is_whole = F.col("holder_parts") == 1
     return (
         lookup(windows, groups, ["min_hash"])
         .where(seeks | F.expr("doc < latest"))
@@ -387,24 +391,21 @@ def _unsettled_windows(collisions: DataFrame, verified: DataFrame, rule: Passage
             (F.expr("last - first") + rule.words).alias("length"),
             F.zeroifnull(F.expr("sought.first - first")).alias("skipped"),
             F.zeroifnull(F.expr("sought.last - sought.first + 1")).alias("sought"),
-            F.when(seeks, F.array_union(as_holder, as_seeker)).otherwise(as_holder).alias("tiles"),
+            F.when(is_whole, F.array("min_hash")).otherwise(in_parts).alias("tiles"),
         )
     )
 
 
 @stored_result
-def _matches(docs: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
+def _matches(codes: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
     """Overlapping passages of ``doc``, ``first`` to ``last``, and the earliest that they repeat."""
-    request = F.struct(*windows.drop("doc").columns)
-    asked = windows.groupBy("doc").agg(F.collect_list(request).alias("asked"))
-    schema = f"doc {DOC_KEY}, start int, skipped int, sought int, codes binary, tiles array<long>"
     window = F.struct("doc", "start", "skipped", "sought", "codes")
     tiles = (
-        map_pieces(texts_with(docs, stage(asked)), _stretches, schema)
+        _stretches(codes, windows)
         .select(F.explode("tiles").alias("tile"), window.alias("window"))
         .repartition("tile")
         .groupBy("tile")
-        .agg(F.sort_array(F.collect_set("window")).alias("windows"))
+        .agg(F.sort_array(F.collect_list("window")).alias("windows"))
     )
     schema = f"doc {DOC_KEY}, start int, source {DOC_KEY}, shift int"
     return (
@@ -418,7 +419,7 @@ def _matches(docs: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFram
     )
 
 
-def _matched_spans(docs: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+def _matched_spans(codes: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
     """Both sides of each match, and the whole repeats that they are part of."""
     first, last = F.col("first"), F.col("last")
 
@@ -428,12 +429,40 @@ def _matched_spans(docs: DataFrame, matches: DataFrame, rule: PassageRule) -> Da
 
     candidates = matches.select("doc", "source", "shift", *_with_margin(first, last, rule))
     matched = side("doc", F.lit(0), True).unionByName(side("source", F.col("shift"), False))
-    return matched.unionByName(_verified_spans(docs, candidates, rule))
+    return matched.unionByName(_verified_spans(codes, candidates, rule))
+
+
+def _window_tokens(windows: pa.StructArray, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the windows, which differ from tile to tile, and their bounds."""
+    stretches = windows.field("codes").to_pylist()
+    by_word = bounds_of(list(map(len, stretches))) // _WORD_CODE.itemsize
+    codes = tagged(np.frombuffer(b"".join(stretches), _WORD_CODE), tile.repeat(np.diff(by_word)))
+    lengths = np.diff(by_word) - _SHINGLE_WORDS + 1
+    tokens = gram_hashes(scramble(codes), _SHINGLE_WORDS)[ranges(by_word[:-1], lengths)]
+    return tokens, bounds_of(lengths)
+
+
+def may_repeat(tokens: np.ndarray, bounds: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Flag the lists in which enough tokens of some passage occur again for it to have a match.
+
+    Most windows share a stock phrase and nothing more. Tokens are counted by hash slot, which can
+    flag a list too many but never one too few.
+    """
+    slots = (tokens >> np.uint64(63 - len(tokens).bit_length())).view(np.int64)
+    recurring = bounds_of((np.bincount(slots) > 1)[slots])
+    counts = np.diff(bounds) - rule.tokens + 1
+    passages = ranges(bounds[:-1], counts)
+    shares = (recurring[passages + rule.tokens] - recurring[passages]) / rule.tokens
+    return totals(shares >= rule.similarity, bounds_of(counts)) > 0
 
 
 def _search(tiles: pa.RecordBatch, rule: PassageRule) -> Columns:
-    windows = tiles["windows"].flatten()
-    index = _PassageIndex(windows, tiles["windows"].value_parent_indices().to_numpy(), rule)
+    windows, tile = tiles["windows"].flatten(), tiles["windows"].value_parent_indices().to_numpy()
+    is_kept = may_repeat(*_window_tokens(windows, tile), rule)
+    if not is_kept.any():
+        return dict.fromkeys(["doc", "start", "source", "shift"], [])
+    windows = windows.filter(is_kept)
+    index = _PassageIndex(windows, np.cumsum(changes(tile[is_kept])) - 1, rule)
     skipped, sought, starts = (windows.field(n).to_numpy() for n in ("skipped", "sought", "start"))
     places = index.matches(ranges(index.bounds[:-1] + skipped, sought))
     window = index.window[places]
@@ -451,12 +480,8 @@ class _PassageIndex:
 
     def __init__(self, windows: pa.StructArray, tile: np.ndarray, rule: PassageRule):
         self.rule = rule
-        stretches = windows.field("codes").to_pylist()
-        by_word = bounds_of(list(map(len, stretches))) // _WORD_CODE.itemsize
-        codes = tagged(np.frombuffer(b"".join(stretches), _WORD_CODE), tile[owners(by_word)])
-        self.lengths = np.diff(by_word) - _SHINGLE_WORDS + 1
-        tokens = gram_hashes(scramble(codes), _SHINGLE_WORDS)[ranges(by_word[:-1], self.lengths)]
-        self.bounds = bounds_of(self.lengths)
+        tokens, self.bounds = _window_tokens(windows, tile)
+        self.lengths = np.diff(self.bounds)
         self.window = owners(self.bounds)
 
         keys = (key.cast("int64").fill_null(0).to_numpy() for key in windows.field("doc").flatten())
@@ -476,7 +501,7 @@ class _PassageIndex:
         self.sources = np.sort(passages[np.unique(self.sets[passages], return_index=True)[1]])
         self.source_bounds = np.searchsorted(self.sources, self.bounds)
         self.source_counts = np.diff(self.source_bounds)
-        self.smallest = np.full(len(stretches), rule.tokens)
+        self.smallest = np.full(len(windows), rule.tokens)
         np.minimum.at(self.smallest, self.window[passages], self.sizes[passages])
         in_tile = np.minimum.reduceat(self.smallest, np.flatnonzero(changes(tile)))
         self.needed = self._least_overlap(self.sizes, in_tile[tile[self.window]])

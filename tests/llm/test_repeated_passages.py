@@ -7,10 +7,13 @@ import numpy as np
 
 from clinicstar.llm.queries import deduplicated_passages
 from clinicstar.llm.repeated_passages import (
+    PassageRule,
     cartesian_nodes,
     drop_repeated_passages,
+    may_repeat,
     remove_repeated_passages,
 )
+from clinicstar.llm.support.tables import keyed_texts, stored_by_doc
 from tests.llm.corpus import documents, edited, prose, runs, stored_rows, with_clashes, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -38,6 +41,23 @@ def test_cartesian_nodes_equal_those_of_the_recursive_definition():
     assert sorted(found.tolist()) == sorted(nodes(0, 400) + nodes(409, 900))
 
 
+def test_windows_that_share_only_a_phrase_are_not_searched():
+    windows = np.random.default_rng(0).integers(2**64, size=(100, 46), dtype=np.uint64)
+    windows[:, 20] = windows[0, 20]
+    windows[7, :41] = windows[3, 5:]
+    flags = may_repeat(windows.ravel(), 46 * np.arange(101), PassageRule())
+    assert np.flatnonzero(flags).tolist() == [3, 7]
+
+
+def test_texts_stored_by_doc_are_joined_without_another_shuffle(spark, capsys):
+    texts = keyed_texts(documents(spark, [(1, "a"), (1, "a"), (None, "b")]))
+    with stored_by_doc(texts) as stored:
+        joined = stored.hint("merge").join(texts.select("doc"), "doc")
+        joined.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert sorted(rows_of(joined, "text")) == [("a",), ("a",), ("b",)]
+
+
 def test_later_occurrences_are_cut_and_all_else_stays(spark, either_size):
     passage, too_short, long_text = prose(1, 50), prose(2, 49), prose(3, 100_000)
     spaced = "\n ".join(passage.upper().split())
