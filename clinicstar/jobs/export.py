@@ -27,9 +27,11 @@ def visit_details(star: Tables) -> DataFrame:
     """Each visit with its patient's frequent-visitor flag and its number of high-cost outliers."""
     outliers = star[FACT_TREATMENT.name].where("is_high_cost_outlier").groupBy("appointment_id")
     flags = star[DIM_PATIENT.name].select("patient_id", "is_frequent_visitor")
+    visits, counts = star[DIM_APPOINTMENT.name], outliers.agg(F.count("*").alias("outlier_count"))
+    # Visits come partitioned by their id, so joining by it first saves a shuffle.
+    counted = visits.join(counts, "appointment_id", "left")
     return (
-        lookup(star[DIM_APPOINTMENT.name], flags, ["patient_id"])
-        .join(outliers.agg(F.count("*").alias("outlier_count")), "appointment_id", "left")
+        lookup(counted, flags, ["patient_id"], hot=find_hot_groups(visits, ["patient_id"]))
         .fillna({"outlier_count": 0})
         .select(*DIM_APPOINTMENT.columns, "is_frequent_visitor", "outlier_count")
     )

@@ -17,6 +17,7 @@ from clinicstar.jobs.deliveries import DeliveryCount, SettledFeed
 from clinicstar.operators.dedup import keep_last
 from clinicstar.operators.frames import union_all
 from clinicstar.operators.percentiles import exact_percentile
+from clinicstar.operators.sifting import sift
 from clinicstar.operators.skew import lookup
 from clinicstar.plans import star
 from clinicstar.plans.linking import LinkedRows
@@ -32,7 +33,7 @@ from clinicstar.schema import (
     Table,
 )
 from clinicstar.sources.changelog import ChangeLog, Tally
-from clinicstar.sources.scratch import stage
+from clinicstar.sources.scratch import COMPACT, stage
 from clinicstar.sources.tables import Tables
 
 
@@ -131,7 +132,7 @@ class _Merge:
     def new_visits(self) -> DataFrame:
         """What takes the place of ``old_visits``, still without totals."""
         columns = [name for name in DIM_APPOINTMENT.columns if name not in star.TREATMENT_TOTALS]
-        rebuilt = stage(self.calendars.visits().select(columns))
+        rebuilt = stage(self.calendars.visits().select(columns), COMPACT)
         return rebuilt.union(self.old_visits.where("NOT is_stale").select(columns))
 
     def _visit_moves(self) -> DataFrame:
@@ -145,9 +146,10 @@ class _Merge:
         """Signed star treatments: those whose visit came or went, and others that changed."""
         moves, billed = self._visit_moves(), self.changes["treatments"]
         went, stayed, came = (moves.where(f"move = {move}").drop("move") for move in (-1, 0, 1))
+        rebilled, _ = sift(billed.where("sign = 1"), stayed)
         added = [
             self._cleaned_now("treatments", came),
-            lookup(billed.where("sign = 1"), stayed, ["appointment_id"]),
+            lookup(rebilled, stayed, ["appointment_id"]),
         ]
         displaced = billed.where("sign = -1").select("treatment_id")
         withdrawn = union_all(self._stored("fact_treatment", ids) for ids in (went, displaced))
@@ -155,7 +157,7 @@ class _Merge:
             withdrawn.distinct().withColumn("sign", F.lit(-1)),
             *(rows.selectExpr(*TREATMENTS.columns, "1 AS sign") for rows in added),
         ]
-        return stage(union_all(signed))
+        return stage(union_all(signed), COMPACT)
 
     def revise_patients(self) -> None:
         frequent = self.calendars.monthly_visits().where(F.col("visits") > self.visit_threshold)

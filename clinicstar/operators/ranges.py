@@ -1,17 +1,15 @@
 """Describe a set of keys by a few ranges, which a Parquet scan can use to skip pages."""
 
 from functools import reduce
-from itertools import chain
+from itertools import chain, pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
-
-from clinicstar.operators.running import Earlier, running
-from clinicstar.sources.scratch import stage
+from pyspark.sql.types import DecimalType, IntegralType
 
 _MOST_RANGES = 48
+_BINS = 1024
 
 
 def within_ranges_of(values: DataFrame, name: str) -> Column:
@@ -19,15 +17,34 @@ def within_ranges_of(values: DataFrame, name: str) -> Column:
 
     It leaves out the widest gaps, so one stray or stand-in id does not open the whole table.
     """
-    points = values.select(name).dropna().distinct()
-    edges = [point for (point,) in points.take(_MOST_RANGES + 1)] * 2
-    if len(edges) > 2 * _MOST_RANGES:
-        points = stage(points)
-        edges = list(points.agg(F.min(name), F.max(name)).first())
-        if isinstance(points.schema[name].dataType, NumericType):
-            steps = running(points, [], [name], {"_previous": Earlier.nearest(name)}).dropna()
-            width = F.col(name).cast("double") - F.col("_previous")
-            edges += chain.from_iterable(steps.orderBy(width.desc()).take(_MOST_RANGES - 1))
-    edges.sort()
-    ranges = (F.col(name).between(*ends) for ends in zip(edges[::2], edges[1::2], strict=True))
-    return reduce(or_, ranges, F.lit(False))
+    points = values.select(name).dropna()
+    if isinstance(points.schema[name].dataType, IntegralType | DecimalType):
+        ranges = _occupied_ranges(points, F.col(name))
+    else:
+        ranges = [(point, point) for (point,) in points.distinct().take(_MOST_RANGES + 1)]
+        if len(ranges) > _MOST_RANGES:
+            ranges = points.agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(*ends) for ends in ranges), F.lit(False))
+
+
+def _occupied_ranges(points: DataFrame, point: Column) -> list[tuple]:
+    """Find the gaps in a histogram, and refine it as long as that halves what the ranges cover.
+
+    A pass shuffles only the two ends of each occupied bin, however many points there are.
+    """
+    low, high = points.agg(F.min(point), F.max(point)).first()
+    if low is None:
+        return []
+    ranges, covered = [(low, high)], float(high - low)
+    while covered:
+        width = covered / _BINS
+        position = F.floor((point.cast("double") - float(low)) / width)
+        bins = sorted(points.groupBy(position).agg(F.min(point), F.max(point)).collect())
+        gaps = [(left[2], right[1]) for left, right in pairwise(bins) if right[1] - left[2] > width]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+        edges = [low, *sorted(chain.from_iterable(widest)), high]
+        ranges = list(zip(edges[::2], edges[1::2], strict=True))
+        earlier, covered = covered, float(sum(last - first for first, last in ranges))
+        if 2 * covered > earlier:
+            break
+    return ranges

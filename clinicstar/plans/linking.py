@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.concurrency import once, shared_property
+from clinicstar.operators.sifting import sift
 from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.plans.cleaning import (
     field_values,
@@ -17,7 +18,7 @@ from clinicstar.plans.cleaning import (
     standardise,
 )
 from clinicstar.schema import APPOINTMENTS, FEEDS, PATIENTS, TREATMENTS, Table
-from clinicstar.sources.scratch import stage
+from clinicstar.sources.scratch import COMPACT, stage
 from clinicstar.sources.tables import Tables
 
 
@@ -47,8 +48,10 @@ class LinkedRows:
     @classmethod
     def of(cls, cleaned: Tables) -> "LinkedRows":
         def with_parent_in(parents: DataFrame, feed: Table) -> DataFrame:
-            key = [feed.parent_key]
-            return stage(lookup(cleaned[feed.name], parents.select(key), key, "semi"))
+            rows, key = cleaned[feed.name], [feed.parent_key]
+            known = parents.select(key)
+            doubtful, linked = sift(rows, rows.select(key).distinct().join(known, key, "anti"))
+            return stage(lookup(doubtful, known, key, "semi").unionByName(linked), COMPACT)
 
         visits = with_parent_in(cleaned[PATIENTS.name], APPOINTMENTS)
         return cls(cleaned[PATIENTS.name], visits, with_parent_in(visits, TREATMENTS))

@@ -22,9 +22,11 @@ from clinicstar.concurrency import side_by_side
 from clinicstar.operators.dedup import keep_last
 from clinicstar.operators.diff import changed_rows
 from clinicstar.operators.ranges import within_ranges_of
+from clinicstar.operators.sifting import sift
 from clinicstar.operators.sizing import fits_broadcast, is_small, source_bytes
-from clinicstar.operators.skew import HotGroups, lookup
+from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.sources.folders import Location
+from clinicstar.sources.scratch import COMPACT
 from clinicstar.sources.tables import empty_table
 
 _CHANGES, _BASE = "changes", "base"
@@ -120,12 +122,21 @@ class ChangeLog:
         if not is_small(entries):
             steps = [partial(within_ranges_of, values, name) for name in compared]
             entries = entries.where(reduce(and_, side_by_side(self.spark, steps)))
+        wanted = values.distinct()
         if _are_few(values, entries):
-            wanted = entries.join(F.broadcast(values.distinct()), compared)
-        else:
-            hot = HotGroups() if set(self.keys) <= set(compared) else None
-            wanted = lookup(entries, values.distinct(), compared, hot=hot)
-        return self._resolve(wanted, *carry)
+            return self._resolve(entries.join(F.broadcast(wanted), compared), *carry)
+        likely, _ = sift(entries, values.select(compared))
+        if set(self.keys) <= set(compared):
+            # Resolving shuffles and sorts by the keys anyway, so a broadcast would save nothing.
+            return self._resolve(likely.join(wanted.hint("merge"), compared), *carry)
+        join = partial(lookup, table=wanted, keys=compared, hot=find_hot_groups(entries, compared))
+        revised, final = self._part_revised(likely, entries)
+        resolved = self._resolve(join(revised), *carry)
+        return resolved.union(join(final).select(resolved.columns))
+
+    def _part_revised(self, some: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part ``some`` of the entries into those to resolve and those that stand as they are."""
+        return sift(some, entries.where("sign = -1").select(self.keys))
 
     def _is_base_due(self, version: int) -> bool:
         if version % self.versions_per_base or len(live := self._live_folders(version)) < 2:
@@ -136,7 +147,8 @@ class ChangeLog:
     def _write(self, signed: DataFrame, folder: str, version: int) -> None:
         entries = signed.withColumn("version", F.lit(version)).to(self._entry_type)
         writer = entries.sortWithinPartitions(self._sort_by).write.mode("overwrite")
-        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
+        writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(folder, compression=COMPACT)
         Location(self.spark, f"{folder}/{_COMMITTED}").touch()
 
     def _path(self, version: int, kind: str) -> str:
@@ -184,6 +196,9 @@ class Tally(ChangeLog):
         moves = signed.groupBy(self.keys).agg(F.sum("sign").alias("count"))
         self.overwrite_keys(version, moves.where("count != 0"))
 
+    def _part_revised(self, some: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return some, some.limit(0)
+
     def _resolve(self, entries: DataFrame, *carry: str) -> DataFrame:
         counts = entries.groupBy(*self.keys, *carry).agg(F.sum("count").alias("count"))
         return counts.where("count > 0").select(*self.columns, *carry)
