@@ -20,10 +20,10 @@ def within_ranges_of(values: DataFrame, name: str) -> Column:
     points = values.select(name).dropna()
     if isinstance(points.schema[name].dataType, IntegralType | DecimalType):
         ranges = _occupied_ranges(points, F.col(name))
+    elif len(few := points.distinct().take(_MOST_RANGES + 1)) <= _MOST_RANGES:
+        return F.col(name).isin([point for (point,) in few])
     else:
-        ranges = [(point, point) for (point,) in points.distinct().take(_MOST_RANGES + 1)]
-        if len(ranges) > _MOST_RANGES:
-            ranges = points.agg(F.min(name), F.max(name)).collect()
+        ranges = points.agg(F.min(name), F.max(name)).collect()
     return reduce(or_, (F.col(name).between(*ends) for ends in ranges), F.lit(False))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
+from clinicstar.operators.ranges import within_ranges_of
 from clinicstar.operators.sifting import sift
 from clinicstar.operators.sizing import Limit
 from clinicstar.sources.changelog import ChangeLog
@@ -47,3 +48,12 @@ def test_a_large_lookup_leaves_unrelated_stored_rows_unshuffled(spark, as_if_lar
     before = shuffled_bytes(spark)
     assert sorted(row[:2] for row in rows_of(log.matching(owners))) == [(0, 0), (5, 7)]
     assert shuffled_bytes(spark) - before < TABLE_BYTES / 2
+
+
+def test_ranges_are_found_without_shuffling_the_keys(spark):
+    keys = spark.range(0, 10**6, 2).union(spark.range(10**15, 10**15 + 1))
+    before = shuffled_bytes(spark)
+    condition = within_ranges_of(keys, "id")
+    assert shuffled_bytes(spark) - before < 200_000
+    assert keys.where(~condition).isEmpty()
+    assert spark.range(10**6, 10**15, 10**12).where(condition).isEmpty()
