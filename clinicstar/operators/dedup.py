@@ -38,3 +38,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the highest ``order`` of each key."""
     return top_per_group(rows, keys, [F.desc(order)], 1, "_place").drop("_place")
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one row has."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")

@@ -77,12 +77,21 @@ def first_valid_rows(raw: DataFrame, feed: Table) -> DataFrame:
     return keep_first(valid_rows(raw, feed), [feed.key], "row_seq")
 
 
+def with_validity(parsed: DataFrame, feed: Table) -> DataFrame:
+    """Add ``is_valid``, which tells whether a parsed row breaks no rule."""
+    return parsed.withColumn("is_valid", F.isnull(rejection_reason(feed)))
+
+
 def rows_but_duplicates(raw: DataFrame, feed: Table) -> DataFrame:
     """The first valid row of each id and all invalid rows, told apart by ``is_valid``."""
-    is_valid = F.isnull(rejection_reason(feed))
+    return without_duplicates(parse(raw, feed), feed)
+
+
+def without_duplicates(parsed: DataFrame, feed: Table) -> DataFrame:
+    """Like ``rows_but_duplicates``, for rows that are already parsed."""
     # Each invalid row forms a group of its own, so it neither displaces a row nor is displaced.
-    marks = {"is_valid": is_valid, "_alone": F.when(~is_valid, F.col("row_seq"))}
-    marked = parse(raw, feed).withColumns(marks)
+    alone = F.when(~F.col("is_valid"), F.col("row_seq"))
+    marked = with_validity(parsed, feed).withColumn("_alone", alone)
     return keep_first(marked, [feed.key, "_alone"], "row_seq").drop("_alone")
 
 

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.concurrency import once, shared_property
-from clinicstar.operators.sifting import sift
+from clinicstar.operators.dedup import repeated_keys
+from clinicstar.operators.frames import union_all
+from clinicstar.operators.sifting import is_worth_sifting, sift
 from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.plans.cleaning import (
     field_values,
     first_valid_rows,
+    parse,
     rows_but_duplicates,
     standardise,
+    with_validity,
+    without_duplicates,
 )
 from clinicstar.schema import APPOINTMENTS, FEEDS, PATIENTS, TREATMENTS, Table
 from clinicstar.sources.scratch import COMPACT, stage
@@ -132,19 +137,42 @@ class CleanFeeds:
         return standardise(rows, feed)
 
     def _account(self, feed: Table) -> DataFrame:
-        linked = self._link(feed, rows_but_duplicates(self.raw[feed.name], feed))
+        raw = self.raw[feed.name]
+        if feed in self._staged and is_worth_sifting(raw):
+            linked = self._sift_and_link(feed, parse(raw, feed))
+        else:
+            linked = self._link(feed, rows_but_duplicates(raw, feed))
         fate = F.when(F.col("is_valid"), F.col("fate")).otherwise(Fate.INVALID.value)
         accounted = linked.select("row_seq", *feed.columns, *self._extra, fate.alias("fate"))
         return stage(accounted) if feed in self._staged else accounted
 
+    def _sift_and_link(self, feed: Table, parsed: DataFrame) -> DataFrame:
+        """Settle copies and fates, shuffling only rows whose id repeats or whose parent is lost."""
+        repeated = repeated_keys(parsed, [feed.key])
+        if feed == PATIENTS:
+            doubtful, plain = sift(parsed, repeated)
+            settled = self._link(feed, without_duplicates(doubtful, feed))
+        else:
+            named = parsed.select(feed.parent_key).distinct()
+            fates = named.join(self._passed_on(feed).hint("merge"), feed.parent_key, "left")
+            fates = fates.fillna({"fate": Fate.ORPHAN.value})
+            lost = stage(with_fate(fates, Fate.ORPHAN, Fate.CASCADED))
+            doubtful, plain = sift(parsed, repeated, lost.select(feed.parent_key))
+            settled = self._join(feed, without_duplicates(doubtful, feed), lost, "left")
+        return union_all([settled, with_validity(plain, feed)]).fillna({"fate": Fate.LOADED.value})
+
     def _link(self, feed: Table, rows: DataFrame) -> DataFrame:
         """Add the ``fate`` that each row's parent gives it."""
         if feed == PATIENTS:
             return rows.withColumn("fate", F.lit(Fate.LOADED.value))
+        linked = self._join(feed, rows, self._passed_on(feed), "left")
+        return linked.fillna({"fate": Fate.ORPHAN.value})
+
+    def _passed_on(self, feed: Table) -> DataFrame:
+        """The ``fate`` that each cleaned parent of a feed gives its children."""
         parents = self.patients if feed == APPOINTMENTS else self.appointments
         fates = parents.select(feed.parent_key, "fate")
-        passed_on = fates.replace(Fate.ORPHAN.value, Fate.CASCADED.value, "fate")
-        return self._join(feed, rows, passed_on, "left").fillna({"fate": Fate.ORPHAN.value})
+        return fates.replace(Fate.ORPHAN.value, Fate.CASCADED.value, "fate")
 
     def _join(self, feed: Table, rows: DataFrame, parents: DataFrame, how: str) -> DataFrame:
         # No id has more cleaned rows than raw ones, and the raw column is far cheaper to scan.

@@ -3,13 +3,16 @@
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicstar.operators.ranges import within_ranges_of
 from clinicstar.operators.sifting import sift
 from clinicstar.operators.sizing import Limit
+from clinicstar.plans.linking import CleanFeeds
+from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS
 from clinicstar.sources.changelog import ChangeLog
-from tests.support import assert_same_rows, rows_of, settings, table
+from tests.support import assert_same_rows, raw_feed, rows_of, settings, table
 
 ROWS = 20_000
 # What one shuffle of all rows takes at least, since each holds a hash of 64 bytes.
@@ -57,3 +60,32 @@ def test_ranges_are_found_without_shuffling_the_keys(spark):
     assert shuffled_bytes(spark) - before < 200_000
     assert keys.where(~condition).isEmpty()
     assert spark.range(10**6, 10**15, 10**12).where(condition).isEmpty()
+
+
+def raw_treatments(spark, first: int = 0) -> DataFrame:
+    """Made-up treatments of visit 1. Rows 2 and 3 name others, 5 repeats 4 and 6 is invalid."""
+    return spark.range(first, first + ROWS).selectExpr(
+        "id AS row_seq",
+        "string(if(id = 5, 4, id)) AS treatment_id",
+        "string(if(id IN (2, 3), id, 1)) AS appointment_id",
+        f"{NOISE} AS treatment_type",
+        "'10' AS duration_minutes",
+        "if(id = 6, 'free', '5') AS cost",
+        "timestamp_ntz'2025-01-01' AS received_at",
+    )
+
+
+def test_cleaning_shuffles_only_copies_and_rows_without_a_loaded_parent(spark, as_if_large):
+    visits = [(id_, id_, "1", "2025-01-01 09:00", "2025-01-01 10:00") for id_ in "12"]
+    feeds = CleanFeeds(
+        {
+            "patients": raw_feed(spark, PATIENTS, [("1", "Ann", "1980-01-01", "f")]),
+            "appointments": raw_feed(spark, APPOINTMENTS, visits),
+            "treatments": raw_treatments(spark),
+        }
+    )
+    before = shuffled_bytes(spark)
+    fates = rows_of(feeds.accounted(TREATMENTS), "row_seq", "fate")
+    assert shuffled_bytes(spark) - before < TABLE_BYTES / 2
+    lost = {2: "cascaded", 3: "orphan", 6: "invalid"}
+    assert sorted(fates) == [(row, lost.get(row, "loaded")) for row in range(ROWS) if row != 5]
