@@ -144,7 +144,7 @@ class CleanFeeds:
             linked = self._link(feed, rows_but_duplicates(raw, feed))
         fate = F.when(F.col("is_valid"), F.col("fate")).otherwise(Fate.INVALID.value)
         accounted = linked.select("row_seq", *feed.columns, *self._extra, fate.alias("fate"))
-        return stage(accounted) if feed in self._staged else accounted
+        return stage(accounted, COMPACT) if feed in self._staged else accounted
 
     def _sift_and_link(self, feed: Table, parsed: DataFrame) -> DataFrame:
         """Settle copies and fates, shuffling only rows whose id repeats or whose parent is lost."""

@@ -10,6 +10,7 @@ from clinicstar.schema import STAR_TABLES, Table
 from clinicstar.sources.csv_tables import read_csv, write_csv
 from clinicstar.sources.folders import Location
 from clinicstar.sources.lake import Lake
+from clinicstar.sources.scratch import COMPACT
 
 SilverFormat = Literal["parquet", "csv"]
 
@@ -38,7 +39,7 @@ class Silver:
         if self.file_format == "csv":
             write_csv(declared, folder)
         else:
-            declared.write.mode("overwrite").parquet(folder)
+            declared.write.mode("overwrite").parquet(folder, compression=COMPACT)
         self._stamp(table, run_id).touch()
 
     def is_written(self, table: Table, run_id: str) -> bool:

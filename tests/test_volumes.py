@@ -1,6 +1,7 @@
 """How much the jobs shuffle and store when few of their rows have to meet another."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 from clinicstar.operators.ranges import within_ranges_of
 from clinicstar.operators.sifting import sift
 from clinicstar.operators.sizing import Limit
+from clinicstar.plans.cleaning import valid_rows
 from clinicstar.plans.linking import CleanFeeds
-from clinicstar.schema import APPOINTMENTS, PATIENTS, TREATMENTS
+from clinicstar.plans.star import fact_treatment
+from clinicstar.schema import APPOINTMENTS, FACT_TREATMENT, PATIENTS, TREATMENTS
 from clinicstar.sources.changelog import ChangeLog
+from clinicstar.sources.lake import Lake
+from clinicstar.sources.silver import Silver
 from tests.support import assert_same_rows, raw_feed, rows_of, settings, table
 
 ROWS = 20_000
@@ -89,3 +94,14 @@ def test_cleaning_shuffles_only_copies_and_rows_without_a_loaded_parent(spark, a
     assert shuffled_bytes(spark) - before < TABLE_BYTES / 2
     lost = {2: "cascaded", 3: "orphan", 6: "invalid"}
     assert sorted(fates) == [(row, lost.get(row, "loaded")) for row in range(ROWS) if row != 5]
+
+
+def test_silver_takes_less_room_than_plain_parquet(spark, tmp_path):
+    def size(folder: str) -> int:
+        return sum(path.stat().st_size for path in (tmp_path / folder).rglob("*.parquet"))
+
+    treatments = valid_rows(raw_treatments(spark), TREATMENTS)
+    facts = fact_treatment(treatments, None, datetime(2025, 1, 1))
+    facts.write.parquet(f"{tmp_path}/plain")
+    Silver(spark, Lake(f"{tmp_path}/lake")).write(FACT_TREATMENT, facts, "first")
+    assert 0 < size("lake") < 0.7 * size("plain")
