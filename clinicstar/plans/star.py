@@ -11,8 +11,16 @@ from clinicstar.functions.clock import month_label, utc_now, wall_time
 from clinicstar.operators.frames import sum_or_zero
 from clinicstar.operators.percentiles import Percentile, exact_percentile
 from clinicstar.operators.running import Earlier, running
+from clinicstar.plans.cleaning import standardise
 from clinicstar.plans.linking import CleanFeeds, LinkedRows
-from clinicstar.schema import DIM_APPOINTMENT, DIM_PATIENT, STAR_TABLES, TREATMENTS, Table
+from clinicstar.schema import (
+    APPOINTMENTS,
+    DIM_APPOINTMENT,
+    DIM_PATIENT,
+    STAR_TABLES,
+    TREATMENTS,
+    Table,
+)
 
 # A patient with more visits than this in one calendar month is a frequent visitor.
 VISIT_THRESHOLD = 3
@@ -113,7 +121,8 @@ def dim_doctor(visits: DataFrame) -> DataFrame:
 def dim_appointment(visits: DataFrame, treatments: DataFrame) -> DataFrame:
     """The visits with their treatment totals and the overlap flag."""
     enriched = with_treatment_totals(with_previous_visit(visits), treatments)
-    return enriched.select(DIM_APPOINTMENT.columns)
+    # Worked out last, the length and month of a visit need not travel through the shuffles.
+    return standardise(enriched, APPOINTMENTS).select(DIM_APPOINTMENT.columns)
 
 
 def fact_treatment(

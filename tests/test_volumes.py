@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from clinicstar.operators.ranges import within_ranges_of
 from clinicstar.operators.sifting import sift
 from clinicstar.operators.sizing import Limit
-from clinicstar.plans.cleaning import valid_rows
+from clinicstar.plans.cleaning import standardise, valid_rows
 from clinicstar.plans.linking import CleanFeeds
-from clinicstar.plans.star import fact_treatment
+from clinicstar.plans.star import dim_appointment, fact_treatment
 from clinicstar.schema import APPOINTMENTS, FACT_TREATMENT, PATIENTS, TREATMENTS
 from clinicstar.sources.changelog import ChangeLog
 from clinicstar.sources.lake import Lake
+from clinicstar.sources.scratch import stage
 from clinicstar.sources.silver import Silver
 from tests.support import assert_same_rows, raw_feed, rows_of, settings, table
 
@@ -105,3 +106,13 @@ def test_silver_takes_less_room_than_plain_parquet(spark, tmp_path):
     facts.write.parquet(f"{tmp_path}/plain")
     Silver(spark, Lake(f"{tmp_path}/lake")).write(FACT_TREATMENT, facts, "first")
     assert 0 < size("lake") < 0.7 * size("plain")
+
+
+def test_the_length_and_month_of_a_visit_are_not_shuffled(spark, capsys):
+    raw = raw_feed(spark, APPOINTMENTS, [("9", "1", "1", "2025-01-01 09:00", "2025-01-01 10:00")])
+    visits = stage(standardise(valid_rows(raw, APPOINTMENTS), APPOINTMENTS))
+    built = dim_appointment(visits, valid_rows(raw_treatments(spark), TREATMENTS))
+    built.explain()
+    _, shuffled = capsys.readouterr().out.split("Exchange", 1)
+    assert "appointment_month" not in shuffled and "visit_duration_minutes" not in shuffled
+    assert rows_of(built, "visit_duration_minutes", "appointment_month") == [(60.0, "2025-01")]
