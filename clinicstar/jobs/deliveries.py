@@ -5,13 +5,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clinicstar.operators.dedup import keep_first
 from clinicstar.operators.diff import changed_rows
-from clinicstar.plans.cleaning import clean
+from clinicstar.operators.sifting import is_worth_sifting
+from clinicstar.plans.cleaning import clean, standardise, valid_rows
 from clinicstar.schema import APPOINTMENTS, Table
-from clinicstar.sources.changelog import ChangeLog
+from clinicstar.sources.changelog import ChangeLog, signed_rows
 from clinicstar.sources.folders import Location
-from clinicstar.sources.scratch import scratch_scope, stage
+from clinicstar.sources.scratch import COMPACT, scratch_scope, stage
 
 
 @dataclass(frozen=True)
@@ -53,12 +56,12 @@ class SettledFeed(ChangeLog):
         A row holds its id if no valid row with a lower ``row_seq`` has come, in whatever order they
         come. Rows that were seen before therefore change nothing.
         """
-        cleaned = clean(raw, self.feed).select(self.columns)
-        if version == 0:
-            self.overwrite_keys(version, cleaned)
+        if version == 0 and not is_worth_sifting(raw):
+            self.overwrite_keys(version, clean(raw, self.feed).select(self.columns))
         else:
-            arrived = stage(cleaned)
-            held = self.matching(arrived.select(self.feed.key), before=version)
-            differing = changed_rows(held, arrived, self.keys)
-            self.commit(version, differing.where("old IS NULL OR new.row_seq < old.row_seq"))
+            valid = standardise(valid_rows(raw, self.feed), self.feed).select(self.columns)
+            held, contested, alone = self.rivals(stage(valid, COMPACT), before=version)
+            differing = changed_rows(held, keep_first(contested, self.keys, "row_seq"), self.keys)
+            settled = signed_rows(differing.where("old IS NULL OR new.row_seq < old.row_seq"))
+            self.append(version, settled.unionByName(alone.withColumn("sign", F.lit(1))))
         return self.changes(version)

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinicstar.concurrency import side_by_side
-from clinicstar.operators.dedup import keep_last
+from clinicstar.operators.dedup import keep_last, repeated_keys
 from clinicstar.operators.diff import changed_rows
 from clinicstar.operators.ranges import within_ranges_of
-from clinicstar.operators.sifting import sift
+from clinicstar.operators.sifting import is_worth_sifting, sift
 from clinicstar.operators.sizing import fits_broadcast, is_small, source_bytes
 from clinicstar.operators.skew import find_hot_groups, lookup
 from clinicstar.sources.folders import Location
-from clinicstar.sources.scratch import COMPACT
+from clinicstar.sources.scratch import COMPACT, stage
 from clinicstar.sources.tables import empty_table
 
 _CHANGES, _BASE = "changes", "base"
@@ -43,6 +43,12 @@ def _are_few(values: DataFrame, entries: DataFrame) -> bool:
     return _BROADCAST_GAIN * source_bytes(values) < source_bytes(entries) and fits_broadcast(values)
 
 
+def signed_rows(changes: DataFrame) -> DataFrame:
+    """Each struct ``old`` as a withdrawn row, and each struct ``new`` as an added one."""
+    sides = changes.selectExpr("explode(map(-1, old, 1, new)) AS (sign, row)")
+    return sides.where(F.isnotnull("row")).select("row.*", "sign")
+
+
 def expired_folders(spark: SparkSession, folder: str) -> list[str]:
     """The folders of a table that its latest base has made redundant, for retention to clear."""
     names = Location(spark, folder).names(f"*-{{{_BASE},{_CHANGES}}}")
@@ -89,8 +95,7 @@ class ChangeLog:
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Store changes given as the structs ``old`` and ``new``, either of which may be null."""
-        sides = changes.selectExpr("explode(map(-1, old, 1, new)) AS (sign, row)")
-        self.append(version, sides.where(F.isnotnull("row")).select("row.*", "sign"))
+        self.append(version, signed_rows(changes))
 
     def overwrite_keys(self, version: int, rows: DataFrame) -> None:
         """Store rows without looking up those they replace.
@@ -134,6 +139,17 @@ class ChangeLog:
         resolved = self._resolve(join(revised), *carry)
         return resolved.union(join(final).select(resolved.columns))
 
+    def rivals(self, arrived: DataFrame, before: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The stored rows with the keys of ``arrived``, and the arrived rows in two parts.
+
+        Those of the first may share their key with another row. Each of the second is alone.
+        """
+        held = self.matching(arrived.select(self.keys), before)
+        if is_worth_sifting(arrived):
+            held = stage(held)
+        contested = held.select(self.keys).union(repeated_keys(arrived, self.keys))
+        return held, *sift(arrived, contested)
+
     def _part_revised(self, some: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Part ``some`` of the entries into those to resolve and those that stand as they are."""
         return sift(some, entries.where("sign = -1").select(self.keys))

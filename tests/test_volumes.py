@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicstar.jobs.deliveries import SettledFeed
 from clinicstar.operators.ranges import within_ranges_of
 from clinicstar.operators.sifting import sift
 from clinicstar.operators.sizing import Limit
@@ -116,3 +117,12 @@ def test_the_length_and_month_of_a_visit_are_not_shuffled(spark, capsys):
     _, shuffled = capsys.readouterr().out.split("Exchange", 1)
     assert "appointment_month" not in shuffled and "visit_duration_minutes" not in shuffled
     assert rows_of(built, "visit_duration_minutes", "appointment_month") == [(60.0, "2025-01")]
+
+
+def test_a_delivery_shuffles_only_rows_that_compete_for_an_id(spark, as_if_large, tmp_path):
+    feed, before = SettledFeed(spark, str(tmp_path), TREATMENTS), shuffled_bytes(spark)
+    later = raw_treatments(spark, ROWS - 1).withColumn("row_seq", F.col("row_seq") + 1)
+    feed.absorb(later, 0)
+    changes = rows_of(feed.absorb(raw_treatments(spark), 1), "row_seq", "sign")
+    assert shuffled_bytes(spark) - before < TABLE_BYTES
+    assert sorted(changes) == [(row, 1) for row in range(ROWS) if row not in (5, 6)] + [(ROWS, -1)]
