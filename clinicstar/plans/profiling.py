@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinicstar.functions.parsing import ISO_LAYOUT, is_text, present_text, to_date
 from clinicstar.operators.frames import evaluate_once, null_cells, stack, sum_or_zero
 from clinicstar.plans.cleaning import field_values, missing_columns, parse, rejection_reason
-from clinicstar.schema import FEEDS, Form, Table
+from clinicstar.schema import FEEDS, Field, Form, Table
 from clinicstar.sources.tables import Tables
 
 BIRTH_DATE_LAYOUTS = (ISO_LAYOUT, "DD/MM/YYYY", "MM/DD/YYYY", "DD.MM.YYYY")
@@ -48,23 +48,21 @@ def column_profile(raw: Tables) -> DataFrame:
     Text compares raw and all other fields by the value read, so ``12`` and ``12.0`` are one id.
     """
 
+    def field_profile(rows: DataFrame, feed: Table, field: Field) -> DataFrame:
+        text = present_text(field.name)
+        value = text if is_text(field.form) else field_values(feed)[field.name]
+        counts = rows.groupBy(value.alias("value"), F.isnull(text).alias("is_missing")).count()
+        cells, is_missing = F.col("count"), F.col("is_missing")
+        return counts.agg(
+            sum_or_zero(cells).alias("row_count"),
+            sum_or_zero(F.when(is_missing, cells)).alias("missing_count"),
+            sum_or_zero(F.when(~is_missing & F.isnull("value"), cells)).alias("unreadable_count"),
+            F.count("value").alias("distinct_count"),
+        )
+
+    # With a scan for each field, a task holds the values of one column rather than of all.
     def profile(rows: DataFrame, feed: Table) -> DataFrame:
-        cells, counts = [], []
-        for field in feed.fields:
-            text = present_text(field.name)
-            value = text if is_text(field.form) else field_values(feed)[field.name]
-            cells += [value.alias(field.name), F.isnotnull(text).alias(f"has_{field.name}")]
-            filled = F.count_if(f"has_{field.name}")
-            counts.append(
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    F.count("*").alias("row_count"),
-                    (F.count("*") - filled).alias("missing_count"),
-                    (filled - F.count(field.name)).alias("unreadable_count"),
-                    F.count_distinct(field.name).alias("distinct_count"),
-                )
-            )
-        return rows.select(cells).agg(F.array(counts).alias("fields")).select(F.inline("fields"))
+        return stack({f.name: field_profile(rows, feed, f) for f in feed.fields}, "column_name")
 
     return per_feed(raw, profile)
 

@@ -13,6 +13,7 @@ from clinicstar.operators.sifting import sift
 from clinicstar.operators.sizing import Limit
 from clinicstar.plans.cleaning import standardise, valid_rows
 from clinicstar.plans.linking import CleanFeeds
+from clinicstar.plans.profiling import column_profile
 from clinicstar.plans.star import dim_appointment, fact_treatment
 from clinicstar.schema import APPOINTMENTS, FACT_TREATMENT, PATIENTS, TREATMENTS
 from clinicstar.sources.changelog import ChangeLog
@@ -126,3 +127,11 @@ def test_a_delivery_shuffles_only_rows_that_compete_for_an_id(spark, as_if_large
     changes = rows_of(feed.absorb(raw_treatments(spark), 1), "row_seq", "sign")
     assert shuffled_bytes(spark) - before < TABLE_BYTES
     assert sorted(changes) == [(row, 1) for row in range(ROWS) if row not in (5, 6)] + [(ROWS, -1)]
+
+
+def test_a_profile_does_not_copy_each_row_for_each_field(spark, capsys):
+    profile = column_profile({"treatments": raw_treatments(spark)})
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+    counts = {row[1]: row[2:] for row in rows_of(profile)}
+    assert counts["treatment_id"] == (ROWS, 0, 0, ROWS - 1) and counts["cost"] == (ROWS, 0, 1, 1)
