@@ -24,15 +24,17 @@ class CorrectedTreatments:
         """Insert new ids and update known ones. Rows that were applied before change nothing."""
         with self._deliveries.next_version() as version:
             arrived = stage(valid_rows(raw, TREATMENTS).select(*TREATMENTS.columns, "row_seq"))
-            known = self._counted.matching(arrived.select("row_seq"), before=version)
-            fresh = stage(arrived.join(known, "row_seq", "anti"))
-            held = self._treatments.matching(fresh.select(TREATMENTS.key), before=version)
-            versions = held.unionByName(fresh.withColumn("version_count", F.lit(1)))
+            known = stage(self._counted.matching(arrived.select("row_seq"), before=version))
+            fresh = arrived if known.isEmpty() else stage(arrived.join(known, "row_seq", "anti"))
+            counted = fresh.withColumn("version_count", F.lit(1))
+            held, contested, alone = self._treatments.rivals(counted, before=version)
+            versions = held.unionByName(contested)
             merged = versions.groupBy(TREATMENTS.key).agg(
                 F.max_by(F.struct(*fresh.columns), "row_seq").alias("latest"),
                 F.sum("version_count").alias("version_count"),
             )
-            self._treatments.overwrite_keys(version, merged.select("latest.*", "version_count"))
+            latest = merged.select("latest.*", "version_count").unionByName(alone)
+            self._treatments.overwrite_keys(version, latest)
             self._counted.overwrite_keys(version, fresh)
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicstar.jobs.corrections import CorrectedTreatments
 from clinicstar.jobs.deliveries import SettledFeed
 from clinicstar.operators.ranges import within_ranges_of
 from clinicstar.operators.sifting import sift
@@ -135,3 +136,13 @@ def test_a_profile_does_not_copy_each_row_for_each_field(spark, capsys):
     assert "Expand" not in capsys.readouterr().out
     counts = {row[1]: row[2:] for row in rows_of(profile)}
     assert counts["treatment_id"] == (ROWS, 0, 0, ROWS - 1) and counts["cost"] == (ROWS, 0, 1, 1)
+
+
+def test_an_upsert_shuffles_only_ids_with_several_versions(spark, as_if_large, tmp_path):
+    stored, before = CorrectedTreatments(spark, str(tmp_path)), shuffled_bytes(spark)
+    stored.upsert(raw_treatments(spark))
+    stored.upsert(raw_treatments(spark, ROWS - 1).withColumn("row_seq", F.col("row_seq") + 1))
+    assert shuffled_bytes(spark) - before < TABLE_BYTES
+    rows = rows_of(stored.read(), "treatment_id", "row_seq", "version_count")
+    assert len(rows) == 2 * ROWS - 3
+    assert sorted(row for row in rows if row[2] > 1) == [(4, 5, 2), (ROWS - 1, ROWS, 2)]
